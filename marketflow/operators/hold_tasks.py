@@ -20,10 +20,12 @@ ACCEPTED, RESET, CACHED, LATE, FAILED, REJECTED = "accepted", "reset", "cached",
 _BATCHES_PER_PIECE = 25
 _NEVER = np.iinfo(np.int64).min
 
-_HELD = "struct<seq: long, time: long, value: double, streak: long>"
-JUDGED_COLUMNS = "outcome string, held_seq long, held_time long, held_value double, streak long"
-SUMMARY_SCHEMA = f"symbol string, slice long, piece long, time array<long>, value array<double>, exit array<{_HELD}>"
-END_SCHEMA = f"slice long, held {_HELD}"
+JUDGED_COLUMNS = pa.schema(
+    {"outcome": "string", "held_seq": "int64", "held_time": "int64", "held_value": "double", "streak": "int64"}
+)
+_HELD = "seq long, time long, value double, streak long"
+SUMMARY_SCHEMA = f"symbol string, slice long, piece long, time array<long>, value array<double>, exit array<struct<{_HELD}>>"
+END_SCHEMA = f"slice long, {_HELD}"
 
 
 class Held(NamedTuple):
@@ -102,10 +104,8 @@ def judge_slice(rule: HoldRule, seams: Mapping[int, Seam], batches: Iterator[pa.
             elif outcome == REJECTED:
                 held = held._replace(streak=held.streak + 1)
             judged.append((outcome, *(held or (None, None, None, 0))))
-        kinds = [pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
-        added = [pa.array(values, kind) for values, kind in zip(zip(*judged), kinds)]
-        names = [field.split()[0] for field in JUDGED_COLUMNS.split(",")]
-        yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, *names])
+        added = [pa.array(values, kind) for values, kind in zip(zip(*judged), JUDGED_COLUMNS.types)]
+        yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, *JUDGED_COLUMNS.names])
 
 
 class _Polls:
@@ -210,4 +210,4 @@ def relay_summaries(rule: HoldRule, batches: Iterator[pa.RecordBatch]):
             if held:
                 ends[index.as_py()] = held
     if ends:
-        yield pa.record_batch({"slice": list(ends), "held": [held._asdict() for held in ends.values()]})
+        yield pa.record_batch([list(ends), *zip(*ends.values())], ["slice", *Held._fields])

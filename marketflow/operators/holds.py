@@ -19,6 +19,7 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketflow.functions.dates import micros
@@ -60,7 +61,7 @@ def hold_last_accepted(polls: DataFrame, rule: HoldRule, order: Sequence[str] =
     seams = _seams(slices)
     if seams:
         seams = _with_held(slices, rule, seams)
-    schema = StructType([*slices.schema, *StructType.fromDDL(hold_tasks.JUDGED_COLUMNS)])
+    schema = StructType([*slices.schema, *from_arrow_schema(hold_tasks.JUDGED_COLUMNS)])
     judged = slices.mapInArrow(partial(hold_tasks.judge_slice, rule, seams), schema)
     held = ["held_seq", F.timestamp_micros("held_time").alias("held_ts"), "held_value"]
     streak = [] if rule.reset_after is None else [F.col("streak").cast("int")]
@@ -89,7 +90,7 @@ def _with_held(slices: DataFrame, rule: HoldRule, seams: dict[int, Seam]) -> dic
         .sortWithinPartitions("slice", "piece")
         .mapInArrow(partial(hold_tasks.relay_summaries, rule), hold_tasks.END_SCHEMA)
     )
-    held = {index: Held(*values) for index, values in ends.collect()}
+    held = {index: Held(*values) for index, *values in ends.collect()}
     return {index: seam._replace(held=held.get(seam.previous_slice)) for index, seam in seams.items()}
 
 

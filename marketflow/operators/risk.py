@@ -40,8 +40,8 @@ def _standard_normal(seed: int, *identity: str) -> Column:
 
 def price_paths(starts: DataFrame, paths: int = PATHS, days: int = DAYS, seed: int = SEED) -> DataFrame:
     """Random walks from each symbol's ``price``, with normal daily returns of mean 0 and its ``volatility``."""
-    partitions = int(starts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Spark sizes tasks by their input, and each of these rows is about to become more than a thousand.
+    partitions = 2 * int(starts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = starts.select("symbol", "price", "volatility").dropna().repartition(partitions, "symbol")
     draw = F.when(F.col("step") > 0, F.col("volatility") * _standard_normal(seed, "symbol", "path", "step"))
     walk = Window.partitionBy("symbol", "path").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)

@@ -9,6 +9,7 @@ Nothing is changed in place or deleted. A DataFrame read earlier stays valid, an
 folder that readers ignore. Each table expects one writer at a time.
 """
 
+import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -59,6 +60,8 @@ class VersionedFolder(Folder):
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has finished."""
+        if not re.fullmatch(r"[\w.-]*", label):
+            raise ValueError(f"a label is part of a folder name, so {label!r} may only hold letters, digits and _ . -")
         return bool(label) and self.glob(f"[0-9]*-{{{FULL},{APPEND},{REPLACE}}}-{label}/{_MARKER}") != []
 
     def newest(self) -> str:
