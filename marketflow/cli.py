@@ -30,6 +30,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.name == "output":
         parser.add_argument("--output", required=True, help="the store folder")
     elif parameter.name == "scorer":
@@ -38,10 +39,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument("--inbox", help="the folder in which new files land; default: replay the landed table")
         parser.add_argument("--interval", help="keep watching the inbox at this interval, such as '1 minute'")
         parser.add_argument("--batch-bytes", type=int, help="the most input that one micro-batch takes from the inbox")
+    elif parameter.annotation is bool:
+        parser.add_argument(flag, action="store_true")
     else:
         required = parameter.default is parameter.empty
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            flag,
             type=parameter.annotation if parameter.annotation in (int, float) else str,
             required=required,
             default=None if required else parameter.default,

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 from marketflow.models.headlines import CLASSES, top_class
 from marketflow.operators.sequences import STEPS
 from marketflow.schemas import DOUBLE
+from marketflow.session import spread
 
 # Every worker holds the whole network. A 12-layer language model takes less than half of this.
 MAX_MODEL_BYTES = 2**30
@@ -98,7 +99,7 @@ class TransformerScorer:
 
     def classify(self, articles: DataFrame) -> DataFrame:
         """Add ``label`` and ``score``. A missing title is read as an empty one."""
-        inferred = articles.withColumn("_logits", self._logits(F.coalesce("title", F.lit(""))))
+        inferred = spread(articles, "id").withColumn("_logits", self._logits(F.coalesce("title", F.lit(""))))
         logits = {name: F.col("_logits")[index] for name, index in self._outputs.items()}
         return inferred.select(*articles.columns, *top_class(logits))
 

@@ -59,12 +59,6 @@ def attrition(bars: DataFrame, closes: DataFrame) -> DataFrame:
     return rows.groupBy("symbol").agg(F.count("*").alias("bars"), *counts)
 
 
-def first_changes(changes: DataFrame) -> DataFrame:
-    """Per symbol, ``changed_from``: the date of its earliest new or restated bar. Features never look ahead."""
-    changed = changes.where(F.col("action") != "unchanged")
-    return changed.groupBy("symbol").agg(F.min("date").alias("changed_from"))
-
-
 def affected_rows(bars: DataFrame, closes: DataFrame, articles: DataFrame, starts: DataFrame) -> DataFrame:
     """The training rows from each symbol's ``changed_from`` onwards. Unchanged symbols are not computed at all."""
     rows = training_table(bars.join(starts, "symbol", "left_semi"), closes, articles)

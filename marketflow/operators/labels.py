@@ -15,12 +15,13 @@ TRAIN_SHARE = Fraction(4, 5)
 
 
 def with_labels(rows: DataFrame) -> DataFrame:
-    """Add the symbol's ``next_date`` and ``next_close``, and ``target``: 1 if that close is strictly higher.
+    """Add ``bar_no``, the symbol's ``next_date`` and ``next_close``, and ``target``: 1 if that close is higher.
 
-    All three are null on a symbol's last row, so a label never crosses symbols.
+    The last three are null on a symbol's last row, so a label never crosses symbols.
     """
     following = {f"next_{name}": F.lead(name).over(in_date_order()) for name in ("date", "close")}
-    return rows.withColumns(following).withColumn("target", (F.col("next_close") > F.col("close")).cast("int"))
+    rises = (F.col("next_close") > F.col("close")).cast("int")
+    return rows.withColumns({"bar_no": bar_number(), **following}).withColumn("target", rises)
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -28,32 +29,49 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("target").isNotNull())
 
 
+def _split(trains: Column) -> Column:
+    return F.when(trains, TRAIN).otherwise(VALIDATION)
+
+
 def split_at(position: Column, total: int, share: Fraction = TRAIN_SHARE) -> Column:
     """``train`` for the leading ``share`` of ``total`` positions, which count from 1, and ``validation`` after."""
-    return F.when(position <= math.floor(total * share), TRAIN).otherwise(VALIDATION)
+    return _split(position <= math.floor(total * share))
+
+
+def _symbol_starts(rows: DataFrame) -> tuple[DataFrame, int]:
+    """How many rows come ``before`` each symbol's, and the number of all rows. Only the counts are put in order."""
+    ends, total = running_total(rows.groupBy("symbol").count(), ["symbol"], "count", "end")
+    return ends.select("symbol", (F.col("end") - F.col("count")).alias("before")), total
+
+
+def with_row_numbers(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``row_no``, counting rows with a ``bar_no`` in symbol then date order. Also returns the number of rows."""
+    starts, total = _symbol_starts(rows)
+    return rows.join(starts, "symbol").withColumn("row_no", F.col("before") + F.col("bar_no")).drop("before"), total
 
 
-def with_position_split(rows: DataFrame, name: str = "split", share: Fraction = TRAIN_SHARE) -> DataFrame:
-    """Add ``row_no``, in symbol then date order, and split on it. This holds out the last symbols, not the last dates.
+def position_split(rows: DataFrame, share: Fraction = TRAIN_SHARE) -> Column:
+    """The side of each of ``rows`` in symbol then date order. This holds out the last symbols, not the last dates.
 
-    Only one count per symbol is put in order. ``rows`` is read twice, so it should be cheap to read.
+    The last train row is looked up once, so applying the split needs no join.
     """
-    sizes = rows.groupBy("symbol").agg(F.count("*").alias("_rows"))
-    ends, total = running_total(sizes, ["symbol"], "_rows", "_end")
-    numbered = rows.join(ends, "symbol").withColumn("row_no", F.col("_end") - F.col("_rows") + bar_number())
-    return numbered.withColumn(name, split_at(F.col("row_no"), total, share)).drop("_rows", "_end")
+    starts, total = _symbol_starts(rows)
+    train_rows = math.floor(total * share)
+    symbol, before = starts.where(F.col("before") < train_rows).agg(F.max("symbol"), F.max("before")).first()
+    if symbol is None:
+        return F.lit(VALIDATION)
+    return _split((F.col("symbol") < symbol) | ((F.col("symbol") == symbol) & (F.col("bar_no") <= train_rows - before)))
 
 
 def last_training_date(rows: DataFrame, share: Fraction = TRAIN_SHARE) -> date | None:
     """The latest date up to which at most ``share`` of the rows lie, if there is one."""
-    ends, total = running_total(rows.groupBy("date").agg(F.count("*").alias("rows")), ["date"], "rows", "end")
-    return ends.where(split_at(F.col("end"), total, share) == TRAIN).agg(F.max("date")).first()[0]
+    ends, total = running_total(rows.groupBy("date").count(), ["date"], "count", "end")
+    return ends.where(F.col("end") <= math.floor(total * share)).agg(F.max("date")).first()[0]
 
 
-def with_date_split(rows: DataFrame, name: str = "split", share: Fraction = TRAIN_SHARE) -> DataFrame:
-    """Split between two dates, so that every validation row is later than every train row."""
-    trains = F.col("date") <= F.lit(last_training_date(rows, share))
-    return rows.withColumn(name, F.when(trains, TRAIN).otherwise(VALIDATION))
+def date_split(rows: DataFrame, share: Fraction = TRAIN_SHARE) -> Column:
+    """The side of each of ``rows`` when split between two dates, so that all validation rows are later."""
+    return _split(F.col("date") <= F.lit(last_training_date(rows, share)))
 
 
 def side(rows: DataFrame, which: str) -> DataFrame:
@@ -66,8 +84,8 @@ def accuracy(prediction: Column) -> Column:
     return F.avg((prediction == F.col("target")).cast("double"))
 
 
-def majority_baseline(rows: DataFrame, splits: dict[str, str]) -> DataFrame:
-    """For each named split column, how well always predicting the commoner train class does on validation."""
+def majority_baseline(rows: DataFrame, splits: dict[str, Column]) -> DataFrame:
+    """For each named split, how well always predicting the commoner train class does on validation."""
     rise = F.col("target") == 1
 
     def tally(name: str, train: Column) -> Column:
@@ -80,6 +98,6 @@ def majority_baseline(rows: DataFrame, splits: dict[str, str]) -> DataFrame:
             F.when(predicts_rise, F.count_if(~train & rise)).otherwise(F.count_if(~train & ~rise)).alias("correct"),
         )
 
-    tallies = F.array(*[tally(name, F.col(column) == TRAIN) for name, column in splits.items()])
+    tallies = F.array(*[tally(name, split == TRAIN) for name, split in splits.items()])
     per_split = rows.agg(tallies.alias("tallies")).select(F.inline("tallies"))
     return per_split.withColumn("accuracy", F.try_divide("correct", "validation_rows"))

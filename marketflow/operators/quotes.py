@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.dates import iso_date
 from marketflow.functions.display import day_change, format_percent, format_price, round_price
-from marketflow.functions.numbers import finite_or_zero
+from marketflow.functions.numbers import finite_or_zero, simple_return
 from marketflow.functions.signals import signal_columns
 from marketflow.operators.macro import with_snapshot
-from marketflow.operators.rsi import with_rsi
+from marketflow.operators.rsi import rsi_after, with_rsi
 from marketflow.operators.series import (
     in_date_order,
     newest_rows,
@@ -65,18 +65,44 @@ def with_day_change(quotes: DataFrame) -> DataFrame:
     return quotes.withColumns({**shown, **day_change("price", "prev_close")})
 
 
-def live_inputs(history: DataFrame, macro_snapshot: DataFrame, sentiment: DataFrame | None = None) -> DataFrame:
-    """Each symbol's newest row with its quote, its number of ``bars`` and the ten model inputs, 0 where undefined.
+def standings(history: DataFrame) -> DataFrame:
+    """Each symbol's newest row with its quote, its number of ``bars`` and its price features."""
+    return newest_rows(with_rsi(with_returns(with_quote(history))))
 
-    Sentiment is 0 unless a table of daily means is given.
-    """
-    newest = newest_rows(with_rsi(with_returns(with_quote(history)))).withColumn("pct_change", F.col("live_pct_change"))
+
+def official_standings(bars: DataFrame) -> DataFrame:
+    """The :func:`standings` of the daily bars alone, reduced to what :func:`advance` needs."""
+    kept = ["bars", "price", *DAY_STATS, "rsi", "rsi_slope", "rsi_sums", "live_pct_change"]
+    return standings(stitch(bars, bars.limit(0))).select(*BAR_KEY, *kept)
+
+
+def advance(official: DataFrame, candles: DataFrame) -> DataFrame:
+    """The standings after stitching on each symbol's newest candle, found in one step without reading its history."""
+    newest = candles.groupBy("symbol").agg(F.max(F.struct("date", *PRICE_COLUMNS)).alias("candle"))
+    candle, close = F.col("candle"), F.col("candle.close")
+    rsi = rsi_after(F.col("rsi_sums"), close - F.col("price"))
+    stitched = {
+        **{name: candle[name] for name in ("date", "open", "high", "low")},
+        "bars": F.col("bars") + 1,
+        "price": close,
+        "prev_close": F.when(F.col("bars") > 1, F.col("prev_close")).otherwise(close),
+        "rsi": rsi,
+        "rsi_slope": rsi - F.col("rsi"),
+        "live_pct_change": simple_return(close, "price"),
+    }
+    later = candle["date"] > F.col("date")
+    values = {name: F.when(later, value).otherwise(F.col(name)) for name, value in stitched.items()}
+    return official.join(newest, "symbol", "left").withColumns(values).drop("candle", "rsi_sums")
+
+
+def live_inputs(newest: DataFrame, macro_snapshot: DataFrame, sentiment: DataFrame | None = None) -> DataFrame:
+    """Add the ten model inputs to standings, 0 where undefined. Sentiment is 0 unless daily means are given."""
     if sentiment is None:
         newest = newest.withColumn("daily_sentiment", F.lit(0.0))
     else:
         newest = newest.join(sentiment.select(*BAR_KEY, "daily_sentiment"), BAR_KEY, "left")
     defined = {name: finite_or_zero(name) for name in MODEL_FEATURES if name != "nifty_trend"}
-    return with_snapshot(newest, macro_snapshot).withColumns(defined)
+    return with_snapshot(newest, macro_snapshot).withColumns(defined | {"pct_change": finite_or_zero("live_pct_change")})
 
 
 def with_enough_bars(rows: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def day_change_board(spark: SparkSession, source: str) -> DataFrame:
 
 def live_features(spark: SparkSession, source: str) -> DataFrame:
     """The ten unscaled model inputs of every symbol with enough history for a signal."""
-    inputs = quotes.live_inputs(stitched_history(spark, source), macro_snapshot(spark, source))
+    inputs = quotes.live_inputs(quotes.standings(stitched_history(spark, source)), macro_snapshot(spark, source))
     return quotes.with_enough_bars(inputs).select(*BAR_KEY, *MODEL_FEATURES)
 
 

@@ -1,11 +1,12 @@
 """Setting up the store, and moving daily bars between file formats."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.schemas import BAR_KEY, MAX_SOURCE_LENGTH, MAX_SYMBOL_LENGTH
+from marketflow.session import concurrently
 from marketflow.sources.files import FORMAT_OPTIONS
 from marketflow.sources.landing import read_daily_bars
 from marketflow.sources.store import Store
@@ -63,4 +64,4 @@ def read_landed_bar_files(spark: SparkSession, source: str, output: str | None =
         folder.overwrite(bars)
         return read_daily_bars(spark, folder.newest(), file_format).select(F.lit(file_format).alias("file_format"), "*")
 
-    return reduce(DataFrame.union, map(through, FORMAT_OPTIONS))
+    return reduce(DataFrame.union, concurrently(spark, *[partial(through, name) for name in FORMAT_OPTIONS]))

@@ -1,9 +1,11 @@
-"""Session set-up, and the shared folder that lets jobs outlive lost executors."""
+"""Session set-up, and control over how a job's steps are run."""
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,6 +17,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -50,3 +54,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for a result that several steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Partition ``rows`` finely by ``key`` ahead of a step that does much work per row.
+
+    Left to itself, Spark sizes tasks by their input bytes and would give such a step too few.
+    """
+    return rows.repartition(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def concurrently(spark: SparkSession, *steps: Callable, at_once: int = 8) -> list:
+    """Run independent steps side by side, so that each fills the cores that the others leave idle.
+
+    Returns their results in order. A failure is raised only after all steps have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -44,7 +44,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -56,10 +57,14 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match, relative to this folder and sorted."""
+        found = self._file_system.globStatus(self._child(pattern))
+        if not found:
+            return []
+        # Joined on the JVM side, since fetching the paths one by one costs three calls each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
-        found = self._file_system.globStatus(self._child(pattern)) or []
-        paths = (found[index].getPath().toString() for index in range(len(found)))
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return sorted("/".join(path.split("/")[-depth:]) for path in lines.split("\n"))
 
     def make_folder(self, name: str) -> None:
         """Create a folder inside, with any missing parents."""

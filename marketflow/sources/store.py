@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from marketflow import schemas
 from marketflow.functions.dates import date_of, month_number
 from marketflow.operators.prices import clean_prices
-from marketflow.session import fresh_folder
+from marketflow.session import concurrently, fresh_folder
 from marketflow.sources.landing import read_landed
 from marketflow.sources.tables import Partitioning, Table, VersionedFolder
 
@@ -60,7 +60,8 @@ class Store:
 
     def create_tables(self) -> dict[str, Table]:
         """Both base tables by name, each created only if it is absent."""
-        return {"stock_prices": self.price_table(), "news_articles": self.article_table()}
+        prices, articles = concurrently(self.spark, self.price_table, self.article_table)
+        return {"stock_prices": prices, "news_articles": articles}
 
     def bars(self) -> DataFrame:
         """The newest daily bars with clean prices: the store's once it has a price table, else the landed ones."""

@@ -21,20 +21,20 @@ from pyspark.sql.types import StructType
 from marketflow.sources.files import Folder, file_writer, read_files, small_table
 
 FULL, APPEND, REPLACE = "full", "append", "replace"
-_MARKER = "_COMPLETE"
+MARKER = "_COMPLETE"
 
 
 class Version(NamedTuple):
-    """One finished write. The label names the run or micro-batch that made it."""
+    """One write. The label names the run or micro-batch that made it."""
 
     number: int
     mode: str
     label: str = ""
 
     @classmethod
-    def parse(cls, path: str) -> "Version":
-        """The version that a path, relative to the table's folder, belongs to."""
-        number, *rest = path.partition("/")[0].split("-", 2)
+    def parse(cls, name: str) -> "Version":
+        """The version that a folder name stands for."""
+        number, *rest = name.split("-", 2)
         return cls(int(number), *rest)
 
     @property
@@ -46,9 +46,22 @@ class Version(NamedTuple):
 class VersionedFolder(Folder):
     """A folder of numbered versions, of a table or of a saved model."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        # The partition folders of the finished versions seen so far; a finished version never changes.
+        self._finished: dict[str, list[str]] = {}
+
     def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        return sorted(Version.parse(path) for path in self.glob(f"[0-9]*/{_MARKER}"))
+        """The finished versions from the last full one on, oldest first."""
+        found = []
+        for name in reversed(self.glob("[0-9]*")):
+            if name not in self._finished and self.has(f"{name}/{MARKER}"):
+                self._finished[name] = self.glob(f"{name}/*=*")
+            if name in self._finished:
+                found.append(Version.parse(name))
+                if found[-1].mode == FULL:
+                    break
+        return found[::-1]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -62,7 +75,7 @@ class VersionedFolder(Folder):
         """Whether a write with this label has finished."""
         if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"a label is part of a folder name, so {label!r} may only hold letters, digits and _ . -")
-        return bool(label) and self.glob(f"[0-9]*-{{{FULL},{APPEND},{REPLACE}}}-{label}/{_MARKER}") != []
+        return bool(label and self.glob(f"{'[0-9]' * 8}-{{{FULL},{APPEND},{REPLACE}}}-{label}/{MARKER}"))
 
     def newest(self) -> str:
         """The path of the newest finished version."""
@@ -71,15 +84,34 @@ class VersionedFolder(Folder):
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return f"{self.path}/{versions[-1].name}"
 
+    def live_folders(self, after: int = 0) -> dict[int | None, list[str]]:
+        """Per partition, the folders that no later write has superseded. Unpartitioned rows are under ``None``."""
+        live: dict[int | None, list[str]] = {}
+        for version in self.versions():
+            if version.number > after:
+                for path in self._finished[version.name] or [version.name]:
+                    partition = int(path.partition("=")[2]) if "=" in path else None
+                    if version.mode == REPLACE:
+                        live.pop(partition, None)
+                    live.setdefault(partition, []).append(path)
+        return live
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced or failed writes, which only reads that began earlier can still need."""
+        live = {path for paths in self.live_folders().values() for path in paths}
+        current, newest = {version.name for version in self.versions()}, self.last_number()
+        whole = [name for name in self.glob("[0-9]*") if name not in current and Version.parse(name).number < newest]
+        return sorted([*whole, *(path for name in current for path in self._finished[name] if path not in live)])
+
     @contextmanager
     def new_version(self, mode: str = FULL, label: str = "", subfolders: Collection[str] = ()) -> Iterator[str]:
         """Yield the path to write the next version to, and mark it finished unless the block raises."""
-        last = max((Version.parse(path).number for path in self.glob("[0-9]*")), default=0)
+        last = max((Version.parse(name).number for name in self.glob("[0-9]*")), default=0)
         name = Version(last + 1, mode, label).name
         for subfolder in subfolders:
             self.make_folder(f"{name}/{subfolder}")
         yield f"{self.path}/{name}"
-        self.touch(f"{name}/{_MARKER}")
+        self.touch(f"{name}/{MARKER}")
 
 
 @dataclass(frozen=True)
@@ -106,7 +138,7 @@ class Table(VersionedFolder):
 
     def read(self, partitions: Collection[int] | None = None, after: int = 0) -> DataFrame:
         """The current rows, optionally only those in some partitions or written after a version number."""
-        live = self._live_folders(after)
+        live = self.live_folders(after)
         wanted = live if partitions is None else [partition for partition in live if partition in partitions]
         paths = [f"{self.path}/{path}" for partition in wanted for path in live[partition]]
         if not paths:
@@ -119,7 +151,7 @@ class Table(VersionedFolder):
 
     def partitions(self, after: int = 0) -> list[int]:
         """The table's partitions, optionally only those written after a version number."""
-        return sorted(self._live_folders(after))
+        return sorted(partition for partition in self.live_folders(after) if partition is not None)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong to. They are calendar periods, so the list is short."""
@@ -139,7 +171,7 @@ class Table(VersionedFolder):
             self._write(rows, REPLACE, label, [f"{self.partitioning.name}={value}" for value in partitions])
 
     def upsert(self, rows: DataFrame, key: list[str], label: str = "") -> None:
-        """Insert ``rows``, replacing whole stored rows with the same key. Only partitions with such rows are rewritten.
+        """Insert ``rows``, replacing whole stored rows with the same key. Only their partitions are rewritten.
 
         ``rows`` holds each key once, and is read several times.
         """
@@ -161,19 +193,3 @@ class Table(VersionedFolder):
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value).hint("rebalance", *partition_by)
         with self.new_version(mode, label, subfolders) as path:
             file_writer(rows, self.file_format).save(path, mode="append", partitionBy=partition_by)
-
-    def _live_folders(self, after: int) -> dict[int | None, list[str]]:
-        """Per partition, the folders that no later write has superseded."""
-        written = {version: {} for version in self.versions() if version.number > after}
-        for path in self.glob("[0-9]*/*=*") if self.partitioning else [version.name for version in written]:
-            partition = int(path.rpartition("=")[2]) if self.partitioning else None
-            written.get(Version.parse(path), {})[partition] = path
-        live: dict[int | None, list[str]] = {}
-        for version, folders in written.items():
-            if version.mode == FULL:
-                live.clear()
-            for partition, path in folders.items():
-                if version.mode == REPLACE:
-                    live.pop(partition, None)
-                live.setdefault(partition, []).append(path)
-        return live

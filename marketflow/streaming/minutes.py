@@ -12,7 +12,7 @@ from marketflow.operators.intraday import current_versions, session_candles
 from marketflow.plans.direction import saved_direction_model
 from marketflow.plans.macro import macro_snapshot
 from marketflow.schemas import BAR_KEY, DOUBLE, INSTANT, LONG, MINUTE_BARS, STOCK_PRICES, STRING, struct_of
-from marketflow.session import materialize
+from marketflow.session import concurrently, materialize
 from marketflow.sources.store import Store
 from marketflow.sources.tables import Partitioning, Table
 from marketflow.streaming.holds import judged_batches
@@ -67,24 +67,29 @@ def stream_live_signals(
     """Keep the ``streamed_signals`` table current from a stream of minute bars, and return it.
 
     Each bar passes the price guard, the kept bars update the running candles, and the symbols in the batch are scored
-    again. The model, the daily bars and the macro snapshot are those at the start of the run.
+    again. The daily history is reduced to one row per symbol when the run starts, so a batch never reads it. The model
+    and the macro snapshot are also those of the start.
     """
     store = Store(spark, source, output)
-    model, bars, context = saved_direction_model(store), store.bars(), materialize(macro_snapshot(spark, source))
+    model, official, context = concurrently(
+        spark,
+        lambda: saved_direction_model(store),
+        lambda: store.publish("official_standings", quotes.official_standings(store.bars())),
+        lambda: materialize(macro_snapshot(spark, source)),
+    )
     candles, signals = RunningCandles(store, "guarded_candles"), store.table("streamed_signals", _SIGNALS)
 
     def refresh(judged: DataFrame, label: str) -> None:
         kept = F.col("outcome") == ACCEPTED
         candles.add(judged.where(kept), label)
+        newest = quotes.advance(official, candles.table.read())
         changed = (
             judged.groupBy("symbol")
             .agg(F.count_if(~kept).alias("dropped"))
             .join(signals.read(), "symbol", "left")
             .select("symbol", (F.col("dropped") + F.zeroifnull("dropped_bars")).alias("dropped_bars"))
         )
-        changed = store.log("signal_refreshes", changed, label)
-        history = quotes.stitch(*[rows.join(changed, "symbol", "left_semi") for rows in (bars, candles.table.read())])
-        board = quotes.signal_board(changed, model.score(quotes.live_inputs(history, context)))
+        board = quotes.signal_board(changed, model.score(quotes.live_inputs(newest, context)))
         signals.upsert(materialize(board), ["symbol"], label)
 
     handle = judged_batches(store, "live_signals", holds.PRICE_GUARD, refresh)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketflow.operators import prices
-from marketflow.plans.prices import upsert_quotes
+from marketflow.plans.prices import log_changes
+from marketflow.schemas import BAR_KEY
 from marketflow.session import materialize
 from marketflow.sources.store import Store
 from marketflow.streaming.runner import Intake, each_batch, run_stream
@@ -27,7 +28,7 @@ def stream_price_upserts(
     def upserts(frames: DataFrame) -> DataStreamWriter:
         def merge(winners: DataFrame, label: str) -> None:
             winners = materialize(winners)
-            upsert_quotes(store, winners, table.read(table.partitions_of(winners)), label)
+            table.upsert(log_changes(store, winners, table.read(table.partitions_of(winners)), label), BAR_KEY, label)
 
         return each_batch(prices.latest_quotes(prices.valid_quotes(checked(frames))), merge, "update")
 

@@ -25,8 +25,9 @@ def test_positions_and_totals_run_across_slices(spark, many_slices):
 
 
 def test_one_split_holds_out_the_last_symbol_and_the_other_the_last_dates(spark, many_slices):
-    rows = spark.createDataFrame([(symbol, day(n)) for symbol in "ABCDE" for n in range(10)], "symbol string, date date")
-    both = records(labels.with_position_split(labels.with_date_split(rows, "by_date")))
+    bars = [(symbol, day(n), 1.0) for symbol in "ABCDE" for n in range(10)]
+    rows, _ = labels.with_row_numbers(labels.with_labels(spark.createDataFrame(bars, ["symbol", "date", "close"])))
+    both = records(rows.withColumns({"split": labels.position_split(rows), "by_date": labels.date_split(rows)}))
     assert all((row["split"] == "validation") == (row["symbol"] == "E") for row in both)
     assert all((row["by_date"] == "validation") == (row["date"] >= day(8)) for row in both)
     assert sorted(row["row_no"] for row in both) == list(range(1, 51))

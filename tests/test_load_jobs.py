@@ -64,10 +64,10 @@ def test_a_news_load_survives_a_stop_and_a_repeat(spark, awkward_market, store_f
     assert_same_rows(again.drop("is_new"), expected.drop_columns("is_new"))
 
 
-def test_scoring_keeps_committed_years_after_a_stop(spark, small_market, store_folder, stop_before):
+def test_scoring_keeps_committed_months_after_a_stop(spark, small_market, store_folder, stop_before):
     expected = run_sql(small_market, sentiment_sql.SCORED_ARTICLES)
     with stop_before("news_articles", write=3):
-        sentiment.score_pending_articles(spark, small_market, store_folder)
+        sentiment.score_pending_articles(spark, small_market, store_folder, rows_per_commit=20)
     finished = sentiment.score_pending_articles(spark, small_market, store_folder)
     assert_same_rows(finished.drop("rescored"), expected.drop_columns("rescored"))
     left = finished.where("rescored").count()
@@ -130,8 +130,8 @@ def test_an_incremental_refresh_equals_a_full_build_even_after_a_stop(spark, awk
 
 
 def test_the_nightly_chain_resumes_where_it_stopped(spark, small_market, store_folder, stop_before):
-    for write in (2, 2, 2):
-        with stop_before("nightly_stages", write):
+    for table, write in [("nightly_stages", 1), ("stock_prices", 1), ("training_csv", 1)]:
+        with stop_before(table, write):
             nightly.nightly_refresh(spark, small_market, store_folder, run_id="2025-06-17")
     rows = nightly.nightly_refresh(spark, small_market, store_folder, run_id="2025-06-17")
     expected = run_sql(small_market, training_sql.TRAINING_TABLE_AFTER_LOADS)
