@@ -23,7 +23,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
                 signature = inspect.signature(function)
-                is_job = list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation is DataFrame
+                takes_source = list(signature.parameters)[:2] == ["spark", "source"]
+                is_job = takes_source and signature.return_annotation is DataFrame
                 if is_job and function.__module__ == info.name and not name.startswith("_"):
                     found[name] = function
     return dict(sorted(found.items()))
@@ -34,7 +35,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if parameter.name == "output":
         parser.add_argument("--output", required=True, help="the store folder")
     elif parameter.name == "scorer":
-        parser.add_argument("--scorer", help="the folder of a learned or ONNX headline model; default: the landed weights")
+        parser.add_argument("--scorer", help="the folder of a learned or ONNX headline model; default: the landed one")
     elif parameter.name == "intake":
         parser.add_argument("--inbox", help="the folder in which new files land; default: replay the landed table")
         parser.add_argument("--interval", help="keep watching the inbox at this interval, such as '1 minute'")
@@ -57,7 +58,8 @@ def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in available.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source", help="the landing folder")
         command.add_argument("--result", help="write the job's result to this new Parquet folder instead of showing it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

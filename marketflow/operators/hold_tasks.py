@@ -4,8 +4,9 @@ This module is sent to the workers by value, so it imports nothing from the rest
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -16,24 +17,28 @@ import pyarrow.compute as pc
 
 ACCEPTED, RESET, CACHED, LATE, FAILED, REJECTED = "accepted", "reset", "cached", "late", "failed", "rejected"
 
-# How many Arrow batches a task summarizes at once, which bounds its memory.
-_BATCHES_PER_PIECE = 25
-_NEVER = np.iinfo(np.int64).min
-
 JUDGED_COLUMNS = pa.schema(
     {"outcome": "string", "held_seq": "int64", "held_time": "int64", "held_value": "double", "streak": "int64"}
 )
 _HELD = "seq long, time long, value double, streak long"
-SUMMARY_SCHEMA = f"symbol string, slice long, piece long, time array<long>, value array<double>, exit array<struct<{_HELD}>>"
+SUMMARY_SCHEMA = (
+    f"symbol string, slice long, piece long, time array<long>, value array<double>, exit array<struct<{_HELD}>>"
+)
 END_SCHEMA = f"slice long, {_HELD}"
 
+# How many Arrow batches a task summarizes at once, which bounds its memory.
+_BATCHES_PER_PIECE = 25
+_NEVER = np.iinfo(np.int64).min
+
+Batches = Iterator[pa.RecordBatch]
+
 
 class Held(NamedTuple):
-    """The last accepted poll, and the number of polls rejected since."""
+    """The last accepted poll, if any, and the number of polls rejected since."""
 
-    seq: int
-    time: int
-    value: float
+    seq: int | None = None
+    time: int | None = None
+    value: float | None = None
     streak: int = 0
 
 
@@ -43,7 +48,7 @@ class Seam(NamedTuple):
     previous_slice: int
     symbol: str
     latest_time: int
-    held: Held | None = None
+    held: Held = Held()
 
 
 @dataclass(frozen=True)
@@ -68,99 +73,131 @@ class HoldRule:
         if self.ttl_micros is not None and self.reset_after is not None:
             raise ValueError("a rule takes a time to live or a reset, not both")
 
-    def expired(self, held: Held, time):
-        """Whether the held value is due for a refresh, at one time or at each of an array."""
-        return self.ttl_micros is None or time - held.time >= self.ttl_micros
+    def expired(self, since, times: np.ndarray) -> np.ndarray:
+        """At which ``times`` a value held ``since`` then is due for a refresh."""
+        return np.full(len(times), True) if self.ttl_micros is None else times - since >= self.ttl_micros
 
-    def plausible(self, held: Held, value):
-        """Whether one value, or each of an array, is close enough to the held one."""
-        return self.jump_limit is None or held.value <= 0 or abs(value - held.value) / held.value <= self.jump_limit
+    def plausible(self, base, values: np.ndarray) -> np.ndarray:
+        """Which ``values`` are no jump from ``base``."""
+        if self.jump_limit is None:
+            return np.full(len(values), True)
+        with np.errstate(all="ignore"):
+            return (base <= 0) | (abs(values - base) / base <= self.jump_limit)
 
-    def judge(self, held: Held | None, time: int, value: float | None) -> str:
-        """The outcome of a poll that is not late."""
-        if held and not self.expired(held, time):
-            return CACHED
-        if value is None:
-            return FAILED
-        if not held or self.plausible(held, value):
-            return ACCEPTED
-        return RESET if held.streak == self.reset_after else REJECTED
+    def bands(self, values: np.ndarray) -> np.ndarray:
+        """Sorts values into bands that are narrower than the range any base admits.
+
+        So some values of one band include a plausible one only if their least or their greatest is plausible.
+        """
+        with np.errstate(divide="ignore"):
+            return np.floor(np.log(np.maximum(values, 0)) / math.log1p(self.jump_limit))
 
 
-def judge_slice(rule: HoldRule, seams: Mapping[int, Seam], batches: Iterator[pa.RecordBatch]):
-    """Judge one slice's polls in order, adding ``JUDGED_COLUMNS``."""
-    current = latest = held = None
+def judge_slice(rule: HoldRule, seams: Mapping[int, Seam], batches: Batches) -> Batches:
+    """Judge one slice's polls in order, adding ``JUDGED_COLUMNS``. This loop is the definition of the rules."""
+    limit, ttl = rule.jump_limit, rule.ttl_micros
+    current = None
     for batch in batches:
         if current is None and (seam := seams.get(batch["slice"][0].as_py())):
-            _, current, latest, held = seam
+            _, current, latest, (held_seq, since, base, streak) = seam
         judged = []
-        for symbol, seq, time, value in zip(*(batch[name].to_pylist() for name in ("symbol", "seq", "time", "value"))):
+        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("symbol", "seq", "time", "value"))
+        for symbol, seq, time, value in zip(*columns):
             if symbol != current:
-                current, latest, held = symbol, time, None
-            outcome = LATE if rule.flag_late and time < latest else rule.judge(held, time, value)
-            latest = max(latest, time)
+                current, latest, (held_seq, since, base, streak) = symbol, time, Held()
+            elif time > latest:
+                latest = time
+            if rule.flag_late and time < latest:
+                outcome = LATE
+            elif ttl is not None and since is not None and time - since < ttl:
+                outcome = CACHED
+            elif math.isnan(value):
+                outcome = FAILED
+            elif limit and base is not None and base > 0 and abs(value - base) / base > limit:
+                outcome = RESET if streak == rule.reset_after else REJECTED
+                streak += 1
+            else:
+                outcome = ACCEPTED
             if outcome in (ACCEPTED, RESET):
-                held = Held(seq, time, value)
-            elif outcome == REJECTED:
-                held = held._replace(streak=held.streak + 1)
-            judged.append((outcome, *(held or (None, None, None, 0))))
-        added = [pa.array(values, kind) for values, kind in zip(zip(*judged), JUDGED_COLUMNS.types)]
-        yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, *JUDGED_COLUMNS.names])
-
-
-class _Polls:
-    """A run of one symbol's usable polls, searchable for the next one that a held value gives way to."""
-
-    def __init__(self, rule: HoldRule, times: np.ndarray, values: np.ndarray):
-        self.rule, self.times, self.values = rule, times, values
-        self._latest = np.maximum.accumulate(times)
-
-    def first_accepted(self, held: Held, start: int = 0) -> int | None:
-        rule, size = self.rule, len(self.times)
-        forced = size if rule.reset_after is None else min(size, start + rule.reset_after - held.streak)
-        if rule.ttl_micros is not None:
-            start = max(start, int(self._latest.searchsorted(held.time + rule.ttl_micros)))
-        if start < forced and rule.expired(held, self.times[start]) and rule.plausible(held, self.values[start]):
-            return start
-        width = 64
-        while start < forced:
-            ahead = slice(start, min(forced, start + width))
-            hits = np.flatnonzero(rule.expired(held, self.times[ahead]) & rule.plausible(held, self.values[ahead]))
-            if hits.size:
-                return start + int(hits[0])
-            start, width = ahead.stop, width * 4
-        return forced if forced < size else None
-
-    def openers(self, latest_before: int) -> np.ndarray:
-        """Every poll that could be the first accepted one here, whatever is held on entry.
-
-        A held value admits a range of prices wider than one band of ratio ``1 + jump_limit``. So a poll cannot be first
-        if earlier polls of its band, no more blocked by the cache than it, lie on both sides of its price.
-        """
-        rule = self.rule
-        if rule.reset_after is not None:
-            return np.arange(min(len(self.times), rule.reset_after + 1))
-        polls = pd.DataFrame({"tick": 0, "band": 0.0, "price": np.zeros(len(self.times))})
-        if rule.ttl_micros is not None:
-            polls["tick"] = np.minimum(self.times, latest_before + rule.ttl_micros)
-        if rule.jump_limit is not None:
-            polls["price"] = np.maximum(self.values, 0)
-            with np.errstate(divide="ignore"):
-                polls["band"] = np.floor(np.log(polls["price"]) / math.log1p(rule.jump_limit))
-        peers = polls.groupby(["tick", "band"], sort=False)["price"]
-        extreme = (polls["price"] == peers.cummin()) | (polls["price"] == peers.cummax())
-        return np.flatnonzero(extreme & ~polls.duplicated())
-
-    def last_accepted(self, openers: np.ndarray) -> np.ndarray:
-        """For each opener, the poll held at the end if it is accepted. Chains that meet are followed only once."""
-        ends: dict[int, int] = {}
-        for poll in openers.tolist():
-            chain = []
-            while poll is not None and poll not in ends:
-                chain.append(poll)
-                poll = self.first_accepted(Held(poll, self.times[poll], self.values[poll]), poll + 1)
-            ends.update(dict.fromkeys(chain, chain[-1] if poll is None else ends[poll]))
-        return np.array([ends[poll] for poll in openers.tolist()], dtype=np.int64)
+                held_seq, since, base, streak = seq, time, value, 0
+            judged += outcome, held_seq, since, base, streak
+        for place, field in enumerate(JUDGED_COLUMNS):
+            batch = batch.append_column(field, pa.array(judged[place :: len(JUDGED_COLUMNS)], field.type))
+        yield batch
+
+
+def _openers(rule: HoldRule, times: np.ndarray, values: np.ndarray, ends: np.ndarray, latest_before: int) -> np.ndarray:
+    """A few polls of a piece: whatever is held on entry, the first accepted of them leads to the right one of ``ends``.
+
+    A poll cannot be the first accepted if earlier polls of its time and band lie on both sides of its price. And among
+    neighbouring candidates that lead to the same end, the least and the greatest of a time and band stand for all.
+    """
+    if rule.reset_after is not None:
+        return np.arange(min(len(times), rule.reset_after + 1))
+    polls = pd.DataFrame({"time": 0, "band": 0.0, "price": np.zeros(len(times))})
+    if rule.ttl_micros is not None:
+        # Whatever is held on entry has expired by this time, so all later times are alike.
+        polls["time"] = np.minimum(times, latest_before + rule.ttl_micros)
+    if rule.jump_limit is not None:
+        polls["band"], polls["price"] = rule.bands(values), np.maximum(values, 0)
+    peers = polls.groupby(["time", "band"], sort=False)["price"]
+    extreme = (polls["price"] == peers.cummin()) | (polls["price"] == peers.cummax())
+    candidates = polls[extreme & ~polls.duplicated()]
+    same_end = np.cumsum(np.diff(ends[candidates.index], prepend=-1) != 0)
+    alike = candidates.groupby([same_end, "time", "band"], sort=False)["price"]
+    return np.union1d(alike.idxmin(), alike.idxmax())
+
+
+def _first_passing(values: np.ndarray, starts: np.ndarray, passes: Callable) -> np.ndarray:
+    """For many searches at once, the first index from each start whose value passes its test, else the length.
+
+    The searches skip ever longer, then ever shorter, aligned stretches whose least and greatest value both fail.
+    """
+    levels = len(values).bit_length()
+    extremes = [(np.pad(values, (0, 2**levels - len(values)), mode="edge"),) * 2]
+    for _ in range(levels):
+        lows, highs = extremes[-1]
+        extremes.append((np.minimum(lows[::2], lows[1::2]), np.maximum(highs[::2], highs[1::2])))
+    at = starts.copy()
+    for step, level in enumerate([*range(levels), *reversed(range(levels))]):
+        width = 2**level
+        aligned = at & (2 * width - 1) == width if step < levels else at & (width - 1) == 0
+        low, high = (side.take(at >> level, mode="clip") for side in extremes[level])
+        at += width * (aligned & ~passes(low) & ~passes(high))
+    return np.minimum(at, len(values))
+
+
+def _next_plausible(rule: HoldRule, values: np.ndarray, bases: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each base, the first poll from its start that is no jump from it, else the number of polls."""
+    found, bands = np.full(len(bases), len(values)), rule.bands(values)
+    for members in pd.Series(bands).groupby(bands).indices.values():
+        own = values[members]
+        near = np.flatnonzero(rule.plausible(bases, own.min()) | rule.plausible(bases, own.max()))
+        if near.size:
+            first = _first_passing(own, members.searchsorted(starts[near]), partial(rule.plausible, bases[near]))
+            found[near] = np.minimum(found[near], np.append(members, len(values))[first])
+    return found
+
+
+def _last_accepted(rule: HoldRule, times: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For every poll of a piece, the poll that is held at the end of the piece if this one is accepted."""
+    size, polls = len(times), np.arange(len(times))
+    successor, searching = polls + 1, polls[:-1]
+    while searching.size:
+        cached = searching[~rule.expired(times[searching], times[successor[searching]])]
+        jumps = searching[~rule.plausible(values[searching], values[successor[searching]])]
+        if cached.size:
+            successor[cached] = _first_passing(times, successor[cached], partial(rule.expired, times[cached]))
+        if jumps.size:
+            successor[jumps] = _next_plausible(rule, values, values[jumps], successor[jumps])
+        moved = np.union1d(cached, jumps)
+        searching = moved[successor[moved] < size]
+    if rule.reset_after is not None:
+        successor = np.minimum(successor, polls + rule.reset_after + 1)
+    ends = np.where(successor < size, successor, polls)
+    for _ in range(size.bit_length()):
+        ends = ends[ends]
+    return ends
 
 
 def _summarize_piece(rule: HoldRule, piece: pa.Table, latest_before: int) -> dict[str, pa.Array]:
@@ -169,15 +206,15 @@ def _summarize_piece(rule: HoldRule, piece: pa.Table, latest_before: int) -> dic
     if rule.flag_late:
         usable &= times >= np.maximum(np.maximum.accumulate(times), latest_before)
     seqs, times, values = seqs[usable], times[usable], values[usable]
-    polls = _Polls(rule, times, values)
-    openers = polls.openers(latest_before)
-    ends = polls.last_accepted(openers)
+    ends = _last_accepted(rule, times, values)
+    openers = _openers(rule, times, values, ends, latest_before)
+    ends = ends[openers]
     exits = pa.StructArray.from_arrays([seqs[ends], times[ends], values[ends], len(seqs) - 1 - ends], Held._fields)
     lists = {"time": pa.array(times[openers]), "value": pa.array(values[openers]), "exit": exits}
     return {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
 
 
-def summarize_slice(rule: HoldRule, seams: Mapping[int, Seam], batches: Iterator[pa.RecordBatch]):
+def summarize_slice(rule: HoldRule, seams: Mapping[int, Seam], batches: Batches) -> Batches:
     """For the symbol that runs on into the next slice: per piece of its polls, the openers and where each leads."""
     running_on = {seam.previous_slice: seam.symbol for seam in seams.values()}
     latest = None
@@ -188,26 +225,36 @@ def summarize_slice(rule: HoldRule, seams: Mapping[int, Seam], batches: Iterator
         symbol, inherited = running_on[index], seams.get(index)
         if latest is None:
             latest = inherited.latest_time if inherited and inherited.symbol == symbol else _NEVER
-        piece = pa.Table.from_batches(chunk).filter(pc.field("symbol") == symbol)
+        piece = pa.Table.from_batches(chunk)
+        piece = piece.filter(pc.equal(piece["symbol"], symbol))
         if piece.num_rows:
             summary = _summarize_piece(rule, piece, latest)
             yield pa.record_batch({"symbol": [symbol], "slice": [index], "piece": [number], **summary})
             latest = max(latest, pc.max(piece["time"]).as_py())
 
 
-def relay_summaries(rule: HoldRule, batches: Iterator[pa.RecordBatch]):
+def _held_after(rule: HoldRule, held: Held, times: np.ndarray, values: np.ndarray, exits: pa.Array) -> Held:
+    """What is held after a piece, from what was held before it and its openers."""
+    if held.seq is None:
+        return Held(**exits[0].as_py()) if len(exits) else held
+    accepted = rule.expired(held.time, times) & rule.plausible(held.value, values)
+    if rule.reset_after is not None:
+        accepted[rule.reset_after - held.streak :] = True
+    if not accepted.any():
+        return held._replace(streak=held.streak + len(exits))
+    return Held(**exits[accepted.argmax()].as_py())
+
+
+def relay_summaries(rule: HoldRule, batches: Batches) -> Batches:
     """Carry each symbol's held value through its summaries, in order, to learn what is held as each slice ends."""
-    current = held = None
+    current = None
     ends: dict[int, Held] = {}
     for batch in batches:
         for symbol, index, _, times, values, exits in zip(*batch.columns):
             if symbol != current:
-                current, held = symbol, None
-            if len(times):
-                polls = _Polls(rule, times.values.to_numpy(), values.values.to_numpy())
-                opener = polls.first_accepted(held) if held else 0
-                held = held._replace(streak=held.streak + len(times)) if opener is None else Held(**exits[opener].as_py())
-            if held:
+                current, held = symbol, Held()
+            held = _held_after(rule, held, times.values.to_numpy(), values.values.to_numpy(), exits.values)
+            if held.seq is not None:
                 ends[index.as_py()] = held
     if ends:
         yield pa.record_batch([list(ends), *zip(*ends.values())], ["slice", *Held._fields])

@@ -91,7 +91,7 @@ def _with_held(slices: DataFrame, rule: HoldRule, seams: dict[int, Seam]) -> dic
         .mapInArrow(partial(hold_tasks.relay_summaries, rule), hold_tasks.END_SCHEMA)
     )
     held = {index: Held(*values) for index, *values in ends.collect()}
-    return {index: seam._replace(held=held.get(seam.previous_slice)) for index, seam in seams.items()}
+    return {index: seam._replace(held=held.get(seam.previous_slice, Held())) for index, seam in seams.items()}
 
 
 def verdicts(judged: DataFrame, *more: Column | str) -> DataFrame:

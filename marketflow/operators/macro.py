@@ -59,7 +59,8 @@ def daily_features(closes: DataFrame) -> DataFrame:
     """
     grid = (
         tracked_closes(closes)
-        .select("date", "close", F.col("series").alias("own"), F.explode(F.lit([*SERIES_CODES.values()])).alias("series"))
+        .withColumnRenamed("series", "own")
+        .withColumn("series", F.explode(F.lit([*SERIES_CODES.values()])))
         .repartition("series")
         .groupBy("series", "date")
         .agg(F.max(F.when(F.col("series") == F.col("own"), F.col("close"))).alias("close"))

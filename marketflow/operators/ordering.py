@@ -21,7 +21,7 @@ _ROW_BITS = 33
 def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ``rows`` into partitions of similar size, numbered by the added ``SLICE`` column.
 
-    The cuts follow the whole of ``order``, so a hot value of its first column is spread over many slices. They come from
+    The cuts follow all of ``order``, so a hot value of its first column is spread over many slices. They come from
     a sample, and could move if lost tasks were recomputed; the checkpoint fixes them.
     """
     sliced = rows.repartitionByRange(*order).sortWithinPartitions(*order)

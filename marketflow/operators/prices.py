@@ -1,6 +1,6 @@
 """From vendor downloads to stored daily bars."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.numbers import finite, whole_volume
@@ -20,6 +20,19 @@ def explode_quotes(frames: DataFrame) -> DataFrame:
     return quotes.where(F.col("quote").isNotNull()).select("frame_id", slot, "date", "quote.*")
 
 
+def unpivot_quotes(download: DataFrame, frame_id: int) -> DataFrame:
+    """The rows of :func:`explode_quotes` from one wide download, with ``Date`` and columns like ``ABC.NS_Open``."""
+    tickers = [name.removesuffix("_Close") for name in download.columns if name.endswith("_Close")]
+
+    def quote(ticker: str) -> Column:
+        values = [F.col(f"`{ticker}_{name.title()}`").try_cast("double").alias(name) for name in BAR_VALUES]
+        return F.struct(F.lit(ticker).alias("ticker"), *values)
+
+    quotes = F.array(*map(quote, tickers))
+    frames = download.select(F.lit(frame_id).cast("long"), F.col("Date").try_cast("date"), quotes)
+    return explode_quotes(frames.toDF("frame_id", "date", "quotes"))
+
+
 def validate_quotes(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Bring quotes into the stored schema and give each a ``status``: ``ok``, or why it cannot be stored.
 

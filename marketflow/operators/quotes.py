@@ -61,7 +61,7 @@ def with_quote(history: DataFrame) -> DataFrame:
 
 def with_day_change(quotes: DataFrame) -> DataFrame:
     """Round ``price`` and ``prev_close`` for display, and add the change between them as numbers and as text."""
-    shown = {"price": round_price("price"), "prev_close": round_price("prev_close"), "price_text": format_price("price")}
+    shown = {name: round_price(name) for name in ("price", "prev_close")} | {"price_text": format_price("price")}
     return quotes.withColumns({**shown, **day_change("price", "prev_close")})
 
 
@@ -102,7 +102,8 @@ def live_inputs(newest: DataFrame, macro_snapshot: DataFrame, sentiment: DataFra
     else:
         newest = newest.join(sentiment.select(*BAR_KEY, "daily_sentiment"), BAR_KEY, "left")
     defined = {name: finite_or_zero(name) for name in MODEL_FEATURES if name != "nifty_trend"}
-    return with_snapshot(newest, macro_snapshot).withColumns(defined | {"pct_change": finite_or_zero("live_pct_change")})
+    defined["pct_change"] = finite_or_zero("live_pct_change")
+    return with_snapshot(newest, macro_snapshot).withColumns(defined)
 
 
 def with_enough_bars(rows: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ WITH changes AS (
     SELECT symbol, date, close - lag(close) OVER (PARTITION BY symbol ORDER BY date) AS change
     FROM stock_prices WHERE isfinite(close)),
 sides AS (
-    SELECT symbol, date, (list(greatest(change, 0)) OVER w)[2:] AS gains, (list(greatest(-change, 0)) OVER w)[2:] AS losses
+    SELECT symbol, date, (list(greatest(change, 0)) OVER w)[2:] AS gains,
+           (list(greatest(-change, 0)) OVER w)[2:] AS losses
     FROM changes WINDOW w AS (PARTITION BY symbol ORDER BY date))
 SELECT symbol, date, {_recursive_strength(1)} AS rsi_first, {_recursive_strength(14)} AS rsi_wilder FROM sides
 """

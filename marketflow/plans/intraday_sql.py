@@ -14,7 +14,8 @@ FROM minute_bars QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY seq
 
 SESSION_CANDLES = f"""
 SELECT symbol, {utc_date("ts")} AS date, first(open ORDER BY ts) AS open, max(high) AS high, min(low) AS low,
-       last(close ORDER BY ts) AS close, coalesce(sum(volume), 0)::BIGINT AS volume, count(*) AS bars, max(ts) AS last_ts
+       last(close ORDER BY ts) AS close, coalesce(sum(volume), 0)::BIGINT AS volume, count(*) AS bars,
+       max(ts) AS last_ts
 FROM ({CURRENT_MINUTE_BARS}) GROUP BY ALL
 """
 

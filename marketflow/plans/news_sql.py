@@ -12,7 +12,8 @@ def _child_text(child: str) -> str:
                            '(?s)<!\[CDATA\[.*?\]\]>|&[^;]+;|[^&<]+'),
         lambda part: CASE WHEN part LIKE '<%' THEN part[10:-4]
                           WHEN part LIKE '&#%' THEN chr(replace(part[3:-2], 'x', '0x')::INT)
-                          WHEN part LIKE '&%' THEN '<>&"'''[list_position(['lt', 'gt', 'amp', 'quot', 'apos'], part[2:-2])]
+                          WHEN part LIKE '&%'
+                          THEN '<>&"'''[list_position(['lt', 'gt', 'amp', 'quot', 'apos'], part[2:-2])]
                           ELSE part END), ''), ' ' || chr(9) || chr(10) || chr(13)), '')
     """
 
@@ -31,7 +32,8 @@ WITH documents AS (
     FROM news_feeds WHERE regexp_matches(xml, '</rss>\s*$')),
 texts AS (
     SELECT feed_id, entry_no::INT AS entry_no, symbol, {_child_text("title")} AS title, {_child_text("link")} AS url,
-           regexp_extract({_child_text("pubDate")}, '^(?:\w{{3}}, )?(\d\d? \w{{3}} \d{{4}} [\d:]{{8}} \S+)$', 1) AS stamp,
+           regexp_extract({_child_text("pubDate")},
+                          '^(?:\w{{3}}, )?(\d\d? \w{{3}} \d{{4}} [\d:]{{8}} \S+)$', 1) AS stamp,
            {_child_text("source")} AS source
     FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS entry_no FROM documents))
 SELECT feed_id, entry_no, symbol, title, url,

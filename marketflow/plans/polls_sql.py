@@ -14,7 +14,7 @@ IS_JUMP = "coalesce(held.price > 0 AND abs(price - held.price) / held.price > 0.
 
 
 def walk(verdict: str, order: str = "ts, seq", polls: str = PRICE_POLLS) -> str:
-    """SQL that takes each symbol's polls one by one. ``verdict`` may use the poll, ``held``, ``streak`` and ``late``."""
+    """SQL that takes each symbol's polls in turn. ``verdict`` may use the poll, ``held``, ``streak`` and ``late``."""
     return f"""
     WITH RECURSIVE numbered AS MATERIALIZED (
         SELECT *, row_number() OVER w AS n, ts < max(ts) OVER w AS late
@@ -47,11 +47,13 @@ FROM ({walk(f"CASE WHEN price IS NULL THEN 'failed' WHEN {IS_JUMP} THEN 'rejecte
 """
 
 _RESETTING = f"""
-CASE WHEN price IS NULL THEN 'failed' WHEN NOT {IS_JUMP} THEN 'accepted' WHEN streak = 3 THEN 'reset' ELSE 'rejected' END
+CASE WHEN price IS NULL THEN 'failed' WHEN NOT {IS_JUMP} THEN 'accepted'
+     WHEN streak = 3 THEN 'reset' ELSE 'rejected' END
 """
 
 GUARDED_PRICES_WITH_RESET = f"SELECT seq, symbol, verdict, held.price AS held_price, streak FROM ({walk(_RESETTING)})"
 
 SERVED_PRICES = f"""
-SELECT seq, symbol, verdict AS status, held.price AS served_price, held.ts AS accepted_at FROM ({walk(cache_verdict(60))})
+SELECT seq, symbol, verdict AS status, held.price AS served_price, held.ts AS accepted_at
+FROM ({walk(cache_verdict(60))})
 """

@@ -41,7 +41,7 @@ WITH paise AS (
 SELECT symbol, now / 100 AS price, base / 100 AS prev_close, step / 100 AS change,
        sign(step) * sign(base) * points / 100 AS change_pct, step >= 0 AS is_up,
        printf('₹%.2f', now / 100) AS price_text,
-       printf('%+.2f (%s%.2f%%)', step / 100, CASE WHEN step * base < 0 THEN '-' ELSE '+' END, points / 100) AS change_text
+       printf('%+.2f (%s%.2f%%)', step / 100, if(step * base < 0, '-', '+'), points / 100) AS change_text
 FROM paise
 """
 

@@ -15,7 +15,7 @@ def return_volatility(spark: SparkSession, source: str) -> DataFrame:
 def price_scenarios(
     spark: SparkSession, source: str, *, paths: int = risk.PATHS, days: int = risk.DAYS, seed: int = risk.SEED
 ) -> DataFrame:
-    """Random price paths for every symbol, from its current price and volatility. A seed always gives the same paths."""
+    """Random price paths for every symbol, from its current price and volatility. The seed makes them repeatable."""
     return risk.price_paths(risk.volatility(stitched_history(spark, source)), paths, days, seed)
 
 

@@ -1,13 +1,13 @@
-"""Setting up the store, and moving daily bars between file formats."""
+"""Setting up and tidying the store, and moving daily bars between file formats."""
 
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.schemas import BAR_KEY, MAX_SOURCE_LENGTH, MAX_SYMBOL_LENGTH
+from marketflow.schemas import BAR_KEY, MAX_SOURCE_LENGTH, MAX_SYMBOL_LENGTH, STRING, struct_of
 from marketflow.session import concurrently
-from marketflow.sources.files import FORMAT_OPTIONS
+from marketflow.sources.files import FORMAT_OPTIONS, small_table
 from marketflow.sources.landing import read_daily_bars
 from marketflow.sources.store import Store
 
@@ -54,6 +54,19 @@ def _column_profile(table: str, rows: DataFrame) -> DataFrame:
     return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
+def compact_store(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Rewrite the price and article tables as one version each, and list the store's superseded folders.
+
+    Nothing is deleted. The listed folders can go once no job that started before this one is still running.
+    """
+    store = Store(spark, source, output)
+    for table in store.create_tables().values():
+        if len(table.versions()) > 1:
+            table.overwrite(table.read())
+    superseded = [(f"{folder.path}/{name}",) for folder in store.contents() for name in folder.superseded_folders()]
+    return small_table(spark, superseded, struct_of(folder=STRING))
+
+
 def read_landed_bar_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Deliver the daily bars as CSV, JSON and Parquet, and read all three folders back into one typed table."""
     store = Store(spark, source, output)

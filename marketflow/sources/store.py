@@ -7,8 +7,9 @@ from marketflow import schemas
 from marketflow.functions.dates import date_of, month_number
 from marketflow.operators.prices import clean_prices
 from marketflow.session import concurrently, fresh_folder
+from marketflow.sources.files import Folder
 from marketflow.sources.landing import read_landed
-from marketflow.sources.tables import Partitioning, Table, VersionedFolder
+from marketflow.sources.tables import MARKER, Partitioning, Table, VersionedFolder
 
 
 def by_month() -> Partitioning:
@@ -37,6 +38,13 @@ class Store:
         """The folder with the saved versions of a model."""
         return VersionedFolder(self.spark, f"{self.root}/models/{name}")
 
+    def contents(self) -> list[VersionedFolder]:
+        """The folders of all tables and models that have been written."""
+        root = Folder(self.spark, self.root)
+        markers = root.glob(f"*/*/{MARKER}") + root.glob(f"models/*/*/{MARKER}")
+        names = sorted({path.rsplit("/", 2)[0] for path in markers})
+        return [VersionedFolder(self.spark, f"{self.root}/{name}") for name in names]
+
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write ``rows`` in place of the table's earlier content, and return them as read back."""
         table = self.table(name, rows.schema, file_format=file_format)

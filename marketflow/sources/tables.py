@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketflow.sources.files import Folder, file_writer, read_files, small_table
@@ -173,14 +174,17 @@ class Table(VersionedFolder):
     def upsert(self, rows: DataFrame, key: list[str], label: str = "") -> None:
         """Insert ``rows``, replacing whole stored rows with the same key. Only their partitions are rewritten.
 
-        ``rows`` holds each key once, and is read several times.
+        ``rows`` holds each key once. For a partitioned table it is read several times, so it should be stored.
         """
-        partitions = self.partitions_of(rows) if self.partitioning else None
-        merged = self.read(partitions).join(rows, key, "left_anti").unionByName(rows.select(self.schema.names))
-        if partitions is None:
-            self.overwrite(merged, label)
+        rows = rows.select(self.schema.names)
+        if self.partitioning:
+            partitions = self.partitions_of(rows)
+            kept = self.read(partitions).join(rows, key, "left_anti")
+            self.replace_partitions(kept.unionByName(rows), partitions, label)
         else:
-            self.replace_partitions(merged, partitions, label)
+            new = rows.select(*key, F.struct("*").alias("new"))
+            both = new.join(self.read().select(*key, F.struct("*").alias("old")), key, "full")
+            self.overwrite(both.select(F.coalesce("new", "old").alias("row")).select("row.*"), label)
 
     def _write(self, rows: DataFrame, mode: str, label: str, subfolders: Collection[str] = ()) -> None:
         if self.has_label(label):

@@ -11,10 +11,10 @@ from marketflow.operators.hold_tasks import ACCEPTED
 from marketflow.operators.intraday import current_versions, session_candles
 from marketflow.plans.direction import saved_direction_model
 from marketflow.plans.macro import macro_snapshot
-from marketflow.schemas import BAR_KEY, DOUBLE, INSTANT, LONG, MINUTE_BARS, STOCK_PRICES, STRING, struct_of
+from marketflow.schemas import DOUBLE, INSTANT, LONG, MINUTE_BARS, STOCK_PRICES, STRING, struct_of
 from marketflow.session import concurrently, materialize
 from marketflow.sources.store import Store
-from marketflow.sources.tables import Partitioning, Table
+from marketflow.sources.tables import Partitioning
 from marketflow.streaming.holds import judged_batches
 from marketflow.streaming.runner import Intake, each_batch, run_stream
 
@@ -39,16 +39,16 @@ class RunningCandles:
 
     def __init__(self, store: Store, name: str):
         self.minutes = store.table(f"{name}_minutes", MINUTE_BARS, Partitioning("day", day_number(date_of("ts"))))
-        self.table: Table = store.table(name, _CANDLES, Partitioning("day", day_number("date")))
+        self.table = store.table(name, _CANDLES, Partitioning("day", day_number("date")))
 
     def add(self, bars: DataFrame, label: str) -> None:
         """Take in one micro-batch, however late or often repeated its bars are."""
         self.minutes.append(current_versions(bars), label)
-        new = self.minutes.last_written()
         days = self.minutes.partitions(after=self.minutes.last_number() - 1)
-        if days:
-            candles = session_candles(self.minutes.read(days).join(new.select("symbol").distinct(), "symbol", "left_semi"))
-            self.table.upsert(materialize(candles), BAR_KEY, label)
+        changed = self.minutes.last_written().select("symbol").distinct()
+        candles = session_candles(self.minutes.read(days).join(changed, "symbol", "left_semi"))
+        untouched = self.table.read(days).join(changed, "symbol", "left_anti")
+        self.table.replace_partitions(untouched.unionByName(candles), days, label)
 
 
 def stream_session_candles(
@@ -90,7 +90,7 @@ def stream_live_signals(
             .select("symbol", (F.col("dropped") + F.zeroifnull("dropped_bars")).alias("dropped_bars"))
         )
         board = quotes.signal_board(changed, model.score(quotes.live_inputs(newest, context)))
-        signals.upsert(materialize(board), ["symbol"], label)
+        signals.upsert(board, ["symbol"], label)
 
     handle = judged_batches(store, "live_signals", holds.PRICE_GUARD, refresh)
     sinks = {"live_signals": lambda minutes: each_batch(minutes.withColumn("value", finite("close")), handle)}

@@ -34,7 +34,7 @@ def stream_news_ingest(
 ) -> DataFrame:
     """Parse a stream of feeds, and append the unseen articles, scored, to the article table. Returns those added.
 
-    The article table itself is the memory of which urls are known; a watermark would forget old ones. Which feed brought
+    The article table itself remembers which urls are known; a watermark would forget old ones. Which feed brought
     each article is kept in ``article_arrivals``, and every entry with its status in ``feed_entry_log``.
     """
     store = Store(spark, source, output)

@@ -4,7 +4,9 @@ from marketflow.plans.news_sql import FIRST_ARRIVALS
 from marketflow.plans.polls_sql import IS_JUMP, cache_verdict, walk
 from marketflow.plans.sentiment_sql import headline_classes
 
-_GUARD = f"CASE WHEN late THEN 'late' WHEN price IS NULL THEN 'failed' WHEN {IS_JUMP} THEN 'rejected' ELSE 'accepted' END"
+_GUARD = f"""
+CASE WHEN late THEN 'late' WHEN price IS NULL THEN 'failed' WHEN {IS_JUMP} THEN 'rejected' ELSE 'accepted' END
+"""
 
 GUARDED_ARRIVALS = f"SELECT seq, symbol, verdict, held.price AS held_price FROM ({walk(_GUARD, 'seq')})"
 
@@ -15,7 +17,7 @@ SELECT symbol, arg_max(held.price, seq) AS price, arg_max(held.ts, seq) AS accep
 FROM ({walk(cache_verdict(60), "seq")}) GROUP BY symbol
 """
 
-_MACRO_POLLS = "SELECT DISTINCT seq, '' AS symbol, ts, CASE WHEN macro_rows >= 10 THEN 1.0 END AS price FROM quote_polls"
+_MACRO_POLLS = "SELECT DISTINCT seq, '' AS symbol, ts, if(macro_rows >= 10, 1.0, NULL) AS price FROM quote_polls"
 
 MACRO_ANSWERS = f"""
 SELECT seq, verdict AS status, held.seq AS snapshot_seq FROM ({walk(cache_verdict(600, "false"), "seq", _MACRO_POLLS)})

@@ -8,7 +8,7 @@ from tests.support import INF, NAN, instant
 LAST_DAY = date(2025, 6, 16)
 FIRST_ID = 9_000_000_000_000
 
-AWKWARD_SYMBOLS = ["", " pad ", 'Q"U,O\\TE', "TWO\nLINES", "CR\r\nLF", "null", "#HASH", "ÅÉ", "\U0001f4c8", "Ａ", "A.NSB"]
+AWKWARD_SYMBOLS = ["", " pad ", 'Q"U,O\\TE', "TWO\nLINES", "CR\r\nLF", "null", "#HASH", "ÅÉ", "📈", "Ａ", "A.NSB"]
 LONG_SYMBOL = "X" * 21
 
 
@@ -66,7 +66,8 @@ def quote_frames() -> list[tuple]:
 
 def minute_bars() -> list[tuple]:
     ticks = [
-        *[(symbol, "2025-06-17 04:00", 101.0, 5) for symbol in [*AWKWARD_SYMBOLS, "BARS1", "BARS48", "BARS49", "BARS59"]],
+        *[(symbol, "2025-06-17 04:00", 101.0, 5) for symbol in AWKWARD_SYMBOLS],
+        *[(f"BARS{count}", "2025-06-17 04:00", 101.0, 5) for count in (1, 48, 49, 59)],
         ("FLAT", "2025-06-17 03:44:59.999999", 50.0, None),
         ("FLAT", "2025-06-17 03:45", 50.0, None),
         ("FLAT", "2025-06-18 10:00", 60.0, None),
@@ -97,7 +98,7 @@ def quote_polls() -> list[tuple]:
         (
             FIRST_ID + number,
             chance.choice(["", "flat", "A.N.NSS", "åé"]),
-            start + timedelta(seconds=30 * (number // 2 + chance.randint(-3, 1)), microseconds=chance.choice([0, 0, 1])),
+            start + timedelta(seconds=30 * (number // 2 + chance.randint(-3, 1)) + chance.choice([0, 0, 1e-6])),
             chance.choice(prices),
             chance.choice([None, 9, 10]),
         )
@@ -139,7 +140,7 @@ def news_articles() -> list[tuple]:
     articles = [
         ("FLAT", "SURGES, surges;sinks", "2025-06-16 00:00", 0.9),
         ("FLAT", "surges " * 3000, "2025-06-16 23:59:59.999999", 0.0),
-        ("FLAT", "sinKs ésinks", "2025-06-16 12:00", INF),
+        ("FLAT", "sin\N{KELVIN SIGN}s ésinks", "2025-06-16 12:00", INF),
         ("", None, "2025-06-10 12:00", None),
         ("", "", "2025-06-11 00:00", NAN),
         (None, "sinks", "2025-06-16 12:00", -0.0),

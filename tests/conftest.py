@@ -78,12 +78,13 @@ def settings(spark):
 @pytest.fixture
 def many_slices(settings):
     """Makes even a tiny table spread over many partitions and Arrow batches, as a large one would."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
 
 
 @pytest.fixture
 def stop_before():
-    """Makes the code in a ``with`` block die just before the n-th write to one of the store's tables is marked finished."""
+    """Makes the code in a ``with`` block die just before the n-th write to a table is marked finished."""
 
     @contextmanager
     def stop(table: str, write: int = 1):

@@ -61,7 +61,7 @@ def test_the_tuned_model_beats_the_commoner_class_and_reloads_as_its_best_trial(
 
 def test_the_model_also_wins_on_later_dates(spark, market):
     days = direction.validate_direction_by_date(spark, market).toArrow()
-    expected = f"SELECT date, count(*) FROM ({direction_sql.HOLDOUT_SPLIT}) WHERE date_split = 'validation' GROUP BY date"
+    expected = f"SELECT date, count(*) FROM ({direction_sql.HOLDOUT_SPLIT}) WHERE date_split = 'validation' GROUP BY 1"
     assert_same_rows(days.select(["date", "row_count"]), run_sql(market, expected))
     rows, rises, correct = (pc.sum(days[name]).as_py() for name in ("row_count", "rises", "correct"))
     assert correct >= max(rises, rows - rises) + 0.01 * rows
@@ -69,7 +69,8 @@ def test_the_model_also_wins_on_later_dates(spark, market):
 
 def test_a_search_without_rows_still_names_a_winner(spark, tmp_path):
     trials = records(direction.tune_direction_model(spark, write_landing(tmp_path), trials=2).orderBy("trial"))
-    assert [(row["train_rows"], row["accuracy"], row["is_best"]) for row in trials] == [(0, None, True), (0, None, False)]
+    assert [(row["train_rows"], row["accuracy"]) for row in trials] == [(0, None), (0, None)]
+    assert [row["is_best"] for row in trials] == [True, False]
 
 
 def test_a_symbol_gets_its_quote_even_if_nothing_trains(spark, tmp_path):
@@ -85,9 +86,11 @@ def served(spark, awkward_market, tmp_path_factory):
 
 
 def test_signals_cover_every_symbol_and_only_long_histories_get_figures(awkward_market, served):
-    shown = ", ".join(f"{name}::VARCHAR::DECIMAL(18, 2)::DOUBLE" for name in ("price", "open", "high", "low", "prev_close"))
+    figures = ("price", "open", "high", "low", "prev_close")
+    shown = ", ".join(f"{name}::VARCHAR::DECIMAL(18, 2)::DOUBLE" for name in figures)
     expected = f"""
-        SELECT s.symbol, CASE WHEN bars >= 50 THEN 'ok' WHEN bars > 0 THEN 'insufficient_data' ELSE 'unavailable' END, {shown}
+        SELECT s.symbol, CASE WHEN bars >= 50 THEN 'ok' WHEN bars > 0 THEN 'insufficient_data' ELSE 'unavailable' END,
+               {shown}
         FROM (SELECT symbol FROM watchlist UNION SELECT symbol FROM stock_prices UNION SELECT symbol FROM minute_bars) s
         LEFT JOIN (SELECT symbol, count(*) AS bars FROM ({quotes_sql.STITCHED_HISTORY}) GROUP BY symbol) USING (symbol)
         LEFT JOIN ({quotes_sql.CURRENT_QUOTES}) q ON q.symbol = s.symbol AND bars >= 50
@@ -127,13 +130,14 @@ def test_the_dashboard_agrees_with_each_of_its_parts(spark, awkward_market, serv
     board = serving.dashboard_snapshot(spark, awkward_market, folder).toArrow()
     ok = signals.filter(pc.field("status") == "ok")
     newest_average = f"SELECT symbol, arg_max_null(ma50, date) AS ma50 FROM ({quotes_sql.CHART_SERIES}) GROUP BY symbol"
+    cone = risk.scenario_cone(spark, awkward_market).where("step = 30")
     parts = [
         run_sql(awkward_market, f"SELECT symbol, price, change, change_pct, is_up FROM ({quotes_sql.DAY_CHANGES})"),
         run_sql(awkward_market, newest_average),
         run_sql(awkward_market, f"SELECT symbol, volatility FROM ({risk_sql.RETURN_VOLATILITY})"),
         ok.select(["symbol", "prediction"]).append_column("confidence", pc.round(ok["confidence"], 4)),
         forecast.forecast_next_close(spark, awkward_market, folder).select("symbol", "forecast_close").toArrow(),
-        risk.scenario_cone(spark, awkward_market).where("step = 30").selectExpr("symbol", "p05 cone_low", "p95 cone_high").toArrow(),
+        cone.selectExpr("symbol", "p05 AS cone_low", "p95 AS cone_high").toArrow(),
     ]
     for part in parts:
         assert_same_rows(board.select(part.column_names), ok.select(["symbol"]).join(part, "symbol"))
@@ -144,7 +148,8 @@ def test_streamed_signals_equal_batch_signals_on_the_kept_bars(spark, awkward_ma
     bases, dropped, kept = {}, {}, []
     for bar in records(bars):
         symbol, close, base = bar["symbol"], bar["close"], bases.get(bar["symbol"], 0)
-        kept.append(close is not None and abs(close) < float("inf") and not (base > 0 and abs(close - base) / base > 0.2))
+        usable = close is not None and abs(close) < float("inf")
+        kept.append(usable and not (base > 0 and abs(close - base) / base > 0.2))
         bases[symbol] = close if kept[-1] else base
         dropped[symbol] = dropped.get(symbol, 0) + (not kept[-1])
     guarded = write_landing(tmp_path, awkward_market, watchlist=[("ONLYMINUTES", 0, None)])

@@ -28,7 +28,13 @@ def test_word_weights_break_ties_and_never_overflow(frame):
     scorer = WordWeightScorer(frame("scorer_weights", [("up", 100, 0, 0), ("down", 0, 100, 0), ("Mixed", 0, 900, 0)]))
     rows = frame("news_articles", articles("UP2up", "down up", "down " * 5000, "Mixed", None))
     tie = math.e / (2 * math.e + 1)
-    expected = [(0, "positive", top_share(2)), (1, "positive", tie), (2, "negative", -1.0), (3, "neutral", 0.0), (4, "neutral", 0.0)]
+    expected = [
+        (0, "positive", top_share(2)),
+        (1, "positive", tie),
+        (2, "negative", -1.0),
+        (3, "neutral", 0.0),
+        (4, "neutral", 0.0),
+    ]
     assert_same_rows(classified(rows, scorer).select("id", "label", "signed_score"), expected)
 
 
@@ -43,7 +49,8 @@ def test_the_learned_scorer_beats_the_commonest_label_and_can_score_the_store(sp
     """
     assert_same_rows(rows.select("id", "split", "label"), run_sql(market, rated))
     held_out = rows.where("split = 'validation'").toArrow().to_pandas()
-    assert (held_out.label == held_out.predicted_label).mean() >= held_out.label.value_counts(normalize=True).max() + 0.15
+    commonest = held_out.label.value_counts(normalize=True).max()
+    assert (held_out.label == held_out.predicted_label).mean() >= commonest + 0.15
 
     result = str(tmp_path / "result")
     cli.main(["classify_headlines", market, "--scorer", f"{store_folder}/models/headlines", "--result", result])
@@ -66,7 +73,8 @@ def network(tmp_path) -> str:
     tokenizer.save(str(folder / "tokenizer.json"))
     config = {"id2label": {0: "Negative", 1: "Neutral", 2: "Positive"}, "max_position_embeddings": 4}
     (folder / "config.json").write_text(json.dumps(config))
-    constants = {"words": np.float32([[1, 0, 0], [0, 0, 1], [0, 0, 0]]), "on": np.float32([[0], [1]]), "axis": np.int64([1])}
+    words = np.float32([[1, 0, 0], [0, 0, 1], [0, 0, 0]])
+    constants = {"words": words, "on": np.float32([[0], [1]]), "axis": np.int64([1])}
     steps = [
         "embedded = Gather words input_ids",
         "mask = Gather on attention_mask",
@@ -88,7 +96,8 @@ def test_a_network_reads_whole_pending_titles_and_ignores_padding(spark, tmp_pat
         (3, "neutral", 1 / 3),
         (4, "neutral", 1 / 3),
     ]
-    assert_same_rows(sentiment.transformer_headline_scores(spark, source, network=network).drop("signed_score"), expected)
+    scores = sentiment.transformer_headline_scores(spark, source, network=network)
+    assert_same_rows(scores.drop("signed_score"), expected)
 
 
 def test_a_network_too_large_to_broadcast_is_refused(spark, network, monkeypatch):

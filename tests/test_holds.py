@@ -26,6 +26,7 @@ RULES = {
     "quote_cache": holds.QUOTE_CACHE,
     "plain_cache": HoldRule(ttl_micros=60 * SECOND),
 }
+GAPS = [-70, -1, 0, 1, 20, 59, 60, 200]
 PRICES = [None, -5.0, 0.0, 10.0, 64.0, 79.9, 80.0, 90.0, 96.0, 100.0, 101.0, 110.0, 120.0, 120.1, 125.0, 144.0, 1000.0]
 
 
@@ -51,63 +52,86 @@ def plain_loop(rule: HoldRule, polls: list[tuple]) -> list[tuple]:
     return results
 
 
-def as_batches(index: int, polls: list[tuple], rows: int = 3) -> list[pa.RecordBatch]:
+def as_batches(index: int, polls: list[tuple], rows: int) -> list[pa.RecordBatch]:
     seqs, times, prices = zip(*polls)
     values = pa.array(prices, pa.float64())
     columns = {"slice": [index] * len(polls), "symbol": ["A"] * len(polls), "seq": seqs, "time": times, "value": values}
     return pa.table(columns).to_batches(rows)
 
 
+def judged_in_slices(rule: HoldRule, polls: list[tuple], bounds: list[int], batch_rows: int) -> list[tuple]:
+    """What :func:`plain_loop` returns, from running the task steps on slices with these bounds."""
+    slices = [as_batches(index, polls[start:end], batch_rows) for index, (start, end) in enumerate(pairwise(bounds))]
+    seams = {n: Seam(n - 1, "A", max(time for _, time, _ in polls[: bounds[n]])) for n in range(1, len(slices))}
+    summaries = [summary for part in slices for summary in hold_tasks.summarize_slice(rule, seams, iter(part))]
+    ends = [row for batch in hold_tasks.relay_summaries(rule, iter(summaries)) for row in batch.to_pylist()]
+    held = {row.pop("slice"): Held(**row) for row in ends}
+    seams = {index: seam._replace(held=held.get(index - 1, Held())) for index, seam in seams.items()}
+    judged = [batch for part in slices for batch in hold_tasks.judge_slice(rule, seams, iter(part))]
+    return list(zip(*pa.Table.from_batches(judged).select(["seq", "outcome", "held_seq"]).to_pydict().values()))
+
+
 @pytest.mark.parametrize("rule", RULES.values(), ids=RULES)
 @settings(max_examples=120, deadline=None, derandomize=True)
 @given(
-    st.lists(st.tuples(st.sampled_from([-70, -1, 0, 1, 20, 59, 60, 200]), st.sampled_from(PRICES)), min_size=12, max_size=40),
+    st.lists(st.tuples(st.sampled_from(GAPS), st.sampled_from(PRICES)), min_size=12, max_size=40),
     st.sets(st.integers(1, 39), min_size=1, max_size=4),
 )
 def test_summaries_give_the_sequential_result_for_any_cuts(rule, steps, cuts):
     times = np.cumsum([gap * SECOND for gap, _ in steps]).tolist()
     polls = [(seq, time, price) for seq, (time, (_, price)) in enumerate(zip(times, steps), start=1)]
     bounds = [0, *sorted(cut for cut in cuts if cut < len(polls)), len(polls)]
-    slices = [as_batches(index, polls[start:end]) for index, (start, end) in enumerate(pairwise(bounds))]
-    seams = {index: Seam(index - 1, "A", max(times[: bounds[index]])) for index in range(1, len(slices))}
-
     with mock.patch.object(hold_tasks, "_BATCHES_PER_PIECE", 4):
-        summaries = [summary for part in slices for summary in hold_tasks.summarize_slice(rule, seams, iter(part))]
-    ends = [row for batch in hold_tasks.relay_summaries(rule, iter(summaries)) for row in batch.to_pylist()]
-    held = {row.pop("slice"): Held(**row) for row in ends}
-    seams = {index: seam._replace(held=held.get(index - 1)) for index, seam in seams.items()}
-    judged = pa.Table.from_batches([batch for part in slices for batch in hold_tasks.judge_slice(rule, seams, iter(part))])
-    assert [(row["seq"], row["outcome"], row["held_seq"]) for row in judged.to_pylist()] == plain_loop(rule, polls)
+        assert judged_in_slices(rule, polls, bounds, 3) == plain_loop(rule, polls)
 
 
 @pytest.mark.parametrize("rule", RULES.values(), ids=RULES)
 def test_a_summary_is_a_small_share_of_its_polls(rule):
     chance = np.random.default_rng(0)
-    prices = 100 * np.exp(chance.normal(0, 1e-4, 50_000).cumsum()) * chance.choice([1, 10, 0], 50_000, p=[0.98, 0.01, 0.01])
+    bad_ticks = chance.choice([1, 10, 0], 50_000, p=[0.98, 0.01, 0.01])
+    prices = 100 * np.exp(chance.normal(0, 1e-4, 50_000).cumsum()) * bad_ticks
     polls = [(seq, seq * SECOND // 3, price) for seq, price in enumerate(prices.round(2))]
-    (summary,) = hold_tasks.summarize_slice(rule, {2: Seam(1, "A", 0), 1: Seam(0, "A", 0)}, iter(as_batches(1, polls, 10_000)))
+    seams = {1: Seam(0, "A", 0), 2: Seam(1, "A", 0)}
+    (summary,) = hold_tasks.summarize_slice(rule, seams, iter(as_batches(1, polls, 10_000)))
     assert len(summary["exit"][0]) < 500
 
 
+def test_a_steady_climb_is_summarized_by_its_extremes():
+    polls = [(seq, seq, 100 + seq / 1000) for seq in range(10_000)]
+    (summary,) = hold_tasks.summarize_slice(holds.PRICE_GUARD, {1: Seam(0, "A", 0)}, iter(as_batches(0, polls, 10_000)))
+    assert summary["value"][0].as_py() == [100, 109.999]
+
+
+@pytest.mark.parametrize("rule", RULES.values(), ids=RULES)
+def test_a_dense_burst_with_a_split_and_wild_times_is_summarized_exactly(rule):
+    chance, size = np.random.default_rng(1), 100_000
+    prices = np.where(np.arange(size) < 45_000, 100.0, 50.0) * chance.uniform(0.99, 1.01, size)
+    times = np.arange(size) * 2000 + chance.integers(0, 3000, size)
+    times[20_000], prices[20_000] = 10**15, 1e9
+    polls = list(zip(range(1, size + 1), times.tolist(), prices.tolist()))
+    assert judged_in_slices(rule, polls, [0, 1000, 99_000, size], 10_000) == plain_loop(rule, polls)
+
+
 @pytest.mark.parametrize("order", [holds.EVENT_ORDER, holds.ARRIVAL_ORDER], ids=["by_time", "by_arrival"])
 @pytest.mark.parametrize("rule", RULES.values(), ids=RULES)
 def test_hot_symbols_spread_over_many_slices(frame, many_slices, rule, order):
     chance = random.Random(5)
     symbols = chance.choices(["", "A", "HOT", "HOTTER", "Z"], [1, 5, 30, 50, 2], k=1500)
     polls = [(seq, (seq * 4 + chance.randint(-9, 9)) * SECOND, chance.choice(PRICES)) for seq in range(1, 1501)]
-    rows = [(seq, symbol, START + timedelta(microseconds=time), price, None) for symbol, (seq, time, price) in zip(symbols, polls)]
+    rows = [(seq, symbols[seq - 1], START + timedelta(microseconds=time), price, None) for seq, time, price in polls]
     key = (lambda poll: (poll[1], poll[0])) if order == holds.EVENT_ORDER else None
-    by_symbol = [sorted((poll for owner, poll in zip(symbols, polls) if owner == symbol), key=key) for symbol in set(symbols)]
+    by_symbol = [sorted((poll for poll in polls if symbols[poll[0] - 1] == symbol), key=key) for symbol in set(symbols)]
 
     judged = holds.hold_last_accepted(holds.price_polls(frame("quote_polls", rows)), rule, order)
     judged = judged.withColumn("task", F.spark_partition_id()).toArrow()
     assert len({row["task"] for row in records(judged) if row["symbol"] == "HOTTER"}) >= 4
-    assert_same_rows(judged.select(["seq", "outcome", "held_seq"]), [row for own in by_symbol for row in plain_loop(rule, own)])
+    expected = [row for own in by_symbol for row in plain_loop(rule, own)]
+    assert_same_rows(judged.select(["seq", "outcome", "held_seq"]), expected)
 
 
 def test_the_cache_serves_old_data_when_a_refresh_fails(frame):
     timeline = [(0, None), (10, 100.0), (69, 101.0), (70, 102.0), (140, None), (141, 150.0)]
-    polls = frame("quote_polls", [(n, "A", START + timedelta(seconds=at), price, None) for n, (at, price) in enumerate(timeline)])
+    polls = frame("quote_polls", [(at, "A", START + timedelta(seconds=at), price, None) for at, price in timeline])
     judged = holds.hold_last_accepted(holds.price_polls(polls), holds.QUOTE_CACHE).orderBy("seq")
     assert [tuple(row) for row in judged.select(holds.cache_status(), "held_value").collect()] == [
         ("unavailable", None),

@@ -90,7 +90,9 @@ def test_scoring_takes_any_model_and_may_find_nothing_to_do(spark, tmp_path, sto
         assert_same_rows(scores, [(1, "u1", -0.5, pending), (2, "u2", 0.3, False)])
 
 
-def test_the_training_export_is_sorted_across_files_and_replaced_by_a_rerun(spark, awkward_market, small_market, store_folder, settings):
+def test_the_training_export_is_sorted_across_files_and_replaced_by_a_rerun(
+    spark, awkward_market, small_market, store_folder, settings
+):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     training.build_training_table(spark, small_market, store_folder)
     table = training.build_training_table(spark, awkward_market, store_folder)
@@ -106,7 +108,8 @@ def test_the_training_export_is_sorted_across_files_and_replaced_by_a_rerun(spar
 def test_history_records_are_in_date_order_with_explicit_nulls(spark, tmp_path, store_folder):
     bars = [("A", day(1), None, 2.0, float("nan"), 1.5, 7), ("A", day(0), 1.0, 1.0, 1.0, 1.0, 7)]
     quotes.export_price_history(spark, write_landing(tmp_path / "in", stock_prices=bars), store_folder)
-    lines = [line for path in newest_files(store_folder, "price_history_json") for line in path.read_text().splitlines()]
+    files = newest_files(store_folder, "price_history_json")
+    lines = [line for path in files for line in path.read_text().splitlines()]
     assert [json.loads(line) for line in lines] == [
         {"symbol": "A", "date": "2024-01-01", "open": 1.0, "high": 1.0, "low": 1.0, "close": 1.0},
         {"symbol": "A", "date": "2024-01-02", "open": None, "high": 2.0, "low": None, "close": 1.5},

@@ -33,12 +33,14 @@ def test_paths_depend_on_the_seed_but_not_on_other_symbols(spark, settings):
     settings({"spark.sql.shuffle.partitions": 3})
     alone = starts.where("symbol = 'A'")
     assert_same_rows(risk.price_paths(alone), together)
-    assert set(risk.price_paths(alone, seed=7).toArrow()["price"].to_pylist()) & set(together["price"].to_pylist()) == {100}
+    reseeded = risk.price_paths(alone, seed=7).toArrow()
+    assert set(reseeded["price"].to_pylist()) & set(together["price"].to_pylist()) == {100}
 
 
 def test_paths_compound_from_the_displayed_price_and_the_cone_holds_their_percentiles(spark, awkward_market):
     starts = f"""
-        SELECT symbol, price, volatility FROM ({quotes_sql.DAY_CHANGES}) JOIN ({risk_sql.RETURN_VOLATILITY}) USING (symbol)
+        SELECT symbol, price, volatility
+        FROM ({quotes_sql.DAY_CHANGES}) JOIN ({risk_sql.RETURN_VOLATILITY}) USING (symbol)
         WHERE price + volatility IS NOT NULL ORDER BY symbol
     """
     starts = run_sql(awkward_market, starts).to_pandas()
@@ -54,7 +56,8 @@ def test_paths_compound_from_the_displayed_price_and_the_cone_holds_their_percen
 
 
 def test_zero_volatility_gives_a_flat_cone(spark):
-    cone = risk.cone(risk.price_paths(spark.createDataFrame([("A", 100.1, 0.0), ("B", None, 0.1), ("C", 1.0, None)], STARTS)))
+    starts = spark.createDataFrame([("A", 100.1, 0.0), ("B", None, 0.1), ("C", 1.0, None)], STARTS)
+    cone = risk.cone(risk.price_paths(starts))
     assert sorted(map(tuple, cone.collect())) == [("A", step, 100.1, 100.1, 100.1) for step in range(31)]
 
 

@@ -7,13 +7,16 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from marketflow.operators.prices import unpivot_quotes
+from marketflow.plans.storage import compact_store
 from marketflow.schemas import BAR_KEY, STOCK_PRICES
 from marketflow.session import CHECKPOINT_SETTING, fresh_folder, shared_folder
+from marketflow.sources.database import read_database_table
 from marketflow.sources.files import FORMAT_OPTIONS, file_writer
 from marketflow.sources.landing import read_daily_bars, read_landed
-from marketflow.sources.store import by_month
+from marketflow.sources.store import Store, by_month
 from marketflow.sources.tables import Table
-from tests.support import assert_same_rows, day
+from tests.support import assert_same_rows, day, instant, write_landing
 
 
 def bar(symbol: str, number: int, close: float) -> tuple:
@@ -29,7 +32,7 @@ def table(spark, frame, tmp_path):
 
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 def test_any_symbol_and_value_survives_a_file(spark, frame, tmp_path, file_format):
-    symbols = ["", " ", " a ", '"', '""', 'a"', '"a', "\\", 'a\\"', ",", "\n", "\r", "a\r\nb", "\t", "#", "symbol", "\0", "﻿"]
+    symbols = ["", " a ", '""', 'a"', '"a', 'a\\"', "a\r\nb", "symbol", *' "\\,\n\r\t#\0', "\N{BYTE ORDER MARK}"]
     rows = [(symbol, day(0), 0.1 + 0.2, 1e-300, None, 1.7e308, -(2**63)) for symbol in symbols]
     rows.append(("OLD", date(1500, 3, 1), None, None, None, None, None))
     file_writer(frame("stock_prices", rows), file_format).save(str(tmp_path / "bars"))
@@ -44,12 +47,33 @@ def test_tables_may_land_in_any_format_and_only_some_may_be_missing(spark, frame
         read_landed(spark, str(tmp_path), "stock_prices")
 
 
+def test_a_wide_download_becomes_one_row_per_ticker(spark):
+    fields = ["Open", "High", "Low", "Close", "Volume"]
+    names = ["Date", *[f"{ticker}_{field}" for field in fields for ticker in ("M&M.NS", "A_B.NS")]]
+    download = spark.createDataFrame([("2024-01-01", 1, 6, 2, 7, 3, 8, 4, 9, "5", "n/a")], names)
+    expected = [(7, 1, day(0), "M&M.NS", 1.0, 2.0, 3.0, 4.0, 5.0), (7, 2, day(0), "A_B.NS", 6.0, 7.0, 8.0, 9.0, None)]
+    assert_same_rows(unpivot_quotes(download, frame_id=7), expected)
+
+
+def test_a_database_table_is_read_by_ranges_and_its_times_count_as_utc(spark):
+    stored = spark.sql(
+        "SELECT 3 id, 'A' symbol, 't' title, TIMESTAMP_NTZ '2024-03-10 02:30:00.5' published_date, 's' source, 'u' url,"
+        " 0.5 sentiment_score"
+    )
+    session = mock.Mock(**{"read.load.side_effect": [spark.sql("SELECT 3, 90"), stored]})
+    rows = read_database_table(session, "jdbc:made-up", "news_articles", connections=4)
+    assert_same_rows(rows, [(3, "A", "t", instant("2024-03-10 02:30:00.5"), "s", "u", 0.5)])
+    ranges = {"partitionColumn": "id", "lowerBound": 3, "upperBound": 90, "numPartitions": 4}
+    assert ranges.items() <= session.read.load.call_args.kwargs.items()
+
+
 def test_an_upsert_rewrites_only_the_months_it_touches(frame, table):
     earlier = table.read()
     table.upsert(frame("stock_prices", [bar("A", 40, 12.0), bar("A", 70, 13.0)]), BAR_KEY)
     assert_same_rows(table.read(), [bar("A", 0, 10.0), bar("A", 40, 12.0), bar("A", 70, 13.0), bar("B", 40, 20.0)])
     assert sorted(path.name for path in Path(table.newest()).glob("month=*")) == ["month=202402", "month=202403"]
     assert earlier.count() == 3
+    assert table.superseded_folders() == ["00000001-full/month=202402"]
 
 
 def test_a_partition_can_be_emptied(frame, table):
@@ -60,12 +84,24 @@ def test_a_partition_can_be_emptied(frame, table):
 def test_a_failed_write_leaves_the_table_whole(frame, table):
     before = table.read().toArrow()
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace_partitions(table.read().withColumn("volume", F.raise_error("disk on fire").cast("long")), [202402])
+        table.replace_partitions(table.read().where(F.raise_error("disk on fire").isNull()), [202402])
     assert_same_rows(table.read(), before)
     table.append(frame("stock_prices", [bar("C", 40, 1.0)]))
     assert table.read().count() == 4
 
 
+def test_compaction_keeps_the_rows_and_only_names_what_can_go(spark, frame, tmp_path, store_folder):
+    source = write_landing(tmp_path / "in", stock_prices=[bar("A", 0, 1.0)])
+    prices = Store(spark, source, store_folder).price_table()
+    for rows in ([bar("B", 0, 2.0)], []):
+        prices.append(frame("stock_prices", rows))
+    superseded = [Path(row.folder) for row in compact_store(spark, source, store_folder).collect()]
+    assert [path.name for path in superseded] == ["00000001-full", "00000002-append", "00000003-append"]
+    assert all(path.exists() for path in superseded)
+    assert_same_rows(prices.read(), [bar("A", 0, 1.0), bar("B", 0, 2.0)])
+    assert len(prices.read().inputFiles()) == 1
+
+
 def test_a_labelled_write_happens_once(frame, table):
     for label in ("run-1", "run-1", "1"):
         table.append(frame("stock_prices", [bar("C", 40, 1.0)]), label)
@@ -73,7 +109,8 @@ def test_a_labelled_write_happens_once(frame, table):
 
 
 def test_scratch_space_and_checkpoints_are_under_the_configured_folder():
-    cluster = mock.Mock(**{"conf.get.return_value": "hdfs:///shared", "sparkContext.getCheckpointDir.return_value": None})
+    cluster = mock.Mock(**{"conf.get.return_value": "hdfs:///shared"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
     assert fresh_folder(cluster).startswith("hdfs:///shared/")
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
