@@ -88,8 +88,8 @@ def test_summaries_give_the_sequential_result_for_any_cuts(rule, steps, cuts):
 @pytest.mark.parametrize("rule", RULES.values(), ids=RULES)
 def test_a_summary_is_a_small_share_of_its_polls(rule):
     chance = np.random.default_rng(0)
-    bad_ticks = chance.choice([1, 10, 0], 50_000, p=[0.98, 0.01, 0.01])
-    prices = 100 * np.exp(chance.normal(0, 1e-4, 50_000).cumsum()) * bad_ticks
+    walk = 100 * np.exp(chance.normal(0, 1e-4, 50_000).cumsum())
+    prices = walk * chance.choice([1, 10, 0], 50_000, p=[0.98, 0.01, 0.01])
     polls = [(seq, seq * SECOND // 3, price) for seq, price in enumerate(prices.round(2))]
     seams = {1: Seam(0, "A", 0), 2: Seam(1, "A", 0)}
     (summary,) = hold_tasks.summarize_slice(rule, seams, iter(as_batches(1, polls, 10_000)))
