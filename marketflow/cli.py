@@ -60,7 +60,7 @@ def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("source", help="the landing folder")
+        command.add_argument("source", nargs="+", help="the landing folder, after any folders to search before it")
         command.add_argument("--result", help="write the job's result to this new Parquet folder instead of showing it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)

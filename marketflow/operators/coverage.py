@@ -9,6 +9,7 @@ from pyspark.sql.types import TimestampType
 from marketflow.functions.dates import start_of_day
 from marketflow.functions.text import to_symbol, to_ticker
 from marketflow.operators import macro
+from marketflow.operators.lookups import join_calendar
 from marketflow.operators.ordering import number_rows
 from marketflow.operators.quotes import MIN_SIGNAL_BARS
 
@@ -22,7 +23,7 @@ def watchlist_coverage(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
     status = F.when(F.col("bars").isNull(), "missing").when(F.col("listed"), "covered").otherwise("unlisted")
     return (
         watchlist.select("symbol", F.lit(True).alias("listed"))
-        .join(held.join(calendar, "last_date"), "symbol", "full")
+        .join(join_calendar(held, calendar, "last_date"), "symbol", "full")
         .select(
             "symbol",
             status.alias("status"),

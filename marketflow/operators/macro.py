@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.numbers import finite
+from marketflow.operators.lookups import join_calendar
 from marketflow.operators.rsi import RSI_BARS, with_rsi
 from marketflow.operators.series import forward_fill, newest_rows, with_moving_average, with_position, with_returns
 from marketflow.schemas import MACRO_FEATURES
@@ -95,12 +96,10 @@ def with_macro(bars: DataFrame, features: DataFrame) -> DataFrame:
     This is not an as-of join: features dated on a day when the symbol had no bar are never used.
     """
     by_date = features.select("date", F.struct(F.col("date").alias("macro_date"), *MACRO_FEATURES).alias("_macro"))
-    # One short row per calendar day: a century of them is under 4 MB, whatever the number of symbols.
-    matched = bars.join(F.broadcast(by_date), "date", "left")
-    return forward_fill(matched, ["_macro"]).select(*bars.columns, "_macro.*")
+    return forward_fill(join_calendar(bars, by_date), ["_macro"]).select("*", "_macro.*").drop("_macro")
 
 
 def with_snapshot(rows: DataFrame, macro_snapshot: DataFrame) -> DataFrame:
     """Add the snapshot's six features to every row, whatever its date."""
     values = macro_snapshot.select(F.struct(*MACRO_FEATURES)).scalar()
-    return rows.withColumn("_macro", values).select(*rows.columns, "_macro.*")
+    return rows.withColumn("_macro", values).select("*", "_macro.*").drop("_macro")

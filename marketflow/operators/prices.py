@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.numbers import finite, whole_volume
 from marketflow.functions.text import to_symbol, to_ticker
+from marketflow.operators.lookups import join_lookup
 from marketflow.schemas import BAR_KEY, BAR_VALUES, MAX_SYMBOL_LENGTH, PRICE_COLUMNS
 
 
@@ -47,7 +48,7 @@ def validate_quotes(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
         .when(whole_volume("volume").isNull(), "bad_volume")
         .otherwise("ok")
     )
-    checked = quotes.join(listed, "ticker", "left").withColumns(
+    checked = join_lookup(quotes, listed, "ticker", "left", salt_by="frame_id").withColumns(
         {
             "symbol": to_symbol("ticker"),
             "volume": whole_volume("volume"),

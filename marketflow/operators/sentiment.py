@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketflow.functions.dates import date_of
 from marketflow.functions.numbers import finite
 from marketflow.functions.signals import is_pending, signed_sentiment
+from marketflow.operators.lookups import join_calendar
 from marketflow.schemas import BAR_KEY
 
 
@@ -28,12 +29,8 @@ def days_without_bars(daily: DataFrame, bars: DataFrame) -> DataFrame:
         .when(F.col("_was_session").isNull(), "market_closed")
         .otherwise("no_bar")
     )
-    return (
-        daily.join(bars, BAR_KEY, "left_anti")
-        .join(symbols, "symbol", "left")
-        .join(sessions, "date", "left")
-        .select(*daily.columns, reason.alias("reason"))
-    )
+    unmatched = daily.join(bars, BAR_KEY, "left_anti").join(symbols, "symbol", "left")
+    return join_calendar(unmatched, sessions).select(*daily.columns, reason.alias("reason"))
 
 
 def backlog(articles: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from marketflow.functions.dates import date_of
 from marketflow.operators import coverage
 from marketflow.operators.macro import LIVE_MACRO_MONTHS
 from marketflow.operators.quotes import LIVE_HISTORY_MONTHS
-from marketflow.sources.landing import read_landed
+from marketflow.sources.landing import Source, read_table
 
 # Each job's trailing period: the table, its series and time columns, and the length.
 _LOOKBACKS = {
@@ -21,17 +21,17 @@ _LOOKBACKS = {
 }
 
 
-def watchlist_coverage(spark: SparkSession, source: str) -> DataFrame:
+def watchlist_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Listed symbols without prices, stored symbols that are not listed, and how far each history lags."""
-    return coverage.watchlist_coverage(*(read_landed(spark, source, name) for name in ("watchlist", "stock_prices")))
+    return coverage.watchlist_coverage(*(read_table(spark, source, name) for name in ("watchlist", "stock_prices")))
 
 
-def lookback_windows(spark: SparkSession, source: str) -> DataFrame:
+def lookback_windows(spark: SparkSession, source: Source) -> DataFrame:
     """What each series holds inside each job's trailing period, counted back from the latest stored bar."""
-    (as_of,) = read_landed(spark, source, "stock_prices").agg(F.max("date")).first()
+    (as_of,) = read_table(spark, source, "stock_prices").agg(F.max("date")).first()
     inside = []
     for lookback, (table, series, time, period) in _LOOKBACKS.items():
-        rows = coverage.trailing_period(read_landed(spark, source, table).select(series, time), time, as_of, **period)
+        rows = coverage.trailing_period(read_table(spark, source, table).select(series, time), time, as_of, **period)
         if table == "minute_bars":
             rows = rows.distinct()
         date = F.col(time) if time == "date" else date_of(time)
@@ -44,12 +44,12 @@ def lookback_windows(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def history_sufficiency(spark: SparkSession, source: str) -> DataFrame:
+def history_sufficiency(spark: SparkSession, source: Source) -> DataFrame:
     """Which symbols and macro series have enough stored history for a signal."""
-    tables = (read_landed(spark, source, name) for name in ("watchlist", "stock_prices", "macro_closes"))
+    tables = (read_table(spark, source, name) for name in ("watchlist", "stock_prices", "macro_closes"))
     return coverage.history_sufficiency(*tables)
 
 
-def requested_tickers(spark: SparkSession, source: str) -> DataFrame:
+def requested_tickers(spark: SparkSession, source: Source) -> DataFrame:
     """The symbols that users asked for, their vendor tickers and display names, and whether any history is stored."""
-    return coverage.requested_tickers(*(read_landed(spark, source, name) for name in ("quote_polls", "stock_prices")))
+    return coverage.requested_tickers(*(read_table(spark, source, name) for name in ("quote_polls", "stock_prices")))

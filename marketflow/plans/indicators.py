@@ -7,39 +7,39 @@ from marketflow.operators import series
 from marketflow.operators.features import with_indicators
 from marketflow.operators.rsi import with_rsi
 from marketflow.schemas import BAR_KEY
-from marketflow.sources.landing import landed_bars
+from marketflow.sources.landing import Source, daily_bars
 
 
-def daily_returns(spark: SparkSession, source: str) -> DataFrame:
+def daily_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Each bar's return on the one before: with gaps filled, as in training, and unfilled, as in live scoring."""
-    returns = series.with_returns(landed_bars(spark, source))
+    returns = series.with_returns(daily_bars(spark, source))
     return returns.select(*BAR_KEY, "filled_close", "pct_change", "live_pct_change")
 
 
-def moving_average_trend(spark: SparkSession, source: str) -> DataFrame:
+def moving_average_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The 50-bar moving average at every bar, and whether the close is above it."""
-    return series.with_moving_average(landed_bars(spark, source)).select(*BAR_KEY, "sma_50", "trend")
+    return series.with_moving_average(daily_bars(spark, source)).select(*BAR_KEY, "sma_50", "trend")
 
 
-def relative_strength(spark: SparkSession, source: str) -> DataFrame:
+def relative_strength(spark: SparkSession, source: Source) -> DataFrame:
     """The 14-bar relative strength index at every bar, and its change since the bar before."""
-    return with_rsi(landed_bars(spark, source)).select(*BAR_KEY, "rsi", "rsi_slope")
+    return with_rsi(daily_bars(spark, source)).select(*BAR_KEY, "rsi", "rsi_slope")
 
 
-def rsi_warmup_variants(spark: SparkSession, source: str) -> DataFrame:
+def rsi_warmup_variants(spark: SparkSession, source: Source) -> DataFrame:
     """The strength index under the two recursive warm-ups that other charting tools use, over the finite closes."""
-    rows = landed_bars(spark, source).where(F.col("close").isNotNull())
+    rows = daily_bars(spark, source).where(F.col("close").isNotNull())
     for warmup in ("first", "wilder"):
         rows = with_rsi(rows, warmup=warmup, name=f"rsi_{warmup}")
     return rows.select(*BAR_KEY, "rsi_first", "rsi_wilder")
 
 
-def latest_indicators(spark: SparkSession, source: str) -> DataFrame:
+def latest_indicators(spark: SparkSession, source: Source) -> DataFrame:
     """A screening table: each symbol's newest bar with its indicators."""
-    newest = series.newest_rows(with_indicators(landed_bars(spark, source)))
+    newest = series.newest_rows(with_indicators(daily_bars(spark, source)))
     return newest.select(*BAR_KEY, "bars", "close", "rsi", "rsi_slope", "sma_50", "trend", "pct_change")
 
 
-def compound_returns(spark: SparkSession, source: str) -> DataFrame:
+def compound_returns(spark: SparkSession, source: Source) -> DataFrame:
     """The value over time of 100 invested in each symbol at its first close."""
-    return series.with_growth(series.with_returns(landed_bars(spark, source))).select(*BAR_KEY, "pct_change", "growth")
+    return series.with_growth(series.with_returns(daily_bars(spark, source))).select(*BAR_KEY, "pct_change", "growth")

@@ -4,27 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.functions.dates import in_market_hours
 from marketflow.operators import intraday
-from marketflow.sources.landing import landed_bars, read_landed
+from marketflow.sources.landing import Source, daily_bars, read_table
 from marketflow.sources.store import Store
 
 
-def current_minute_bars(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def current_minute_bars(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Compact the landed minute bars to the current version of each minute, written to ``current_minute_bars``."""
     store = Store(spark, source, output)
-    current = intraday.current_versions(store.landed("minute_bars"))
+    current = intraday.current_versions(store.read("minute_bars"))
     return store.publish("current_minute_bars", current.withColumn("in_market_hours", in_market_hours("ts")))
 
 
-def session_candles(spark: SparkSession, source: str) -> DataFrame:
+def session_candles(spark: SparkSession, source: Source) -> DataFrame:
     """One candle per symbol and session, rolled up from its minute bars."""
-    return intraday.session_candles(read_landed(spark, source, "minute_bars"))
+    return intraday.session_candles(read_table(spark, source, "minute_bars"))
 
 
-def minute_price_jumps(spark: SparkSession, source: str) -> DataFrame:
+def minute_price_jumps(spark: SparkSession, source: Source) -> DataFrame:
     """The minutes that close more than 20% away from the one before: suspected bad ticks and splits."""
-    return intraday.price_jumps(read_landed(spark, source, "minute_bars"))
+    return intraday.price_jumps(read_table(spark, source, "minute_bars"))
 
 
-def intraday_feature_replay(spark: SparkSession, source: str) -> DataFrame:
+def intraday_feature_replay(spark: SparkSession, source: Source) -> DataFrame:
     """The price features that a live signal would have used at every minute."""
-    return intraday.feature_replay(read_landed(spark, source, "minute_bars"), landed_bars(spark, source))
+    return intraday.feature_replay(read_table(spark, source, "minute_bars"), daily_bars(spark, source))

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from marketflow.functions.dates import EXCHANGE_OFFSET, clock_time, date_of, in_market_hours
 from marketflow.operators import holds
 from marketflow.operators.hold_tasks import HoldRule
-from marketflow.sources.landing import read_landed
+from marketflow.sources.landing import Source, read_table
 
 
-def _requests(spark: SparkSession, source: str) -> DataFrame:
-    return read_landed(spark, source, "quote_polls")
+def _requests(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "quote_polls")
 
 
-def _replay(spark: SparkSession, source: str, rule: HoldRule) -> DataFrame:
+def _replay(spark: SparkSession, source: Source, rule: HoldRule) -> DataFrame:
     return holds.hold_last_accepted(holds.price_polls(_requests(spark, source)).distinct(), rule)
 
 
-def market_hours_flags(spark: SparkSession, source: str) -> DataFrame:
+def market_hours_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's date and time at the exchange, and whether that is within trading hours."""
     requests = _requests(spark, source).select("seq", "ts").distinct()
     return requests.select(
@@ -30,17 +30,17 @@ def market_hours_flags(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def guard_polled_prices(spark: SparkSession, source: str) -> DataFrame:
+def guard_polled_prices(spark: SparkSession, source: Source) -> DataFrame:
     """The guard's verdict on each polled price: one more than 20% from the last accepted price is rejected."""
     return holds.verdicts(_replay(spark, source, holds.PRICE_GUARD))
 
 
-def guard_with_reset(spark: SparkSession, source: str, *, reset_after: int = 3) -> DataFrame:
+def guard_with_reset(spark: SparkSession, source: Source, *, reset_after: int = 3) -> DataFrame:
     """The same guard, giving way after ``reset_after`` rejections in a row so that a split does not freeze a symbol."""
     return holds.verdicts(_replay(spark, source, replace(holds.PRICE_GUARD, reset_after=reset_after)), "streak")
 
 
-def replay_quote_cache(spark: SparkSession, source: str) -> DataFrame:
+def replay_quote_cache(spark: SparkSession, source: Source) -> DataFrame:
     """The price that each request is served under the 60-second cache, the guard and the fallback to old data."""
     return _replay(spark, source, holds.QUOTE_CACHE).select(
         "seq",

@@ -7,44 +7,39 @@ from marketflow.operators.intraday import session_candles
 from marketflow.operators.series import newest_rows
 from marketflow.plans.macro import macro_snapshot
 from marketflow.schemas import BAR_KEY, MODEL_FEATURES
-from marketflow.sources.landing import landed_bars, read_landed
+from marketflow.sources.landing import Source, daily_bars, read_table
 from marketflow.sources.store import Store
 
 
-def stored_history(store: Store) -> DataFrame:
-    """:func:`stitched_history` over the store's newest daily bars."""
-    return quotes.stitch(store.bars(), session_candles(store.landed("minute_bars")))
-
-
-def stitched_history(spark: SparkSession, source: str) -> DataFrame:
+def stitched_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each symbol's last year of bars, extended by the running session's candle until the official bar arrives."""
-    return quotes.stitch(landed_bars(spark, source), session_candles(read_landed(spark, source, "minute_bars")))
+    return quotes.stitch(daily_bars(spark, source), session_candles(read_table(spark, source, "minute_bars")))
 
 
-def current_quotes(spark: SparkSession, source: str) -> DataFrame:
+def current_quotes(spark: SparkSession, source: Source) -> DataFrame:
     """Each symbol's current price, the day's range and the previous close, unrounded."""
     newest = newest_rows(quotes.with_quote(stitched_history(spark, source)))
     return newest.select(*BAR_KEY, "price", "price_source", *quotes.DAY_STATS, "prior_bar_close")
 
 
-def day_change_board(spark: SparkSession, source: str) -> DataFrame:
+def day_change_board(spark: SparkSession, source: Source) -> DataFrame:
     """Each symbol's change against its previous close, as figures and as display text."""
     board = quotes.with_day_change(current_quotes(spark, source))
     return board.select("symbol", "price", "prev_close", "change", "change_pct", "is_up", "price_text", "change_text")
 
 
-def live_features(spark: SparkSession, source: str) -> DataFrame:
+def live_features(spark: SparkSession, source: Source) -> DataFrame:
     """The ten unscaled model inputs of every symbol with enough history for a signal."""
     inputs = quotes.live_inputs(quotes.standings(stitched_history(spark, source)), macro_snapshot(spark, source))
     return quotes.with_enough_bars(inputs).select(*BAR_KEY, *MODEL_FEATURES)
 
 
-def chart_series(spark: SparkSession, source: str) -> DataFrame:
+def chart_series(spark: SparkSession, source: Source) -> DataFrame:
     """Each symbol's candlestick history with its 50-bar moving average."""
     return quotes.chart(stitched_history(spark, source))
 
 
-def export_price_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def export_price_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish each symbol's live history to ``price_history_json``, with explicit nulls, and return it as read back."""
     store = Store(spark, source, output)
-    return store.publish("price_history_json", quotes.history_records(stored_history(store)), "json")
+    return store.publish("price_history_json", quotes.history_records(stitched_history(spark, store.source)), "json")

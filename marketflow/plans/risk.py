@@ -4,29 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.operators import risk
 from marketflow.plans.quotes import stitched_history
-from marketflow.sources.landing import landed_bars
+from marketflow.sources.landing import Source, daily_bars
 
 
-def return_volatility(spark: SparkSession, source: str) -> DataFrame:
+def return_volatility(spark: SparkSession, source: Source) -> DataFrame:
     """Each symbol's daily volatility over its last year, including the running session."""
     return risk.volatility(stitched_history(spark, source)).drop("price")
 
 
 def price_scenarios(
-    spark: SparkSession, source: str, *, paths: int = risk.PATHS, days: int = risk.DAYS, seed: int = risk.SEED
+    spark: SparkSession, source: Source, *, paths: int = risk.PATHS, days: int = risk.DAYS, seed: int = risk.SEED
 ) -> DataFrame:
     """Random price paths for every symbol, from its current price and volatility. The seed makes them repeatable."""
     return risk.price_paths(risk.volatility(stitched_history(spark, source)), paths, days, seed)
 
 
 def scenario_cone(
-    spark: SparkSession, source: str, *, paths: int = risk.PATHS, days: int = risk.DAYS, seed: int = risk.SEED
+    spark: SparkSession, source: Source, *, paths: int = risk.PATHS, days: int = risk.DAYS, seed: int = risk.SEED
 ) -> DataFrame:
     """Each symbol's price scenarios summarized as a cone: the median and the central 90% on each day ahead."""
     cones = risk.cone(price_scenarios(spark, source, paths=paths, days=days, seed=seed))
     return risk.with_start_price(cones).select("symbol", "step", "start_price", *risk.CONE_QUANTILES)
 
 
-def approx_return_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The spread of the whole market's returns on each trading day, as estimated quantiles."""
-    return risk.return_quantiles(landed_bars(spark, source))
+    return risk.return_quantiles(daily_bars(spark, source))

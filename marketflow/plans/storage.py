@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from marketflow.schemas import BAR_KEY, MAX_SOURCE_LENGTH, MAX_SYMBOL_LENGTH, STRING, struct_of
 from marketflow.session import concurrently
 from marketflow.sources.files import FORMAT_OPTIONS, small_table
-from marketflow.sources.landing import read_daily_bars
+from marketflow.sources.landing import Source, read_bar_files
 from marketflow.sources.store import Store
 
 _LENGTH_LIMITS = {"symbol": MAX_SYMBOL_LENGTH, "source": MAX_SOURCE_LENGTH}
 _UNIQUE_KEYS = [("stock_prices", BAR_KEY), ("news_articles", ["id"]), ("news_articles", ["url"])]
 
 
-def create_market_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def create_market_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Create the price and article tables from the landed rows, unless they exist, and profile each of their columns.
 
     Files enforce no constraints, so the job checks them: overlong values are counted in the result, and missing or
@@ -54,7 +54,7 @@ def _column_profile(table: str, rows: DataFrame) -> DataFrame:
     return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
-def compact_store(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def compact_store(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Rewrite the price and article tables as one version each, and list the store's superseded folders.
 
     Nothing is deleted. The listed folders can go once no job that started before this one is still running.
@@ -67,14 +67,14 @@ def compact_store(spark: SparkSession, source: str, output: str | None = None) -
     return small_table(spark, superseded, struct_of(folder=STRING))
 
 
-def read_landed_bar_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def read_landed_bar_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Deliver the daily bars as CSV, JSON and Parquet, and read all three folders back into one typed table."""
     store = Store(spark, source, output)
-    bars = store.landed("stock_prices")
+    bars = store.read("stock_prices")
 
     def through(file_format: str) -> DataFrame:
         folder = store.table(f"bars_{file_format}", bars.schema, file_format=file_format)
         folder.overwrite(bars)
-        return read_daily_bars(spark, folder.newest(), file_format).select(F.lit(file_format).alias("file_format"), "*")
+        return read_bar_files(spark, folder.newest(), file_format).select(F.lit(file_format).alias("file_format"), "*")
 
     return reduce(DataFrame.union, concurrently(spark, *[partial(through, name) for name in FORMAT_OPTIONS]))

@@ -7,20 +7,15 @@ from marketflow.functions.dates import month_number
 from marketflow.operators import features
 from marketflow.plans.prices import CHANGE_LOG, load_prices
 from marketflow.schemas import DATE, STRING, TRAINING_TABLE, struct_of
-from marketflow.sources.landing import landed_bars, read_landed
+from marketflow.sources.landing import Source, daily_bars, read_table
 from marketflow.sources.store import Store, by_month
 from marketflow.sources.tables import Table
 
 
-def landed_training_rows(spark: SparkSession, source: str) -> DataFrame:
-    """The training table of the landed data, computed on the fly."""
-    closes, articles = (read_landed(spark, source, name) for name in ("macro_closes", "news_articles"))
-    return features.training_table(landed_bars(spark, source), closes, articles)
-
-
-def stored_training_rows(store: Store, ordered: bool = False) -> DataFrame:
-    """The training table of the store's newest data, computed on the fly."""
-    return features.training_table(store.bars(), store.landed("macro_closes"), store.articles(), ordered)
+def training_rows(spark: SparkSession, source: Source, *, ordered: bool = False) -> DataFrame:
+    """The training table, computed on the fly and not exported."""
+    closes, articles = (read_table(spark, source, name) for name in ("macro_closes", "news_articles"))
+    return features.training_table(daily_bars(spark, source), closes, articles, ordered)
 
 
 def _export(store: Store) -> Table:
@@ -29,7 +24,7 @@ def _export(store: Store) -> Table:
 
 def export_training_table(store: Store) -> DataFrame:
     """Write the training table as CSV in place of the earlier export, and return it as read back."""
-    _export(store).overwrite(stored_training_rows(store, ordered=True))
+    _export(store).overwrite(training_rows(store.spark, store.source, ordered=True))
     return exported_training_rows(store)
 
 
@@ -42,7 +37,7 @@ def exported_training_rows(store: Store) -> DataFrame:
     return export.read().fillna("", ["symbol"])
 
 
-def build_training_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def build_training_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Join indicators, macro context and daily sentiment into the table that the models learn from.
 
     Only complete rows are kept. The table is exported to ``training_csv`` in symbol and date order.
@@ -50,12 +45,12 @@ def build_training_table(spark: SparkSession, source: str, output: str | None =
     return export_training_table(Store(spark, source, output))
 
 
-def training_row_attrition(spark: SparkSession, source: str) -> DataFrame:
+def training_row_attrition(spark: SparkSession, source: Source) -> DataFrame:
     """Per symbol, how many bars reach the training table and why the others do not."""
-    return features.attrition(landed_bars(spark, source), read_landed(spark, source, "macro_closes"))
+    return features.attrition(daily_bars(spark, source), read_table(spark, source, "macro_closes"))
 
 
-def incremental_training_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def incremental_training_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the landed downloads, rewrite only the ``training_table`` rows that they can affect, and return those rows.
 
     The table's versions are labelled with the last entry of the price change log that they include. A refresh thus also
@@ -66,12 +61,12 @@ def incremental_training_refresh(spark: SparkSession, source: str, output: str |
     table = store.table("training_table", TRAINING_TABLE, by_month())
     log = store.table(CHANGE_LOG, struct_of(symbol=STRING, date=DATE))
     if not table.exists():
-        table.overwrite(stored_training_rows(store), label=str(log.last_number()))
+        table.overwrite(training_rows(spark, store.source), label=str(log.last_number()))
     load_prices(store)
 
     unseen = log.read(after=int(table.versions()[-1].label))
     starts = store.publish("training_refresh_starts", unseen.groupBy("symbol").agg(F.min("date").alias("changed_from")))
-    affected = features.affected_rows(store.bars(), store.landed("macro_closes"), store.articles(), starts)
+    affected = features.affected_rows(store.bars(), store.read("macro_closes"), store.read("news_articles"), starts)
     affected = store.publish("training_refresh_rows", affected)
 
     (first_month,) = starts.agg(F.min(month_number("changed_from"))).first()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
-from marketflow.sources.landing import LANDED_SCHEMAS
+from marketflow.sources.landing import INPUT_SCHEMAS
 
 # What to select from each table, and an evenly spread column by whose ranges it is read in parallel.
 _SELECTIONS = {
@@ -22,7 +22,7 @@ def read_database_table(spark: SparkSession, url: str, name: str, connections: i
     lowest, highest = spark.read.load(format="jdbc", query=extent, **options).first()
     if lowest is not None:
         options |= {"partitionColumn": split, "lowerBound": lowest, "upperBound": highest, "numPartitions": connections}
-    return conform(spark.read.load(format="jdbc", dbtable=table, **options), LANDED_SCHEMAS[name])
+    return conform(spark.read.load(format="jdbc", dbtable=table, **options), INPUT_SCHEMAS[name])
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -1,13 +1,19 @@
-"""The landing folder, where vendor downloads and the earlier store's tables are delivered."""
+"""Finding and reading the input tables, in the landing folder or in a store."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow import schemas
 from marketflow.operators.prices import clean_prices
-from marketflow.sources.files import FORMAT_OPTIONS, Folder, read_files, small_table
+from marketflow.sources.files import Folder, read_files, small_table
+from marketflow.sources.tables import Table
+
+# A landing folder, or several folders of which the first that holds a table supplies it, such as [store, landing].
+Source = str | Sequence[str]
 
-LANDED_SCHEMAS = {
+INPUT_SCHEMAS = {
     "watchlist": schemas.WATCHLIST,
     "quote_frames": schemas.QUOTE_FRAMES,
     "stock_prices": schemas.STOCK_PRICES,
@@ -24,23 +30,31 @@ LANDED_SCHEMAS = {
 _OPTIONAL = {"minute_bars", "macro_closes"}
 
 
-def read_landed(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One landed table, as delivered in the file or folder ``<name>.parquet``, ``<name>.csv`` or ``<name>.json``."""
-    folder, schema = Folder(spark, source), LANDED_SCHEMAS[name]
-    for file_format in sorted(FORMAT_OPTIONS, reverse=True):
-        if folder.has(f"{name}.{file_format}"):
-            return read_files(spark, f"{folder.path}/{name}.{file_format}", schema, file_format)
-    if name in _OPTIONAL:
+def folders_of(source: Source) -> list[str]:
+    """The folders to search, in order."""
+    return [str(folder) for folder in source] if isinstance(source, list | tuple) else [str(source)]
+
+
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One input table: a store's table of that name, or a delivery named ``<name>.parquet``, ``.json`` or ``.csv``."""
+    schema, folders = INPUT_SCHEMAS[name], [Folder(spark, path) for path in folders_of(source)]
+    for folder in folders:
+        if folder.has(name) and (stored := Table(spark, f"{folder.path}/{name}", schema)).exists():
+            return stored.read()
+        for file_format in ("parquet", "json", "csv"):
+            if folder.has(f"{name}.{file_format}"):
+                return read_files(spark, f"{folder.path}/{name}.{file_format}", schema, file_format)
+    if name in _OPTIONAL and folders[-1].has(""):
         return small_table(spark, [], schema)
-    raise FileNotFoundError(f"{folder.path} holds no {name} table")
+    raise FileNotFoundError(f"no {name} table in {' or '.join(folder.path for folder in folders)}")
 
 
-def landed_bars(spark: SparkSession, source: str) -> DataFrame:
-    """The landed daily bars, with NaN and infinite prices as null."""
-    return clean_prices(read_landed(spark, source, "stock_prices"))
+def daily_bars(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``stock_prices`` table, with NaN and infinite prices as null."""
+    return clean_prices(read_table(spark, source, "stock_prices"))
 
 
-def read_daily_bars(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_bar_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Daily bars from files of any supported format, with NaN and infinite prices as null."""
     bars = read_files(spark, path, schemas.STOCK_PRICES, file_format)
     # CSV reads an empty symbol as null, and a bar always has a symbol.

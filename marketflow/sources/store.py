@@ -5,10 +5,9 @@ from pyspark.sql.types import StructType
 
 from marketflow import schemas
 from marketflow.functions.dates import date_of, month_number
-from marketflow.operators.prices import clean_prices
 from marketflow.session import concurrently, fresh_folder
 from marketflow.sources.files import Folder
-from marketflow.sources.landing import read_landed
+from marketflow.sources.landing import Source, daily_bars, folders_of, read_table
 from marketflow.sources.tables import MARKER, Partitioning, Table, VersionedFolder
 
 
@@ -20,13 +19,18 @@ def by_month() -> Partitioning:
 class Store:
     """A job's view of its landing folder and its output folder."""
 
-    def __init__(self, spark: SparkSession, source: str, output: str | None = None):
-        self.spark, self.source = spark, source
+    def __init__(self, spark: SparkSession, source: Source, output: str | None = None):
+        self.spark = spark
         self.root = str(output or fresh_folder(spark)).rstrip("/")
+        self.source = [self.root, *folders_of(source)]
 
-    def landed(self, name: str) -> DataFrame:
-        """A table of the landing folder."""
-        return read_landed(self.spark, self.source, name)
+    def read(self, name: str) -> DataFrame:
+        """The newest state of an input table: the store's own once it has that table, else the landed one."""
+        return read_table(self.spark, self.source, name)
+
+    def bars(self) -> DataFrame:
+        """The newest daily bars, with NaN and infinite prices as null."""
+        return daily_bars(self.spark, self.source)
 
     def table(
         self, name: str, schema: StructType, partitioning: Partitioning | None = None, file_format: str = "parquet"
@@ -57,9 +61,9 @@ class Store:
         table.append(rows, label)
         return table.last_written()
 
-    def price_table(self, create: bool = True) -> Table:
+    def price_table(self) -> Table:
         """The daily bars. If absent, the table is created and filled with the landed ones."""
-        return self._seeded("stock_prices", schemas.STOCK_PRICES, by_month(), create)
+        return self._seeded("stock_prices", schemas.STOCK_PRICES, by_month())
 
     def article_table(self, create: bool = True) -> Table:
         """The headlines. If absent, the table is created and filled with the landed ones."""
@@ -71,18 +75,8 @@ class Store:
         prices, articles = concurrently(self.spark, self.price_table, self.article_table)
         return {"stock_prices": prices, "news_articles": articles}
 
-    def bars(self) -> DataFrame:
-        """The newest daily bars with clean prices: the store's once it has a price table, else the landed ones."""
-        table = self.price_table(create=False)
-        return clean_prices(table.read() if table.exists() else self.landed("stock_prices"))
-
-    def articles(self) -> DataFrame:
-        """The newest headlines: the store's once it has an article table, else the landed ones."""
-        table = self.article_table(create=False)
-        return table.read() if table.exists() else self.landed("news_articles")
-
-    def _seeded(self, name: str, schema: StructType, partitioning: Partitioning, create: bool) -> Table:
+    def _seeded(self, name: str, schema: StructType, partitioning: Partitioning, create: bool = True) -> Table:
         table = self.table(name, schema, partitioning)
         if create and not table.exists():
-            table.overwrite(self.landed(name))
+            table.overwrite(self.read(name))
         return table

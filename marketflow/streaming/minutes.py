@@ -13,6 +13,7 @@ from marketflow.plans.direction import saved_direction_model
 from marketflow.plans.macro import macro_snapshot
 from marketflow.schemas import DOUBLE, INSTANT, LONG, MINUTE_BARS, STOCK_PRICES, STRING, struct_of
 from marketflow.session import concurrently, materialize
+from marketflow.sources.landing import Source
 from marketflow.sources.store import Store
 from marketflow.sources.tables import Partitioning
 from marketflow.streaming.holds import judged_batches
@@ -52,7 +53,7 @@ class RunningCandles:
 
 
 def stream_session_candles(
-    spark: SparkSession, source: str, output: str | None = None, *, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
     """Keep the ``session_candles`` table current from a stream of minute bars in any order, and return it."""
     store = Store(spark, source, output)
@@ -62,7 +63,7 @@ def stream_session_candles(
 
 
 def stream_live_signals(
-    spark: SparkSession, source: str, output: str | None = None, *, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
     """Keep the ``streamed_signals`` table current from a stream of minute bars, and return it.
 

@@ -8,6 +8,7 @@ from marketflow.operators.sentiment import daily_means
 from marketflow.plans.sentiment import supplied_scorer
 from marketflow.schemas import BAR_KEY, DATE, DOUBLE, INSTANT, LONG, STRING, struct_of
 from marketflow.session import materialize
+from marketflow.sources.landing import Source
 from marketflow.sources.store import Store, by_month
 from marketflow.streaming.runner import Intake, each_batch, run_stream
 
@@ -26,7 +27,7 @@ _DAILY_MEANS = struct_of(symbol=STRING, date=DATE, articles=LONG, scores=LONG, d
 
 def stream_news_ingest(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     *,
     intake: Intake = Intake(),
@@ -53,7 +54,7 @@ def stream_news_ingest(
 
 
 def stream_daily_sentiment(
-    spark: SparkSession, source: str, output: str | None = None, *, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
     """Keep the ``daily_sentiment`` table current from a stream of scored articles, and return it.
 

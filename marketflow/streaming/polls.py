@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketflow.operators import holds
 from marketflow.operators.hold_tasks import ACCEPTED
 from marketflow.schemas import DOUBLE, INSTANT, LONG, STRING, struct_of
+from marketflow.sources.landing import Source
 from marketflow.sources.store import Store
 from marketflow.streaming.holds import judged_batches
 from marketflow.streaming.runner import Intake, each_batch, run_stream
@@ -20,7 +21,7 @@ _MACRO_ANSWERS = struct_of(seq=LONG, status=STRING, snapshot_seq=LONG)
 
 
 def stream_price_guard(
-    spark: SparkSession, source: str, output: str | None = None, *, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
     """Guard a stream of prices against jumps, and return the verdict on each.
 
@@ -40,7 +41,7 @@ def stream_price_guard(
 
 
 def stream_quote_cache(
-    spark: SparkSession, source: str, output: str | None = None, *, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
     """Keep ``quote_snapshots`` current: each symbol's last good price, and how its requests were answered."""
     store = Store(spark, source, output)
@@ -62,7 +63,7 @@ def stream_quote_cache(
 
 
 def stream_macro_cache(
-    spark: SparkSession, source: str, output: str | None = None, *, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
     """Record in ``macro_answers`` which macro snapshot each request is served.
 

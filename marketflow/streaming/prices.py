@@ -7,12 +7,13 @@ from marketflow.operators import prices
 from marketflow.plans.prices import log_changes
 from marketflow.schemas import BAR_KEY
 from marketflow.session import materialize
+from marketflow.sources.landing import Source
 from marketflow.sources.store import Store
 from marketflow.streaming.runner import Intake, each_batch, run_stream
 
 
 def stream_price_upserts(
-    spark: SparkSession, source: str, output: str | None = None, *, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
     """Merge a stream of downloads into the price table, and return that table.
 
@@ -23,7 +24,7 @@ def stream_price_upserts(
     table = store.price_table()
 
     def checked(frames: DataFrame) -> DataFrame:
-        return prices.validate_quotes(prices.explode_quotes(frames), store.landed("watchlist"))
+        return prices.validate_quotes(prices.explode_quotes(frames), store.read("watchlist"))
 
     def upserts(frames: DataFrame) -> DataStreamWriter:
         def merge(winners: DataFrame, label: str) -> None:

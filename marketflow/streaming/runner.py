@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketflow.sources.files import Folder
-from marketflow.sources.landing import LANDED_SCHEMAS
+from marketflow.sources.landing import INPUT_SCHEMAS
 from marketflow.sources.store import Store
 from marketflow.sources.tables import VersionedFolder
 
@@ -61,7 +61,7 @@ def run_stream(
 ) -> None:
     """Stream one kind of landed rows into the named sinks. Each resumes from its own checkpoint in the store."""
     inbox = Folder(store.spark, intake.inbox or f"{store.root}/replays/{next(iter(sinks))}/inbox")
-    reader = store.spark.readStream.schema(LANDED_SCHEMAS[table]).option("recursiveFileLookup", True)
+    reader = store.spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", True)
     trigger = {"availableNow": True}
     if intake.inbox and intake.batch_bytes:
         reader = reader.option("maxBytesPerTrigger", intake.batch_bytes)
@@ -96,7 +96,7 @@ def _deliveries(store: Store, table: str, inbox: Folder, batches: int) -> Iterat
         inbox.make_folder("")
         yield
     else:
-        rows, arrival = store.landed(table), F.col(_ARRIVAL_COLUMNS[table])
+        rows, arrival = store.read(table), F.col(_ARRIVAL_COLUMNS[table])
         shares = [number / batches for number in range(1, batches + 1)]
         cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
         part = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marketflow.sources.landing import LANDED_SCHEMAS
+from marketflow.sources.landing import INPUT_SCHEMAS
 
 NAN, INF = math.nan, math.inf
 TOLERANCE = 1e-9
@@ -26,14 +26,14 @@ def instant(text: str) -> datetime:
 
 
 def landed_table(name: str, rows) -> pa.Table:
-    schema = to_arrow_schema(LANDED_SCHEMAS[name])
+    schema = to_arrow_schema(INPUT_SCHEMAS[name])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def write_landing(folder: Path, base: str | None = None, **rows) -> str:
     """A landing folder with the given rows per table, added to those of the folder ``base`` if there is one."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in LANDED_SCHEMAS:
+    for name in INPUT_SCHEMAS:
         table = landed_table(name, rows.get(name, []))
         if base:
             table = pa.concat_tables([pq.read_table(f"{base}/{name}.parquet").cast(table.schema), table])
@@ -45,7 +45,7 @@ def run_sql(source: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over a landing folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in LANDED_SCHEMAS:
+        for name in INPUT_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
         return pa.table(connection.sql(statement))
 

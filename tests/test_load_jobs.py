@@ -73,9 +73,13 @@ def test_scoring_keeps_committed_months_after_a_stop(spark, small_market, store_
     left = finished.where("rescored").count()
     assert 0 < left < pc.sum(expected["rescored"]).as_py()
     assert pc.sum(written(store_folder, "scoring_report")["scored"]).as_py() == left
-    others = Store(spark, small_market, store_folder).articles().drop("sentiment_score")
+    others = Store(spark, small_market, store_folder).read("news_articles").drop("sentiment_score")
     assert_same_rows(others, run_sql(small_market, "SELECT * EXCLUDE (sentiment_score) FROM news_articles"))
 
+    files = newest_files(store_folder, "news_articles")
+    sentiment.score_pending_articles(spark, small_market, store_folder)
+    assert newest_files(store_folder, "news_articles") == files
+
 
 class Gloomy:
     def classify(self, articles):
@@ -124,7 +128,7 @@ def test_an_incremental_refresh_equals_a_full_build_even_after_a_stop(spark, awk
     rising_before = table.read().where("symbol = 'RISING'").count()
 
     training.incremental_training_refresh(spark, awkward_market, store_folder)
-    assert_same_rows(table.read(), training.stored_training_rows(store))
+    assert_same_rows(table.read(), training.training_rows(spark, [store_folder, awkward_market]))
     assert table.read().where("symbol = 'RISING'").count() < rising_before
 
     versions = table.versions()

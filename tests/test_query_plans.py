@@ -6,10 +6,21 @@ import pytest
 
 from marketflow import cli
 from marketflow.operators import coverage as coverage_operators
-from marketflow.plans import indicators, intraday, news, prices, quotes, risk, sentiment, training
-from marketflow.sources.landing import read_landed
-from marketflow.sources.store import Store
-from tests.support import day
+from marketflow.operators import lookups
+from marketflow.plans import (
+    indicators,
+    intraday,
+    news,
+    prices,
+    prices_sql,
+    quotes,
+    risk,
+    sentiment,
+    sentiment_sql,
+    training,
+)
+from marketflow.sources.landing import read_table
+from tests.support import assert_same_rows, day, run_sql
 
 
 @pytest.fixture
@@ -35,7 +46,7 @@ def plan_of(settings, capsys):
         (intraday.session_candles, 2),
         (quotes.day_change_board, 3),
         (risk.scenario_cone, 4),
-        (prices.price_upsert_changes, 5),
+        (prices.price_upsert_changes, 3),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -46,19 +57,34 @@ def test_plans_stay_native_and_partitioned(spark, small_market, plan_of, plan, s
 
 
 def test_the_sorted_training_table_shuffles_the_bars_once(spark, small_market, plan_of):
-    text = plan_of(training.stored_training_rows(Store(spark, small_market), ordered=True))
+    text = plan_of(training.training_rows(spark, small_market, ordered=True))
     above_the_bars = text[: text.index("FileScan")]
     assert re.findall(r"Exchange (\w+)\((\w+)", above_the_bars) == [("rangepartitioning", "symbol")]
     assert above_the_bars.count("Window [") == 3
     assert not re.search("Python|SortMergeJoin|SinglePartition", text)
 
 
+@pytest.mark.parametrize(
+    ("plan", "statement"),
+    [
+        (prices.price_upsert_changes, prices_sql.UPSERT_CHANGES),
+        (sentiment.classify_headlines, sentiment_sql.HEADLINE_CLASSES),
+    ],
+    ids=["watchlist", "word_weights"],
+)
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, awkward_market, plan_of, monkeypatch, plan, statement):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100)
+    rows = plan(spark, awkward_market)
+    assert "_salt" in plan_of(rows) and "Broadcast" not in plan_of(rows)
+    assert_same_rows(rows, run_sql(awkward_market, statement))
+
+
 def test_indicators_read_only_the_close(spark, small_market, plan_of):
     assert "struct<symbol:string,date:date,close:double>" in plan_of(indicators.relative_strength(spark, small_market))
 
 
 def test_a_trailing_period_reaches_the_scan(spark, small_market, plan_of):
-    recent = coverage_operators.trailing_period(read_landed(spark, small_market, "minute_bars"), "ts", day(0), days=1)
+    recent = coverage_operators.trailing_period(read_table(spark, small_market, "minute_bars"), "ts", day(0), days=1)
     assert re.search(r"PushedFilters: \[IsNotNull\(ts\), GreaterThanOrEqual\(ts,.*LessThan\(ts,", plan_of(recent))
 
 

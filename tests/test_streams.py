@@ -38,7 +38,7 @@ def test_streamed_articles_reach_the_table_once_after_a_stop(spark, small_market
         news.stream_news_ingest(spark, small_market, store_folder, intake=intake)
     added = news.stream_news_ingest(spark, small_market, store_folder, intake=intake)
     assert_same_rows(added, run_sql(small_market, results_sql.SCORED_ARRIVALS))
-    stored = Store(spark, small_market, store_folder).articles().select("id", "url")
+    stored = Store(spark, small_market, store_folder).read("news_articles").select("id", "url")
     assert_same_rows(stored, run_sql(small_market, news_sql.LOADED_ARTICLES).select(["id", "url"]))
 
 

@@ -13,7 +13,7 @@ from marketflow.schemas import BAR_KEY, STOCK_PRICES
 from marketflow.session import CHECKPOINT_SETTING, fresh_folder, shared_folder
 from marketflow.sources.database import read_database_table
 from marketflow.sources.files import FORMAT_OPTIONS, file_writer
-from marketflow.sources.landing import read_daily_bars, read_landed
+from marketflow.sources.landing import read_bar_files, read_table
 from marketflow.sources.store import Store, by_month
 from marketflow.sources.tables import Table
 from tests.support import assert_same_rows, day, instant, write_landing
@@ -36,15 +36,17 @@ def test_any_symbol_and_value_survives_a_file(spark, frame, tmp_path, file_forma
     rows = [(symbol, day(0), 0.1 + 0.2, 1e-300, None, 1.7e308, -(2**63)) for symbol in symbols]
     rows.append(("OLD", date(1500, 3, 1), None, None, None, None, None))
     file_writer(frame("stock_prices", rows), file_format).save(str(tmp_path / "bars"))
-    assert_same_rows(read_daily_bars(spark, str(tmp_path / "bars"), file_format), rows)
+    assert_same_rows(read_bar_files(spark, str(tmp_path / "bars"), file_format), rows)
 
 
 def test_tables_may_land_in_any_format_and_only_some_may_be_missing(spark, frame, tmp_path):
     file_writer(frame("watchlist", [("A", 1, "A, Ltd")]), "csv").save(str(tmp_path / "watchlist.csv"))
-    assert_same_rows(read_landed(spark, str(tmp_path), "watchlist"), [("A", 1, "A, Ltd")])
-    assert read_landed(spark, str(tmp_path), "minute_bars").isEmpty()
+    assert_same_rows(read_table(spark, str(tmp_path), "watchlist"), [("A", 1, "A, Ltd")])
+    assert read_table(spark, str(tmp_path), "minute_bars").isEmpty()
     with pytest.raises(FileNotFoundError, match="stock_prices"):
-        read_landed(spark, str(tmp_path), "stock_prices")
+        read_table(spark, str(tmp_path), "stock_prices")
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        read_table(spark, str(tmp_path / "mistyped"), "minute_bars")
 
 
 def test_a_wide_download_becomes_one_row_per_ticker(spark):
