@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -77,6 +78,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     available = jobs()
     options = vars(_parser(available).parse_args(arguments))
     job, result_path = available[options.pop("job")], options.pop("result")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("marketflow").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     if "inbox" in options:
         options["intake"] = Intake(*(options.pop(name) for name in ("inbox", "interval", "batch_bytes")))

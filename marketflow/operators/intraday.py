@@ -41,6 +41,20 @@ def session_candles(minutes: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(candles: DataFrame, bars: DataFrame) -> DataFrame:
+    """Set each session candle against the official bar of its date, where that has arrived."""
+    official = bars.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("official"))
+    outside = (F.col("high") > F.col("official.high")) | (F.col("low") < F.col("official.low"))
+    return candles.join(official, BAR_KEY).select(
+        *BAR_KEY,
+        F.col("close").alias("candle_close"),
+        F.col("official.close").alias("official_close"),
+        simple_return("close", "official.close").alias("close_gap"),
+        F.try_divide("volume", "official.volume").alias("volume_share"),
+        outside.alias("outside_range"),
+    )
+
+
 def price_jumps(minutes: DataFrame, limit: float = JUMP_LIMIT) -> DataFrame:
     """The minutes whose close lies more than ``limit`` from the symbol's close before.
 

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.functions.signals import predicted_class, signal_columns
 from marketflow.operators.ordering import running_total
 from marketflow.operators.series import bar_number, in_date_order
 
@@ -79,9 +80,35 @@ def side(rows: DataFrame, which: str) -> DataFrame:
     return rows.where(F.col("split") == which)
 
 
-def accuracy(prediction: Column) -> Column:
-    """The aggregate share of rows whose ``target`` was predicted; null without predictions."""
-    return F.avg((prediction == F.col("target")).cast("double"))
+def _is_correct() -> Column:
+    return (predicted_class() == F.col("target")).cast("int")
+
+
+def accuracy() -> Column:
+    """The aggregate share of rows whose ``p_up`` predicts their ``target``; null without predictions."""
+    return F.avg(_is_correct()).alias("accuracy")
+
+
+def daily_accuracy(scored: DataFrame) -> DataFrame:
+    """Per date, the rises that happened and were predicted, and the share of right predictions."""
+    return scored.groupBy("date").agg(
+        F.count("*").alias("row_count"),
+        F.sum("target").alias("rises"),
+        F.sum(predicted_class()).alias("predicted_rises"),
+        F.sum(_is_correct()).alias("correct"),
+        accuracy(),
+    )
+
+
+def calibration(scored: DataFrame, band_percent: int = 5) -> DataFrame:
+    """Per side and band of confidence, the mean confidence that was stated beside the accuracy that was reached."""
+    band = F.least(F.floor(F.col("confidence") * 100 / band_percent) * band_percent, F.lit(100 - band_percent))
+    return (
+        scored.where(F.col("p_up").isNotNull())
+        .withColumns(signal_columns())
+        .groupBy("prediction", band.cast("int").alias("from_percent"))
+        .agg(F.count("*").alias("signals"), F.avg("confidence").alias("confidence"), accuracy())
+    )
 
 
 def majority_baseline(rows: DataFrame, splits: dict[str, Column]) -> DataFrame:

@@ -24,9 +24,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, *, salt_
     return dealt.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
-def join_calendar(rows: DataFrame, per_day: DataFrame, date: str = "date") -> DataFrame:
-    """A left join to a table with one short row per date.
+def join_calendar(rows: DataFrame, per_day: DataFrame, date: str = "date", how: str = "left") -> DataFrame:
+    """A join to a table with one short row per date.
 
     A century of such rows is under 4 MB whatever the number of symbols, so the table is always broadcast.
     """
-    return rows.join(F.broadcast(per_day), date, "left")
+    return rows.join(F.broadcast(per_day), date, how)

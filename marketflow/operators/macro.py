@@ -53,10 +53,12 @@ def wide_closes(closes: DataFrame) -> DataFrame:
     return tracked_closes(closes).groupBy("date").agg(*[_value_of(name, "close").alias(name) for name in SERIES_CODES])
 
 
-def daily_features(closes: DataFrame) -> DataFrame:
+def daily_features(closes: DataFrame, own_calendars: bool = False) -> DataFrame:
     """The six training features per date, with 0 for anything undefined.
 
-    All series run on their shared calendar, so one market's holiday is a missing close in its series.
+    All series run on their shared calendar, so one market's holiday is a missing close in its series, which blanks the
+    trend for 50 rows. With ``own_calendars`` a series skips its holidays, as in live scoring, and keeps its index and
+    trend over them.
     """
     grid = (
         tracked_closes(closes)
@@ -66,8 +68,14 @@ def daily_features(closes: DataFrame) -> DataFrame:
         .groupBy("series", "date")
         .agg(F.max(F.when(F.col("series") == F.col("own"), F.col("close"))).alias("close"))
     )
+    if own_calendars:
+        holidays = grid.where(F.col("close").isNull())
+        rows = own_calendar_indicators(grid).unionByName(holidays, allowMissingColumns=True)
+        rows = forward_fill(rows, ["rsi", "trend"], "series")
+    else:
+        rows = _with_indicators(grid)
     features = [F.zeroifnull(_value_of(*source)).alias(name) for name, source in _FEATURE_SOURCES.items()]
-    return _with_indicators(grid).groupBy("date").agg(*features)
+    return rows.groupBy("date").agg(*features)
 
 
 def own_calendar_indicators(closes: DataFrame) -> DataFrame:

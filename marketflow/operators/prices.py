@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.numbers import finite, whole_volume
 from marketflow.functions.text import to_symbol, to_ticker
-from marketflow.operators.lookups import join_lookup
+from marketflow.operators.lookups import join_calendar, join_lookup
 from marketflow.schemas import BAR_KEY, BAR_VALUES, MAX_SYMBOL_LENGTH, PRICE_COLUMNS
 
 
@@ -76,6 +76,11 @@ def latest_quotes(valid: DataFrame) -> DataFrame:
     return valid.groupBy(*BAR_KEY).agg(last, F.count("*").alias("versions")).select(*BAR_KEY, "last.*", "versions")
 
 
+def on_quoted_dates(stored: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The stored bars that a load can touch. Filtering first keeps all older history out of the load's shuffles."""
+    return join_calendar(stored, quotes.select("date").distinct(), how="left_semi")
+
+
 def compare_with_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the stored bar as the struct ``old``, and the ``action`` of a load: insert, update or unchanged."""
     old = clean_prices(stored).select(*BAR_KEY, F.struct(*BAR_VALUES).alias("old"))

@@ -25,20 +25,20 @@ MIN_SIGNAL_BARS = 50
 DAY_STATS = ["open", "high", "low", "prev_close"]
 
 
-def stitch(bars: DataFrame, candles: DataFrame, months: int = LIVE_HISTORY_MONTHS) -> DataFrame:
+def stitch(bars: DataFrame, candles: DataFrame | None = None, months: int = LIVE_HISTORY_MONTHS) -> DataFrame:
     """Each symbol's last ``months`` of bars, plus its newest candle if no official bar has caught up with it.
 
     ``stitched`` marks the candle. The result is partitioned by symbol and sorted, ready for series operators.
     """
     date, stitched = F.col("date"), F.col("stitched")
-    both = bars.select(*BAR_KEY, *BAR_VALUES, F.lit(False).alias("stitched")).unionByName(
-        candles.select(*BAR_KEY, *BAR_VALUES, F.lit(True).alias("stitched"))
-    )
+    rows = bars.select(*BAR_KEY, *BAR_VALUES, F.lit(False).alias("stitched"))
+    if candles is not None:
+        rows = rows.unionByName(candles.select(*BAR_KEY, *BAR_VALUES, F.lit(True).alias("stitched")))
     whole = so_far(until=Window.unboundedFollowing)
     last_stored = F.max(F.when(~stitched, date)).over(whole)
     running_session = (date == F.max(date).over(whole)) & (date > last_stored)
     keep = F.when(stitched, running_session).otherwise(date > F.add_months(last_stored, -months))
-    return both.withColumn("_keep", keep).where("_keep").drop("_keep")
+    return rows.withColumn("_keep", keep).where("_keep").drop("_keep")
 
 
 def with_quote(history: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def standings(history: DataFrame) -> DataFrame:
 def official_standings(bars: DataFrame) -> DataFrame:
     """The :func:`standings` of the daily bars alone, reduced to what :func:`advance` needs."""
     kept = ["bars", "price", *DAY_STATS, "rsi", "rsi_slope", "rsi_sums", "live_pct_change"]
-    return standings(stitch(bars, bars.limit(0))).select(*BAR_KEY, *kept)
+    return standings(stitch(bars)).select(*BAR_KEY, *kept)
 
 
 def advance(official: DataFrame, candles: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def session_candles(spark: SparkSession, source: Source) -> DataFrame:
     return intraday.session_candles(read_table(spark, source, "minute_bars"))
 
 
+def candle_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each session candle lay from the official bar that replaced it: a check on the minute feed."""
+    return intraday.reconcile(session_candles(spark, source), daily_bars(spark, source))
+
+
 def minute_price_jumps(spark: SparkSession, source: Source) -> DataFrame:
     """The minutes that close more than 20% away from the one before: suspected bad ticks and splits."""
     return intraday.price_jumps(read_table(spark, source, "minute_bars"))

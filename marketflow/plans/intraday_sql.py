@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of :mod:`marketflow.plans.intraday`."""
 
 from marketflow.plans.indicators_sql import ALL_INDICATORS, strength_of
-from marketflow.plans.storage_sql import FINITE_PRICES, utc_date
+from marketflow.plans.storage_sql import CLEAN_BARS, FINITE_PRICES, utc_date
 
 EXCHANGE_TIME = "(make_timestamp(epoch_us(ts)) + INTERVAL 330 MINUTE)"
 IN_MARKET_HOURS = f"{EXCHANGE_TIME}::TIME BETWEEN TIME '09:15:00' AND TIME '15:30:00'"
@@ -19,6 +19,12 @@ SELECT symbol, {utc_date("ts")} AS date, first(open ORDER BY ts) AS open, max(hi
 FROM ({CURRENT_MINUTE_BARS}) GROUP BY ALL
 """
 
+CANDLE_RECONCILIATION = f"""
+SELECT symbol, date, c.close AS candle_close, b.close AS official_close, c.close / nullif(b.close, 0) - 1 AS close_gap,
+       c.volume / nullif(b.volume, 0) AS volume_share, c.high > b.high OR c.low < b.low AS outside_range
+FROM ({SESSION_CANDLES}) c JOIN ({CLEAN_BARS}) b USING (symbol, date)
+"""
+
 PRICE_JUMPS = f"""
 SELECT *, abs(close - prev_close) / prev_close AS move
 FROM (SELECT symbol, ts, close, lag(ts) OVER w AS prev_ts, lag(close) OVER w AS prev_close

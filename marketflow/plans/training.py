@@ -50,17 +50,19 @@ def training_row_attrition(spark: SparkSession, source: Source) -> DataFrame:
     return features.attrition(daily_bars(spark, source), read_table(spark, source, "macro_closes"))
 
 
-def incremental_training_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def incremental_training_refresh(
+    spark: SparkSession, source: Source, output: str | None = None, *, rebuild: bool = False
+) -> DataFrame:
     """Load the landed downloads, rewrite only the ``training_table`` rows that they can affect, and return those rows.
 
     The table's versions are labelled with the last entry of the price change log that they include. A refresh thus also
     catches up on loads that other jobs made, and a repeated one finds nothing to do. Changes to news or macro data are
-    not tracked; they need a full build.
+    not tracked; ``rebuild`` takes them in by first building the table anew.
     """
     store = Store(spark, source, output)
     table = store.table("training_table", TRAINING_TABLE, by_month())
     log = store.table(CHANGE_LOG, struct_of(symbol=STRING, date=DATE))
-    if not table.exists():
+    if rebuild or not table.exists():
         table.overwrite(training_rows(spark, store.source), label=str(log.last_number()))
     load_prices(store)
 

@@ -9,6 +9,7 @@ Nothing is changed in place or deleted. A DataFrame read earlier stays valid, an
 folder that readers ignore. Each table expects one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from marketflow.sources.files import Folder, file_writer, read_files, small_table
 
+_log = logging.getLogger(__name__)
+
 FULL, APPEND, REPLACE = "full", "append", "replace"
 MARKER = "_COMPLETE"
 
@@ -113,6 +116,7 @@ class VersionedFolder(Folder):
             self.make_folder(f"{name}/{subfolder}")
         yield f"{self.path}/{name}"
         self.touch(f"{name}/{MARKER}")
+        _log.info("wrote %s/%s", self.path, name)
 
 
 @dataclass(frozen=True)

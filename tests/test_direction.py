@@ -9,11 +9,12 @@ import pytest
 
 from marketflow.models import search
 from marketflow.models.direction import BoostSettings
-from marketflow.operators import labels, ordering
+from marketflow.operators import labels, macro, ordering, quotes
+from marketflow.operators.sentiment import daily_means
 from marketflow.plans import direction, direction_sql, forecast, quotes_sql, risk, risk_sql, serving
 from marketflow.streaming.minutes import stream_live_signals
 from marketflow.streaming.runner import Intake
-from tests.support import assert_same_rows, day, newest_files, records, run_sql, write_landing, written
+from tests.support import assert_same_rows, day, instant, newest_files, records, run_sql, write_landing, written
 
 
 def test_positions_and_totals_run_across_slices(spark, many_slices):
@@ -67,6 +68,28 @@ def test_the_model_also_wins_on_later_dates(spark, market):
     assert correct >= max(rises, rows - rises) + 0.01 * rows
 
 
+def test_a_search_by_date_reports_the_sides_of_the_date_split(spark, small_market):
+    trials = direction.tune_direction_model(spark, small_market, trials=1, max_trees=1, by_date=True)
+    sides = f"SELECT train_rows, validation_rows FROM ({direction_sql.BASELINE_ACCURACY}) WHERE split_by = 'date'"
+    assert_same_rows(trials.select("train_rows", "validation_rows"), run_sql(small_market, sides))
+
+
+def test_calibration_groups_signals_by_side_and_confidence(spark):
+    scored = [(0.61, 1), (0.63, 0), (0.38, 0), (1.0, 1), (0.5, 1), (None, 1)]
+    buys = [("BUY", 60, 2, 0.62, 0.5), ("BUY", 95, 1, 1.0, 1.0)]
+    sells = [("SELL", 50, 1, 0.5, 0.0), ("SELL", 60, 1, 0.62, 1.0)]
+    assert_same_rows(labels.calibration(spark.createDataFrame(scored, "p_up double, target int")), buys + sells)
+
+
+def test_live_inputs_see_the_newest_days_news_only_on_request(frame):
+    bars = frame("stock_prices", [(symbol, day(n), 1.0, 1.0, 1.0, 1.0, 1) for symbol in "AB" for n in (0, 1)])
+    news = [(1, "A", "", instant("2024-01-02"), "", "a", 0.5), (2, "B", "", instant("2024-01-01"), "", "b", 0.5)]
+    newest, context = quotes.official_standings(bars), macro.snapshot(frame("macro_closes", []))
+    for daily, expected in [(None, 0.0), (daily_means(frame("news_articles", news)), 0.5)]:
+        inputs = quotes.live_inputs(newest, context, daily)
+        assert_same_rows(inputs.select("symbol", "daily_sentiment"), [("A", expected), ("B", 0.0)])
+
+
 def test_a_search_without_rows_still_names_a_winner(spark, tmp_path):
     trials = records(direction.tune_direction_model(spark, write_landing(tmp_path), trials=2).orderBy("trial"))
     assert [(row["train_rows"], row["accuracy"]) for row in trials] == [(0, None), (0, None)]

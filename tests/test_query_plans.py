@@ -7,6 +7,7 @@ import pytest
 from marketflow import cli
 from marketflow.operators import coverage as coverage_operators
 from marketflow.operators import lookups
+from marketflow.operators.prices import validate_quotes
 from marketflow.plans import (
     indicators,
     intraday,
@@ -19,6 +20,7 @@ from marketflow.plans import (
     sentiment_sql,
     training,
 )
+from marketflow.schemas import STOCK_PRICES
 from marketflow.sources.landing import read_table
 from tests.support import assert_same_rows, day, run_sql
 
@@ -46,7 +48,7 @@ def plan_of(settings, capsys):
         (intraday.session_candles, 2),
         (quotes.day_change_board, 3),
         (risk.scenario_cone, 4),
-        (prices.price_upsert_changes, 3),
+        (prices.price_upsert_changes, 4),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -64,10 +66,16 @@ def test_the_sorted_training_table_shuffles_the_bars_once(spark, small_market, p
     assert not re.search("Python|SortMergeJoin|SinglePartition", text)
 
 
+def checked_quotes(spark, source):
+    landed = prices.flatten_quote_frames(spark, source)
+    checked = validate_quotes(landed, read_table(spark, source, "watchlist"))
+    return checked.select("frame_id", "slot", *STOCK_PRICES.names, "status")
+
+
 @pytest.mark.parametrize(
     ("plan", "statement"),
     [
-        (prices.price_upsert_changes, prices_sql.UPSERT_CHANGES),
+        (checked_quotes, prices_sql.CHECKED_QUOTES),
         (sentiment.classify_headlines, sentiment_sql.HEADLINE_CLASSES),
     ],
     ids=["watchlist", "word_weights"],
