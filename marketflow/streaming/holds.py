@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketflow.operators.hold_tasks import HoldRule
 from marketflow.operators.holds import ARRIVAL_ORDER, hold_last_accepted
+from marketflow.operators.lookups import join_lookup
 from marketflow.schemas import DOUBLE, INSTANT, LONG, STRING, struct_of
 from marketflow.session import materialize
 from marketflow.sources.store import Store
@@ -34,7 +35,7 @@ def judged_batches(store: Store, name: str, rule: HoldRule, handle: BatchHandler
             return
         before = carry.read()
         unseen = F.coalesce(F.col("seq") > F.col("seen.seq"), F.lit(True))
-        new = polls.join(before, "symbol", "left").where(unseen).select(polls.columns).distinct()
+        new = join_lookup(polls, before, "symbol", "left", salt_by="seq").where(unseen).select(polls.columns).distinct()
         both = new.withColumn("is_new", F.lit(True)).unionByName(
             before.select("symbol", F.inline(F.array("held", "seen"))).dropna(subset="seq"), allowMissingColumns=True
         )
