@@ -1,5 +1,7 @@
 """Building the training table and keeping it current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from marketflow.functions.dates import month_number
 from marketflow.operators import features
 from marketflow.plans.prices import CHANGE_LOG, load_prices
 from marketflow.schemas import DATE, STRING, TRAINING_TABLE, struct_of
+from marketflow.session import concurrently
 from marketflow.sources.landing import Source, daily_bars, read_table
 from marketflow.sources.store import Store, by_month
 from marketflow.sources.tables import Table
@@ -62,9 +65,11 @@ def incremental_training_refresh(
     store = Store(spark, source, output)
     table = store.table("training_table", TRAINING_TABLE, by_month())
     log = store.table(CHANGE_LOG, struct_of(symbol=STRING, date=DATE))
+    steps = [partial(load_prices, store)]
     if rebuild or not table.exists():
-        table.overwrite(training_rows(spark, store.source), label=str(log.last_number()))
-    load_prices(store)
+        # These rows keep reading the prices of this moment, whatever the load writes meanwhile.
+        steps.append(partial(table.overwrite, training_rows(spark, store.source), str(log.last_number())))
+    concurrently(spark, *steps)
 
     unseen = log.read(after=int(table.versions()[-1].label))
     starts = store.publish("training_refresh_starts", unseen.groupBy("symbol").agg(F.min("date").alias("changed_from")))

@@ -81,6 +81,12 @@ def test_calibration_groups_signals_by_side_and_confidence(spark):
     assert_same_rows(labels.calibration(spark.createDataFrame(scored, "p_up double, target int")), buys + sells)
 
 
+def test_calibration_covers_every_held_out_row(spark, small_market):
+    bands = direction.signal_calibration(spark, small_market).toArrow()
+    (split,) = records(run_sql(small_market, f"FROM ({direction_sql.BASELINE_ACCURACY}) WHERE split_by = 'date'"))
+    assert pc.sum(bands["signals"]).as_py() == split["validation_rows"]
+
+
 def test_live_inputs_see_the_newest_days_news_only_on_request(frame):
     bars = frame("stock_prices", [(symbol, day(n), 1.0, 1.0, 1.0, 1.0, 1) for symbol in "AB" for n in (0, 1)])
     news = [(1, "A", "", instant("2024-01-02"), "", "a", 0.5), (2, "B", "", instant("2024-01-01"), "", "b", 0.5)]

@@ -81,6 +81,26 @@ def test_scoring_keeps_committed_months_after_a_stop(spark, small_market, store_
     assert newest_files(store_folder, "news_articles") == files
 
 
+def test_outside_scores_replace_the_table_whole_or_not_at_all(spark, awkward_market, store_folder, stop_before):
+    table = Store(spark, awkward_market, store_folder).article_table()
+    with stop_before("news_articles"):
+        sentiment.apply_outside_scores(spark, awkward_market, store_folder)
+    assert_same_rows(table.read(), run_sql(awkward_market, "FROM news_articles"))
+    sentiment.apply_outside_scores(spark, awkward_market, store_folder)
+    merged = f"""
+        SELECT a.* REPLACE (o.sentiment_score AS sentiment_score)
+        FROM news_articles a JOIN ({sentiment_sql.OUTSIDE_SCORES}) o ON a.id = o.id
+    """
+    assert_same_rows(table.read(), run_sql(awkward_market, merged))
+
+
+def test_validation_puts_each_quote_in_exactly_one_output(spark, awkward_market, store_folder):
+    checked = prices.validate_vendor_quotes(spark, awkward_market, store_folder)
+    for name, condition in {"valid_quotes": "status = 'ok'", "rejected_quotes": "status <> 'ok'"}.items():
+        place = ["frame_id", "slot"]
+        assert_same_rows(checked.where(condition).select(place), written(store_folder, name).select(place))
+
+
 class Gloomy:
     def classify(self, articles):
         return articles.withColumns({"label": F.lit("negative"), "score": F.lit(0.5)})
