@@ -1,11 +1,12 @@
 """The scalers that are fitted with a model and saved beside it. Each is a few numbers, applied as constants."""
 
+from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.numbers import as_column
+from marketflow.functions.numbers import as_column, finite_or_zero
 from marketflow.schemas import DOUBLE, INT, LONG, MODEL_FEATURES, STRING, struct_of
 from marketflow.sources.files import read_files, small_table
 
@@ -16,6 +17,10 @@ _RANGE_SCHEMA = struct_of(minimum=DOUBLE, maximum=DOUBLE)
 _LEAST_DEVIATION = 1e-12
 
 
+def _finite_array(values: Iterable[Column]) -> Column:
+    return F.transform(F.array(*values), finite_or_zero)
+
+
 @dataclass(frozen=True)
 class FeatureScaler:
     """Standard scores for the model features, by the population deviation. MLlib's scaler uses the sample one."""
@@ -26,16 +31,15 @@ class FeatureScaler:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "FeatureScaler":
-        """Measure all features in one pass. A constant feature gets scale 1."""
-        means = F.array(*[F.zeroifnull(F.avg(name)) for name in MODEL_FEATURES])
-        deviations = F.array(*[F.zeroifnull(F.stddev_pop(name)) for name in MODEL_FEATURES])
+        """Measure all features in one pass. A constant feature gets scale 1, as does one whose sums overflow."""
+        means, deviations = (_finite_array(map(measure, MODEL_FEATURES)) for measure in (F.avg, F.stddev_pop))
         row_count, means, deviations = rows.agg(F.count("*"), means, deviations).first()
         return cls(row_count, tuple(means), tuple(value if value >= _LEAST_DEVIATION else 1.0 for value in deviations))
 
     def standardized(self) -> Column:
-        """The array of a row's standardized features."""
+        """The array of a row's standardized features. One that overflows is 0, since MLlib would refuse the table."""
         scaled = zip(MODEL_FEATURES, self.means, self.scales, strict=True)
-        return F.array(*[(F.col(name) - mean) / scale for name, mean, scale in scaled])
+        return _finite_array((F.col(name) - mean) / scale for name, mean, scale in scaled)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per feature."""

@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketflow.models import search
-from marketflow.models.direction import BoostSettings
+from marketflow.models.direction import BoostSettings, DirectionModel
+from marketflow.models.scaling import FeatureScaler
 from marketflow.operators import labels, macro, ordering, quotes
 from marketflow.operators.sentiment import daily_means
 from marketflow.plans import direction, direction_sql, forecast, quotes_sql, risk, risk_sql, serving
+from marketflow.schemas import MODEL_FEATURES
 from marketflow.streaming.minutes import stream_live_signals
 from marketflow.streaming.runner import Intake
-from tests.support import assert_same_rows, day, instant, newest_files, records, run_sql, write_landing, written
+from tests.support import INF, assert_same_rows, day, instant, newest_files, records, run_sql, write_landing, written
 
 
 def test_positions_and_totals_run_across_slices(spark, many_slices):
@@ -96,6 +98,13 @@ def test_live_inputs_see_the_newest_days_news_only_on_request(frame):
         assert_same_rows(inputs.select("symbol", "daily_sentiment"), [("A", expected), ("B", 0.0)])
 
 
+def test_a_return_that_overflows_does_not_stop_training(spark):
+    rows = [("A", day(n), n % 2, 50.0, 0.0, INF if n == 0 else float(n % 2), *[0.0] * 7) for n in range(20)]
+    rows = spark.createDataFrame(rows, ["symbol", "date", "target", *MODEL_FEATURES])
+    model = DirectionModel.fit(rows, FeatureScaler.fit(rows), BoostSettings(trees=1))
+    assert model.score(rows).agg(labels.accuracy()).first()[0] == 1
+
+
 def test_a_search_without_rows_still_names_a_winner(spark, tmp_path):
     trials = records(direction.tune_direction_model(spark, write_landing(tmp_path), trials=2).orderBy("trial"))
     assert [(row["train_rows"], row["accuracy"]) for row in trials] == [(0, None), (0, None)]
