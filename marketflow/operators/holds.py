@@ -10,6 +10,7 @@ Folding a symbol in one task would leave the busiest symbol, or the one macro ke
 4. All slices are judged in parallel, streaming through their rows.
 
 The result is exactly that of the sequential fold. Steps 2 and 3 run only for symbols that cross a slice boundary.
+Under a cache, a summary is larger: it also holds the distinct times within one lifetime of its start.
 """
 
 from collections.abc import Sequence
