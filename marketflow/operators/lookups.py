@@ -1,6 +1,6 @@
 """Joins from a large table to one with a single row per key, where one key may hold much of the large table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -10,14 +10,24 @@ SALTS = 32
 _ROW_BYTES = 100
 
 
+def fits_broadcast(rows: DataFrame, extra_bytes: Column | int = 0) -> bool:
+    """Measure a table of narrow rows; ``extra_bytes`` is what a row holds in texts and arrays."""
+    (size,) = rows.agg(F.zeroifnull(F.sum(F.lit(extra_bytes) + _ROW_BYTES))).first()
+    return size <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
+    """Mark one side of a join for broadcast if it measures small enough. Otherwise the join shuffles."""
+    return F.broadcast(rows) if fits_broadcast(rows, extra_bytes) else rows
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, *, salt_by: str) -> DataFrame:
     """An inner or left join on a text ``key``. The lookup is measured, and broadcast only if it is small.
 
     A larger one is copied ``SALTS`` times, and the rows of each key are dealt out over the copies by the column
     ``salt_by``. That needs no adaptive execution, which stateful streams do not have.
     """
-    (size,) = lookup.agg(F.zeroifnull(F.sum(F.octet_length(key) + _ROW_BYTES))).first()
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup, F.octet_length(key)):
         return rows.join(F.broadcast(lookup), key, how)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
