@@ -9,7 +9,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import bpe, mixing, pii, warc
+from marketflow.llm import bpe, embedding_dedup, jaccard_join, line_dedup, mixing, pii, top_k, warc
 from marketflow.session import fresh_folder
 from marketflow.sources.files import Folder
 
@@ -70,3 +70,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its source's target under ``MIX_RECIPE`` and how many of its words the mix takes."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "source", "text")
     return mixing.plan_mix(docs, **MIX_RECIPE).documents.drop("row_key")
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its links and component among texts that share 90% of their three-word shingles."""
+    linked = jaccard_join.similar_documents(read_corpus_table(spark, folder, "documents"), width=3, percent=90)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus, exactly or nearly, and how many those were."""
+    return line_dedup.dedup_lines(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth id, the 20 other embeddings with the highest inner product, in steps of 1/64."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", top_k.integer_vector("embedding", 64).alias("vector"))
+    return top_k.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, its links and component among those of its label with a cosine of 0.98 or more."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, folder, "embeddings"), 0.98, within="label")
