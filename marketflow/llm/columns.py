@@ -31,3 +31,8 @@ def is_finite_vector(column: str) -> Column:
     """Whether a vector is present and holds no null, NaN or infinite component."""
     finite = F.forall(column, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     return F.coalesce(finite, F.lit(False))
+
+
+def unused_name(rows: DataFrame) -> str:
+    """A column name that is longer than any in the table."""
+    return "_" * (1 + max(map(len, rows.columns)))

@@ -6,15 +6,17 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import bpe, embedding_dedup, jaccard_join, line_dedup, mixing, pii, top_k, warc
+from marketflow.llm import bpe, embedding_dedup, jaccard_join, line_dedup, mixing, pii, quality, top_k, toxicity, warc
+from marketflow.llm.classifiers import Weights
 from marketflow.session import fresh_folder
 from marketflow.sources.files import Folder
 
 TOKENIZER = "word_bpe_49k.json"
 MIX_RECIPE = {"weights": (3, 1, 2), "budget": 1.5, "max_epochs": 2}
+QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.3, 0.5
 
 # Spark hides the values of settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.marketflow.pseudonym.secret"
@@ -93,3 +95,35 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """Per embedding, its links and component among those of its label with a cosine of 0.98 or more."""
     return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, folder, "embeddings"), 0.98, within="label")
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, whose labels no model sees."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def _training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    return read_corpus_table(spark, folder, "labels").where(~_held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_model(spark: SparkSession, folder: str) -> Weights:
+    """The quality classifier, fitted on the labels that are not held out."""
+    return quality.fit_quality(read_corpus_table(spark, folder, "documents"), _training_labels(spark, folder, "quality"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that it is good, the verdict, and whether its label was held out."""
+    scored = quality.score_quality(read_corpus_table(spark, folder, "documents"), quality_model(spark, folder))
+    return _predictions(scored, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that it is toxic, the verdict, and whether its label was held out."""
+    docs = read_corpus_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, _training_labels(spark, folder, "toxic"))
+    return _predictions(toxicity.score_toxicity(docs, model), TOXICITY_THRESHOLD)
