@@ -44,4 +44,4 @@ def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     roots = forests.pop() if forests else open_links
     for forest in reversed(forests):
         roots = scratch.table(replace_by_root(forest, "root", roots).unionByName(roots))
-    return roots
+    return roots.select("node", "root")

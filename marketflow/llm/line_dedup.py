@@ -54,13 +54,17 @@ def _code_points(line: str) -> Column:
     return F.encode(line, "UTF-32")
 
 
-def _shingle_starts(points: str, width: int) -> Column:
+def _shingle_starts(points: Column | str, width: int) -> Column:
     return F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(points) - 4 * width + 1), F.lit(4))
 
 
-def _shingle_set(points: str, width: int) -> Column:
-    hashes = F.transform(_shingle_starts(points, width), lambda start: F.xxhash64(F.substring(points, start, 4 * width)))
-    return F.array_distinct(hashes)
+def _shingle_set(line: str, width: int) -> Column:
+    """The code points are bound to a lambda's variable; as a column, they would be copied anew for every shingle."""
+
+    def hashes(points: Column) -> Column:
+        return F.transform(_shingle_starts(points, width), lambda at: F.xxhash64(F.substring(points, at, 4 * width)))
+
+    return F.array_distinct(F.transform(F.array(_code_points(line)), hashes)[0])
 
 
 def _permuted(hashes: str, band: int) -> Column:
@@ -92,19 +96,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     both = pairs.toDF("one", "other").distinct()
     for end in ("one", "other"):
         both = both.join(texts.select(F.col("line_id").alias(end), F.col("line").alias(f"{end}_line")), end)
-    points = spread(both, "one").withColumns({f"{end}_points": _code_points(f"{end}_line") for end in ("one", "other")})
     # A generator is evaluated once per row, where the optimizer would copy a projection into each use in the filter.
-    sets = F.struct(_shingle_set("one_points", width).alias("a"), _shingle_set("other_points", width).alias("b"))
+    sets = F.struct(_shingle_set("one_line", width).alias("a"), _shingle_set("other_line", width).alias("b"))
     overlap, total = F.size(F.array_intersect("a", "b")).cast("long"), (F.size("a") + F.size("b")).cast("long")
     similar = (100 + percent) * overlap >= percent * total
-    return points.select("one", "other", F.inline(F.array(sets))).where(similar).select("one", "other")
+    return spread(both, "one").select("one", "other", F.inline(F.array(sets))).where(similar).select("one", "other")
 
 
 def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
     """Per line, its number of shingles and a bitmap in which each of them flips one bit."""
-    shingles = texts.withColumn("points", _code_points("line")).select(
-        "line_id", F.explode(_shingle_set("points", width)).alias("hash")
-    )
+    shingles = texts.select("line_id", F.explode(_shingle_set("line", width)).alias("hash"))
     word, bit = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(hash & 63))")
     flips = [F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(f"bits_{place}") for place in range(_BITMAP_WORDS)]
     return shingles.groupBy("line_id").agg(F.count("*").alias("size"), *flips)
@@ -156,7 +157,7 @@ def _repeats(lines: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     )
     firsts = placed.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     later = placed.join(firsts.where("copies > 1"), "component").where("place > first")
-    return later.groupBy("place.row_key").agg(F.collect_list("place.position").alias("removed"))
+    return later.groupBy("place.row_key").agg(F.collect_set("place.position").alias("removed"))
 
 
 def dedup_lines(docs: DataFrame, width: int = 8, percent: int = 80, removed: str = "n_removed") -> DataFrame:
