@@ -13,7 +13,7 @@ from marketflow import plans, streaming
 from marketflow.models.headlines import HeadlineScorer, WordWeightScorer
 from marketflow.models.networks import TransformerScorer
 from marketflow.session import build_session
-from marketflow.sources.tables import VersionedFolder
+from marketflow.sources.files import Folder
 from marketflow.streaming.runner import Intake
 
 
@@ -69,8 +69,8 @@ def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
 
 
 def _load_scorer(spark: SparkSession, path: str) -> HeadlineScorer:
-    folder = VersionedFolder(spark, path)
-    return TransformerScorer(spark, path) if folder.has("model.onnx") else WordWeightScorer.load(spark, folder.newest())
+    is_network = Folder(spark, path).has("model.onnx")
+    return TransformerScorer(spark, path) if is_network else WordWeightScorer.load(spark, path)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -48,8 +48,8 @@ def month_number(date: Column | str) -> Column:
 
 
 def day_number(date: Column | str) -> Column:
-    """A date as a number like 20250617."""
-    return month_number(date) * 100 + F.dayofmonth(date)
+    """A date as a number like 20250617, or 0 without a date."""
+    return F.zeroifnull(month_number(date) * 100 + F.dayofmonth(date))
 
 
 def _micros_into_day(ts: Column | str, offset: timedelta) -> Column:

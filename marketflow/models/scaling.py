@@ -6,7 +6,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.numbers import as_column, finite_or_zero
+from marketflow.functions.numbers import as_column, finite, finite_or_zero
 from marketflow.schemas import DOUBLE, INT, LONG, MODEL_FEATURES, STRING, struct_of
 from marketflow.sources.files import read_files, small_table
 
@@ -31,8 +31,9 @@ class FeatureScaler:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "FeatureScaler":
-        """Measure all features in one pass. A constant feature gets scale 1, as does one whose sums overflow."""
-        means, deviations = (_finite_array(map(measure, MODEL_FEATURES)) for measure in (F.avg, F.stddev_pop))
+        """Measure all features in one pass, over their finite values. A constant feature gets scale 1."""
+        values = list(map(finite, MODEL_FEATURES))
+        means, deviations = (_finite_array(map(measure, values)) for measure in (F.avg, F.stddev_pop))
         row_count, means, deviations = rows.agg(F.count("*"), means, deviations).first()
         return cls(row_count, tuple(means), tuple(value if value >= _LEAST_DEVIATION else 1.0 for value in deviations))
 

@@ -21,13 +21,16 @@ JUDGED_COLUMNS = pa.schema(
     {"outcome": "string", "held_seq": "int64", "held_time": "int64", "held_value": "double", "streak": "int64"}
 )
 _HELD = "seq long, time long, value double, streak long"
-SUMMARY_SCHEMA = (
-    f"symbol string, slice long, piece long, time array<long>, value array<double>, exit array<struct<{_HELD}>>"
-)
-END_SCHEMA = f"slice long, {_HELD}"
+_OPENERS = f"array<struct<time long, value double, exit struct<{_HELD}>>>"
+SUMMARY_SCHEMA = f"symbol string, slice long, piece long, openers {_OPENERS}, outline {_OPENERS}"
+END_SCHEMA = f"symbol string, slice long, waits_for long, {_HELD}"
+
+# A piece with more openers is outlined, and its openers are fetched only if one of them may be accepted.
+MAX_OUTLINE = 64
 
 # How many Arrow batches a task summarizes at once, which bounds its memory.
 _BATCHES_PER_PIECE = 25
+_NEARBY = 16
 _NEVER = np.iinfo(np.int64).min
 
 Batches = Iterator[pa.RecordBatch]
@@ -93,37 +96,86 @@ class HoldRule:
             return np.floor(np.log(np.maximum(values, 0)) / math.log1p(self.jump_limit))
 
 
+def _accepted(rule: HoldRule, symbols: np.ndarray, times: np.ndarray, values: np.ndarray, streak: int) -> np.ndarray:
+    """Which of these usable polls are accepted, given that the first one is and has had ``streak`` rejections since.
+
+    Every poll's successor, the next to be accepted after it, is sought a few places ahead for all polls at once. The
+    accepted polls are the chain of successors from the first; following it takes one step per gap in the chain.
+    """
+    size, polls = len(times), np.arange(len(times))
+    patience = np.full(size, size if rule.reset_after is None else rule.reset_after)
+    patience[:1] -= 0 if rule.reset_after is None else streak
+
+    def follows(held: np.ndarray | int, later: np.ndarray) -> np.ndarray:
+        takes = rule.expired(times[held], times[later]) & rule.plausible(values[held], values[later])
+        return takes | (symbols[later] != symbols[held]) | (later - held > patience[held])
+
+    def far_successor(held: int) -> int:
+        start = held + _NEARBY + 1
+        while start < size:
+            later = polls[start : 4 * start - 3 * held]
+            if (found := later[follows(held, later)]).size:
+                return found[0]
+            start += len(later)
+        return size
+
+    successors, searching = np.zeros(size, np.int64), polls
+    for distance in range(1, _NEARBY + 1):
+        searching = searching[searching + distance < size]
+        found = follows(searching, searching + distance)
+        successors[searching[found]], searching = searching[found] + distance, searching[~found]
+    run_ends = np.minimum.accumulate(np.where(successors == polls + 1, size, polls)[::-1])[::-1]
+    accepted, start = np.zeros(size, bool), 0
+    while start < size:
+        end = run_ends[start]
+        accepted[start : end + 1], start = True, successors[end] or far_successor(end)
+    return accepted
+
+
+def _judge_batch(rule: HoldRule, before: Seam, batch: pa.RecordBatch) -> tuple[list[pa.Array], Seam]:
+    """The ``JUDGED_COLUMNS`` of a batch, and the state after it. The held poll is put in front, as row 0."""
+    seqs, times, values = (
+        np.append(missing if held is None else held, batch[name].to_numpy(zero_copy_only=False))
+        for name, held, missing in zip(("seq", "time", "value"), before.held, (0, before.latest_time, np.nan))
+    )
+    names = pa.concat_arrays([pa.array([before.symbol], batch["symbol"].type), batch["symbol"]])
+    symbols, rows = names.dictionary_encode("encode").indices.to_numpy(), np.arange(len(names))
+    latest = pd.Series(np.append(before.latest_time, times[1:])).groupby(symbols).cummax().to_numpy()
+    late = (times < latest) & (rows > 0) & rule.flag_late
+    usable, accepted = ~np.isnan(values) & ~late, np.zeros(len(rows), bool)
+    accepted[usable] = _accepted(rule, symbols[usable], times[usable], values[usable], before.held.streak)
+
+    held = np.maximum.accumulate(np.where(accepted, rows, 0))
+    holds = accepted[held] & (symbols[held] == symbols)
+    earlier = np.roll(held, 1)
+    jumped = accepted[earlier] & (symbols[earlier] == symbols) & ~rule.plausible(values[earlier], values)
+    cases = {
+        RESET: accepted & jumped,
+        ACCEPTED: accepted,
+        LATE: late,
+        CACHED: holds & ~rule.expired(times[held], times),
+        FAILED: ~usable,
+    }
+    outcomes = np.select(list(cases.values()), range(len(cases)), len(cases))
+    rejections = np.cumsum(outcomes == len(cases))
+    streaks = np.where(holds, rejections - rejections[held] + (held == 0) * before.held.streak, 0)
+    columns = [pa.array([*cases, REJECTED]).take(outcomes)]
+    columns += [*(pa.array(column[held], mask=~holds) for column in (seqs, times, values)), pa.array(streaks)]
+    after = Seam(before.previous_slice, names[-1].as_py(), latest[-1], Held(*(held[-1].as_py() for held in columns[1:])))
+    return [column[1:] for column in columns], after
+
+
 def judge_slice(rule: HoldRule, seams: Mapping[int, Seam], batches: Batches) -> Batches:
-    """Judge one slice's polls in order, adding ``JUDGED_COLUMNS``. This loop is the definition of the rules."""
-    limit, ttl = rule.jump_limit, rule.ttl_micros
-    current = None
+    """Judge one slice's polls in order, adding ``JUDGED_COLUMNS``.
+
+    A poll is the first that applies of: late, cached, failed (it has no value), rejected or reset (it is a jump), and
+    accepted. An accepted or reset poll is held from then on.
+    """
+    state = None
     for batch in batches:
-        if current is None and (seam := seams.get(batch["slice"][0].as_py())):
-            _, current, latest, (held_seq, since, base, streak) = seam
-        judged = []
-        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("symbol", "seq", "time", "value"))
-        for symbol, seq, time, value in zip(*columns):
-            if symbol != current:
-                current, latest, (held_seq, since, base, streak) = symbol, time, Held()
-            elif time > latest:
-                latest = time
-            if rule.flag_late and time < latest:
-                outcome = LATE
-            elif ttl is not None and since is not None and time - since < ttl:
-                outcome = CACHED
-            elif math.isnan(value):
-                outcome = FAILED
-            elif limit and base is not None and base > 0 and abs(value - base) / base > limit:
-                outcome = RESET if streak == rule.reset_after else REJECTED
-                streak += 1
-            else:
-                outcome = ACCEPTED
-            if outcome in (ACCEPTED, RESET):
-                held_seq, since, base, streak = seq, time, value, 0
-            judged += outcome, held_seq, since, base, streak
-        for place, field in enumerate(JUDGED_COLUMNS):
-            batch = batch.append_column(field, pa.array(judged[place :: len(JUDGED_COLUMNS)], field.type))
-        yield batch
+        state = state or seams.get(batch["slice"][0].as_py(), Seam(-1, None, _NEVER))
+        columns, state = _judge_batch(rule, state, batch)
+        yield pa.record_batch([*batch.columns, *columns], pa.schema([*batch.schema, *JUDGED_COLUMNS]))
 
 
 def _openers(rule: HoldRule, times: np.ndarray, values: np.ndarray, ends: np.ndarray, latest_before: int) -> np.ndarray:
@@ -210,10 +262,21 @@ def _summarize_piece(rule: HoldRule, piece: pa.Table, latest_before: int) -> dic
     openers = _openers(rule, times, values, ends, latest_before)
     ends = ends[openers]
     exits = pa.StructArray.from_arrays([seqs[ends], times[ends], values[ends], len(seqs) - 1 - ends], Held._fields)
-    lists = {"time": pa.array(times[openers]), "value": pa.array(values[openers]), "exit": exits}
+    openers = pa.StructArray.from_arrays([times[openers], values[openers], exits], ["time", "value", "exit"])
+    lists = {"openers": openers, "outline": openers if len(openers) <= MAX_OUTLINE else _outline(rule, openers)}
     return {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
 
 
+def _outline(rule: HoldRule, openers: pa.StructArray) -> pa.StructArray:
+    """Stand-ins without exits, of which one is accepted whenever an opener is: each band's extremes at its last time."""
+    if rule.reset_after is not None:
+        return openers
+    polls = pd.DataFrame({name: openers.field(name).to_numpy() for name in ("time", "value")})
+    bands = polls.groupby(rule.bands(polls["value"].to_numpy()) if rule.jump_limit else np.zeros(len(polls)))
+    times, values = np.tile(bands["time"].max(), 2), np.append(bands["value"].min(), bands["value"].max())
+    return pa.StructArray.from_arrays([times, values, pa.nulls(len(times), openers.type["exit"].type)], openers.type.names)
+
+
 def summarize_slice(rule: HoldRule, seams: Mapping[int, Seam], batches: Batches) -> Batches:
     """For the symbol that runs on into the next slice: per piece of its polls, the openers and where each leads."""
     running_on = {seam.previous_slice: seam.symbol for seam in seams.values()}
@@ -233,28 +296,34 @@ def summarize_slice(rule: HoldRule, seams: Mapping[int, Seam], batches: Batches)
             latest = max(latest, pc.max(piece["time"]).as_py())
 
 
-def _held_after(rule: HoldRule, held: Held, times: np.ndarray, values: np.ndarray, exits: pa.Array) -> Held:
-    """What is held after a piece, from what was held before it and its openers."""
-    if held.seq is None:
-        return Held(**exits[0].as_py()) if len(exits) else held
-    accepted = rule.expired(held.time, times) & rule.plausible(held.value, values)
+def _held_after(rule: HoldRule, held: Held, openers: pa.StructArray) -> Held | None:
+    """What is held after a piece, from what was held before it; None if an outline does not settle that."""
+    accepted = np.full(len(openers), True)
+    if held.seq is not None:
+        times, values = (openers.field(name).to_numpy() for name in ("time", "value"))
+        accepted = rule.expired(held.time, times) & rule.plausible(held.value, values)
     if rule.reset_after is not None:
         accepted[rule.reset_after - held.streak :] = True
     if not accepted.any():
-        return held._replace(streak=held.streak + len(exits))
-    return Held(**exits[accepted.argmax()].as_py())
+        return held._replace(streak=held.streak + len(openers))
+    return (end := openers.field("exit")[accepted.argmax()].as_py()) and Held(**end)
+
 
+def relay_summaries(rule: HoldRule, starts: Mapping[str, Held], batches: Batches) -> Batches:
+    """Carry each symbol's held value through its ``openers``, in order, to learn what is held as each slice ends.
 
-def relay_summaries(rule: HoldRule, batches: Batches) -> Batches:
-    """Carry each symbol's held value through its summaries, in order, to learn what is held as each slice ends."""
-    current = None
-    ends: dict[int, Held] = {}
+    A symbol stops at an outline that does not settle it. Its last row then ``waits_for`` that piece's openers.
+    """
+    current, ends = None, {}
     for batch in batches:
-        for symbol, index, _, times, values, exits in zip(*batch.columns):
+        places = zip(*batch.select(["symbol", "slice", "piece"]).to_pydict().values())
+        for (symbol, index, piece), openers in zip(places, batch["openers"]):
             if symbol != current:
-                current, held = symbol, Held()
-            held = _held_after(rule, held, times.values.to_numpy(), values.values.to_numpy(), exits.values)
-            if held.seq is not None:
-                ends[index.as_py()] = held
+                current, held = symbol, starts.get(symbol, Held())
+            if before := held:
+                held = _held_after(rule, before, openers.values)
+                ends[index] = (symbol, index, None, *held) if held else (symbol, index, piece, *before)
     if ends:
-        yield pa.record_batch([list(ends), *zip(*ends.values())], ["slice", *Held._fields])
+        kinds = ["string", "int64", "int64", "int64", "int64", "double", "int64"]
+        schema = pa.schema(zip(["symbol", "slice", "waits_for", *Held._fields], kinds))
+        yield pa.record_batch(list(map(list, zip(*ends.values()))), schema)

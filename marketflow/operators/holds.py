@@ -10,7 +10,8 @@ Folding a symbol in one task would leave the busiest symbol, or the one macro ke
 4. All slices are judged in parallel, streaming through their rows.
 
 The result is exactly that of the sequential fold. Steps 2 and 3 run only for symbols that cross a slice boundary.
-Under a cache, a summary is larger: it also holds the distinct times within one lifetime of its start.
+Under a cache, any time within one lifetime could be the first accepted, so a densely polled slice has a large summary.
+Step 3 reads only an outline of those, and comes back for the whole summary of a slice in which the cache expires.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +30,7 @@ from marketflow.operators import hold_tasks
 from marketflow.operators.hold_tasks import ACCEPTED, CACHED, Held, HoldRule, Seam
 from marketflow.operators.macro import MIN_MACRO_DATES
 from marketflow.operators.ordering import SLICE, ordered_slices
+from marketflow.sources.scratch import Scratch
 
 cloudpickle.register_pickle_by_value(hold_tasks)
 
@@ -82,17 +84,30 @@ def _seams(slices: DataFrame) -> dict[int, Seam]:
     return seams
 
 
+def _relay(summaries: DataFrame, rule: HoldRule, starts: dict[str, Held]) -> list[Row]:
+    """Run step 3 over these summaries. It gives at most one short row per slice."""
+    ordered = summaries.select("symbol", "slice", "piece", "openers").repartition("symbol")
+    relay = partial(hold_tasks.relay_summaries, rule, starts)
+    return ordered.sortWithinPartitions("slice", "piece").mapInArrow(relay, hold_tasks.END_SCHEMA).collect()
+
+
 def _with_held(slices: DataFrame, rule: HoldRule, seams: dict[int, Seam]) -> dict[int, Seam]:
     """Fill in what is held at each seam."""
-    ends = (
-        slices.select("slice", "symbol", "seq", "time", "value")
-        .mapInArrow(partial(hold_tasks.summarize_slice, rule, seams), hold_tasks.SUMMARY_SCHEMA)
-        .repartition("symbol")
-        .sortWithinPartitions("slice", "piece")
-        .mapInArrow(partial(hold_tasks.relay_summaries, rule), hold_tasks.END_SCHEMA)
-    )
-    held = {index: Held(*values) for index, *values in ends.collect()}
-    return {index: seam._replace(held=held.get(seam.previous_slice, Held())) for index, seam in seams.items()}
+    polls, held, starts = slices.select("slice", "symbol", "seq", "time", "value"), {}, {}
+    with Scratch(slices.sparkSession) as scratch:
+        summarize = partial(hold_tasks.summarize_slice, rule, seams)
+        summaries = scratch.table(polls.mapInArrow(summarize, hold_tasks.SUMMARY_SCHEMA))
+        remaining = outlines = summaries.withColumn("openers", F.col("outline"))
+        while True:
+            ends = _relay(remaining, rule, starts)
+            held |= {end.slice: Held(*end[3:]) for end in ends}
+            if not (waiting := [end for end in ends if end.waits_for is not None]):
+                return {index: seam._replace(held=held[seam.previous_slice]) for index, seam in seams.items()}
+            starts = {end.symbol: held[end.slice] for end in waiting}
+            stops = F.create_map(*[F.lit(part) for end in waiting for part in (end.symbol, [end.slice, end.waits_for])])
+            place, stop = F.array("slice", "piece"), stops[F.col("symbol")].cast("array<long>")
+            awaited = summaries.where(F.col("slice").isin([end.slice for end in waiting]) & (place == stop))
+            remaining = awaited.union(outlines.where(place > stop))
 
 
 def verdicts(judged: DataFrame, *more: Column | str) -> DataFrame:

@@ -14,6 +14,11 @@ def clean_prices(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in PRICE_COLUMNS})
 
 
+def has_unusable_price() -> Column:
+    """Whether :func:`clean_prices` would change a row."""
+    return F.array_contains(F.array(*[F.isnotnull(name) & F.isnull(finite(name)) for name in PRICE_COLUMNS]), True)
+
+
 def explode_quotes(frames: DataFrame) -> DataFrame:
     """One row per quote with its values as the vendor sent them; ``slot`` is its place in the download, from 1."""
     quotes = frames.select("frame_id", "date", F.posexplode("quotes").alias("index", "quote"))

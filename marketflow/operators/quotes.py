@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.functions.dates import iso_date
+from marketflow.functions.dates import date_of, iso_date, start_of_day
 from marketflow.functions.display import day_change, format_percent, format_price, round_price
 from marketflow.functions.numbers import finite_or_zero, simple_return
 from marketflow.functions.signals import signal_columns
+from marketflow.operators.candles import session_candles
+from marketflow.operators.lookups import fits_broadcast
 from marketflow.operators.macro import with_snapshot
 from marketflow.operators.rsi import rsi_after, with_rsi
 from marketflow.operators.series import (
@@ -18,6 +20,7 @@ from marketflow.operators.series import (
     with_returns,
 )
 from marketflow.schemas import BAR_KEY, BAR_VALUES, MODEL_FEATURES, PRICE_COLUMNS
+from marketflow.session import concurrently, materialize
 
 LIVE_HISTORY_MONTHS = 12
 MIN_SIGNAL_BARS = 50
@@ -41,6 +44,35 @@ def stitch(bars: DataFrame, candles: DataFrame | None = None, months: int = LIVE
     return rows.withColumn("_keep", keep).where("_keep").drop("_keep")
 
 
+def live_history(bars: DataFrame, minutes: DataFrame, months: int = LIVE_HISTORY_MONTHS) -> DataFrame:
+    """The :func:`stitch` of daily and minute bars, at the cost of one year and one session instead of all history.
+
+    A narrow aggregate finds each symbol's last stored date and its running session. The lowest of these bounds go into
+    the scans, so a stale symbol keeps its rows. Each symbol's own bounds then apply before the wide shuffles, if they
+    are few enough to broadcast; :func:`stitch` gives the same rows either way.
+    """
+    dates = bars.select("symbol", "date").unionByName(minutes.select("symbol", "ts"), allowMissingColumns=True)
+    newest = dates.groupBy("symbol").agg(F.max("date").alias("last_stored"), date_of(F.max("ts")).alias("session"))
+    bounds = materialize(
+        newest.dropna(subset="last_stored").select(
+            "symbol",
+            F.add_months("last_stored", -months).alias("after"),
+            F.when(F.col("session") > F.col("last_stored"), F.col("session")).alias("session"),
+        )
+    )
+    lowest, few = concurrently(
+        bars.sparkSession,
+        lambda: bounds.agg(F.unix_date(F.min("after")), F.unix_date(F.min("session"))).first(),
+        lambda: fits_broadcast(bounds, F.octet_length("symbol")),
+    )
+    after, session = (F.date_from_unix_date(F.lit(day).cast("int")) for day in lowest)
+    bars, minutes = bars.where(F.col("date") > after), minutes.where(F.col("ts") >= start_of_day(session))
+    if few:
+        bars = bars.join(F.broadcast(bounds), "symbol").where(F.col("date") > F.col("after"))
+        minutes = minutes.join(F.broadcast(bounds), "symbol").where(F.col("ts") >= start_of_day("session"))
+    return stitch(bars, session_candles(minutes), months)
+
+
 def with_quote(history: DataFrame) -> DataFrame:
     """Add the quote that each row of a stitched history gives when it is the newest.
 
@@ -77,7 +109,7 @@ def official_standings(bars: DataFrame) -> DataFrame:
 
 
 def advance(official: DataFrame, candles: DataFrame) -> DataFrame:
-    """The standings after stitching on each symbol's newest candle, found in one step without reading its history."""
+    """The standings of the candles' symbols after stitching on the newest, in one step and without their history."""
     newest = candles.groupBy("symbol").agg(F.max(F.struct("date", *PRICE_COLUMNS)).alias("candle"))
     candle, close = F.col("candle"), F.col("candle.close")
     rsi = rsi_after(F.col("rsi_sums"), close - F.col("price"))
@@ -92,7 +124,7 @@ def advance(official: DataFrame, candles: DataFrame) -> DataFrame:
     }
     later = candle["date"] > F.col("date")
     values = {name: F.when(later, value).otherwise(F.col(name)) for name, value in stitched.items()}
-    return official.join(newest, "symbol", "left").withColumns(values).drop("candle", "rsi_sums")
+    return official.join(newest, "symbol").withColumns(values).drop("candle", "rsi_sums")
 
 
 def live_inputs(newest: DataFrame, macro_snapshot: DataFrame, sentiment: DataFrame | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.functions.dates import in_market_hours
-from marketflow.operators import intraday
+from marketflow.operators import candles, intraday
 from marketflow.sources.landing import Source, daily_bars, read_table
 from marketflow.sources.store import Store
 
@@ -11,13 +11,13 @@ from marketflow.sources.store import Store
 def current_minute_bars(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Compact the landed minute bars to the current version of each minute, written to ``current_minute_bars``."""
     store = Store(spark, source, output)
-    current = intraday.current_versions(store.read("minute_bars"))
+    current = candles.current_versions(store.read("minute_bars"))
     return store.publish("current_minute_bars", current.withColumn("in_market_hours", in_market_hours("ts")))
 
 
 def session_candles(spark: SparkSession, source: Source) -> DataFrame:
     """One candle per symbol and session, rolled up from its minute bars."""
-    return intraday.session_candles(read_table(spark, source, "minute_bars"))
+    return candles.session_candles(read_table(spark, source, "minute_bars"))
 
 
 def candle_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

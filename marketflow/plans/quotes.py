@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.operators import quotes
-from marketflow.operators.intraday import session_candles
 from marketflow.operators.series import newest_rows
 from marketflow.plans.macro import macro_snapshot
 from marketflow.schemas import BAR_KEY, MODEL_FEATURES
@@ -13,7 +12,7 @@ from marketflow.sources.store import Store
 
 def stitched_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each symbol's last year of bars, extended by the running session's candle until the official bar arrives."""
-    return quotes.stitch(daily_bars(spark, source), session_candles(read_table(spark, source, "minute_bars")))
+    return quotes.live_history(daily_bars(spark, source), read_table(spark, source, "minute_bars"))
 
 
 def current_quotes(spark: SparkSession, source: Source) -> DataFrame:

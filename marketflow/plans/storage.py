@@ -55,16 +55,14 @@ def _column_profile(table: str, rows: DataFrame) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Rewrite the price and article tables as one version each, and list the store's superseded folders.
+    """Rewrite the article table, to which every load adds files, and list the store's folders that are not needed.
 
-    Nothing is deleted. The listed folders can go once no job that started before this one is still running.
+    Nothing is deleted. The listed folders can go once no job is running.
     """
     store = Store(spark, source, output)
-    for table in store.create_tables().values():
-        if len(table.versions()) > 1:
-            table.overwrite(table.read())
-    superseded = [(f"{folder.path}/{name}",) for folder in store.contents() for name in folder.superseded_folders()]
-    return small_table(spark, superseded, struct_of(folder=STRING))
+    articles = store.article_table()
+    articles.overwrite(articles.read())
+    return small_table(spark, [(folder,) for folder in store.unused_folders()], struct_of(folder=STRING))
 
 
 def read_landed_bar_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -75,6 +73,6 @@ def read_landed_bar_files(spark: SparkSession, source: Source, output: str | Non
     def through(file_format: str) -> DataFrame:
         folder = store.table(f"bars_{file_format}", bars.schema, file_format=file_format)
         folder.overwrite(bars)
-        return read_bar_files(spark, folder.newest(), file_format).select(F.lit(file_format).alias("file_format"), "*")
+        return read_bar_files(spark, folder.path, file_format).select(F.lit(file_format).alias("file_format"), "*")
 
     return reduce(DataFrame.union, concurrently(spark, *[partial(through, name) for name in FORMAT_OPTIONS]))

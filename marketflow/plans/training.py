@@ -1,19 +1,18 @@
 """Building the training table and keeping it current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.dates import month_number
 from marketflow.operators import features
-from marketflow.plans.prices import CHANGE_LOG, load_prices
-from marketflow.schemas import DATE, STRING, TRAINING_TABLE, struct_of
-from marketflow.session import concurrently
+from marketflow.plans.prices import change_log, load_prices
+from marketflow.schemas import BAR_KEY, LONG, TRAINING_TABLE, struct_of
+from marketflow.sources.files import small_table
 from marketflow.sources.landing import Source, daily_bars, read_table
-from marketflow.sources.store import Store, by_month
+from marketflow.sources.store import Store
 from marketflow.sources.tables import Table
 
+_PROGRESS = struct_of(last_load=LONG)
+
 
 def training_rows(spark: SparkSession, source: Source, *, ordered: bool = False) -> DataFrame:
     """The training table, computed on the fly and not exported."""
@@ -58,26 +57,33 @@ def incremental_training_refresh(
 ) -> DataFrame:
     """Load the landed downloads, rewrite only the ``training_table`` rows that they can affect, and return those rows.
 
-    The table's versions are labelled with the last entry of the price change log that they include. A refresh thus also
-    catches up on loads that other jobs made, and a repeated one finds nothing to do. Changes to news or macro data are
-    not tracked; ``rebuild`` takes them in by first building the table anew.
+    ``training_refresh_progress`` names the last entry of the price change log that the table includes. A refresh thus
+    also catches up on loads that other jobs made, and a repeated one finds nothing to do. After any change, the table is
+    exported to ``training_csv`` for the trainers. Changes to news or macro data are not tracked; ``rebuild`` takes them
+    in by first building the table anew.
     """
     store = Store(spark, source, output)
-    table = store.table("training_table", TRAINING_TABLE, by_month())
-    log = store.table(CHANGE_LOG, struct_of(symbol=STRING, date=DATE))
-    steps = [partial(load_prices, store)]
-    if rebuild or not table.exists():
-        # These rows keep reading the prices of this moment, whatever the load writes meanwhile.
-        steps.append(partial(table.overwrite, training_rows(spark, store.source), str(log.last_number())))
-    concurrently(spark, *steps)
-
-    unseen = log.read(after=int(table.versions()[-1].label))
-    starts = store.publish("training_refresh_starts", unseen.groupBy("symbol").agg(F.min("date").alias("changed_from")))
+    table, log = store.dated_table("training_table", TRAINING_TABLE), change_log(store)
+    progress, prices = store.table("training_refresh_progress", _PROGRESS), store.price_table(create=False)
+
+    def record_progress() -> None:
+        progress.overwrite(small_table(spark, [(max(log.partitions(), default=0),)], _PROGRESS))
+
+    if rebuild := rebuild or not progress.exists():
+        table.overwrite(training_rows(spark, store.source))
+        record_progress()
+    load_prices(store)
+
+    (included,) = progress.read().first()
+    loads = [load for load in log.partitions() if load > included]
+    starts = log.read(loads).groupBy("symbol").agg(F.min("date").alias("changed_from"))
+    starts = store.publish("training_refresh_starts", starts)
     affected = features.affected_rows(store.bars(), store.read("macro_closes"), store.read("news_articles"), starts)
     affected = store.publish("training_refresh_rows", affected)
 
-    (first_month,) = starts.agg(F.min(month_number("changed_from"))).first()
-    if first_month is not None:
-        months = [month for month in store.price_table().partitions() if month >= first_month]
-        table.replace_partitions(features.splice(table.read(months), affected, starts), months, str(log.last_number()))
+    if loads or rebuild:
+        periods = table.partitions_of(prices.read().join(starts, "symbol").where("date >= changed_from"))
+        table.replace_partitions(features.splice(table.read(periods), affected, starts), periods)
+        _export(store).overwrite(table.read().orderBy(*BAR_KEY))
+        record_progress()
     return affected

@@ -33,14 +33,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""
-    earlier = {key: spark.conf.get(key) for key in settings}
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in earlier.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

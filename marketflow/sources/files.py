@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -11,9 +12,8 @@ from pyspark.sql.types import StructType
 FORMAT_OPTIONS = {
     "csv": {
         "header": "true",
-        "multiLine": "true",
+        "enforceSchema": "false",
         "escape": '"',
-        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "mode": "FAILFAST",
@@ -22,6 +22,9 @@ FORMAT_OPTIONS = {
     "parquet": {},
 }
 
+# An empty file of this name says that values in its folder's CSV files hold line breaks.
+MULTI_LINE_MARK = "_MULTI_LINE"
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A handful of rows, such as fitted parameters, as a table. Arrow puts them in the plan, with no Python worker."""
@@ -29,14 +32,28 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def read_files(spark: SparkSession, paths: str | list[str], schema: StructType, file_format: str) -> DataFrame:
-    """Read CSV, JSON lines or Parquet files under a declared schema."""
-    return spark.read.load(paths, file_format, schema, **FORMAT_OPTIONS[file_format])
+def read_files(
+    spark: SparkSession, paths: str | list[str], schema: StructType, file_format: str, **options: str
+) -> DataFrame:
+    """Read CSV, JSON lines or Parquet files under a declared schema.
+
+    A CSV file is refused unless its header names the schema's columns in their order. Its lines may end in any way.
+    It is split among tasks unless its folder has the ``MULTI_LINE_MARK``.
+    """
+    paths = [paths] if isinstance(paths, str) else paths
+    if file_format == "csv" and any(Folder(spark, path).has(MULTI_LINE_MARK) for path in paths):
+        options["multiLine"] = "true"
+    return spark.read.load(paths, file_format, schema, **FORMAT_OPTIONS[file_format], **options)
 
 
-def file_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    """A writer whose files :func:`read_files` reads back unchanged."""
-    return rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+def write_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder of files that :func:`read_files` reads back unchanged."""
+    texts, seen = [name for name, kind in rows.dtypes if kind == "string"], Observation()
+    if file_format == "csv":
+        rows = rows.observe(seen, F.bool_or(F.concat_ws("", *texts).rlike(r"[\r\n]")).alias("line_break"))
+    rows.write.options(**FORMAT_OPTIONS[file_format]).save(path, file_format, partitionBy=list(partition_by))
+    if file_format == "csv" and seen.get["line_break"]:
+        Folder(rows.sparkSession, path).touch(MULTI_LINE_MARK)
 
 
 class Folder:
@@ -74,8 +91,9 @@ class Folder:
         """Create an empty file inside; it must not exist yet."""
         self._file_system.create(self._child(name), False).close()
 
-    def move(self, name: str, target: "Folder") -> None:
-        """Move a file or folder from here into another folder, which is created if need be."""
-        target.make_folder("")
-        if not self._file_system.rename(self._child(name), target._child(name)):
-            raise OSError(f"could not move {name} from {self.path} to {target.path}")
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder inside an unused path, whose parents are created if need be."""
+        target = self._child(new_name)
+        self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(self._child(name), target):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")

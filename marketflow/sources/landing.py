@@ -39,7 +39,10 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input table: a store's table of that name, or a delivery named ``<name>.parquet``, ``.json`` or ``.csv``."""
     schema, folders = INPUT_SCHEMAS[name], [Folder(spark, path) for path in folders_of(source)]
     for folder in folders:
-        if folder.has(name) and (stored := Table(spark, f"{folder.path}/{name}", schema)).exists():
+        stored = Table(spark, folder.path, name, schema)
+        if stored.is_half_written():
+            raise OSError(f"{stored.path} is being replaced; if the job that writes it has stopped, run it again")
+        if stored.exists():
             return stored.read()
         for file_format in ("parquet", "json", "csv"):
             if folder.has(f"{name}.{file_format}"):

@@ -1,19 +1,21 @@
 """The store: the output folder with the tables, exports, reports and models that the jobs maintain."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketflow import schemas
-from marketflow.functions.dates import date_of, month_number
+from marketflow.functions.dates import date_of, day_number, month_number
 from marketflow.session import concurrently, fresh_folder
 from marketflow.sources.files import Folder
 from marketflow.sources.landing import Source, daily_bars, folders_of, read_table
-from marketflow.sources.tables import MARKER, Partitioning, Table, VersionedFolder
-
+from marketflow.sources.tables import STAGING, SUPERSEDED, StoreFolder, Table
 
-def by_month() -> Partitioning:
-    """The layout of daily tables: a load touches recent months of all symbols, so only those are rewritten."""
-    return Partitioning("month", month_number("date"))
+# The period by which new dated tables are partitioned. Choose "day" once a day of bars fills a file.
+PERIOD_SETTING = "spark.marketflow.store.period"
+_PERIODS = {"month": month_number, "day": day_number}
 
 
 class Store:
@@ -33,21 +35,24 @@ class Store:
         return daily_bars(self.spark, self.source)
 
     def table(
-        self, name: str, schema: StructType, partitioning: Partitioning | None = None, file_format: str = "parquet"
+        self, name: str, schema: StructType, layout: Mapping[str, Column] | None = None, file_format: str = "parquet"
     ) -> Table:
-        """A table of the store, written or not."""
-        return Table(self.spark, f"{self.root}/{name}", schema, partitioning, file_format)
+        """A table of the store, written or not, for the job that maintains it. A stopped commit is finished first."""
+        table = Table(self.spark, self.root, name, schema, layout, file_format)
+        table.finish_commit()
+        return table
 
-    def model(self, name: str) -> VersionedFolder:
-        """The folder with the saved versions of a model."""
-        return VersionedFolder(self.spark, f"{self.root}/models/{name}")
+    def dated_table(self, name: str, schema: StructType, date: Column | str = "date") -> Table:
+        """A table partitioned by calendar period, so that a load rewrites only the periods that it touches."""
+        written = self.table(name, schema, {"period": F.lit(0)}).glob("*=*")
+        period = written[0].partition("=")[0] if written else self.spark.conf.get(PERIOD_SETTING, "month")
+        return Table(self.spark, self.root, name, schema, {period: _PERIODS[period](date)})
 
-    def contents(self) -> list[VersionedFolder]:
-        """The folders of all tables and models that have been written."""
-        root = Folder(self.spark, self.root)
-        markers = root.glob(f"*/*/{MARKER}") + root.glob(f"models/*/*/{MARKER}")
-        names = sorted({path.rsplit("/", 2)[0] for path in markers})
-        return [VersionedFolder(self.spark, f"{self.root}/{name}") for name in names]
+    def model(self, name: str) -> StoreFolder:
+        """The folder of a saved model."""
+        folder = StoreFolder(self.spark, self.root, f"models/{name}")
+        folder.finish_commit()
+        return folder
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write ``rows`` in place of the table's earlier content, and return them as read back."""
@@ -55,28 +60,26 @@ class Store:
         table.overwrite(rows)
         return table.read()
 
-    def log(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
-        """Append ``rows`` to a table that only grows, and return just these rows as read back."""
-        table = self.table(name, rows.schema)
-        table.append(rows, label)
-        return table.last_written()
-
-    def price_table(self) -> Table:
+    def price_table(self, create: bool = True) -> Table:
         """The daily bars. If absent, the table is created and filled with the landed ones."""
-        return self._seeded("stock_prices", schemas.STOCK_PRICES, by_month())
+        return self._seeded("stock_prices", self.dated_table("stock_prices", schemas.STOCK_PRICES), create)
 
     def article_table(self, create: bool = True) -> Table:
         """The headlines. If absent, the table is created and filled with the landed ones."""
-        layout = Partitioning("month", month_number(date_of("published_date")))
-        return self._seeded("news_articles", schemas.NEWS_ARTICLES, layout, create)
+        table = self.dated_table("news_articles", schemas.NEWS_ARTICLES, date_of("published_date"))
+        return self._seeded("news_articles", table, create)
 
     def create_tables(self) -> dict[str, Table]:
         """Both base tables by name, each created only if it is absent."""
         prices, articles = concurrently(self.spark, self.price_table, self.article_table)
         return {"stock_prices": prices, "news_articles": articles}
 
-    def _seeded(self, name: str, schema: StructType, partitioning: Partitioning, create: bool = True) -> Table:
-        table = self.table(name, schema, partitioning)
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced content and of failed writes. Once no job is running, none is needed."""
+        patterns = [f"{SUPERSEDED}/*/*", f"{STAGING}/*/attempt-*", f"{STAGING}/models/*/attempt-*"]
+        return [f"{self.root}/{name}" for pattern in patterns for name in Folder(self.spark, self.root).glob(pattern)]
+
+    def _seeded(self, name: str, table: Table, create: bool) -> Table:
         if create and not table.exists():
             table.overwrite(self.read(name))
         return table

@@ -1,203 +1,137 @@
-"""Tables of plain files that a failed write cannot damage.
+"""Tables that are plain folders of files: ``spark.read`` on ``<store>/<table>`` gives exactly the current rows.
 
-Plain Parquet has no ``MERGE``, and a job must not overwrite what it reads. So each write goes to a new numbered folder,
-which counts only once its marker file exists::
-
-    stock_prices/00000001-full/month=202505/    stock_prices/00000002-replace/month=202506/
-
-Nothing is changed in place or deleted. A DataFrame read earlier stays valid, and a write that dies leaves an unmarked
-folder that readers ignore. Each table expects one writer at a time.
+Plain Parquet has no ``MERGE``, and a job must not overwrite what it reads. So Spark writes new content under
+``<store>/_staging``, and only a finished copy is renamed into place, whole or partition by partition. That is Spark's
+dynamic partition overwrite with two differences: the next writer finishes a stopped commit from the staged copy, and
+what is replaced is not deleted but kept under ``<store>/_superseded``. Each table expects one writer at a time.
 """
 
 import logging
-import re
-from collections.abc import Collection, Iterator
+import uuid
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketflow.sources.files import Folder, file_writer, read_files, small_table
+from marketflow.sources.files import Folder, read_files, small_table, write_files
 
 _log = logging.getLogger(__name__)
 
-FULL, APPEND, REPLACE = "full", "append", "replace"
-MARKER = "_COMPLETE"
-
-
-class Version(NamedTuple):
-    """One write. The label names the run or micro-batch that made it."""
-
-    number: int
-    mode: str
-    label: str = ""
-
-    @classmethod
-    def parse(cls, name: str) -> "Version":
-        """The version that a folder name stands for."""
-        number, *rest = name.split("-", 2)
-        return cls(int(number), *rest)
-
-    @property
-    def name(self) -> str:
-        """The name of the version's folder."""
-        return "-".join(filter(None, [f"{self.number:08d}", self.mode, self.label]))
+STAGING, SUPERSEDED = "_staging", "_superseded"
 
+# What a staged copy replaces: the whole folder, the partitions that it has, or nothing.
+WHOLE, PARTITIONS, FILES = "whole", "partitions", "files"
 
-class VersionedFolder(Folder):
-    """A folder of numbered versions, of a table or of a saved model."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        # The partition folders of the finished versions seen so far; a finished version never changes.
-        self._finished: dict[str, list[str]] = {}
+class StoreFolder(Folder):
+    """A folder of a store, holding a table or a saved model, that a failed write cannot damage."""
 
-    def versions(self) -> list[Version]:
-        """The finished versions from the last full one on, oldest first."""
-        found = []
-        for name in reversed(self.glob("[0-9]*")):
-            if name not in self._finished and self.has(f"{name}/{MARKER}"):
-                self._finished[name] = self.glob(f"{name}/*=*")
-            if name in self._finished:
-                found.append(Version.parse(name))
-                if found[-1].mode == FULL:
-                    break
-        return found[::-1]
+    def __init__(self, spark: SparkSession, root: str, name: str, partition_levels: int = 0):
+        super().__init__(spark, f"{root}/{name}")
+        self.spark, self._root, self._name = spark, Folder(spark, root), name
+        self._partition_levels = partition_levels
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.versions())
-
-    def last_number(self) -> int:
-        """The number of the newest finished version, or 0."""
-        return max((version.number for version in self.versions()), default=0)
-
-    def has_label(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        if not re.fullmatch(r"[\w.-]*", label):
-            raise ValueError(f"a label is part of a folder name, so {label!r} may only hold letters, digits and _ . -")
-        return bool(label and self.glob(f"{'[0-9]' * 8}-{{{FULL},{APPEND},{REPLACE}}}-{label}/{MARKER}"))
-
-    def newest(self) -> str:
-        """The path of the newest finished version."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return f"{self.path}/{versions[-1].name}"
-
-    def live_folders(self, after: int = 0) -> dict[int | None, list[str]]:
-        """Per partition, the folders that no later write has superseded. Unpartitioned rows are under ``None``."""
-        live: dict[int | None, list[str]] = {}
-        for version in self.versions():
-            if version.number > after:
-                for path in self._finished[version.name] or [version.name]:
-                    partition = int(path.partition("=")[2]) if "=" in path else None
-                    if version.mode == REPLACE:
-                        live.pop(partition, None)
-                    live.setdefault(partition, []).append(path)
-        return live
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of replaced or failed writes, which only reads that began earlier can still need."""
-        live = {path for paths in self.live_folders().values() for path in paths}
-        current, newest = {version.name for version in self.versions()}, self.last_number()
-        whole = [name for name in self.glob("[0-9]*") if name not in current and Version.parse(name).number < newest]
-        return sorted([*whole, *(path for name in current for path in self._finished[name] if path not in live)])
+        """Whether anything has been written."""
+        return self.has("")
 
-    @contextmanager
-    def new_version(self, mode: str = FULL, label: str = "", subfolders: Collection[str] = ()) -> Iterator[str]:
-        """Yield the path to write the next version to, and mark it finished unless the block raises."""
-        last = max((Version.parse(name).number for name in self.glob("[0-9]*")), default=0)
-        name = Version(last + 1, mode, label).name
-        for subfolder in subfolders:
-            self.make_folder(f"{name}/{subfolder}")
-        yield f"{self.path}/{name}"
-        self.touch(f"{name}/{MARKER}")
-        _log.info("wrote %s/%s", self.path, name)
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """Splits a table by a calendar period, given as an integer that is never null."""
-
-    name: str
-    value: Column
+    def is_half_written(self) -> bool:
+        """Whether a staged copy is being moved into place, or was when its job stopped."""
+        return bool(self._staged())
 
-
-class Table(VersionedFolder):
-    """A table under a declared schema. A write whose ``label`` has finished before is skipped, so replays are safe."""
+    @contextmanager
+    def writing(self, replaces: str = WHOLE) -> Iterator[Folder]:
+        """Yield a new folder to write to, and move its content into place unless the block raises."""
+        attempt = f"{STAGING}/{self._name}/attempt-{uuid.uuid4().hex}"
+        yield Folder(self.spark, f"{self._root.path}/{attempt}")
+        self.finish_commit()
+        self._root.rename(attempt, f"{STAGING}/{self._name}/ready-{replaces}")
+        self.finish_commit()
+        _log.info("wrote %s", self.path)
+
+    def finish_commit(self) -> None:
+        """Move into place whatever is left of a finished staged copy."""
+        for staged in self._staged():
+            retired = f"{SUPERSEDED}/{self._name.replace('/', '-')}/{uuid.uuid4().hex}"
+            if staged.endswith(WHOLE) or not self.exists():
+                parts = [""]
+            else:
+                pattern = "/*=*" * self._partition_levels + "/part-*" * staged.endswith(FILES)
+                parts = [path.removeprefix(staged) for path in self._root.glob(staged + pattern)]
+            for part in parts:
+                if self._root.has(self._name + part):
+                    self._root.rename(self._name + part, retired + part)
+                self._root.rename(staged + part, self._name + part)
+            if self._root.has(staged):
+                self._root.rename(staged, f"{retired}/_emptied")
+
+    def _staged(self) -> list[str]:
+        return self._root.glob(f"{STAGING}/{self._name}/ready-*")
+
+
+class Table(StoreFolder):
+    """A table under a declared schema.
+
+    ``layout`` maps the names of its partition columns, outermost first, to integers that are never null.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        root: str,
+        name: str,
         schema: StructType,
-        partitioning: Partitioning | None = None,
+        layout: Mapping[str, Column] | None = None,
         file_format: str = "parquet",
     ):
-        super().__init__(spark, path)
-        self.spark, self.schema, self.partitioning, self.file_format = spark, schema, partitioning, file_format
-
-    def read(self, partitions: Collection[int] | None = None, after: int = 0) -> DataFrame:
-        """The current rows, optionally only those in some partitions or written after a version number."""
-        live = self.live_folders(after)
-        wanted = live if partitions is None else [partition for partition in live if partition in partitions]
-        paths = [f"{self.path}/{path}" for partition in wanted for path in live[partition]]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return read_files(self.spark, paths, self.schema, self.file_format)
-
-    def last_written(self) -> DataFrame:
-        """The rows of the newest finished write."""
-        return self.read(after=self.last_number() - 1)
-
-    def partitions(self, after: int = 0) -> list[int]:
-        """The table's partitions, optionally only those written after a version number."""
-        return sorted(partition for partition in self.live_folders(after) if partition is not None)
+        self.schema, self.layout, self.file_format = schema, dict(layout or {}), file_format
+        self.partition_name, self.partition = next(iter(self.layout.items()), (None, None))
+        super().__init__(spark, root, name, len(self.layout))
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows, optionally only those in some outermost partitions. They can be read until they are replaced."""
+        folders = [""] if partitions is None else [f"{self.partition_name}={value}" for value in partitions]
+        if paths := [f"{self.path}/{folder}" for folder in folders if self.has(folder)]:
+            rows = read_files(self.spark, paths, self.schema, self.file_format, basePath=self.path)
+            return rows.select(self.schema.names)
+        return small_table(self.spark, [], self.schema)
+
+    def partitions(self) -> list[int]:
+        """The table's outermost partitions."""
+        return sorted(int(name.partition("=")[2]) for name in self.glob(f"{self.partition_name}=*"))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong to. They are calendar periods, so the list is short."""
-        return sorted(row[0] for row in rows.select(self.partitioning.value).distinct().collect())
+        """The outermost partitions that ``rows`` belong to. They are calendar periods, so the list is short."""
+        return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
 
-    def overwrite(self, rows: DataFrame, label: str = "") -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, FULL, label)
+        self._write(rows, WHOLE)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, APPEND, label)
+        self._write(rows, FILES)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], label: str = "") -> None:
-        """Make ``rows`` the content of these partitions, emptying any that gets no row. Others are not rewritten."""
-        if partitions:
-            self._write(rows, REPLACE, label, [f"{self.partitioning.name}={value}" for value in partitions])
+    def replace_partitions(self, rows: DataFrame, emptied: Collection[int] = ()) -> None:
+        """Make ``rows`` the content of their innermost partitions, and empty those of ``emptied`` that get none."""
+        self._write(rows, PARTITIONS, emptied)
 
-    def upsert(self, rows: DataFrame, key: list[str], label: str = "") -> None:
-        """Insert ``rows``, replacing whole stored rows with the same key. Only their partitions are rewritten.
+    def upsert(self, rows: DataFrame, key: list[str]) -> None:
+        """Insert ``rows`` into a partitioned table, replacing whole stored rows with the same key.
 
-        ``rows`` holds each key once. For a partitioned table it is read several times, so it should be stored.
+        Only their partitions are rewritten. ``rows`` holds each key once, and is read thrice, so it should be stored.
         """
-        rows = rows.select(self.schema.names)
-        if self.partitioning:
-            partitions = self.partitions_of(rows)
+        if partitions := self.partitions_of(rows):
             kept = self.read(partitions).join(rows, key, "left_anti")
-            self.replace_partitions(kept.unionByName(rows), partitions, label)
-        else:
-            new = rows.select(*key, F.struct("*").alias("new"))
-            both = new.join(self.read().select(*key, F.struct("*").alias("old")), key, "full")
-            self.overwrite(both.select(F.coalesce("new", "old").alias("row")).select("row.*"), label)
-
-    def _write(self, rows: DataFrame, mode: str, label: str, subfolders: Collection[str] = ()) -> None:
-        if self.has_label(label):
-            return
-        rows = rows.select(self.schema.names)
-        partition_by = []
-        if self.partitioning:
-            partition_by = [self.partitioning.name]
+            self.replace_partitions(kept.unionByName(rows.select(self.schema.names)))
+
+    def _write(self, rows: DataFrame, replaces: str, emptied: Collection[int] = ()) -> None:
+        rows = rows.select(self.schema.names).withColumns(self.layout)
+        if periods := [name for name in self.layout if name not in self.schema.names]:
             # Rebalancing merges small periods into few files and spreads a large one over many tasks.
-            rows = rows.withColumn(self.partitioning.name, self.partitioning.value).hint("rebalance", *partition_by)
-        with self.new_version(mode, label, subfolders) as path:
-            file_writer(rows, self.file_format).save(path, mode="append", partitionBy=partition_by)
+            rows = rows.hint("rebalance", *periods)
+        with self.writing(replaces) as staged:
+            write_files(rows, staged.path, self.file_format, list(self.layout))
+            for value in emptied:
+                staged.make_folder(f"{self.partition_name}={value}")

@@ -1,7 +1,7 @@
 """Carrying :mod:`marketflow.operators.holds` from one micro-batch to the next.
 
 Keyed stream state would hand each key's whole batch to one task, and the macro cache has a single key. So every batch
-runs the parallel batch operator, and one row per symbol is carried over in a table.
+runs the parallel batch operator, from one carried row for each of its own symbols.
 """
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,9 @@ from marketflow.operators.hold_tasks import HoldRule
 from marketflow.operators.holds import ARRIVAL_ORDER, hold_last_accepted
 from marketflow.operators.lookups import join_lookup
 from marketflow.schemas import DOUBLE, INSTANT, LONG, STRING, struct_of
-from marketflow.session import materialize
+from marketflow.session import concurrently, materialize
 from marketflow.sources.store import Store
-from marketflow.streaming.runner import BatchHandler
+from marketflow.streaming.changes import BatchTable, SymbolState
 
 _POLL = struct_of(seq=LONG, ts=INSTANT, value=DOUBLE)
 
@@ -22,28 +22,27 @@ _POLL = struct_of(seq=LONG, ts=INSTANT, value=DOUBLE)
 _CARRY = struct_of(symbol=STRING, held=_POLL, seen=_POLL)
 
 
-def judged_batches(store: Store, name: str, rule: HoldRule, handle: BatchHandler) -> BatchHandler:
-    """A handler that judges each batch of polls where the last left off, and passes the result to ``handle``.
+def judge_batch(store: Store, name: str, rule: HoldRule, polls: DataFrame, batch: int) -> DataFrame:
+    """Judge a batch of polls where the earlier batches of the stream ``name`` left off.
 
-    A symbol's polls must arrive in ascending ``seq``; one at or below the greatest seen is a repeat and is left out.
+    A verdict is final, so a poll whose ``seq`` is not above all that its symbol has had cannot be judged any more. It
+    is written to ``<name>_skipped`` with that ``reason`` and the ``last_seq`` that it fell behind.
     """
-    carry = store.table(f"{name}_carry", _CARRY)
-
-    def judge(polls: DataFrame, label: str) -> None:
-        # The carry is written last, so a batch that is run again either starts from the old one or is already done.
-        if carry.has_label(label):
-            return
-        before = carry.read()
-        unseen = F.coalesce(F.col("seq") > F.col("seen.seq"), F.lit(True))
-        new = join_lookup(polls, before, "symbol", "left", salt_by="seq").where(unseen).select(polls.columns).distinct()
-        both = new.withColumn("is_new", F.lit(True)).unionByName(
-            before.select("symbol", F.inline(F.array("held", "seen"))).dropna(subset="seq"), allowMissingColumns=True
-        )
-        judged = materialize(hold_last_accepted(both, rule, ARRIVAL_ORDER))
-        handle(judged.where("is_new").drop("is_new"), label)
-
-        held = F.max(F.struct("held_seq", "held_ts", "held_value")).cast(_POLL)
-        seen = F.struct(F.max("seq"), F.max("ts"), F.lit(None)).cast(_POLL)
-        carry.overwrite(judged.groupBy("symbol").agg(held.alias("held"), seen.alias("seen")), label)
-
-    return judge
+    carry = SymbolState(store, f"{name}_carry", _CARRY)
+    before = materialize(carry.before(batch, polls.select("symbol").distinct()))
+    placed = join_lookup(polls, before, "symbol", "left", salt_by="seq").withColumn("last_seq", F.col("seen.seq"))
+    behind = F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False))
+    reason = F.when(F.col("seq") == F.col("last_seq"), "repeat").otherwise("repeat_or_out_of_order").alias("reason")
+    skipped = placed.where(behind).select(*polls.columns, reason, "last_seq").distinct()
+
+    new = placed.where(~behind).select(polls.columns).distinct().withColumn("is_new", F.lit(True))
+    restored = before.select("symbol", F.inline(F.array("held", "seen"))).dropna(subset="seq")
+    judged, _ = concurrently(
+        store.spark,
+        lambda: materialize(hold_last_accepted(new.unionByName(restored, allowMissingColumns=True), rule, ARRIVAL_ORDER)),
+        lambda: BatchTable(store, f"{name}_skipped", skipped.schema).write(skipped, batch),
+    )
+    held = F.max(F.struct("held_seq", "held_ts", "held_value")).cast(_POLL)
+    seen = F.struct(F.max("seq"), F.max("ts"), F.lit(None)).cast(_POLL)
+    carry.write(judged.groupBy("symbol").agg(held.alias("held"), seen.alias("seen")), batch)
+    return judged.where("is_new").drop("is_new")

@@ -6,20 +6,21 @@ from pyspark.sql.types import StructType
 
 from marketflow.functions.dates import date_of, day_number
 from marketflow.functions.numbers import finite
-from marketflow.operators import holds, quotes
+from marketflow.models.direction import DEFAULT_TREES
+from marketflow.operators import holds, macro, quotes
+from marketflow.operators.candles import current_versions, session_candles
 from marketflow.operators.hold_tasks import ACCEPTED
-from marketflow.operators.intraday import current_versions, session_candles
 from marketflow.plans.direction import saved_direction_model
-from marketflow.plans.macro import macro_snapshot
-from marketflow.schemas import DOUBLE, INSTANT, LONG, MINUTE_BARS, STOCK_PRICES, STRING, struct_of
+from marketflow.schemas import BAR_KEY, DOUBLE, INSTANT, LONG, MINUTE_BARS, STOCK_PRICES, STRING, struct_of
 from marketflow.session import concurrently, materialize
 from marketflow.sources.landing import Source
 from marketflow.sources.store import Store
-from marketflow.sources.tables import Partitioning
-from marketflow.streaming.holds import judged_batches
+from marketflow.streaming.changes import BatchTable, SymbolState
+from marketflow.streaming.holds import judge_batch
 from marketflow.streaming.runner import Intake, each_batch, run_stream
 
 _CANDLES = StructType([*STOCK_PRICES, *struct_of(bars=LONG, last_ts=INSTANT)])
+_NEWEST_CANDLES = StructType([*STOCK_PRICES, *struct_of(dropped_bars=LONG)])
 _SIGNALS = struct_of(
     symbol=STRING,
     dropped_bars=LONG,
@@ -31,69 +32,108 @@ _SIGNALS = struct_of(
 )
 
 
-class RunningCandles:
-    """A table of session candles that follows minute bars and their revisions.
+def changed_candles(store: Store, name: str, bars: DataFrame, batch: int) -> DataFrame:
+    """Add a batch of minute bars to ``<name>_minutes``, and return the candles of the sessions that it touches.
 
-    A revision can lower a high or a volume, which no running aggregate can undo. So the compacted minutes are kept, by
-    day, and the candles that a batch touches are rolled up from them anew.
+    A revision can lower a high or a volume, which no running aggregate can undo, so those candles are rolled up anew.
+    The minutes are kept by day, and only the touched days and range of symbols are scanned.
     """
+    day = day_number(date_of("ts"))
+    schema = StructType([*MINUTE_BARS, *struct_of(batch=LONG)])
+    minutes = store.table(f"{name}_minutes", schema, {"day": day, "batch": F.col("batch")})
+    _, (days, first, last) = concurrently(
+        store.spark,
+        lambda: minutes.replace_partitions(current_versions(bars).withColumn("batch", F.lit(batch))),
+        lambda: bars.agg(F.collect_set(day), F.min("symbol"), F.max("symbol")).first(),
+    )
+    nearby = minutes.read(days).where(F.col("symbol").between(first, last)).withColumn("day", day)
+    return session_candles(nearby.join(bars.select("symbol", day.alias("day")).distinct(), ["symbol", "day"], "left_semi"))
+
+
+class GuardedCandles(SymbolState):
+    """Per symbol, its newest candle from the minute bars that pass the price guard, and how many bars did not."""
 
     def __init__(self, store: Store, name: str):
-        self.minutes = store.table(f"{name}_minutes", MINUTE_BARS, Partitioning("day", day_number(date_of("ts"))))
-        self.table = store.table(name, _CANDLES, Partitioning("day", day_number("date")))
+        super().__init__(store, f"{name}_candles", _NEWEST_CANDLES)
+        self._store, self._name = store, name
+
+    def add(self, bars: DataFrame, batch: int) -> DataFrame:
+        """Take in a batch of minute bars, and return the new rows of its symbols."""
+        polls = bars.withColumn("value", finite("close"))
+        judged, kept = judge_batch(self._store, self._name, holds.PRICE_GUARD, polls, batch), F.col("outcome") == ACCEPTED
+        dropped = judged.groupBy("symbol").agg(F.count_if(~kept).alias("dropped_bars"))
+        touched = changed_candles(self._store, self._name, judged.where(kept), batch).withColumn("is_new", F.lit(True))
+        rows = touched.unionByName(self.before(batch, dropped), True).unionByName(dropped, True)
+        newest = F.max_by(F.struct(*STOCK_PRICES.names), F.struct("date", "is_new")).alias("candle")
+        summed = rows.groupBy("symbol").agg(newest, F.sum("dropped_bars").alias("dropped_bars"))
+        self.write(summed.select("candle.*", "dropped_bars"), batch)
+        return self.read(range(batch, batch + 1))
 
-    def add(self, bars: DataFrame, label: str) -> None:
-        """Take in one micro-batch, however late or often repeated its bars are."""
-        self.minutes.append(current_versions(bars), label)
-        days = self.minutes.partitions(after=self.minutes.last_number() - 1)
-        changed = self.minutes.last_written().select("symbol").distinct()
-        candles = session_candles(self.minutes.read(days).join(changed, "symbol", "left_semi"))
-        untouched = self.table.read(days).join(changed, "symbol", "left_anti")
-        self.table.replace_partitions(untouched.unionByName(candles), days, label)
+
+class _DailyContext:
+    """The daily history as one row per symbol, and the macro snapshot; each worked out again only after a load."""
+
+    def __init__(self, store: Store):
+        self._store, self._files = store, None
+        self.refresh()
+
+    def refresh(self) -> bool:
+        """Take in any new daily bars or macro closes, and say whether there were some."""
+        bars, closes = self._store.bars(), self._store.read("macro_closes")
+        files = {*bars.inputFiles(), *closes.inputFiles()}
+        if files == self._files:
+            return False
+        self.official, self.snapshot = concurrently(
+            self._store.spark,
+            lambda: materialize(quotes.official_standings(bars)),
+            lambda: materialize(macro.snapshot(closes)),
+        )
+        self._files = files
+        return True
 
 
 def stream_session_candles(
     spark: SparkSession, source: Source, output: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
-    """Keep the ``session_candles`` table current from a stream of minute bars in any order, and return it."""
+    """Follow a stream of minute bars in any order, and return every symbol's session candles.
+
+    Each batch writes the candles that it changed to ``session_candle_changes``.
+    """
     store = Store(spark, source, output)
-    candles = RunningCandles(store, "session_candles")
-    run_stream(store, "minute_bars", intake, {"session_candles": lambda bars: each_batch(bars, candles.add)})
-    return candles.table.read()
+    changes = BatchTable(store, "session_candle_changes", _CANDLES)
+
+    def add(bars: DataFrame, batch: int) -> None:
+        changes.write(changed_candles(store, "session_candles", bars, batch), batch)
+
+    run_stream(store, ["minute_bars"], intake, {"session_candles": lambda bars: each_batch(bars, add)})
+    return changes.current(BAR_KEY)
 
 
 def stream_live_signals(
-    spark: SparkSession, source: Source, output: str | None = None, *, intake: Intake = Intake()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    intake: Intake = Intake(),
+    trees: int = DEFAULT_TREES,
 ) -> DataFrame:
-    """Keep the ``streamed_signals`` table current from a stream of minute bars, and return it.
+    """Follow a stream of minute bars, and return the current signal of every symbol in it.
 
     Each bar passes the price guard, the kept bars update the running candles, and the symbols in the batch are scored
-    again. The daily history is reduced to one row per symbol when the run starts, so a batch never reads it. The model
-    and the macro snapshot are also those of the start.
+    again and written to ``signal_changes``. The daily history is reduced to one row per symbol beforehand, so a batch
+    does not read it. The first batch after a load of daily bars or macro closes takes that in and scores all symbols.
+    The model is that of the start; a store without one gets one of ``trees`` trees.
     """
     store = Store(spark, source, output)
-    model, official, context = concurrently(
-        spark,
-        lambda: saved_direction_model(store),
-        lambda: store.publish("official_standings", quotes.official_standings(store.bars())),
-        lambda: materialize(macro_snapshot(spark, source)),
-    )
-    candles, signals = RunningCandles(store, "guarded_candles"), store.table("streamed_signals", _SIGNALS)
-
-    def refresh(judged: DataFrame, label: str) -> None:
-        kept = F.col("outcome") == ACCEPTED
-        candles.add(judged.where(kept), label)
-        newest = quotes.advance(official, candles.table.read())
-        changed = (
-            judged.groupBy("symbol")
-            .agg(F.count_if(~kept).alias("dropped"))
-            .join(signals.read(), "symbol", "left")
-            .select("symbol", (F.col("dropped") + F.zeroifnull("dropped_bars")).alias("dropped_bars"))
-        )
-        board = quotes.signal_board(changed, model.score(quotes.live_inputs(newest, context)))
-        signals.upsert(board, ["symbol"], label)
+    model, daily = concurrently(spark, lambda: saved_direction_model(store, trees), lambda: _DailyContext(store))
+    candles, signals = GuardedCandles(store, "live_signals"), SymbolState(store, "signal_changes", _SIGNALS)
+
+    def refresh(bars: DataFrame, batch: int) -> None:
+        changed = candles.add(bars, batch)
+        if daily.refresh():
+            changed = candles.before(batch + 1)
+        inputs = quotes.live_inputs(quotes.advance(daily.official, changed), daily.snapshot)
+        signals.write(quotes.signal_board(changed.select("symbol", "dropped_bars"), model.score(inputs)), batch)
 
-    handle = judged_batches(store, "live_signals", holds.PRICE_GUARD, refresh)
-    sinks = {"live_signals": lambda minutes: each_batch(minutes.withColumn("value", finite("close")), handle)}
-    run_stream(store, "minute_bars", intake, sinks)
-    return signals.read()
+    run_stream(store, ["minute_bars"], intake.undivided(), {"live_signals": lambda bars: each_batch(bars, refresh)})
+    return signals.now()

@@ -1,17 +1,19 @@
 """Storing and scoring headlines as feeds land, and keeping daily sentiment current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketflow.models.headlines import HeadlineScorer, rescored
 from marketflow.operators import feeds
 from marketflow.operators.sentiment import daily_means
 from marketflow.plans.sentiment import supplied_scorer
 from marketflow.schemas import BAR_KEY, DATE, DOUBLE, INSTANT, LONG, STRING, struct_of
-from marketflow.session import materialize
 from marketflow.sources.landing import Source
-from marketflow.sources.store import Store, by_month
+from marketflow.sources.store import Store
+from marketflow.streaming.changes import BatchTable
 from marketflow.streaming.runner import Intake, each_batch, run_stream
 
+# Here ``id`` counts within a batch.
 _ARRIVALS = struct_of(
     id=LONG,
     url=STRING,
@@ -36,36 +38,39 @@ def stream_news_ingest(
     """Parse a stream of feeds, and append the unseen articles, scored, to the article table. Returns those added.
 
     The article table itself remembers which urls are known; a watermark would forget old ones. Which feed brought
-    each article is kept in ``article_arrivals``, and every entry with its status in ``feed_entry_log``.
+    each article is kept in ``article_arrivals``, and every entry with its status in ``feed_entry_log``. Articles
+    are checked against the table and numbered as they are appended, so a load between a stop and a restart doubles none.
     """
     store = Store(spark, source, output)
     scorer = scorer or supplied_scorer(spark, source)
-    articles, arrivals = store.article_table(), store.table("article_arrivals", _ARRIVALS)
+    articles, arrivals = store.article_table(), BatchTable(store, "article_arrivals", _ARRIVALS)
 
-    def ingest(documents: DataFrame, label: str) -> None:
-        if not arrivals.has_label(label):
-            stored = articles.read()
-            entries = store.log("feed_entry_log", feeds.parse_entries(documents), label)
-            arrivals.append(rescored(feeds.new_articles(entries, stored, feeds.last_article_id(stored)), scorer), label)
-        articles.append(arrivals.last_written(), label)
+    def ingest(documents: DataFrame, batch: int) -> None:
+        this_batch, stored = range(batch, batch + 1), articles.read()
+        if arrivals.has_batch(batch):
+            unseen = feeds.not_stored(arrivals.read(this_batch), stored)
+        else:
+            parsed = feeds.parse_entries(documents)
+            log = BatchTable(store, "feed_entry_log", parsed.schema)
+            log.write(parsed, batch)
+            arrivals.write(rescored(feeds.new_articles(log.read(this_batch), stored, last_id=0), scorer), batch)
+            unseen = arrivals.read(this_batch)
+        articles.append(unseen.withColumn("id", F.col("id") + feeds.last_article_id(stored)))
 
-    run_stream(store, "news_feeds", intake, {"news_ingest": lambda documents: each_batch(documents, ingest)})
+    run_stream(store, ["news_feeds"], intake, {"news_ingest": lambda documents: each_batch(documents, ingest)})
     return arrivals.read().drop("id")
 
 
 def stream_daily_sentiment(
     spark: SparkSession, source: Source, output: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
-    """Keep the ``daily_sentiment`` table current from a stream of scored articles, and return it.
+    """Follow a stream of scored articles, and return the mean score per symbol and day.
 
-    No watermark is set, so an article updates its day however late it comes; the state is three numbers per day.
+    Each batch writes the days that it changed to ``daily_sentiment_changes``. No watermark is set, so an article updates
+    its day however late it comes; the state is three numbers per day.
     """
     store = Store(spark, source, output)
-    table = store.table("daily_sentiment", _DAILY_MEANS, by_month())
-
-    def write(changed_days: DataFrame, label: str) -> None:
-        table.upsert(materialize(changed_days), BAR_KEY, label)
-
-    sinks = {"daily_sentiment": lambda articles: each_batch(daily_means(articles), write, "update")}
-    run_stream(store, "news_articles", intake, sinks)
-    return table.read()
+    changes = BatchTable(store, "daily_sentiment_changes", _DAILY_MEANS)
+    sinks = {"daily_sentiment": lambda articles: each_batch(daily_means(articles), changes.write, "update")}
+    run_stream(store, ["news_articles"], intake, sinks)
+    return changes.current(BAR_KEY)

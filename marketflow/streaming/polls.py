@@ -1,4 +1,7 @@
-"""The price guard and the two caches on a stream of live requests."""
+"""The price guard and the two caches on a stream of live requests.
+
+A request that arrives after a later one of its symbol has been judged goes to the table ``<stream>_skipped``.
+"""
 
 from dataclasses import replace
 
@@ -10,8 +13,9 @@ from marketflow.operators.hold_tasks import ACCEPTED
 from marketflow.schemas import DOUBLE, INSTANT, LONG, STRING, struct_of
 from marketflow.sources.landing import Source
 from marketflow.sources.store import Store
-from marketflow.streaming.holds import judged_batches
-from marketflow.streaming.runner import Intake, each_batch, run_stream
+from marketflow.streaming.changes import BatchTable, SymbolState
+from marketflow.streaming.holds import judge_batch
+from marketflow.streaming.runner import BatchHandler, Intake, each_batch, run_stream
 
 _ANSWERS = ["fresh", "cached", "stale", "unavailable"]
 
@@ -20,6 +24,10 @@ _SNAPSHOTS = struct_of(symbol=STRING, price=DOUBLE, accepted_at=INSTANT, **dict.
 _MACRO_ANSWERS = struct_of(seq=LONG, status=STRING, snapshot_seq=LONG)
 
 
+def _follow_requests(store: Store, name: str, intake: Intake, handle: BatchHandler) -> None:
+    run_stream(store, ["quote_polls"], intake.undivided(), {name: lambda requests: each_batch(requests, handle)})
+
+
 def stream_price_guard(
     spark: SparkSession, source: Source, output: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
@@ -28,38 +36,42 @@ def stream_price_guard(
     Accepted prices are appended to ``accepted_prices``; rejected, failed and late polls to ``refused_polls``.
     """
     store = Store(spark, source, output)
-    accepted, refused = (store.table(name, _GUARDED) for name in ("accepted_prices", "refused_polls"))
+    accepted, refused = (BatchTable(store, name, _GUARDED) for name in ("accepted_prices", "refused_polls"))
 
-    def write(judged: DataFrame, label: str) -> None:
+    def write(requests: DataFrame, batch: int) -> None:
+        rule = replace(holds.PRICE_GUARD, flag_late=True)
+        judged = judge_batch(store, "price_guard", rule, holds.price_polls(requests), batch)
         verdicts = holds.verdicts(judged, "ts", F.col("value").alias("price"))
-        accepted.append(verdicts.where(F.col("verdict") == ACCEPTED), label)
-        refused.append(verdicts.where(F.col("verdict") != ACCEPTED), label)
+        accepted.write(verdicts.where(F.col("verdict") == ACCEPTED), batch)
+        refused.write(verdicts.where(F.col("verdict") != ACCEPTED), batch)
 
-    handle = judged_batches(store, "price_guard", replace(holds.PRICE_GUARD, flag_late=True), write)
-    run_stream(store, "quote_polls", intake, {"price_guard": lambda rows: each_batch(holds.price_polls(rows), handle)})
+    _follow_requests(store, "price_guard", intake, write)
     return accepted.read().union(refused.read()).drop("ts", "price")
 
 
 def stream_quote_cache(
     spark: SparkSession, source: Source, output: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
-    """Keep ``quote_snapshots`` current: each symbol's last good price, and how its requests were answered."""
+    """Follow a stream of requests, and return each symbol's last good price and how its requests were answered.
+
+    Each batch writes the snapshots of its own symbols to ``quote_snapshot_changes``.
+    """
     store = Store(spark, source, output)
-    snapshots = store.table("quote_snapshots", _SNAPSHOTS)
+    snapshots = SymbolState(store, "quote_snapshot_changes", _SNAPSHOTS)
 
-    def write(judged: DataFrame, label: str) -> None:
+    def write(requests: DataFrame, batch: int) -> None:
+        judged = judge_batch(store, "quote_cache", holds.QUOTE_CACHE, holds.price_polls(requests), batch)
         answers = judged.groupBy("symbol").agg(
             F.max_by("held_value", "seq").alias("price"),
             F.max_by("held_ts", "seq").alias("accepted_at"),
             *[F.count_if(holds.cache_status() == answer).alias(answer) for answer in _ANSWERS],
         )
-        earlier = snapshots.read().select("symbol", F.struct(*_ANSWERS).alias("earlier"))
+        earlier = snapshots.before(batch, answers).select("symbol", F.struct(*_ANSWERS).alias("earlier"))
         totals = {answer: F.col(answer) + F.zeroifnull(f"earlier.{answer}") for answer in _ANSWERS}
-        snapshots.upsert(answers.join(earlier, "symbol", "left").withColumns(totals), ["symbol"], label)
+        snapshots.write(answers.join(earlier, "symbol", "left").withColumns(totals), batch)
 
-    handle = judged_batches(store, "quote_cache", holds.QUOTE_CACHE, write)
-    run_stream(store, "quote_polls", intake, {"quote_cache": lambda rows: each_batch(holds.price_polls(rows), handle)})
-    return snapshots.read()
+    _follow_requests(store, "quote_cache", intake, write)
+    return snapshots.now()
 
 
 def stream_macro_cache(
@@ -70,11 +82,11 @@ def stream_macro_cache(
     All symbols share one snapshot. It is refreshed at most every ten minutes, and kept when a refresh fails.
     """
     store = Store(spark, source, output)
-    answers = store.table("macro_answers", _MACRO_ANSWERS)
+    answers = BatchTable(store, "macro_answers", _MACRO_ANSWERS)
 
-    def write(judged: DataFrame, label: str) -> None:
-        answers.append(judged.withColumns({"status": holds.cache_status(), "snapshot_seq": F.col("held_seq")}), label)
+    def write(requests: DataFrame, batch: int) -> None:
+        judged = judge_batch(store, "macro_cache", holds.MACRO_CACHE, holds.macro_polls(requests), batch)
+        answers.write(judged.withColumns({"status": holds.cache_status(), "snapshot_seq": F.col("held_seq")}), batch)
 
-    handle = judged_batches(store, "macro_cache", holds.MACRO_CACHE, write)
-    run_stream(store, "quote_polls", intake, {"macro_cache": lambda rows: each_batch(holds.macro_polls(rows), handle)})
+    _follow_requests(store, "macro_cache", intake, write)
     return answers.read()

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketflow.operators import prices
-from marketflow.plans.prices import log_changes
-from marketflow.schemas import BAR_KEY
+from marketflow.plans.prices import clean_price_table, merge_quotes
 from marketflow.session import materialize
 from marketflow.sources.landing import Source
 from marketflow.sources.store import Store
@@ -19,17 +18,17 @@ def stream_price_upserts(
 
     Stream state remembers the winning quote of each bar, so an older download that lands late cannot undo a newer one.
     No watermark is set, because downloads may be days late. Invalid quotes are appended to ``rejected_quote_log``.
+    A batch that is run again compares its quotes with the table as it then is, so none is lost.
     """
     store = Store(spark, source, output)
-    table = store.price_table()
+    clean_price_table(store)
 
     def checked(frames: DataFrame) -> DataFrame:
         return prices.validate_quotes(prices.explode_quotes(frames), store.read("watchlist"))
 
     def upserts(frames: DataFrame) -> DataStreamWriter:
-        def merge(winners: DataFrame, label: str) -> None:
-            winners = materialize(winners)
-            table.upsert(log_changes(store, winners, table.read(table.partitions_of(winners)), label), BAR_KEY, label)
+        def merge(winners: DataFrame, batch: int) -> None:
+            merge_quotes(store, materialize(winners))
 
         return each_batch(prices.latest_quotes(prices.valid_quotes(checked(frames))), merge, "update")
 
@@ -37,5 +36,5 @@ def stream_price_upserts(
         rejected = prices.rejected_quotes(checked(frames)).dropDuplicates(["frame_id", "slot"])
         return rejected.writeStream.format("parquet").option("path", f"{store.root}/rejected_quote_log")
 
-    run_stream(store, "quote_frames", intake, {"price_upserts": upserts, "price_rejects": rejects})
+    run_stream(store, ["quote_frames"], intake, {"price_upserts": upserts, "price_rejects": rejects})
     return store.bars()

@@ -1,26 +1,36 @@
 """Feeding and running streaming jobs, on a watched folder or on a replay of a landed table."""
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketflow.session import changed_settings
 from marketflow.sources.files import Folder
 from marketflow.sources.landing import INPUT_SCHEMAS
 from marketflow.sources.store import Store
-from marketflow.sources.tables import VersionedFolder
+from marketflow.sources.tables import StoreFolder
 
-BatchHandler = Callable[[DataFrame, str], None]
+BatchHandler = Callable[[DataFrame, int], None]
 
-# The column that rises with arrival in each table that can be streamed.
-_ARRIVAL_COLUMNS = {
+# No stream may drop a late row, so none has a watermark. Their state only grows, and belongs on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A number that rises with arrival in each table that can be streamed.
+_ARRIVAL_ORDER = {
     "minute_bars": "seq",
     "quote_polls": "seq",
     "quote_frames": "frame_id",
     "news_feeds": "feed_id",
     "news_articles": "id",
+    "macro_closes": "unix_date(date)",
 }
 
 
@@ -29,10 +39,11 @@ class Intake:
     """Where a streaming job gets its rows, and for how long it runs.
 
     Attributes:
-        inbox: the folder in which Parquet files land, oldest first. Without one, the landed table is replayed.
+        inbox: the folder in which Parquet files land, oldest first; for a job with several inputs, in a subfolder
+            named after each. Without one, the landed tables are replayed.
         interval: a trigger interval such as ``1 minute`` at which to keep watching the inbox. Without one, the job
             handles what has landed since its last run and returns.
-        batch_bytes: the most input that one micro-batch takes from an inbox.
+        batch_bytes: the most input that one micro-batch takes from an inbox, in the jobs that accept rows in any order.
         replay_batches: into how many micro-batches a replay cuts the table.
     """
 
@@ -41,44 +52,47 @@ class Intake:
     batch_bytes: int | None = None
     replay_batches: int = 3
 
+    def undivided(self) -> "Intake":
+        """The same for a job that judges rows in order of arrival: all that has landed makes one micro-batch.
 
-def each_batch(stream: DataFrame, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:
-    """A sink that calls ``handle(rows, label)``.
+        Files that land together may interleave, and a cut between them would make rows of one look late.
+        """
+        return replace(self, batch_bytes=None)
 
-    Spark runs a batch again if it stopped before recording it. The label is the same then, and unique to this
-    checkpoint, so a table write that carries it happens exactly once.
-    """
 
-    def labelled(rows: DataFrame, batch_id: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{query_id}-{batch_id}")
-
-    return stream.writeStream.outputMode(mode).foreachBatch(labelled)
+def each_batch(stream: DataFrame, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:
+    """A sink that calls ``handle(rows, batch)``. After a stop, the last call may be repeated."""
+    return stream.writeStream.outputMode(mode).foreachBatch(handle)
 
 
 def run_stream(
-    store: Store, table: str, intake: Intake, sinks: dict[str, Callable[[DataFrame], DataStreamWriter]]
+    store: Store, tables: Sequence[str], intake: Intake, sinks: dict[str, Callable[..., DataStreamWriter]]
 ) -> None:
-    """Stream one kind of landed rows into the named sinks. Each resumes from its own checkpoint in the store."""
-    inbox = Folder(store.spark, intake.inbox or f"{store.root}/replays/{next(iter(sinks))}/inbox")
-    reader = store.spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", True)
-    trigger = {"availableNow": True}
+    """Give each named sink a stream of every one of ``tables``. Each resumes from its own checkpoint in the store."""
+    replay = f"replays/{next(iter(sinks))}"
+    inbox, trigger, options = intake.inbox or f"{store.root}/{replay}/inbox", {"availableNow": True}, {}
     if intake.inbox and intake.batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", intake.batch_bytes)
+        options = {"maxBytesPerTrigger": intake.batch_bytes}
     if intake.inbox and intake.interval:
         trigger = {"processingTime": intake.interval}
 
-    for _ in [inbox] if intake.inbox else _deliveries(store, table, inbox, intake.replay_batches):
-        writers = {name: sink(reader.parquet(inbox.path)).trigger(**trigger) for name, sink in sinks.items()}
-        _run_together(store, writers)
+    def stream(table: str) -> DataFrame:
+        folder = inbox if intake.inbox and len(tables) == 1 else f"{inbox}/{table}"
+        if folder != inbox:
+            Folder(store.spark, inbox).make_folder(table)
+        return store.spark.readStream.load(folder, "parquet", INPUT_SCHEMAS[table], recursiveFileLookup=True, **options)
+
+    for _ in [inbox] if intake.inbox else _deliveries(store, tables, replay, intake.replay_batches):
+        _run_together(store, {name: sink(*map(stream, tables)).trigger(**trigger) for name, sink in sinks.items()})
 
 
 def _run_together(store: Store, writers: dict[str, DataStreamWriter]) -> None:
     """Run the queries until all have ended. If one fails, the others are stopped and its error is raised."""
     queries = []
     try:
-        for name, writer in writers.items():
-            queries.append(writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start())
+        with changed_settings(store.spark, _STATE_ON_DISK):
+            for name, writer in writers.items():
+                queries.append(writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start())
         while not all([query.awaitTermination(1) for query in queries]):
             pass
     finally:
@@ -86,23 +100,23 @@ def _run_together(store: Store, writers: dict[str, DataStreamWriter]) -> None:
             query.stop()
 
 
-def _deliveries(store: Store, table: str, inbox: Folder, batches: int) -> Iterator[None]:
-    """Move a landed table into the inbox part by part, in order of arrival, pausing after each part.
+def _deliveries(store: Store, tables: Sequence[str], replay: str, batches: int) -> Iterator[None]:
+    """Move landed tables into a replay's inbox part by part, in order of arrival, pausing after each part.
 
-    The table is cut once, in parallel. A replay that was stopped first finishes what it had delivered.
+    The tables are cut once, in parallel. A replay that was stopped first finishes what it had delivered.
     """
-    staging = VersionedFolder(store.spark, f"{inbox.path}_parts")
-    if staging.exists():
-        inbox.make_folder("")
+    waiting, folder = StoreFolder(store.spark, store.root, f"{replay}/waiting"), Folder(store.spark, f"{store.root}/{replay}")
+    if waiting.exists():
         yield
     else:
-        rows, arrival = store.read(table), F.col(_ARRIVAL_COLUMNS[table])
-        shares = [number / batches for number in range(1, batches + 1)]
-        cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-        part = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-        with staging.new_version() as folder:
-            rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
-    parts = Folder(store.spark, staging.newest())
-    for name in sorted(parts.glob("part=*"), key=lambda name: int(name.removeprefix("part="))):
-        parts.move(name, inbox)
+        with waiting.writing() as staged:
+            for table in tables:
+                rows, arrival = store.read(table), F.expr(_ARRIVAL_ORDER[table])
+                shares = [number / batches for number in range(1, batches + 1)]
+                cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+                part = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+                rows.withColumn("part", part).write.partitionBy("part").parquet(f"{staged.path}/{table}")
+    for number in sorted({int(name.rpartition("=")[2]) for name in waiting.glob("*/part=*")}):
+        for name in waiting.glob(f"*/part={number}"):
+            folder.rename(f"waiting/{name}", f"inbox/{name}")
         yield

@@ -29,15 +29,21 @@ def spark():
     return session
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_market() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def market() -> str:
     """A market large enough for the models to find its signal."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -84,18 +90,21 @@ def many_slices(settings):
 
 @pytest.fixture
 def stop_before():
-    """Makes the code in a ``with`` block die just before the n-th write to a table is marked finished."""
+    """Makes the code in a ``with`` block die in the n-th write to a table: before it is staged, or while it is moved."""
 
     @contextmanager
-    def stop(table: str, write: int = 1):
-        writes, touch = count(1), Folder.touch
-
-        def failing(folder: Folder, name: str) -> None:
-            if folder.path.endswith(f"/{table}") and next(writes) == write:
-                raise OSError("simulated stop")
-            touch(folder, name)
-
-        with mock.patch.object(Folder, "touch", failing), pytest.raises(Exception, match="simulated stop"):
+    def stop(table: str, write: int = 1, moved: int | None = None):
+        staged, moves, rename = [], count(), Folder.rename
+
+        def failing(folder: Folder, name: str, new_name: str) -> None:
+            if finishes := new_name.startswith(f"_staging/{table}/ready"):
+                staged.append(name)
+            if len(staged) == write and name.startswith(f"_staging/{table}/"):
+                if finishes if moved is None else not finishes and next(moves) == moved:
+                    raise OSError("simulated stop")
+            rename(folder, name, new_name)
+
+        with mock.patch.object(Folder, "rename", failing), pytest.raises(Exception, match="simulated stop"):
             yield
 
     return stop

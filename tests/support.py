@@ -50,14 +50,14 @@ def run_sql(source: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def newest_files(store: str, table: str) -> list[Path]:
-    """The data files of the last finished write to a table, in order."""
-    return sorted(max(Path(store, table).glob("*/_COMPLETE")).parent.rglob("part-*"))
+def data_files(store: str, table: str) -> list[Path]:
+    """All data files under a table's folder, in order: what a reader without this library finds."""
+    return sorted(Path(store, table).rglob("part-*"))
 
 
 def written(store: str, table: str) -> pa.Table:
-    """The last finished write to a Parquet table."""
-    return pq.read_table(newest_files(store, table), partitioning=None)
+    """The rows in all files of a Parquet table."""
+    return pq.read_table(data_files(store, table), partitioning=None)
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:

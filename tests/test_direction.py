@@ -1,22 +1,31 @@
 """Splits, the search, and what the direction model learns and serves."""
 
+import inspect
 import json
+import shutil
 from dataclasses import astuple
+from unittest import mock
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
+from marketflow import cli
+from marketflow.functions.signals import signal_columns
 from marketflow.models import search
 from marketflow.models.direction import BoostSettings, DirectionModel
 from marketflow.models.scaling import FeatureScaler
 from marketflow.operators import labels, macro, ordering, quotes
 from marketflow.operators.sentiment import daily_means
-from marketflow.plans import direction, direction_sql, forecast, quotes_sql, risk, risk_sql, serving
+from marketflow.plans import direction, direction_sql, forecast, prices_sql, quotes_sql, risk, risk_sql, serving, training_sql
+from marketflow.plans.quotes import current_quotes, live_features
 from marketflow.schemas import MODEL_FEATURES
+from marketflow.streaming import minutes as minute_streams
+from marketflow.streaming.context import stream_live_context
 from marketflow.streaming.minutes import stream_live_signals
 from marketflow.streaming.runner import Intake
-from tests.support import INF, assert_same_rows, day, instant, newest_files, records, run_sql, write_landing, written
+from tests.support import INF, assert_same_rows, data_files, day, instant, records, run_sql, write_landing, written
 
 
 def test_positions_and_totals_run_across_slices(spark, many_slices):
@@ -51,7 +60,7 @@ def test_ties_go_to_the_earliest_trial(accuracies, winner):
 
 
 def test_the_tuned_model_beats_the_commoner_class_and_reloads_as_its_best_trial(spark, market, store_folder):
-    rows = direction.train_direction_model(spark, market, store_folder, trials=3).toArrow()
+    rows = direction.train_direction_model(spark, market, store_folder, trials=3, max_trees=10).toArrow()
     expected = run_sql(market, f"SELECT symbol, date, position_split FROM ({direction_sql.HOLDOUT_SPLIT})")
     assert_same_rows(rows.select(["symbol", "date", "split"]), expected)
 
@@ -63,7 +72,7 @@ def test_the_tuned_model_beats_the_commoner_class_and_reloads_as_its_best_trial(
 
 
 def test_the_model_also_wins_on_later_dates(spark, market):
-    days = direction.validate_direction_by_date(spark, market).toArrow()
+    days = direction.validate_direction_by_date(spark, market, trees=10).toArrow()
     expected = f"SELECT date, count(*) FROM ({direction_sql.HOLDOUT_SPLIT}) WHERE date_split = 'validation' GROUP BY 1"
     assert_same_rows(days.select(["date", "row_count"]), run_sql(market, expected))
     rows, rises, correct = (pc.sum(days[name]).as_py() for name in ("row_count", "rises", "correct"))
@@ -84,7 +93,7 @@ def test_calibration_groups_signals_by_side_and_confidence(spark):
 
 
 def test_calibration_covers_every_held_out_row(spark, small_market):
-    bands = direction.signal_calibration(spark, small_market).toArrow()
+    bands = direction.signal_calibration(spark, small_market, trees=2).toArrow()
     (split,) = records(run_sql(small_market, f"FROM ({direction_sql.BASELINE_ACCURACY}) WHERE split_by = 'date'"))
     assert pc.sum(bands["signals"]).as_py() == split["validation_rows"]
 
@@ -120,7 +129,7 @@ def test_a_symbol_gets_its_quote_even_if_nothing_trains(spark, tmp_path):
 def served(spark, awkward_market, tmp_path_factory):
     """A store with a saved model, and the live signals that it gave."""
     folder = str(tmp_path_factory.mktemp("served"))
-    return folder, serving.live_signals(spark, awkward_market, folder).toArrow()
+    return folder, serving.live_signals(spark, awkward_market, folder, trees=10).toArrow()
 
 
 def test_signals_cover_every_symbol_and_only_long_histories_get_figures(awkward_market, served):
@@ -144,7 +153,7 @@ def test_signals_cover_every_symbol_and_only_long_histories_get_figures(awkward_
 
 def test_signal_records_are_nested_with_explicit_nulls(served):
     folder, signals = served
-    lines = [line for path in newest_files(folder, "signals_json") for line in path.read_bytes().splitlines()]
+    lines = [line for path in data_files(folder, "signals_json") for line in path.read_bytes().splitlines()]
     by_symbol = {record["symbol"]: record for record in map(json.loads, lines)}
     (padded,) = records(signals.filter(pc.field("symbol") == " pad "))
     assert len(lines) == signals.num_rows
@@ -154,13 +163,14 @@ def test_signal_records_are_nested_with_explicit_nulls(served):
 
 def test_past_signals_come_from_the_saved_model(spark, awkward_market, served):
     folder, _ = served
+    files = data_files(folder, "models/direction")
     history = direction.score_direction_history(spark, awkward_market, folder)
     expected = run_sql(awkward_market, f"SELECT symbol, date, target FROM ({direction_sql.NEXT_DAY_LABELS})")
     assert_same_rows(history.select("symbol", "date", "target"), expected)
     for row in records(history):
         side, confidence = ("BUY", row["p_up"]) if row["p_up"] > 0.5 else ("SELL", 1 - row["p_up"])
         assert (row["prediction"], row["confidence"], row["confidence_text"]) == (side, confidence, f"{confidence:.2%}")
-    assert "00000001" in str(newest_files(folder, "models/direction")[0])
+    assert data_files(folder, "models/direction") == files
 
 
 def test_the_dashboard_agrees_with_each_of_its_parts(spark, awkward_market, served):
@@ -181,7 +191,9 @@ def test_the_dashboard_agrees_with_each_of_its_parts(spark, awkward_market, serv
         assert_same_rows(board.select(part.column_names), ok.select(["symbol"]).join(part, "symbol"))
 
 
-def test_streamed_signals_equal_batch_signals_on_the_kept_bars(spark, awkward_market, served, tmp_path, stop_before):
+@pytest.fixture
+def guarded_market(awkward_market, tmp_path) -> tuple[str, dict]:
+    """The market with only the minute bars that a plain loop keeps, and the number that it drops per symbol."""
     bars = run_sql(awkward_market, "SELECT DISTINCT * FROM minute_bars ORDER BY seq")
     bases, dropped, kept = {}, {}, []
     for bar in records(bars):
@@ -192,11 +204,103 @@ def test_streamed_signals_equal_batch_signals_on_the_kept_bars(spark, awkward_ma
         dropped[symbol] = dropped.get(symbol, 0) + (not kept[-1])
     guarded = write_landing(tmp_path, awkward_market, watchlist=[("ONLYMINUTES", 0, None)])
     pq.write_table(bars.filter(kept), tmp_path / "minute_bars.parquet")
+    return guarded, dropped
 
+
+def test_streamed_signals_equal_batch_signals_on_the_kept_bars(spark, awkward_market, served, guarded_market, stop_before):
+    guarded, dropped = guarded_market
     folder, intake = served[0], Intake(replay_batches=2)
-    with stop_before("live_signals_carry", write=2):
+    with stop_before("signal_changes", write=2):
         stream_live_signals(spark, awkward_market, folder, intake=intake)
     streamed = stream_live_signals(spark, awkward_market, folder, intake=intake)
     assert_same_rows(streamed.select("symbol", "dropped_bars"), list(dropped.items()))
     expected = serving.live_signals(spark, guarded, folder).toArrow().filter(pc.field("symbol").isin(list(dropped)))
     assert_same_rows(streamed.drop("dropped_bars"), expected)
+
+
+def scored_live_features(spark, source: str, folder: str):
+    model = DirectionModel.load(spark, f"{folder}/models/direction")
+    return model.score(live_features(spark, source)).withColumns(signal_columns())
+
+
+def test_signals_are_the_saved_model_applied_to_the_live_features(spark, awkward_market, served):
+    folder, signals = served
+    columns = ["symbol", "prediction", "confidence"]
+    expected = scored_live_features(spark, awkward_market, folder).select(columns)
+    assert_same_rows(signals.filter(pc.field("status") == "ok").select(columns), expected)
+
+
+def test_three_streams_end_at_the_features_of_their_final_data(
+    spark, awkward_market, served, guarded_market, store_folder, stop_before
+):
+    final, intake = guarded_market[0], Intake(replay_batches=2)
+    pq.write_table(run_sql(awkward_market, prices_sql.LOADED_BARS), f"{final}/stock_prices.parquet")
+    shutil.copytree(f"{served[0]}/models", f"{store_folder}/models")
+    with stop_before("live_context_changes", write=2):
+        stream_live_context(spark, awkward_market, store_folder, intake=intake)
+    streamed = stream_live_context(spark, awkward_market, store_folder, intake=intake)
+    expected = scored_live_features(spark, final, store_folder).join(current_quotes(spark, final), ["symbol", "date"])
+    assert_same_rows(streamed, expected.select(streamed.columns))
+
+
+def test_a_running_signal_stream_takes_in_a_load_of_daily_bars(spark, frame, tmp_path, store_folder):
+    bars = [("A", day(n), 1.0, 1.0, 1.0, 1.0, 1) for n in range(50)]
+    source, noon = write_landing(tmp_path / "in", stock_prices=bars), instant(f"{day(50)} 06:00")
+
+    def two_batches_around_a_load(store, tables, intake, sinks):
+        refresh = sinks["live_signals"](None)
+        refresh(frame("minute_bars", [(1, "A", noon, 2.0, 2.0, 2.0, 2.0, 1)]), 0)
+        store.price_table().append(frame("stock_prices", [("A", day(50), 3.0, 3.0, 3.0, 3.0, 1)]))
+        refresh(frame("minute_bars", [(2, "B", noon, 9.0, 9.0, 9.0, 9.0, 1)]), 1)
+
+    with mock.patch.multiple(minute_streams, run_stream=two_batches_around_a_load, each_batch=lambda _, handle: handle):
+        signals = stream_live_signals(spark, source, store_folder)
+    assert written(store_folder, "signal_changes/batch=0")["current_price"].to_pylist() == [2.0]
+    assert_same_rows(signals.select("symbol", "current_price"), [("A", 3.0), ("B", None)])
+
+
+def test_every_job_defaults_to_the_full_number_of_trees():
+    parameters = [parameter for job in cli.jobs().values() for parameter in inspect.signature(job).parameters.values()]
+    assert {(p.name, p.default) for p in parameters if "trees" in p.name} == {("trees", 100), ("max_trees", 500)}
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(spark):
+    features = [f"rand({seed}) AS {name}" for seed, name in enumerate(MODEL_FEATURES)]
+    rows = spark.range(80_000).selectExpr("string(id) AS symbol", "DATE '2024-01-01' AS date", "id % 2 AS target", *features)
+    scaler, fitted = FeatureScaler.fit(rows), set()
+    for cores in (2, 4):
+        with mock.patch.object(SparkContext, "defaultParallelism", cores):
+            model = DirectionModel.fit(rows.repartition(cores), scaler, BoostSettings(trees=2, subsample=0.7))
+        fitted.add(model.trees.toDebugString.partition("\n")[2])
+    assert len(fitted) == 1
+
+
+def test_models_that_learned_nothing_are_not_kept(spark, small_market, tmp_path, store_folder):
+    too_little = write_landing(tmp_path / "in", stock_prices=[("A", day(n), 1.0, 3.0, 0.5, 2.0, 1) for n in range(50)])
+    for source in (too_little, small_market):
+        signals = serving.live_signals(spark, source, store_folder, trees=1).where("status = 'ok'").toArrow()
+        forecasts = forecast.forecast_next_close(spark, source, store_folder).where("status = 'ok'").toArrow()
+    assert len(signals) and len(forecasts)
+    assert signals["prediction"].null_count == forecasts["forecast_close"].null_count == 0
+
+
+def test_the_whole_chain_runs_twenty_trials_and_serves_what_it_saved(spark, small_market, store_folder):
+    rows = serving.retrain_and_serve(spark, small_market, store_folder, max_trees=1).toArrow()
+    trials = records(written(store_folder, "direction_trials"))
+    (best,) = [trial for trial in trials if trial["is_best"]]
+    assert sorted(trial["trial"] for trial in trials) == list(range(20))
+    assert rows["validation_accuracy"].unique().to_pylist() == [pytest.approx(best["accuracy"])]
+    counts = f"SELECT symbol, count(*), max(date) FROM ({training_sql.TRAINING_TABLE_AFTER_LOADS}) GROUP BY symbol"
+    assert_same_rows(rows.filter(pc.field("training_rows") > 0).select(range(3)), run_sql(small_market, counts))
+    for job, column in [(serving.live_signals, "confidence"), (forecast.forecast_next_close, "forecast_close")]:
+        assert_same_rows(job(spark, small_market, store_folder).select("symbol", column).dropna(), rows.select(["symbol", column]).drop_null())
+
+    with mock.patch.object(DirectionModel, "fit", wraps=DirectionModel.fit) as fit:
+        direction.signal_calibration(spark, small_market, store_folder)
+    assert fit.call_args.args[2].learning_rate == best["learning_rate"]
+
+
+def test_past_signals_beat_the_commoner_class(spark, market):
+    history = direction.score_direction_history(spark, market, trees=10).dropna(subset="target").toPandas()
+    accuracy = ((history.prediction == "BUY") == history.target).mean()
+    assert accuracy >= history.target.value_counts(normalize=True).max() + 0.02

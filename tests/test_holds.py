@@ -64,9 +64,16 @@ def judged_in_slices(rule: HoldRule, polls: list[tuple], bounds: list[int], batc
     slices = [as_batches(index, polls[start:end], batch_rows) for index, (start, end) in enumerate(pairwise(bounds))]
     seams = {n: Seam(n - 1, "A", max(time for _, time, _ in polls[: bounds[n]])) for n in range(1, len(slices))}
     summaries = [summary for part in slices for summary in hold_tasks.summarize_slice(rule, seams, iter(part))]
-    ends = [row for batch in hold_tasks.relay_summaries(rule, iter(summaries)) for row in batch.to_pylist()]
-    held = {row.pop("slice"): Held(**row) for row in ends}
-    seams = {index: seam._replace(held=held.get(index - 1, Held())) for index, seam in seams.items()}
+    held, starts, awaited = {}, {}, []
+    while awaited or summaries:
+        outlines = [summary.drop_columns("openers").rename_columns({"outline": "openers"}) for summary in summaries]
+        (ends,) = hold_tasks.relay_summaries(rule, starts, iter(awaited + outlines))
+        *_, (_, index, waits_for, *_) = ends = list(zip(*ends.to_pydict().values()))
+        held |= {end[1]: Held(*end[3:]) for end in ends}
+        places = [(summary["slice"][0].as_py(), summary["piece"][0].as_py()) for summary in summaries]
+        stop = len(places) if waits_for is None else places.index((index, waits_for))
+        starts, awaited, summaries = {"A": held[index]}, summaries[stop : stop + 1], summaries[stop + 1 :]
+    seams = {index: seam._replace(held=held[index - 1]) for index, seam in seams.items()}
     judged = [batch for part in slices for batch in hold_tasks.judge_slice(rule, seams, iter(part))]
     return list(zip(*pa.Table.from_batches(judged).select(["seq", "outcome", "held_seq"]).to_pydict().values()))
 
@@ -76,12 +83,13 @@ def judged_in_slices(rule: HoldRule, polls: list[tuple], bounds: list[int], batc
 @given(
     st.lists(st.tuples(st.sampled_from(GAPS), st.sampled_from(PRICES)), min_size=12, max_size=40),
     st.sets(st.integers(1, 39), min_size=1, max_size=4),
+    st.sampled_from([1, 64]),
 )
-def test_summaries_give_the_sequential_result_for_any_cuts(rule, steps, cuts):
+def test_summaries_give_the_sequential_result_for_any_cuts(rule, steps, cuts, limit):
     times = np.cumsum([gap * SECOND for gap, _ in steps]).tolist()
     polls = [(seq, time, price) for seq, (time, (_, price)) in enumerate(zip(times, steps), start=1)]
     bounds = [0, *sorted(cut for cut in cuts if cut < len(polls)), len(polls)]
-    with mock.patch.object(hold_tasks, "_BATCHES_PER_PIECE", 4):
+    with mock.patch.multiple(hold_tasks, _BATCHES_PER_PIECE=4, MAX_OUTLINE=limit, _NEARBY=min(limit, 2)):
         assert judged_in_slices(rule, polls, bounds, 3) == plain_loop(rule, polls)
 
 
@@ -93,13 +101,13 @@ def test_a_summary_is_a_small_share_of_its_polls(rule):
     polls = [(seq, seq * SECOND // 3, price) for seq, price in enumerate(prices.round(2))]
     seams = {1: Seam(0, "A", 0), 2: Seam(1, "A", 0)}
     (summary,) = hold_tasks.summarize_slice(rule, seams, iter(as_batches(1, polls, 10_000)))
-    assert len(summary["exit"][0]) < 500
+    assert len(summary["openers"][0]) < 500
 
 
 def test_a_steady_climb_is_summarized_by_its_extremes():
     polls = [(seq, seq, 100 + seq / 1000) for seq in range(10_000)]
     (summary,) = hold_tasks.summarize_slice(holds.PRICE_GUARD, {1: Seam(0, "A", 0)}, iter(as_batches(0, polls, 10_000)))
-    assert summary["value"][0].as_py() == [100, 109.999]
+    assert summary["openers"][0].values.field("value").to_pylist() == [100, 109.999]
 
 
 @pytest.mark.parametrize("rule", RULES.values(), ids=RULES)
@@ -129,6 +137,23 @@ def test_hot_symbols_spread_over_many_slices(frame, many_slices, rule, order):
     assert_same_rows(judged.select(["seq", "outcome", "held_seq"]), expected)
 
 
+@pytest.mark.parametrize(("rule", "seconds"), [(holds.MACRO_CACHE, 50), (holds.QUOTE_CACHE, 50), (holds.QUOTE_CACHE, 150)])
+def test_no_single_task_sees_much_of_a_densely_polled_key(spark, settings, rule, seconds):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 20})
+    polls = [(seq, seq * seconds * 10, 100.0 + seq % 7) for seq in range(100_000)]
+    columns = ["'A' AS symbol", "id AS seq", f"timestamp_micros(id * {seconds * 10}) AS ts", "100D + id % 7 AS value"]
+    relay, relayed = holds._relay, []
+
+    def measured(summaries, *arguments):
+        relayed.append(summaries.agg(F.sum(F.size("openers"))).first()[0])
+        return relay(summaries, *arguments)
+
+    with mock.patch.object(holds, "_relay", measured):
+        judged = holds.hold_last_accepted(spark.range(100_000).selectExpr(*columns), rule, holds.ARRIVAL_ORDER)
+    assert len(relayed) <= 2 + seconds // 60 and max(relayed) < 10_000
+    assert sorted(zip(*judged.select("seq", "outcome", "held_seq").toArrow().to_pydict().values())) == plain_loop(rule, polls)
+
+
 def test_the_cache_serves_old_data_when_a_refresh_fails(frame):
     timeline = [(0, None), (10, 100.0), (69, 101.0), (70, 102.0), (140, None), (141, 150.0)]
     polls = frame("quote_polls", [(at, "A", START + timedelta(seconds=at), price, None) for at, price in timeline])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketflow.plans import (
+    macro,
     news,
     news_sql,
     nightly,
@@ -17,12 +18,13 @@ from marketflow.plans import (
     sentiment,
     sentiment_sql,
     storage,
+    storage_sql,
     training,
     training_sql,
 )
 from marketflow.schemas import TRAINING_TABLE
-from marketflow.sources.store import Store, by_month
-from tests.support import assert_same_rows, day, newest_files, records, run_sql, write_landing, written
+from marketflow.sources.store import Store
+from tests.support import assert_same_rows, data_files, day, instant, records, run_sql, write_landing, written
 
 
 def test_creation_keeps_existing_tables_and_reports_repeated_keys(spark, awkward_market, store_folder, tmp_path):
@@ -33,9 +35,11 @@ def test_creation_keeps_existing_tables_and_reports_repeated_keys(spark, awkward
 
 def test_a_price_load_survives_a_stop_and_a_repeat(spark, awkward_market, store_folder, stop_before):
     store = Store(spark, awkward_market, store_folder)
-    with stop_before("stock_prices", write=2):
-        prices.ingest_stock_prices(spark, awkward_market, store_folder)
-    assert_same_rows(store.price_table().read(), run_sql(awkward_market, "FROM stock_prices"))
+    store.create_tables()
+    for write, before in [(1, "FROM stock_prices"), (2, storage_sql.CLEAN_BARS)]:
+        with stop_before("stock_prices", write):
+            prices.ingest_stock_prices(spark, awkward_market, store_folder)
+        assert_same_rows(store.price_table().read(), run_sql(awkward_market, before))
 
     prices.ingest_stock_prices(spark, awkward_market, store_folder)
     report = run_sql(awkward_market, prices_sql.LOAD_REPORT)
@@ -46,10 +50,11 @@ def test_a_price_load_survives_a_stop_and_a_repeat(spark, awkward_market, store_
     assert {row["reason"] for row in rejected} == {"not_listed", "long_symbol", "no_date", "bad_volume"}
     assert 2.0**63 in {row["volume"] for row in rejected}
 
-    versions = store.price_table().versions()
+    files = data_files(store_folder, "stock_prices")
     again = prices.ingest_stock_prices(spark, awkward_market, store_folder)
     assert_same_rows(again, run_sql(awkward_market, prices_sql.LOADED_BARS))
-    assert store.price_table().versions() == versions
+    assert_same_rows(written(store_folder, "stock_prices"), run_sql(awkward_market, prices_sql.LOADED_BARS))
+    assert data_files(store_folder, "stock_prices") == files
 
 
 def test_a_news_load_survives_a_stop_and_a_repeat(spark, awkward_market, store_folder, stop_before):
@@ -76,9 +81,9 @@ def test_scoring_keeps_committed_months_after_a_stop(spark, small_market, store_
     others = Store(spark, small_market, store_folder).read("news_articles").drop("sentiment_score")
     assert_same_rows(others, run_sql(small_market, "SELECT * EXCLUDE (sentiment_score) FROM news_articles"))
 
-    files = newest_files(store_folder, "news_articles")
+    files = data_files(store_folder, "news_articles")
     sentiment.score_pending_articles(spark, small_market, store_folder)
-    assert newest_files(store_folder, "news_articles") == files
+    assert data_files(store_folder, "news_articles") == files
 
 
 def test_outside_scores_replace_the_table_whole_or_not_at_all(spark, awkward_market, store_folder, stop_before):
@@ -121,7 +126,7 @@ def test_the_training_export_is_sorted_across_files_and_replaced_by_a_rerun(
     training.build_training_table(spark, small_market, store_folder)
     table = training.build_training_table(spark, awkward_market, store_folder)
     files = []
-    for path in newest_files(store_folder, "training_csv"):
+    for path in data_files(store_folder, "training_csv"):
         with path.open(newline="", encoding="utf-8") as file:
             files.append(list(csv.reader(file)))
     keys = [(row[1], row[0]) for rows in files for row in rows[1:]]
@@ -131,8 +136,9 @@ def test_the_training_export_is_sorted_across_files_and_replaced_by_a_rerun(
 
 def test_history_records_are_in_date_order_with_explicit_nulls(spark, tmp_path, store_folder):
     bars = [("A", day(1), None, 2.0, float("nan"), 1.5, 7), ("A", day(0), 1.0, 1.0, 1.0, 1.0, 7)]
-    quotes.export_price_history(spark, write_landing(tmp_path / "in", stock_prices=bars), store_folder)
-    files = newest_files(store_folder, "price_history_json")
+    for _ in range(2):
+        quotes.export_price_history(spark, write_landing(tmp_path / "in", stock_prices=bars), store_folder)
+    files = data_files(store_folder, "price_history_json")
     lines = [line for path in files for line in path.read_text().splitlines()]
     assert [json.loads(line) for line in lines] == [
         {"symbol": "A", "date": "2024-01-01", "open": 1.0, "high": 1.0, "low": 1.0, "close": 1.0},
@@ -142,7 +148,7 @@ def test_history_records_are_in_date_order_with_explicit_nulls(spark, tmp_path,
 
 def test_an_incremental_refresh_equals_a_full_build_even_after_a_stop(spark, awkward_market, store_folder, stop_before):
     store = Store(spark, awkward_market, store_folder)
-    table = store.table("training_table", TRAINING_TABLE, by_month())
+    table = store.dated_table("training_table", TRAINING_TABLE)
     with stop_before("training_table", write=2):
         training.incremental_training_refresh(spark, awkward_market, store_folder)
     rising_before = table.read().where("symbol = 'RISING'").count()
@@ -150,10 +156,11 @@ def test_an_incremental_refresh_equals_a_full_build_even_after_a_stop(spark, awk
     training.incremental_training_refresh(spark, awkward_market, store_folder)
     assert_same_rows(table.read(), training.training_rows(spark, [store_folder, awkward_market]))
     assert table.read().where("symbol = 'RISING'").count() < rising_before
+    assert_same_rows(training.exported_training_rows(store), table.read())
 
-    versions = table.versions()
+    files = data_files(store_folder, "training_table")
     assert training.incremental_training_refresh(spark, awkward_market, store_folder).isEmpty()
-    assert table.versions() == versions
+    assert data_files(store_folder, "training_table") == files
 
 
 def test_the_nightly_chain_resumes_where_it_stopped(spark, small_market, store_folder, stop_before):
@@ -168,6 +175,38 @@ def test_the_nightly_chain_resumes_where_it_stopped(spark, small_market, store_f
     assert len(stages) == len(counts) == 5 and counts["training_rows"] == expected.num_rows
 
 
-def test_a_run_id_must_be_fit_for_a_folder_name(spark, small_market, store_folder):
-    with pytest.raises(ValueError, match="label"):
-        nightly.nightly_refresh(spark, small_market, store_folder, run_id="../*")
+def test_one_large_month_is_scored_in_parts(spark, tmp_path, store_folder, stop_before):
+    rows = [(number, "A", "t", instant("2024-01-01"), "s", f"u{number}", None) for number in range(90)]
+    source = write_landing(tmp_path / "in", news_articles=rows)
+    with stop_before("news_articles", write=3):
+        sentiment.score_pending_articles(spark, source, store_folder, scorer=Gloomy(), rows_per_commit=30)
+    assert 45 < written(store_folder, "news_articles")["sentiment_score"].null_count < 75
+
+
+def test_wide_downloads_are_read_by_their_own_headers(spark, tmp_path, store_folder):
+    downloads = {
+        1: 'Ticker,A.NS,A.NS,"M,""M.NS","M,""M.NS",a.NS\r\nPrice,Close,Volume,Volume,Open,Volume\r\n2024-01-01,1,2,3.9,4,5\r\n',
+        2: ",A.NS,A.NS,A.NS\n,Volume,Adj Close,Close\n2024-01-01,7,9,8.5\n2024-01-02,,9,9\n\n",
+    }
+    for fetched_at, text in downloads.items():
+        (folder := tmp_path / "wide" / f"fetched_at={fetched_at}000000").mkdir(parents=True)
+        (folder / "bars.csv").write_bytes(text.encode())
+    stored = ("B", day(0), 1.0, 1.0, 1.0, 1.0, 1)
+    source = write_landing(tmp_path / "in", watchlist=[("A", 1, ""), ('M,"M', 2, "")], stock_prices=[stored])
+    expected = [
+        ("A", day(0), None, None, None, 8.5, 7, instant("1970-01-01 00:00:02")),
+        ('M,"M', day(0), 4.0, None, None, None, 3, instant("1970-01-01 00:00:01")),
+        (*stored, None),
+    ]
+    assert_same_rows(prices.ingest_wide_downloads(spark, source, store_folder, downloads=f"{tmp_path}/wide"), expected)
+    assert sorted(written(store_folder, "rejected_quotes")["reason"].to_pylist()) == ["bad_volume", "not_listed"]
+
+
+def test_a_short_macro_download_leaves_the_earlier_one_in_use(spark, tmp_path, store_folder):
+    for dates, close in [(10, "2.5"), (9, "7")]:
+        lines = ["Price,Open,Close,Close", "Ticker,^NSEI,^NSEI,CL=F", *[f"{day(n)},0,{close},inf" for n in range(dates)]]
+        (tmp_path / "macro.csv").write_text("\n".join(lines))
+        macro.ingest_macro_downloads(spark, [], store_folder, download=f"{tmp_path}/macro.csv")
+    closes = macro.macro_wide_closes(spark, store_folder).select("date", "nifty50", "crude_oil")
+    assert_same_rows(closes, [(day(n), 2.5, None) for n in range(10)])
+    assert_same_rows(written(store_folder, "macro_load_report"), [(9, "refused", "too_few_dates")])

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from marketflow import cli
+from marketflow.models import headlines
 from marketflow.operators import coverage as coverage_operators
 from marketflow.operators import lookups
 from marketflow.operators.prices import validate_quotes
@@ -15,6 +16,7 @@ from marketflow.plans import (
     prices,
     prices_sql,
     quotes,
+    quotes_sql,
     risk,
     sentiment,
     sentiment_sql,
@@ -44,6 +46,7 @@ def plan_of(settings, capsys):
         (indicators.rsi_warmup_variants, 1),
         (indicators.compound_returns, 1),
         (sentiment.daily_sentiment, 1),
+        (sentiment.classify_headlines, 0),
         (news.parse_feed_entries, 1),
         (intraday.session_candles, 2),
         (quotes.day_change_board, 3),
@@ -82,6 +85,7 @@ def checked_quotes(spark, source):
 )
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, awkward_market, plan_of, monkeypatch, plan, statement):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(headlines, "MAX_INLINE_WORDS", 1)
     rows = plan(spark, awkward_market)
     assert "_salt" in plan_of(rows) and "Broadcast" not in plan_of(rows)
     assert_same_rows(rows, run_sql(awkward_market, statement))
@@ -91,6 +95,15 @@ def test_indicators_read_only_the_close(spark, small_market, plan_of):
     assert "struct<symbol:string,date:date,close:double>" in plan_of(indicators.relative_strength(spark, small_market))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_the_live_history_scans_one_year_and_one_session(spark, awkward_market, plan_of, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    history = quotes.stitched_history(spark, awkward_market)
+    pushed = "".join(re.findall(r"PushedFilters: \[.*?\]", plan_of(history)))
+    assert "GreaterThan(date," in pushed and "GreaterThanOrEqual(ts," in pushed
+    assert_same_rows(history, run_sql(awkward_market, quotes_sql.STITCHED_HISTORY))
+
+
 def test_a_trailing_period_reaches_the_scan(spark, small_market, plan_of):
     recent = coverage_operators.trailing_period(read_table(spark, small_market, "minute_bars"), "ts", day(0), days=1)
     assert re.search(r"PushedFilters: \[IsNotNull\(ts\), GreaterThanOrEqual\(ts,.*LessThan\(ts,", plan_of(recent))

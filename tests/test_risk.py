@@ -55,6 +55,14 @@ def test_paths_compound_from_the_displayed_price_and_the_cone_holds_their_percen
         np.testing.assert_allclose(cone[name], np.quantile(prices, share, axis=1).ravel(), rtol=1e-9)
 
 
+def test_the_cone_widens_with_the_square_root_of_time(spark):
+    starts = spark.createDataFrame([(f"S{n}", 100.0, 0.002 + n / 2500) for n in range(100)], STARTS)
+    cone = risk.cone(risk.price_paths(starts)).where("step > 0").join(starts, "symbol").toPandas()
+    spread = cone.volatility * np.sqrt(cone.step)
+    assert (np.log(cone.p95 / cone.p05) / (3.29 * spread)).groupby(cone.step).mean().between(0.85, 1.05).all()
+    assert (np.log(cone.p50 / cone.price) / spread).groupby(cone.step).mean().between(-0.25, 0.15).all()
+
+
 def test_zero_volatility_gives_a_flat_cone(spark):
     starts = spark.createDataFrame([("A", 100.1, 0.0), ("B", None, 0.1), ("C", 1.0, None)], STARTS)
     cone = risk.cone(risk.price_paths(starts))

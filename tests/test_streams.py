@@ -1,13 +1,17 @@
 """Streams give their batch results across stops, repeats and late data."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from marketflow.plans import intraday_sql, news_sql, prices_sql, sentiment_sql
-from marketflow.sources.store import Store
-from marketflow.streaming import minutes, news, polls, prices, results_sql
+from marketflow.plans.news import ingest_news_feeds
+from marketflow.plans.prices import ingest_stock_prices
+from marketflow.streaming import changes, minutes, news, polls, prices, results_sql
 from marketflow.streaming.runner import Intake
-from tests.support import assert_same_rows, day, instant, landed_table, run_sql, write_landing
+from tests.awkward_rows import rss, rss_item
+from tests.support import assert_same_rows, day, instant, landed_table, run_sql, write_landing, written
 
 NOON = instant("2025-06-17 06:30")
 
@@ -16,10 +20,10 @@ NOON = instant("2025-06-17 06:30")
     ("job", "table", "write", "statement"),
     [
         (polls.stream_price_guard, "refused_polls", 2, results_sql.GUARDED_ARRIVALS),
-        (polls.stream_quote_cache, "quote_cache_carry", 2, results_sql.QUOTE_SNAPSHOTS),
+        (polls.stream_quote_cache, "quote_snapshot_changes", 2, results_sql.QUOTE_SNAPSHOTS),
         (polls.stream_macro_cache, "macro_cache_carry", 1, results_sql.MACRO_ANSWERS),
-        (minutes.stream_session_candles, "session_candles", 2, intraday_sql.SESSION_CANDLES),
-        (news.stream_daily_sentiment, "daily_sentiment", 2, sentiment_sql.DAILY_SENTIMENT),
+        (minutes.stream_session_candles, "session_candle_changes", 2, intraday_sql.SESSION_CANDLES),
+        (news.stream_daily_sentiment, "daily_sentiment_changes", 2, sentiment_sql.DAILY_SENTIMENT),
     ],
     ids=["guard", "quote_cache", "macro_cache", "candles", "sentiment"],
 )
@@ -38,7 +42,7 @@ def test_streamed_articles_reach_the_table_once_after_a_stop(spark, small_market
         news.stream_news_ingest(spark, small_market, store_folder, intake=intake)
     added = news.stream_news_ingest(spark, small_market, store_folder, intake=intake)
     assert_same_rows(added, run_sql(small_market, results_sql.SCORED_ARRIVALS))
-    stored = Store(spark, small_market, store_folder).read("news_articles").select("id", "url")
+    stored = spark.read.parquet(f"{store_folder}/news_articles").select("id", "url")
     assert_same_rows(stored, run_sql(small_market, news_sql.LOADED_ARTICLES).select(["id", "url"]))
 
 
@@ -94,3 +98,66 @@ def test_the_guard_remembers_a_symbol_through_batches_without_it(deliver):
     verdicts = deliver(polls.stream_price_guard, "quote_polls", [first, failed], [failed, other], [first, late, jump])
     expected = [(1, "A", "accepted", 100.0), (2, "A", "failed", 100.0), (3, "B", "accepted", 7.0)]
     assert_same_rows(verdicts, [*expected, (4, "A", "late", 100.0), (5, "A", "rejected", 100.0)])
+
+
+def land(inbox: Path, name: str, table: str, rows: list) -> Intake:
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(landed_table(table, rows), inbox / f"{name}.parquet")
+    return Intake(str(inbox), batch_bytes=1)
+
+
+def test_interleaved_files_are_all_judged_and_later_stragglers_set_aside(spark, tmp_path, store_folder):
+    source, inbox = write_landing(tmp_path / "landing"), tmp_path / "inbox"
+    for first in (10, 11):
+        intake = land(inbox, str(first), "quote_polls", [(seq, "A", NOON, 9.0, None) for seq in range(first, 110, 2)])
+    assert polls.stream_price_guard(spark, source, store_folder, intake=intake).count() == 100
+    land(inbox, "late", "quote_polls", [(seq, "A", NOON, 9.0, None) for seq in (5, 109, 110)])
+    assert polls.stream_price_guard(spark, source, store_folder, intake=intake).count() == 101
+    skipped = written(store_folder, "price_guard_skipped").select(["seq", "reason"])
+    assert_same_rows(skipped, [(5, "repeat_or_out_of_order"), (109, "repeat")])
+
+
+def test_a_batch_writes_only_its_own_symbols_and_state_outlives_restating(deliver, store_folder, monkeypatch):
+    monkeypatch.setattr(changes, "RESTATE_EVERY", 2)
+    deliveries = [[(1, "A", NOON, 1.0, None), (2, "B", NOON, 2.0, None)]]
+    deliveries += [[(seq, symbol, NOON, 5.0, None)] for seq, symbol in enumerate("AAB", 3)]
+    snapshots = deliver(polls.stream_quote_cache, "quote_polls", *deliveries)
+    assert_same_rows(snapshots, [("A", 1.0, NOON, 1, 2, 0, 0), ("B", 2.0, NOON, 1, 1, 0, 0)])
+    for table in ("quote_snapshot_changes", "quote_cache_carry"):
+        assert [written(store_folder, f"{table}/batch={n}")["symbol"].to_pylist() for n in (1, 3)] == [["A"], ["B"]]
+
+
+def test_stream_state_is_kept_on_disk(deliver, store_folder):
+    deliver(news.stream_daily_sentiment, "news_articles", [(1, "A", "t", NOON, "s", "u", 0.5)])
+    assert "RocksDBStateStoreProvider" in Path(store_folder, "checkpoints/daily_sentiment/offsets/0").read_text()
+
+
+@pytest.mark.parametrize("stop", [("price_changes", 1), ("stock_prices", 2), ("stock_prices", 2, 0)], ids=str)
+def test_a_price_load_between_a_stop_and_a_restart_loses_no_bar(spark, tmp_path, store_folder, stop_before, stop):
+    def download(number: int) -> list:
+        return [(number, NOON, day(number), [{"ticker": "A.NS", "close": float(number), "volume": 1.0}])]
+
+    source = write_landing(tmp_path / "landing", watchlist=[("A", 1, "")], quote_frames=download(2))
+    intake = land(tmp_path / "inbox", "first", "quote_frames", download(1))
+    with stop_before(*stop):
+        prices.stream_price_upserts(spark, source, store_folder, intake=intake)
+    ingest_stock_prices(spark, source, store_folder)
+    table = prices.stream_price_upserts(spark, source, store_folder, intake=intake)
+    assert_same_rows(table.select("date", "close"), [(day(1), 1.0), (day(2), 2.0)])
+
+
+@pytest.mark.parametrize(
+    "stop", [("feed_entry_log", 1), ("article_arrivals", 1), ("news_articles", 2), ("news_articles", 2, 1)], ids=str
+)
+def test_a_news_load_between_a_stop_and_a_restart_doubles_no_article(spark, tmp_path, store_folder, stop_before, stop):
+    def feed(number: int, *links: str) -> list:
+        return [(number, "A", NOON, rss(*[rss_item(link=link) for link in links]))]
+
+    source = write_landing(tmp_path / "landing", news_feeds=feed(2, "both", "loaded"))
+    intake = land(tmp_path / "inbox", "first", "news_feeds", feed(1, "both", "streamed"))
+    with stop_before(*stop):
+        news.stream_news_ingest(spark, source, store_folder, intake=intake)
+    ingest_news_feeds(spark, source, store_folder)
+    news.stream_news_ingest(spark, source, store_folder, intake=intake)
+    stored = written(store_folder, "news_articles").to_pydict()
+    assert sorted(stored["url"]) == ["both", "loaded", "streamed"] and len(set(stored["id"])) == 3

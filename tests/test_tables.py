@@ -1,4 +1,4 @@
-"""File formats, the landing folder and versioned tables."""
+"""File formats, the landing folder and the store's tables."""
 
 from datetime import date
 from pathlib import Path
@@ -12,11 +12,11 @@ from marketflow.plans.storage import compact_store
 from marketflow.schemas import BAR_KEY, STOCK_PRICES
 from marketflow.session import CHECKPOINT_SETTING, fresh_folder, shared_folder
 from marketflow.sources.database import read_database_table
-from marketflow.sources.files import FORMAT_OPTIONS, file_writer
+from marketflow.sources.files import FORMAT_OPTIONS, write_files
 from marketflow.sources.landing import read_bar_files, read_table
-from marketflow.sources.store import Store, by_month
-from marketflow.sources.tables import Table
-from tests.support import assert_same_rows, day, instant, write_landing
+from marketflow.sources.scratch import Scratch
+from marketflow.sources.store import PERIOD_SETTING, Store
+from tests.support import assert_same_rows, data_files, day, instant, write_landing
 
 
 def bar(symbol: str, number: int, close: float) -> tuple:
@@ -24,8 +24,8 @@ def bar(symbol: str, number: int, close: float) -> tuple:
 
 
 @pytest.fixture
-def table(spark, frame, tmp_path):
-    prices = Table(spark, str(tmp_path / "prices"), STOCK_PRICES, by_month())
+def table(spark, frame, store_folder):
+    prices = Store(spark, [], store_folder).price_table(create=False)
     prices.overwrite(frame("stock_prices", [bar("A", 0, 10.0), bar("A", 40, 11.0), bar("B", 40, 20.0)]))
     return prices
 
@@ -35,12 +35,29 @@ def test_any_symbol_and_value_survives_a_file(spark, frame, tmp_path, file_forma
     symbols = ["", " a ", '""', 'a"', '"a', 'a\\"', "a\r\nb", "symbol", *' "\\,\n\r\t#\0', "\N{BYTE ORDER MARK}"]
     rows = [(symbol, day(0), 0.1 + 0.2, 1e-300, None, 1.7e308, -(2**63)) for symbol in symbols]
     rows.append(("OLD", date(1500, 3, 1), None, None, None, None, None))
-    file_writer(frame("stock_prices", rows), file_format).save(str(tmp_path / "bars"))
+    write_files(frame("stock_prices", rows), str(tmp_path / "bars"), file_format)
     assert_same_rows(read_bar_files(spark, str(tmp_path / "bars"), file_format), rows)
 
 
+def test_csv_without_line_breaks_in_values_is_split_among_tasks(spark, frame, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 500})
+    rows = [bar(symbol, number, 1.0) for symbol in ["", " a ", '"a', "symbol", *' "\\,\t#\0'] for number in range(9)]
+    write_files(frame("stock_prices", rows).coalesce(1), str(tmp_path / "bars"), "csv")
+    bars = read_bar_files(spark, str(tmp_path / "bars"), "csv")
+    assert bars.select(F.spark_partition_id()).distinct().count() > 3
+    assert_same_rows(bars, rows)
+
+
+def test_csv_may_end_its_lines_in_any_way_but_not_reorder_its_columns(spark, tmp_path):
+    for name, prices in {"sound": "open,high,low,close", "swapped": "close,high,low,open"}.items():
+        (tmp_path / name).write_bytes(f"symbol,date,{prices},volume\r\nA,2024-01-01,1,2,3,4,5\r\n".encode())
+    assert_same_rows(read_bar_files(spark, str(tmp_path / "sound"), "csv"), [("A", day(0), 1.0, 2.0, 3.0, 4.0, 5)])
+    with pytest.raises(Exception, match="swapped"):
+        read_bar_files(spark, str(tmp_path / "swapped"), "csv").collect()
+
+
 def test_tables_may_land_in_any_format_and_only_some_may_be_missing(spark, frame, tmp_path):
-    file_writer(frame("watchlist", [("A", 1, "A, Ltd")]), "csv").save(str(tmp_path / "watchlist.csv"))
+    write_files(frame("watchlist", [("A", 1, "A, Ltd")]), str(tmp_path / "watchlist.csv"), "csv")
     assert_same_rows(read_table(spark, str(tmp_path), "watchlist"), [("A", 1, "A, Ltd")])
     assert read_table(spark, str(tmp_path), "minute_bars").isEmpty()
     with pytest.raises(FileNotFoundError, match="stock_prices"):
@@ -69,13 +86,33 @@ def test_a_database_table_is_read_by_ranges_and_its_times_count_as_utc(spark):
     assert ranges.items() <= session.read.load.call_args.kwargs.items()
 
 
-def test_an_upsert_rewrites_only_the_months_it_touches(frame, table):
-    earlier = table.read()
-    table.upsert(frame("stock_prices", [bar("A", 40, 12.0), bar("A", 70, 13.0)]), BAR_KEY)
-    assert_same_rows(table.read(), [bar("A", 0, 10.0), bar("A", 40, 12.0), bar("A", 70, 13.0), bar("B", 40, 20.0)])
-    assert sorted(path.name for path in Path(table.newest()).glob("month=*")) == ["month=202402", "month=202403"]
-    assert earlier.count() == 3
-    assert table.superseded_folders() == ["00000001-full/month=202402"]
+UPDATES = [bar("A", 40, 12.0), bar("A", 70, 13.0)]
+UPDATED = [bar("A", 0, 10.0), *UPDATES, bar("B", 40, 20.0)]
+
+
+def test_an_upsert_rewrites_only_the_months_it_touches_and_any_reader_sees_it(spark, frame, table, store_folder):
+    january = data_files(store_folder, "stock_prices/month=202401")
+    table.upsert(frame("stock_prices", UPDATES), BAR_KEY)
+    assert_same_rows(table.read(), UPDATED)
+    assert_same_rows(spark.read.parquet(f"{store_folder}/stock_prices").drop("month"), UPDATED)
+    assert data_files(store_folder, "stock_prices/month=202401") == january
+
+
+@pytest.mark.parametrize(("whole", "moved"), [(True, 0), (False, 0), (False, 1), (False, 2)])
+def test_the_next_writer_finishes_a_stopped_commit(spark, frame, table, store_folder, stop_before, whole, moved):
+    with stop_before("stock_prices", moved=moved):
+        if whole:
+            table.overwrite(frame("stock_prices", UPDATED))
+        table.upsert(frame("stock_prices", UPDATES), BAR_KEY)
+    with pytest.raises(OSError, match="being replaced"):
+        read_table(spark, store_folder, "stock_prices")
+    assert_same_rows(Store(spark, [], store_folder).price_table().read(), UPDATED)
+
+
+def test_a_table_keeps_the_period_that_it_was_created_with(spark, frame, table, store_folder, tmp_path, settings):
+    settings({PERIOD_SETTING: "day"})
+    assert Store(spark, [], store_folder).price_table().partitions() == [202401, 202402]
+    assert Store(spark, store_folder, str(tmp_path / "daily")).price_table().partitions() == [20240101, 20240210]
 
 
 def test_a_partition_can_be_emptied(frame, table):
@@ -93,21 +130,23 @@ def test_a_failed_write_leaves_the_table_whole(frame, table):
 
 
 def test_compaction_keeps_the_rows_and_only_names_what_can_go(spark, frame, tmp_path, store_folder):
-    source = write_landing(tmp_path / "in", stock_prices=[bar("A", 0, 1.0)])
-    prices = Store(spark, source, store_folder).price_table()
-    for rows in ([bar("B", 0, 2.0)], []):
-        prices.append(frame("stock_prices", rows))
-    superseded = [Path(row.folder) for row in compact_store(spark, source, store_folder).collect()]
-    assert [path.name for path in superseded] == ["00000001-full", "00000002-append", "00000003-append"]
-    assert all(path.exists() for path in superseded)
-    assert_same_rows(prices.read(), [bar("A", 0, 1.0), bar("B", 0, 2.0)])
-    assert len(prices.read().inputFiles()) == 1
-
-
-def test_a_labelled_write_happens_once(frame, table):
-    for label in ("run-1", "run-1", "1"):
-        table.append(frame("stock_prices", [bar("C", 40, 1.0)]), label)
-    assert table.read().where("symbol = 'C'").count() == 2
+    rows = [(number, "A", "t", instant("2024-01-01"), "s", f"u{number}", 0.5) for number in range(3)]
+    source = write_landing(tmp_path / "in", news_articles=rows[:1])
+    articles = Store(spark, source, store_folder).article_table()
+    for added in (rows[1:2], [], rows[2:]):
+        articles.append(frame("news_articles", added))
+    unused = [Path(row.folder) for row in compact_store(spark, source, store_folder).collect()]
+    assert sum(len(list(path.rglob("part-*"))) for path in unused) == 3
+    assert_same_rows(articles.read(), rows)
+    assert len(data_files(store_folder, "news_articles")) == 1
+
+
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with Scratch(spark) as scratch:
+        table = scratch.table(spark.range(5))
+        files = [Path(name.removeprefix("file://")) for name in table.inputFiles()]
+        assert table.count() == 5 and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
 
 
 def test_scratch_space_and_checkpoints_are_under_the_configured_folder():
