@@ -4,100 +4,73 @@ Both directions are one pass over the rows without a shuffle. A task cuts its te
 chunk once and gathers the ids with Arrow, so the merge loop runs per distinct word and not per occurrence.
 """
 
-import heapq
 import json
 import os
 import re
-from collections.abc import Callable, Iterator, Mapping
+from array import array
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from marketflow.llm.columns import whole_text
+from marketflow.llm.pretokenizer import BYTE_OF_CHARACTER, check_supported, word_splitter
 from marketflow.llm.words import offsets_of, slices_by_weight, small_batches
 
-CACHED_WORDS = 2**18
+CACHED_WORDS = 340_000
 _LONGEST_CACHED = 64
 _DECODED_AT_ONCE = 2**20
 
-# Preparation steps that give the same pieces for a whole text as for its chunks.
-_LOCAL_STEPS = {"Sequence", "NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel"}
+# Stands for a symbol that has been merged away, and for the space beyond both ends of a word.
+_GONE = -1
 
 # The bytes with which no white space character starts in UTF-8.
 _STARTS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
 
-def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> tuple[int, ...]:
+def merge_symbols(symbols: list[int], ranks: Sequence[Mapping[int, int]], products: Sequence[int]) -> list[int]:
     """Merge neighbouring symbols, lowest rank first and then leftmost, until no pair has a rank.
 
-    ``merges`` maps a pair to its rank and its merged symbol. The symbols form a doubly linked list and the pairs wait
-    in a heap. A merge leaves the entries of its old neighbours there; they are recognised as stale when they come up.
-    So a word of n symbols takes O(n log n).
+    ``ranks[left][right]`` is a pair's rank, from 1, and ``products[rank]`` its merged symbol; the last entry of
+    ``ranks`` must be empty. The symbols form a doubly linked list and the pairs wait in a heap. A merge leaves the
+    entries of its old neighbours there; they are recognised as stale when they come up. So n symbols take O(n log n).
     """
     end = len(symbols)
-    symbols = [*symbols, None]
-    before, after = list(range(-1, end)), list(range(1, end + 2))
-    queue = [(merge, left) for left in range(end - 1) if (merge := merges.get((symbols[left], symbols[left + 1])))]
-    heapq.heapify(queue)
+    symbols = [*symbols, _GONE]
+    before, after = [*range(-1, end)], [*range(1, end + 2)]
+    queue = [(rank, left) for left in range(end - 1) if (rank := ranks[symbols[left]].get(symbols[left + 1]))]
+    heapify(queue)
     while queue:
-        merge, left = heapq.heappop(queue)
+        rank, left = heappop(queue)
         right = after[left]
-        if merges.get((symbols[left], symbols[right])) != merge:
+        if ranks[symbols[left]].get(symbols[right]) != rank:
             continue
-        symbols[left], symbols[right] = merge[1], None
+        symbols[left] = merged = products[rank]
+        symbols[right] = _GONE
         previous, following = before[left], after[right]
         after[left], before[following] = following, left
-        if earlier := merges.get((symbols[previous], symbols[left])):
-            heapq.heappush(queue, (earlier, previous))
-        if later := merges.get((symbols[left], symbols[following])):
-            heapq.heappush(queue, (later, left))
-    return tuple([symbol for symbol in symbols if symbol is not None])
-
-
-def _byte_of_character() -> dict[str, int]:
-    """Byte-level vocabularies spell a printable Latin-1 byte as itself, and the other bytes from U+0100 on."""
-    printable = [byte for byte in range(256) if byte != 0x20 and chr(byte).isprintable()]
-    others = sorted(set(range(256)) - set(printable))
-    return {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(others)}
-
-
-def _check_supported(spec: dict) -> None:
-    steps = [step for step in (spec["normalizer"], spec["pre_tokenizer"]) if step]
-    for step in steps:
-        steps.extend(step.get("normalizers", []) + step.get("pretokenizers", []))
-    kinds, model = {step["type"] for step in steps}, spec["model"]
-    unsupported = {
-        "a model other than byte-level BPE": model["type"] != "BPE" or "ByteLevel" not in kinds,
-        "dropout, word prefixes or whole-word lookup": any(
-            map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        ),
-        "steps that depend on the start of the text": kinds - _LOCAL_STEPS
-        or any(step.get("add_prefix_space") for step in steps),
-        "added tokens that depend on their surroundings": any(
-            " " in token["content"] or any(map(token.get, ("single_word", "lstrip", "rstrip", "normalized")))
-            for token in spec["added_tokens"]
-        ),
-        "a decoder other than the byte-level one": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
-    }
-    if found := [feature for feature, present in unsupported.items() if present]:
-        raise ValueError(f"the tokenizer has {' and '.join(found)}")
+        if rank := ranks[symbols[previous]].get(merged):
+            heappush(queue, (rank, previous))
+        if rank := ranks[merged].get(symbols[following]):
+            heappush(queue, (rank, left))
+    return [symbol for symbol in symbols if symbol != _GONE]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A byte-level BPE tokenizer. Its size is that of its file, whatever the corpus."""
 
-    ids: dict[str, int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    inner_ids: list[int]
+    final_ids: list[int]
+    ranks: list[dict[int, int]]
+    products: list[int]
     special: dict[str, int]
-    word_end: str
-    preparation: str
+    preparation: dict
     spellings: pa.Array
     separator: bytes
 
@@ -109,62 +82,67 @@ class Vocabulary:
         """
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
             spec = json.load(file)
-        _check_supported(spec)
+        check_supported(spec)
         model, ids = spec["model"], spec["model"]["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        byte_of = _byte_of_character()
-        spelled = {
-            token_id: bytes(map(byte_of.get, token)) if spec["decoder"] and token not in special else token.encode()
-            for token, token_id in (ids | special).items()
-        }
-        preparation = {step: spec[step] for step in ("normalizer", "pre_tokenizer")}
+        spelled = {token_id: token.encode() for token, token_id in (ids | special).items()}
+        if spec["decoder"]:
+            spelled |= {ids[token]: bytes(map(BYTE_OF_CHARACTER.get, token)) for token in ids.keys() - special.keys()}
+        ranks, products = [{} for _ in range(max(spelled) + 2)], [_GONE]
+        for left, right in pairs:
+            ranks[ids[left]][ids[right]] = len(products)
+            products.append(ids[left + right])
+        alphabet = sorted(BYTE_OF_CHARACTER, key=BYTE_OF_CHARACTER.get)
         return cls(
-            ids=ids,
-            merges={(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)},
+            inner_ids=[ids[character] for character in alphabet],
+            final_ids=[ids[character + (model.get("end_of_word_suffix") or "")] for character in alphabet],
+            ranks=ranks,
+            products=products,
             special=special,
-            word_end=model.get("end_of_word_suffix") or "",
-            preparation=json.dumps(preparation | {"model": {"type": "BPE", "vocab": {}, "merges": []}}),
+            preparation={step: spec[step] for step in ("normalizer", "pre_tokenizer")},
             spellings=pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary()),
             separator=b"" if spec["decoder"] else b" ",
         )
 
 
-def _cached(encode: Callable[[str], tuple]) -> Callable[[str], tuple]:
-    """Remember recent results, but only for short inputs, so that the cache is bounded in bytes as well."""
-    remembered = lru_cache(CACHED_WORDS)(encode)
-    return lambda text: remembered(text) if len(text) <= _LONGEST_CACHED else encode(text)
+class _Cache(dict):
+    """Computes what it lacks. It keeps only short keys and starts afresh when full, so its size is bounded."""
 
+    def __init__(self, compute: Callable):
+        self._compute = compute
 
-def _chunk_encoder(vocabulary: Vocabulary) -> Callable[[str], tuple]:
-    """A function from a chunk of text to its ids.
+    def __missing__(self, key: str | bytes) -> bytes:
+        value = self._compute(key)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        if len(key) <= _LONGEST_CACHED:
+            self[key] = value
+        return value
 
-    The file's normalizer and split pattern run in the ``tokenizers`` library, because they are defined by the Unicode
-    tables it was built with, which differ from Python's in some 6,000 characters. That library is given no merges.
-    """
-    steps = Tokenizer.from_str(vocabulary.preparation)
-    normalize = steps.normalizer.normalize_str if steps.normalizer else str
-    split = steps.pre_tokenizer.pre_tokenize_str
-    longest_first = sorted(vocabulary.special, key=len, reverse=True)
-    around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    @_cached
-    def encode_word(word: str) -> tuple:
-        symbols = map(vocabulary.ids.get, [*word[:-1], word[-1] + vocabulary.word_end])
-        return merge_symbols([symbol for symbol in symbols if symbol is not None], vocabulary.merges)
-
-    @_cached
-    def encode_chunk(chunk: str) -> tuple:
-        ids = []
-        for part in around_special.split(chunk):
-            if part in vocabulary.special:
-                ids.append(vocabulary.special[part])
-            else:
-                for word, _ in split(normalize(part)):
-                    ids += encode_word(word)
-        return tuple(ids)
-
-    return encode_chunk
+
+def _chunk_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
+    """A function from a chunk of text to its ids, packed as 32-bit integers."""
+    split, inner_id = word_splitter(vocabulary.preparation), vocabulary.inner_ids.__getitem__
+    special = {token: array("i", [token_id]).tobytes() for token, token_id in vocabulary.special.items()}
+    any_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
+
+    def encode_word(word: bytes) -> bytes:
+        symbols = [*map(inner_id, word)]
+        symbols[-1] = vocabulary.final_ids[word[-1]]
+        return array("i", merge_symbols(symbols, vocabulary.ranks, vocabulary.products)).tobytes()
+
+    word_ids = _Cache(encode_word).__getitem__
+
+    def encode_plain(text: str) -> bytes:
+        return b"".join(map(word_ids, split(text)))
+
+    def encode_chunk(chunk: str) -> bytes:
+        if any_special.search(chunk):
+            return b"".join(special.get(part) or encode_plain(part) for part in any_special.split(chunk))
+        return encode_plain(chunk)
+
+    return _Cache(encode_chunk).__getitem__
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -195,7 +173,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
             chunks, text_offsets = _chunks(texts)
             coded = chunks.dictionary_encode()
             distinct = list(map(encode_chunk, coded.dictionary.to_numpy(zero_copy_only=False)))
-            ids = pa.array(distinct, pa.list_(pa.int32())).take(coded.indices)
+            offsets = offsets_of(np.fromiter(map(len, distinct), np.int64) // 4)
+            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(distinct), np.int32)).take(coded.indices)
             yield pa.ListArray.from_arrays(ids.offsets.take(text_offsets), ids.values)
 
     return docs.withColumn(output, token_ids(whole_text(text)))
