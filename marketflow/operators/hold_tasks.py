@@ -161,8 +161,8 @@ def _judge_batch(rule: HoldRule, before: Seam, batch: pa.RecordBatch) -> tuple[l
     streaks = np.where(holds, rejections - rejections[held] + (held == 0) * before.held.streak, 0)
     columns = [pa.array([*cases, REJECTED]).take(outcomes)]
     columns += [*(pa.array(column[held], mask=~holds) for column in (seqs, times, values)), pa.array(streaks)]
-    after = Seam(before.previous_slice, names[-1].as_py(), latest[-1], Held(*(held[-1].as_py() for held in columns[1:])))
-    return [column[1:] for column in columns], after
+    last_held = Held(*(column[-1].as_py() for column in columns[1:]))
+    return [column[1:] for column in columns], Seam(before.previous_slice, names[-1].as_py(), latest[-1], last_held)
 
 
 def judge_slice(rule: HoldRule, seams: Mapping[int, Seam], batches: Batches) -> Batches:
@@ -268,13 +268,14 @@ def _summarize_piece(rule: HoldRule, piece: pa.Table, latest_before: int) -> dic
 
 
 def _outline(rule: HoldRule, openers: pa.StructArray) -> pa.StructArray:
-    """Stand-ins without exits, of which one is accepted whenever an opener is: each band's extremes at its last time."""
+    """Each band's extremes at its last time, without exits. One of these is accepted whenever an opener is."""
     if rule.reset_after is not None:
         return openers
     polls = pd.DataFrame({name: openers.field(name).to_numpy() for name in ("time", "value")})
     bands = polls.groupby(rule.bands(polls["value"].to_numpy()) if rule.jump_limit else np.zeros(len(polls)))
     times, values = np.tile(bands["time"].max(), 2), np.append(bands["value"].min(), bands["value"].max())
-    return pa.StructArray.from_arrays([times, values, pa.nulls(len(times), openers.type["exit"].type)], openers.type.names)
+    exits = pa.nulls(len(times), openers.type["exit"].type)
+    return pa.StructArray.from_arrays([times, values, exits], openers.type.names)
 
 
 def summarize_slice(rule: HoldRule, seams: Mapping[int, Seam], batches: Batches) -> Batches:

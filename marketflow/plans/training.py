@@ -58,9 +58,9 @@ def incremental_training_refresh(
     """Load the landed downloads, rewrite only the ``training_table`` rows that they can affect, and return those rows.
 
     ``training_refresh_progress`` names the last entry of the price change log that the table includes. A refresh thus
-    also catches up on loads that other jobs made, and a repeated one finds nothing to do. After any change, the table is
-    exported to ``training_csv`` for the trainers. Changes to news or macro data are not tracked; ``rebuild`` takes them
-    in by first building the table anew.
+    also catches up on loads that other jobs made, and a repeated one finds nothing to do. After any change, the table
+    is exported to ``training_csv`` for the trainers. Changes to news or macro data are not tracked; ``rebuild`` takes
+    them in by first building the table anew.
     """
     store = Store(spark, source, output)
     table, log = store.dated_table("training_table", TRAINING_TABLE), change_log(store)

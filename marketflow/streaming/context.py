@@ -97,7 +97,9 @@ def stream_live_context(
             lambda: _take_closes(store, closes),
             lambda: candles.add(minutes, batch).select("symbol"),
         )
-        bars = store.bars() if affects_all else store.bars().join(quoted.union(ticked).distinct(), "symbol", "left_semi")
+        bars = store.bars()
+        if not affects_all:
+            bars = bars.join(quoted.union(ticked).distinct(), "symbol", "left_semi")
         newest = quotes.standings(quotes.stitch(bars, candles.before(batch + 1).dropna(subset="date")))
         scored = model.score(quotes.live_inputs(newest, macro.snapshot(closes)))
         live.write(scored.withColumns({**signal_columns(), "bars": F.col("bars").cast("long")}), batch)

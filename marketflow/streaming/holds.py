@@ -37,9 +37,10 @@ def judge_batch(store: Store, name: str, rule: HoldRule, polls: DataFrame, batch
 
     new = placed.where(~behind).select(polls.columns).distinct().withColumn("is_new", F.lit(True))
     restored = before.select("symbol", F.inline(F.array("held", "seen"))).dropna(subset="seq")
+    both = new.unionByName(restored, allowMissingColumns=True)
     judged, _ = concurrently(
         store.spark,
-        lambda: materialize(hold_last_accepted(new.unionByName(restored, allowMissingColumns=True), rule, ARRIVAL_ORDER)),
+        lambda: materialize(hold_last_accepted(both, rule, ARRIVAL_ORDER)),
         lambda: BatchTable(store, f"{name}_skipped", skipped.schema).write(skipped, batch),
     )
     held = F.max(F.struct("held_seq", "held_ts", "held_value")).cast(_POLL)

@@ -47,7 +47,8 @@ def changed_candles(store: Store, name: str, bars: DataFrame, batch: int) -> Dat
         lambda: bars.agg(F.collect_set(day), F.min("symbol"), F.max("symbol")).first(),
     )
     nearby = minutes.read(days).where(F.col("symbol").between(first, last)).withColumn("day", day)
-    return session_candles(nearby.join(bars.select("symbol", day.alias("day")).distinct(), ["symbol", "day"], "left_semi"))
+    sessions = bars.select("symbol", day.alias("day")).distinct()
+    return session_candles(nearby.join(sessions, ["symbol", "day"], "left_semi"))
 
 
 class GuardedCandles(SymbolState):
@@ -60,7 +61,8 @@ class GuardedCandles(SymbolState):
     def add(self, bars: DataFrame, batch: int) -> DataFrame:
         """Take in a batch of minute bars, and return the new rows of its symbols."""
         polls = bars.withColumn("value", finite("close"))
-        judged, kept = judge_batch(self._store, self._name, holds.PRICE_GUARD, polls, batch), F.col("outcome") == ACCEPTED
+        judged = judge_batch(self._store, self._name, holds.PRICE_GUARD, polls, batch)
+        kept = F.col("outcome") == ACCEPTED
         dropped = judged.groupBy("symbol").agg(F.count_if(~kept).alias("dropped_bars"))
         touched = changed_candles(self._store, self._name, judged.where(kept), batch).withColumn("is_new", F.lit(True))
         rows = touched.unionByName(self.before(batch, dropped), True).unionByName(dropped, True)

@@ -39,7 +39,7 @@ def stream_news_ingest(
 
     The article table itself remembers which urls are known; a watermark would forget old ones. Which feed brought
     each article is kept in ``article_arrivals``, and every entry with its status in ``feed_entry_log``. Articles
-    are checked against the table and numbered as they are appended, so a load between a stop and a restart doubles none.
+    are checked against the table and numbered as they are appended, so a load during a stop doubles none.
     """
     store = Store(spark, source, output)
     scorer = scorer or supplied_scorer(spark, source)
@@ -66,8 +66,8 @@ def stream_daily_sentiment(
 ) -> DataFrame:
     """Follow a stream of scored articles, and return the mean score per symbol and day.
 
-    Each batch writes the days that it changed to ``daily_sentiment_changes``. No watermark is set, so an article updates
-    its day however late it comes; the state is three numbers per day.
+    Each batch writes the days that it changed to ``daily_sentiment_changes``. No watermark is set, so an article
+    updates its day however late it comes; the state is three numbers per day.
     """
     store = Store(spark, source, output)
     changes = BatchTable(store, "daily_sentiment_changes", _DAILY_MEANS)

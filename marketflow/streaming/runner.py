@@ -105,7 +105,8 @@ def _deliveries(store: Store, tables: Sequence[str], replay: str, batches: int)
 
     The tables are cut once, in parallel. A replay that was stopped first finishes what it had delivered.
     """
-    waiting, folder = StoreFolder(store.spark, store.root, f"{replay}/waiting"), Folder(store.spark, f"{store.root}/{replay}")
+    waiting = StoreFolder(store.spark, store.root, f"{replay}/waiting")
+    folder = Folder(store.spark, f"{store.root}/{replay}")
     if waiting.exists():
         yield
     else:

@@ -90,7 +90,7 @@ def many_slices(settings):
 
 @pytest.fixture
 def stop_before():
-    """Makes the code in a ``with`` block die in the n-th write to a table: before it is staged, or while it is moved."""
+    """Makes a ``with`` block die in the n-th write to a table: before it is staged, or while it is moved."""
 
     @contextmanager
     def stop(table: str, write: int = 1, moved: int | None = None):

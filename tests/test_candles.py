@@ -15,4 +15,6 @@ def test_a_candle_is_set_against_the_official_bar_of_its_date(spark, tmp_path):
     ]
     bars = [("A", day(0), 100.0, 103.0, 98.0, 100.0, 40), ("B", day(0), 50.0, 55.0, 40.0, 50.0, 0)]
     report = candle_reconciliation(spark, write_landing(tmp_path, minute_bars=minutes, stock_prices=bars))
-    assert_same_rows(report, [("A", day(0), 102.0, 100.0, 0.02, 0.75, False), ("B", day(0), 45.0, 50.0, -0.1, None, True)])
+    assert_same_rows(
+        report, [("A", day(0), 102.0, 100.0, 0.02, 0.75, False), ("B", day(0), 45.0, 50.0, -0.1, None, True)]
+    )

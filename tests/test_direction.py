@@ -18,7 +18,17 @@ from marketflow.models.direction import BoostSettings, DirectionModel
 from marketflow.models.scaling import FeatureScaler
 from marketflow.operators import labels, macro, ordering, quotes
 from marketflow.operators.sentiment import daily_means
-from marketflow.plans import direction, direction_sql, forecast, prices_sql, quotes_sql, risk, risk_sql, serving, training_sql
+from marketflow.plans import (
+    direction,
+    direction_sql,
+    forecast,
+    prices_sql,
+    quotes_sql,
+    risk,
+    risk_sql,
+    serving,
+    training_sql,
+)
 from marketflow.plans.quotes import current_quotes, live_features
 from marketflow.schemas import MODEL_FEATURES
 from marketflow.streaming import minutes as minute_streams
@@ -207,7 +217,9 @@ def guarded_market(awkward_market, tmp_path) -> tuple[str, dict]:
     return guarded, dropped
 
 
-def test_streamed_signals_equal_batch_signals_on_the_kept_bars(spark, awkward_market, served, guarded_market, stop_before):
+def test_streamed_signals_equal_batch_signals_on_the_kept_bars(
+    spark, awkward_market, served, guarded_market, stop_before
+):
     guarded, dropped = guarded_market
     folder, intake = served[0], Intake(replay_batches=2)
     with stop_before("signal_changes", write=2):
@@ -266,7 +278,9 @@ def test_every_job_defaults_to_the_full_number_of_trees():
 
 def test_the_model_does_not_depend_on_the_number_of_cores(spark):
     features = [f"rand({seed}) AS {name}" for seed, name in enumerate(MODEL_FEATURES)]
-    rows = spark.range(80_000).selectExpr("string(id) AS symbol", "DATE '2024-01-01' AS date", "id % 2 AS target", *features)
+    rows = spark.range(80_000).selectExpr(
+        "string(id) AS symbol", "DATE '2024-01-01' AS date", "id % 2 AS target", *features
+    )
     scaler, fitted = FeatureScaler.fit(rows), set()
     for cores in (2, 4):
         with mock.patch.object(SparkContext, "defaultParallelism", cores):
@@ -293,7 +307,8 @@ def test_the_whole_chain_runs_twenty_trials_and_serves_what_it_saved(spark, smal
     counts = f"SELECT symbol, count(*), max(date) FROM ({training_sql.TRAINING_TABLE_AFTER_LOADS}) GROUP BY symbol"
     assert_same_rows(rows.filter(pc.field("training_rows") > 0).select(range(3)), run_sql(small_market, counts))
     for job, column in [(serving.live_signals, "confidence"), (forecast.forecast_next_close, "forecast_close")]:
-        assert_same_rows(job(spark, small_market, store_folder).select("symbol", column).dropna(), rows.select(["symbol", column]).drop_null())
+        served_later = job(spark, small_market, store_folder).select("symbol", column).dropna()
+        assert_same_rows(served_later, rows.select(["symbol", column]).drop_null())
 
     with mock.patch.object(DirectionModel, "fit", wraps=DirectionModel.fit) as fit:
         direction.signal_calibration(spark, small_market, store_folder)

@@ -137,7 +137,9 @@ def test_hot_symbols_spread_over_many_slices(frame, many_slices, rule, order):
     assert_same_rows(judged.select(["seq", "outcome", "held_seq"]), expected)
 
 
-@pytest.mark.parametrize(("rule", "seconds"), [(holds.MACRO_CACHE, 50), (holds.QUOTE_CACHE, 50), (holds.QUOTE_CACHE, 150)])
+@pytest.mark.parametrize(
+    ("rule", "seconds"), [(holds.MACRO_CACHE, 50), (holds.QUOTE_CACHE, 50), (holds.QUOTE_CACHE, 150)]
+)
 def test_no_single_task_sees_much_of_a_densely_polled_key(spark, settings, rule, seconds):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 20})
     polls = [(seq, seq * seconds * 10, 100.0 + seq % 7) for seq in range(100_000)]
@@ -151,7 +153,9 @@ def test_no_single_task_sees_much_of_a_densely_polled_key(spark, settings, rule,
     with mock.patch.object(holds, "_relay", measured):
         judged = holds.hold_last_accepted(spark.range(100_000).selectExpr(*columns), rule, holds.ARRIVAL_ORDER)
     assert len(relayed) <= 2 + seconds // 60 and max(relayed) < 10_000
-    assert sorted(zip(*judged.select("seq", "outcome", "held_seq").toArrow().to_pydict().values())) == plain_loop(rule, polls)
+    assert sorted(
+        zip(*judged.select("seq", "outcome", "held_seq").toArrow().to_pydict().values())
+    ) == plain_loop(rule, polls)
 
 
 def test_the_cache_serves_old_data_when_a_refresh_fails(frame):

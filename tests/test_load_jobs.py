@@ -4,7 +4,6 @@ import csv
 import json
 
 import pyarrow.compute as pc
-import pytest
 from pyspark.sql import functions as F
 
 from marketflow.plans import (
@@ -185,7 +184,8 @@ def test_one_large_month_is_scored_in_parts(spark, tmp_path, store_folder, stop_
 
 def test_wide_downloads_are_read_by_their_own_headers(spark, tmp_path, store_folder):
     downloads = {
-        1: 'Ticker,A.NS,A.NS,"M,""M.NS","M,""M.NS",a.NS\r\nPrice,Close,Volume,Volume,Open,Volume\r\n2024-01-01,1,2,3.9,4,5\r\n',
+        1: 'Ticker,A.NS,A.NS,"M,""M.NS","M,""M.NS",a.NS\r\n'
+        "Price,Close,Volume,Volume,Open,Volume\r\n2024-01-01,1,2,3.9,4,5\r\n",
         2: ",A.NS,A.NS,A.NS\n,Volume,Adj Close,Close\n2024-01-01,7,9,8.5\n2024-01-02,,9,9\n\n",
     }
     for fetched_at, text in downloads.items():
@@ -204,7 +204,9 @@ def test_wide_downloads_are_read_by_their_own_headers(spark, tmp_path, store_fol
 
 def test_a_short_macro_download_leaves_the_earlier_one_in_use(spark, tmp_path, store_folder):
     for dates, close in [(10, "2.5"), (9, "7")]:
-        lines = ["Price,Open,Close,Close", "Ticker,^NSEI,^NSEI,CL=F", *[f"{day(n)},0,{close},inf" for n in range(dates)]]
+        lines = [
+            "Price,Open,Close,Close", "Ticker,^NSEI,^NSEI,CL=F", *[f"{day(n)},0,{close},inf" for n in range(dates)]
+        ]
         (tmp_path / "macro.csv").write_text("\n".join(lines))
         macro.ingest_macro_downloads(spark, [], store_folder, download=f"{tmp_path}/macro.csv")
     closes = macro.macro_wide_closes(spark, store_folder).select("date", "nifty50", "crude_oil")
