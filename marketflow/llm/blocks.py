@@ -91,7 +91,8 @@ def compare_blocks(members: DataFrame, pairs: DataFrame, compare: Comparison, sc
     )
     within = blocks.where(F.size("items") > 1).select(F.col("items").alias("left_items"))
     both = between.unionByName(within, allowMissingColumns=True)
-    return scratch.table(both.mapInArrow(partial(_compare_pairs, compare=compare), "node long, links long, reaches long"))
+    compared = both.mapInArrow(partial(_compare_pairs, compare=compare), "node long, links long, reaches long")
+    return scratch.table(compared)
 
 
 def item_classes(items: DataFrame, compared: DataFrame, scratch: Scratch) -> DataFrame:

@@ -70,8 +70,8 @@ def near_duplicate_vectors(
     neither do vectors of different lengths.
 
     Returns per input row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
-    reachable by links, its own included) and ``kept`` (that id is its own). Rows count separately even if they repeat an
-    id or have none. Other columns are ignored.
+    reachable by links, its own included) and ``kept`` (that id is its own). Rows count separately even if they repeat
+    an id or have none. Other columns are ignored.
     """
     if not (0 < cosine <= 1 and 0 < recall < 1):
         raise ValueError("cosine must lie in (0, 1] and recall in (0, 1)")

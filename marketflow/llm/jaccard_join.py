@@ -68,7 +68,8 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
             sets = shingle_sets(batch, width)
             digests = pa.array([xxhash.xxh3_128_digest(one) if len(one) else None for one in sets], pa.binary())
             probes = _as_lists([one[one & 255 < probed_below] for one in sets])
-            yield pa.StructArray.from_arrays([list(map(len, sets)), digests, probes], ["n_shingles", "digest", "probes"])
+            sizes = pa.array(map(len, sets), pa.int64())
+            yield pa.StructArray.from_arrays([sizes, digests, probes], ["n_shingles", "digest", "probes"])
 
     return texts.select("doc_id", "text_key", profile("text").alias("set")).select("doc_id", "text_key", "set.*")
 
@@ -145,7 +146,8 @@ def _candidate_blocks(members: DataFrame, percent: int, boundary: int | None, sc
     )
     if boundary is None:
         by_magnitude = blocks.groupBy(F.pow(2, F.ceil(F.log2("width"))).cast("long"))
-        boundary = cheapest_boundary(by_magnitude.agg(F.expr("sum(width * (width - 1) / 2)"), F.sum("scanned")).collect())
+        costs = by_magnitude.agg(F.expr("sum(width * (width - 1) / 2)"), F.sum("scanned"))
+        boundary = cheapest_boundary(costs.collect())
 
     # A set that can link through a single shingle has no subset of two to offer, and so counts as heavy.
     light = (F.col("width") <= boundary) & (_needed_overlap("smallest", percent) > 1)

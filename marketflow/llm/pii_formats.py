@@ -151,7 +151,8 @@ def _secret(key: bytes, text: str) -> str | None:
     """A value of letters alone is taken for prose. Hexadecimal values stay hexadecimal."""
     if not _digits(text):
         return None
-    return _permute_text(key, "secret", text, _HEX_CLASSES if set(text) <= set(string.hexdigits) else _CHARACTER_CLASSES)
+    is_hexadecimal = set(text) <= set(string.hexdigits)
+    return _permute_text(key, "secret", text, _HEX_CLASSES if is_hexadecimal else _CHARACTER_CLASSES)
 
 
 # Kind: the pattern of a value, and its replacement. Where several patterns start at one place, the first one counts.

@@ -92,7 +92,8 @@ def scorer(model: Weights) -> partial:
     Mean and output layer are linear, so each vector is reduced to its effect on the log odds before any text is read.
     """
     towards_one = np.array([-1, 1], np.float32)
-    return partial(_scores, evidence=model["vectors"] @ (model["output"] @ towards_one), bias=model["bias"] @ towards_one)
+    evidence = model["vectors"] @ (model["output"] @ towards_one)
+    return partial(_scores, evidence=evidence, bias=model["bias"] @ towards_one)
 
 
 def fit_quality(

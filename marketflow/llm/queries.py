@@ -113,7 +113,8 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str) -> Weights:
     """The quality classifier, fitted on the labels that are not held out."""
-    return quality.fit_quality(read_corpus_table(spark, folder, "documents"), _training_labels(spark, folder, "quality"))
+    docs = read_corpus_table(spark, folder, "documents")
+    return quality.fit_quality(docs, _training_labels(spark, folder, "quality"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}),
+    "documents": pa.schema(
+        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+    ),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"}),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
     "embeddings": pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"}),

@@ -63,7 +63,8 @@ def test_the_sample_is_bounded_whole_and_independent_of_the_layout(spark):
     everything = fit_on_sample(docs, labels, remember, 1000, 10**6, 0)
     assert sorted(zip(everything["texts"], everything["labels"])) == [(f"{n:010}", n % 2) for n in range(1, 60)]
     for bounds in [(20, 10**6), (1000, 205)]:
-        assert list(fit_on_sample(docs.repartition(3), labels, remember, *bounds, 0)["texts"]) == list(everything["texts"][:20])
+        bounded = fit_on_sample(docs.repartition(3), labels, remember, *bounds, 0)
+        assert list(bounded["texts"]) == list(everything["texts"][:20])
 
 
 @pytest.mark.parametrize(

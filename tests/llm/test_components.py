@@ -13,7 +13,8 @@ from tests.llm.support import smallest_reachable
 def test_union_find_handles_chains_stars_loops_and_nulls(spark):
     chance = random.Random(1)
     shuffled = chance.sample(range(1000, 1060), 60)
-    links = [(n, n + 1) for n in range(-50, 50)] + list(zip(shuffled, shuffled[1:])) + [(900, n) for n in range(500, 700)]
+    links = [(n, n + 1) for n in range(-50, 50)] + list(zip(shuffled, shuffled[1:]))
+    links += [(900, n) for n in range(500, 700)]
     expected = smallest_reachable({node for link in links for node in link}, links)
     with Scratch(spark) as scratch:
         table = spark.createDataFrame([*links, *links[:9], (7777, 7777), (None, 3)], "a long, b long")

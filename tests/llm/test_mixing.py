@@ -54,7 +54,8 @@ def test_each_source_gives_its_target_to_the_word(docs, mix):
     order = ["", "B", "a", "mute", "é", "￮", "😀", None]
     targets = dict(zip(order, reshared([sizes[source] for source in order], [3, 1, 2, 3, 1, 2, 3, 1])))
     assert len(rows) == docs.count() and all(0 <= row.taken <= 2 * row.size for row in rows)
-    assert {(row.source, row.source_size, row.target) for row in rows} == {(s, sizes[s], float(targets[s])) for s in order}
+    expected = {(source, sizes[source], float(targets[source])) for source in order}
+    assert {(row.source, row.source_size, row.target) for row in rows} == expected
     assert all(sum(row.taken for row in rows if row.source == source) == round(targets[source]) for source in order)
 
 

@@ -55,7 +55,8 @@ def test_equal_values_stay_linked_across_documents_and_spellings_but_not_keys(sp
     for kind in ("card", "iban", "phone", "email"):
         assert len({re.sub(r"\W", "", new[value]).lower()[-10:] for value in VALUES[kind][:2]}) == 1
     layouts = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%B %d, %Y", "%d %b %Y"]
-    assert len({datetime.strptime(new[value], layout) for value, layout in zip(VALUES["date"] + values[-2:], layouts)}) == 1
+    dates = [new[value] for value in VALUES["date"] + values[-2:]]
+    assert len(set(map(datetime.strptime, dates, layouts))) == 1
     assert not {row.text for row in pseudonyms(spark, values, b"another key made up")} & set(new.values())
 
 
@@ -66,7 +67,8 @@ def test_everything_else_stays(spark):
 
 
 def test_values_are_found_side_by_side_and_at_the_end_of_a_long_text(spark):
-    tail = '+1 (826) 555-0181 192.0.2.1 2020 4111 1111 1111 1111!! TOKEN = "0123456789abcdef"### password=hunter2hunter2'
+    tail = "+1 (826) 555-0181 192.0.2.1 2020 4111 1111 1111 1111!! "
+    tail += 'TOKEN = "0123456789abcdef"### password=hunter2hunter2'
     (row,) = pseudonyms(spark, ["word " * 200_000 + tail])
     assert [span.kind for span in row.pii_spans] == ["phone", "ip_address", "card", "secret", "secret"]
     assert shape(row.text[-len(tail) :]) == shape(tail) and " 2020 " in row.text and "hunter2" not in row.text

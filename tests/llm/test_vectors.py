@@ -33,14 +33,18 @@ def folder(tmp_path_factory) -> str:
 def test_the_search_is_exact_in_one_block_and_in_many(spark, folder):
     expected = corpus_sql(folder, queries_sql.NEAREST_EMBEDDINGS)
     assert_same_rows(queries.nearest_embeddings(spark, folder), expected)
-    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").withColumn("vector", top_k.integer_vector("embedding", 64))
-    assert_same_rows(top_k.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 20, block_values=640), expected)
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    vectors = vectors.withColumn("vector", top_k.integer_vector("embedding", 64))
+    assert_same_rows(
+        top_k.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 20, block_values=640), expected
+    )
 
 
 def test_the_search_takes_odd_rows_and_scores_beyond_double_precision(spark):
     large = 2**30 + 1
-    rows = [(1, [large, 1]), (1, [large, 1]), (2, [large, 0]), (3, [large, 1]), (4, [-1]), (5, []), (6, [2**40]), (None, [9])]
-    vectors = spark.createDataFrame([*rows, (7, [1, None])], "vec_id long, vector array<long>").withColumn("block", F.lit(""))
+    rows = [(1, [large, 1]), (1, [large, 1]), (2, [large, 0]), (3, [large, 1]), (4, [-1]), (5, [])]
+    rows += [(6, [2**40]), (None, [9]), (7, [1, None])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>").withColumn("block", F.lit(""))
     expected = [(1, 1, 3, large**2 + 1), (1, 2, 2, large**2), (1, 3, 5, 0), (1, 4, 4, -large)]
     assert_same_rows(top_k.top_inner_products(vectors, vectors.where("vec_id = 1"), 9), expected)
     assert_same_rows(top_k.top_inner_products(vectors, vectors.where("vec_id = 1"), 1), expected[:1])
@@ -51,7 +55,8 @@ def test_reading_stops_once_the_result_is_certain():
     chance = np.random.default_rng(9)
     asked, exact = chance.integers(-20, 20, (10, 16)), chance.integers(-20, 20, (5000, 16))
     distances = -asked @ exact.T
-    lower, upper = distances - chance.uniform(0, 200, distances.shape), distances + chance.uniform(0, 2000, distances.shape)
+    lower = distances - chance.uniform(0, 200, distances.shape)
+    upper = distances + chance.uniform(0, 2000, distances.shape)
     places, _, reads = top_k.read_until_certain(asked, exact, lower, upper, 5)
     assert (places == np.argsort(distances, kind="stable")[:, :5]).all() and reads < distances.size / 100
 
@@ -83,7 +88,7 @@ def test_dedup_finds_the_links_of_brute_force(spark, folder, monkeypatch):
 
 
 def test_dedup_counts_rows_whatever_their_ids_and_keeps_lengths_apart(spark):
-    rows = [(3, [1.0, 0.0]), (3, [1.0, 0.0]), (None, [2.0, 0.1]), (1, [1.0, 0.0, 0.0]), (2, []), (None, None), (8, [4.0])]
-    found = embedding_dedup.near_duplicate_vectors(table(spark, "embeddings", [*rows, (9, [5.0])]))
+    rows = [(3, [1.0, 0.0]), (3, [1.0, 0.0]), (None, [2.0, 0.1]), (1, [1.0, 0.0, 0.0]), (2, []), (None, None)]
+    found = embedding_dedup.near_duplicate_vectors(table(spark, "embeddings", [*rows, (8, [4.0]), (9, [5.0])]))
     linked = [(3, 2, 3, True), (3, 2, 3, True), (None, 2, 3, False), (8, 1, 8, True), (9, 1, 8, False)]
     assert_same_rows(found, [*linked, (1, 0, 1, True), (2, 0, 2, True), (None, 0, None, True)])

@@ -44,7 +44,8 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
     for _ in range(2):
         (result,) = warc.normalise_archives(paths, folder).collect()
     assert len(list(Path(folder).iterdir())) == 2
-    content, index = Path(result.path).read_bytes(), map(json.loads, Path(f"{result.path}.index").read_text().splitlines())
+    content = Path(result.path).read_bytes()
+    index = map(json.loads, Path(f"{result.path}.index").read_text().splitlines())
     assert [gzip.decompress(content[at["offset"] :][: at["length"]]) for at in index] == records
     assert (result.records, result.bytes, gzip.decompress(content)) == (3, len(content), b"".join(records))
 
@@ -54,7 +55,8 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
 
 # These archives are deliberately corrupted for the test.
 @pytest.mark.parametrize(
-    "content", [gzip.compress(record("resource", b"abcdefghij")[:-8]), gzip.compress(b"hello\n"), gzip.compress(b"")[:-3]]
+    "content",
+    [gzip.compress(record("resource", b"abcdefghij")[:-8]), gzip.compress(b"hello\n"), gzip.compress(b"")[:-3]],
 )
 def test_a_damaged_archive_is_named_and_leaves_no_output(spark, tmp_path, content):
     (tmp_path / "bad.warc.gz").write_bytes(content)
