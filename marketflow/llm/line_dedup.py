@@ -1,7 +1,7 @@
 """Remove lines that repeat across a corpus, exactly or nearly. DataFrame operations alone.
 
 1. Each distinct line gets a MinHash signature over all its character shingles, cut into bands.
-2. Lines that share a band are candidates. Each is verified against the bucket's most frequent line, its leader, which
+2. Lines that share a band are candidates. Each is verified against the likely centre of its bucket, the leader, which
    settles a group of n near copies with n comparisons.
 3. Lines that did not end up in their leader's component are verified against the rest of their bucket. So the
    components are those that verifying every candidate pair would give.
@@ -15,35 +15,45 @@ Lines with few shingles fill the bins too unevenly for that, so short lines are
 
 import random
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.columns import keyed_rows
 from marketflow.llm.components import find_roots, replace_by_root
-from marketflow.llm.tiles import in_shared_buckets, meet_in_buckets
+from marketflow.llm.tiles import crowds, meet_in_buckets
 from marketflow.operators.lookups import broadcast_if_small
-from marketflow.session import materialize, spread
+from marketflow.session import changed_settings, materialize, spread
 from marketflow.sources.scratch import Scratch
 
 BANDS, BAND_ROWS = 12, 4
 SHORT_LINE_SHINGLES, SHORT_LINE_SIGNATURES = 48, 4
 
-_BITMAP_WORDS = 8
+_BITMAP_WORDS = 16
+_PLACE_BYTES = 100
 _BLANKS = " \t\r\x0b\x0c"
 
+# Room for all bins of a task in the aggregate's first-level hash map, which every shingle probes.
+_LARGE_HASH_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+
 
 def _lines_of(text: str) -> Column:
     return F.split(F.make_valid_utf8(text), "\n")
 
 
+def _trimmed(line: Column) -> Column:
+    """``btrim`` walks the whole line, so it is kept for the few lines that need it."""
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+
+
 def _occurrences(docs: DataFrame) -> DataFrame:
     """Every line that is not blank. ``line_id`` and ``check`` are two independent hashes of its trimmed text."""
     return (
         keyed_rows(docs)
         .select("row.doc_id", "row_key", F.posexplode(_lines_of("row.text")).alias("position", "line"))
-        .withColumn("line", F.btrim("line", F.lit(_BLANKS)))
+        .withColumn("line", _trimmed(F.col("line")))
         .where(F.col("line") != "")
         .withColumns({"line_id": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
     )
@@ -75,20 +85,23 @@ def _permuted(hashes: str, band: int) -> Column:
 
 
 def _signatures(lines: DataFrame, width: int) -> DataFrame:
-    """``line_id``, ``copies`` and the ``buckets`` of one signature. All aggregates share one partitioning by line."""
+    """``line_id``, ``copies``, ``length`` and the ``buckets`` of one signature, after a single shuffle by line."""
     distinct = lines.groupBy("line_id").agg(F.count("*").alias("copies"), F.min("line").alias("line"))
     signatures = F.when(F.length("line") - width < SHORT_LINE_SHINGLES, SHORT_LINE_SIGNATURES).otherwise(1)
+    # Every shingle looks up its group, so all that belongs to a signature travels in one number, with room for a bin.
+    packed = F.expr(f"(least(copies, {2**24 - 1}) << 39) | (bigint(length(line)) << 8) | (signature << 4)")
     shingles = (
         distinct.withColumn("signature", F.explode(F.sequence(F.lit(1), signatures)))
-        .withColumn("points", _code_points("line"))
+        .withColumns({"points": _code_points("line"), "packed": packed})
         .withColumn("start", F.explode(_shingle_starts("points", width)))
         .withColumn("hash", F.xxhash64("signature", F.substring("points", F.col("start"), 4 * width)))
     )
-    minima = shingles.groupBy("line_id", "copies", "signature", F.col("hash").bitwiseAND(BAND_ROWS - 1)).agg(
+    minima = shingles.groupBy("line_id", F.expr(f"packed | (hash & {BAND_ROWS - 1})").alias("bin")).agg(
         *(F.min(_permuted("hash", band)).alias(f"band_{band}") for band in range(BANDS))
     )
-    buckets = F.array(*(F.bit_xor(F.xxhash64(f"band_{band}")) for band in range(BANDS)))
-    return minima.groupBy("line_id", "copies", "signature").agg(buckets.alias("buckets")).drop("signature")
+    buckets = F.array(*(F.bit_xor(F.xxhash64(f"band_{band}")) for band in range(BANDS))).alias("buckets")
+    signed = minima.groupBy("line_id", F.expr("bin & ~15").alias("packed")).agg(buckets)
+    return signed.selectExpr("line_id", "packed >> 39 AS copies", f"(packed >> 8) & {2**31 - 1} AS length", "buckets")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -107,7 +120,7 @@ def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
     """Per line, its number of shingles and a bitmap in which each of them flips one bit."""
     shingles = texts.select("line_id", F.explode(_shingle_set("line", width)).alias("hash"))
     word, bit = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(hash & 63))")
-    flips = [F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(f"bits_{place}") for place in range(_BITMAP_WORDS)]
+    flips = [F.bit_xor(F.when(word == at, bit).otherwise(0)).alias(f"bits_{at}") for at in range(_BITMAP_WORDS)]
     return shingles.groupBy("line_id").agg(F.count("*").alias("size"), *flips)
 
 
@@ -128,12 +141,24 @@ def _unsettled_pairs(members: DataFrame, texts: DataFrame, width: int, percent:
     return pairs.select(F.least("l.line_id", "r.line_id"), F.greatest("l.line_id", "r.line_id"))
 
 
+def _centrality() -> Column:
+    """Orders a bucket's lines by how likely the others are similar to them. It affects the cost and not the result.
+
+    Variants of one line gather around a spelling that dominates them. Without one, the lines share a passage, and the
+    shortest has the least text of its own.
+    """
+    dominance = F.when(F.col("copies") >= F.sqrt("crowd"), F.col("copies"))
+    return F.struct(dominance.alias("dominance"), (-F.col("length")).alias("brevity"), "line_id")
+
+
 def _line_roots(lines: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     """``line_id``, ``check`` and the ``root`` of its component, for every line that has a candidate."""
-    signatures = scratch.table(_signatures(lines, width))
-    shared = scratch.table(in_shared_buckets(signatures.select("line_id", "copies", F.explode("buckets").alias("bucket"))))
-    leaders = shared.groupBy("bucket").agg(F.max(F.struct("copies", "line_id"))["line_id"].alias("leader"))
-    members = scratch.table(shared.join(leaders, "bucket").where("line_id <> leader").drop("copies"))
+    with changed_settings(scratch.spark, _LARGE_HASH_MAP):
+        signatures = scratch.table(_signatures(lines, width))
+    entries = signatures.select("line_id", "copies", "length", F.explode("buckets").alias("bucket"))
+    shared = scratch.table(entries.join(broadcast_if_small(scratch.table(crowds(entries))), "bucket"))
+    leaders = shared.groupBy("bucket").agg(F.max(_centrality())["line_id"].alias("leader"))
+    members = scratch.table(shared.join(leaders, "bucket").where("line_id <> leader").drop("copies", "length"))
 
     wanted = broadcast_if_small(scratch.table(shared.select("line_id").distinct()))
     spellings = lines.join(wanted, "line_id").groupBy("line_id").agg(F.min("line").alias("line"))
@@ -150,13 +175,14 @@ def _line_roots(lines: DataFrame, width: int, percent: int, scratch: Scratch) ->
 
 def _repeats(lines: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """Per document that loses lines, their positions as ``removed``."""
-    component = F.struct(F.coalesce("root", "line_id").alias("id"), F.when(F.isnull("root"), F.col("check")).alias("own"))
+    own_check = F.when(F.isnull("root"), F.col("check"))
+    component = F.struct(F.coalesce("root", "line_id").alias("id"), own_check.alias("check"))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "position")
-    placed = scratch.table(
-        lines.drop("line").join(roots, ["line_id", "check"], "left").select(component.alias("component"), place.alias("place"))
-    )
+    rooted = lines.join(broadcast_if_small(scratch.table(roots)), ["line_id", "check"], "left")
+    placed = scratch.table(rooted.select(component.alias("component"), place.alias("place")))
     firsts = placed.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    later = placed.join(firsts.where("copies > 1"), "component").where("place > first")
+    repeated = broadcast_if_small(scratch.table(firsts.where("copies > 1")), _PLACE_BYTES)
+    later = placed.join(repeated, "component").where("place > first")
     return later.groupBy("place.row_key").agg(F.collect_set("place.position").alias("removed"))
 
 
