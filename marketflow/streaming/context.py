@@ -26,6 +26,7 @@ from marketflow.schemas import (
 from marketflow.session import concurrently, materialize
 from marketflow.sources.landing import Source
 from marketflow.sources.store import Store
+from marketflow.sources.tables import Table
 from marketflow.streaming.changes import BatchTable, SymbolState
 from marketflow.streaming.minutes import GuardedCandles
 from marketflow.streaming.runner import Intake, each_batch, run_stream
@@ -61,13 +62,12 @@ def _take_downloads(store: Store, frames: DataFrame, batch: int) -> DataFrame:
     return valid.select("symbol")
 
 
-def _take_closes(store: Store, closes: DataFrame) -> tuple[DataFrame, bool]:
-    """All macro closes so far, and whether this batch brought any. Four series make a small table."""
-    table, new = store.table("live_context_closes", MACRO_CLOSES), macro.tracked_closes(closes)
+def _take_closes(table: Table, closes: DataFrame) -> bool:
+    """Add macro closes to those so far, and say whether there were any. Four series make a small table."""
+    new, key = macro.tracked_closes(closes), ["series", "date"]
     if arrived := not new.isEmpty():
-        key = ["series", "date"]
         table.overwrite(table.read().join(new, key, "left_anti").union(new.groupBy(key).agg(F.max("close"))))
-    return table.read(), arrived
+    return arrived
 
 
 def stream_live_context(
@@ -88,25 +88,28 @@ def stream_live_context(
     store = Store(spark, source, output)
     model = saved_direction_model(store, trees)
     candles, live = GuardedCandles(store, "live_context"), SymbolState(store, "live_context_changes", _LIVE_ROWS)
+    all_closes = store.table("live_context_closes", MACRO_CLOSES)
+
+    def rows_after(batch: int, symbols: DataFrame | None = None) -> DataFrame:
+        bars = store.bars() if symbols is None else store.bars().join(symbols, "symbol", "left_semi")
+        newest = quotes.standings(quotes.stitch(bars, candles.before(batch + 1, symbols).dropna(subset="date")))
+        scored = model.score(quotes.live_inputs(newest, macro.snapshot(all_closes.read())))
+        return scored.withColumns(signal_columns()).to(_LIVE_ROWS)
 
     def refresh(arrivals: DataFrame, batch: int) -> None:
         frames, closes, minutes = (arrivals.where(F.isnotnull(name)).select(f"{name}.*") for name in _INPUTS)
-        quoted, (closes, affects_all), ticked = concurrently(
+        quoted, new_closes, ticked = concurrently(
             spark,
             lambda: _take_downloads(store, frames, batch),
-            lambda: _take_closes(store, closes),
+            lambda: _take_closes(all_closes, closes),
             lambda: candles.add(minutes, batch).select("symbol"),
         )
-        bars = store.bars()
-        if not affects_all:
-            bars = bars.join(quoted.union(ticked).distinct(), "symbol", "left_semi")
-        newest = quotes.standings(quotes.stitch(bars, candles.before(batch + 1).dropna(subset="date")))
-        scored = model.score(quotes.live_inputs(newest, macro.snapshot(closes)))
-        live.write(scored.withColumns({**signal_columns(), "bars": F.col("bars").cast("long")}), batch)
+        affects_all = new_closes or batch == 0
+        live.write(rows_after(batch, None if affects_all else quoted.union(ticked).distinct()), batch)
 
     def together(*streams: DataFrame) -> DataStreamWriter:
         frames, closes, minutes = (rows.select(F.struct("*").alias(name)) for name, rows in zip(_INPUTS, streams))
         return each_batch(frames.unionByName(closes, True).unionByName(minutes, True), refresh)
 
     run_stream(store, _INPUTS, intake.undivided(), {"live_context": together})
-    return quotes.with_enough_bars(live.now()).drop("bars")
+    return quotes.with_enough_bars(live.now() if live.has_batch(0) else rows_after(-1)).drop("bars")

@@ -1,5 +1,7 @@
 """Running candles and live signals from a stream of minute bars."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +15,7 @@ from marketflow.operators.hold_tasks import ACCEPTED
 from marketflow.plans.direction import saved_direction_model
 from marketflow.schemas import BAR_KEY, DOUBLE, INSTANT, LONG, MINUTE_BARS, STOCK_PRICES, STRING, struct_of
 from marketflow.session import concurrently, materialize
+from marketflow.sources.files import small_table
 from marketflow.sources.landing import Source
 from marketflow.sources.store import Store
 from marketflow.streaming.changes import BatchTable, SymbolState
@@ -76,22 +79,20 @@ class _DailyContext:
     """The daily history as one row per symbol, and the macro snapshot; each worked out again only after a load."""
 
     def __init__(self, store: Store):
-        self._store, self._files = store, None
+        self._store, self.version = store, None
         self.refresh()
 
-    def refresh(self) -> bool:
-        """Take in any new daily bars or macro closes, and say whether there were some."""
+    def refresh(self) -> None:
+        """Take in any new daily bars or macro closes. ``version`` is a digest of their files' names."""
         bars, closes = self._store.bars(), self._store.read("macro_closes")
-        files = {*bars.inputFiles(), *closes.inputFiles()}
-        if files == self._files:
-            return False
-        self.official, self.snapshot = concurrently(
-            self._store.spark,
-            lambda: materialize(quotes.official_standings(bars)),
-            lambda: materialize(macro.snapshot(closes)),
-        )
-        self._files = files
-        return True
+        version = sha256("\n".join(sorted([*bars.inputFiles(), *closes.inputFiles()])).encode()).hexdigest()
+        if version != self.version:
+            self.official, self.snapshot = concurrently(
+                self._store.spark,
+                lambda: materialize(quotes.official_standings(bars)),
+                lambda: materialize(macro.snapshot(closes)),
+            )
+            self.version = version
 
 
 def stream_session_candles(
@@ -129,13 +130,16 @@ def stream_live_signals(
     store = Store(spark, source, output)
     model, daily = concurrently(spark, lambda: saved_direction_model(store, trees), lambda: _DailyContext(store))
     candles, signals = GuardedCandles(store, "live_signals"), SymbolState(store, "signal_changes", _SIGNALS)
+    scored_on = store.table("signal_context", struct_of(version=STRING))
 
     def refresh(bars: DataFrame, batch: int) -> None:
-        changed = candles.add(bars, batch)
-        if daily.refresh():
+        changed, _ = concurrently(spark, lambda: candles.add(bars, batch), daily.refresh)
+        if reloaded := scored_on.read().collect() != [(daily.version,)]:
             changed = candles.before(batch + 1)
         inputs = quotes.live_inputs(quotes.advance(daily.official, changed), daily.snapshot)
         signals.write(quotes.signal_board(changed.select("symbol", "dropped_bars"), model.score(inputs)), batch)
+        if reloaded:
+            scored_on.overwrite(small_table(spark, [(daily.version,)], scored_on.schema))
 
     run_stream(store, ["minute_bars"], intake.undivided(), {"live_signals": lambda bars: each_batch(bars, refresh)})
     return signals.now()

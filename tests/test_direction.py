@@ -255,6 +255,12 @@ def test_three_streams_end_at_the_features_of_their_final_data(
     assert_same_rows(streamed, expected.select(streamed.columns))
 
 
+def test_stored_history_gives_features_even_if_nothing_arrives(spark, tmp_path):
+    source = write_landing(tmp_path, stock_prices=[("A", day(n), 1.0, 1.0, 1.0, 2.0, 1) for n in range(50)])
+    rows = stream_live_context(spark, source).select("symbol", "price", "price_source", "prediction")
+    assert_same_rows(rows, [("A", 2.0, "daily", None)])
+
+
 def test_a_running_signal_stream_takes_in_a_load_of_daily_bars(spark, frame, tmp_path, store_folder):
     bars = [("A", day(n), 1.0, 1.0, 1.0, 1.0, 1) for n in range(50)]
     source, noon = write_landing(tmp_path / "in", stock_prices=bars), instant(f"{day(50)} 06:00")
