@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from marketflow.llm import bpe, embedding_dedup, jaccard_join, line_dedup, mixing, pii, quality, top_k, toxicity, warc
 from marketflow.llm.classifiers import Weights
 from marketflow.session import fresh_folder
-from marketflow.sources.files import Folder
 
 TOKENIZER = "word_bpe_49k.json"
 MIX_RECIPE = {"weights": (3, 1, 2), "budget": 1.5, "max_epochs": 2}
@@ -36,7 +35,6 @@ def archive_pages(spark: SparkSession, folder: str, output: str | None = None) -
     ``output`` must be unused, and is by default a new folder under the shared one.
     """
     output = output or fresh_folder(spark)
-    Folder(spark, output).make_folder("indexed")
     records = warc.page_records(read_corpus_table(spark, folder, "pages"), _UNKNOWN_FETCH_TIME)
     warc.normalise_archives(warc.write_archives(records, f"{output}/streams"), indexed := f"{output}/indexed")
     return warc.describe_pages(warc.read_records(warc.read_index(spark, indexed), indexed))

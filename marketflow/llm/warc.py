@@ -24,6 +24,7 @@ from marketflow.llm.warc_files import RECORD_END, new_file, open_file, read_bloc
 from marketflow.llm.words import BATCH_BYTES
 from marketflow.operators.lookups import broadcast_if_small
 from marketflow.session import materialize
+from marketflow.sources.files import Folder
 
 MIN_REVISIT_BYTES = 1000
 INDEX_SCHEMA = "archive string, offset long, length long, record_type string, record_id string, target_uri string"
@@ -94,6 +95,14 @@ def page_records(pages: DataFrame, fetched_at: str, min_revisit_bytes: int = MIN
     )
 
 
+def _claim(spark: SparkSession, folder: str) -> None:
+    """Create an output folder. It must hold nothing yet, so that a task only ever replaces its own earlier attempt."""
+    target = Folder(spark, folder)
+    if target.glob("*"):
+        raise FileExistsError(f"{folder} is not empty")
+    target.make_folder("")
+
+
 def _write_stream(batches: Iterator[pa.RecordBatch], folder: str, level: int) -> Iterator[pa.RecordBatch]:
     records = (record.as_buffer() for batch in batches for record in batch["record"])
     if (first := next(records, None)) is None:
@@ -109,6 +118,7 @@ def _write_stream(batches: Iterator[pa.RecordBatch], folder: str, level: int) ->
 
 def write_archives(records: DataFrame, folder: str, level: int = 1) -> DataFrame:
     """Write each partition of ``records`` into an unused folder as one gzip stream, and return each file's ``path``."""
+    _claim(records.sparkSession, folder)
     write = partial(_write_stream, folder=folder, level=level)
     return materialize(records.select("record").mapInArrow(write, "path string"))
 
@@ -139,11 +149,11 @@ def _normalise_file(source: str, folder: str, level: int) -> dict:
 
 
 def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
-    """Rewrite the gzip archives named in the column ``path`` into ``folder``, with one gzip member per record.
+    """Rewrite the gzip archives named in the column ``path`` into an unused folder, with one gzip member per record.
 
     Each archive is inflated once, as a stream, so neither its size nor that of a record matters to memory. Headers
     and blocks are copied byte for byte. Beside each new archive goes ``<name>.index``, JSON lines of ``INDEX_SCHEMA``.
-    A rerun replaces the same files. Null and repeated paths are skipped, and a damaged archive fails the job.
+    Null and repeated paths are skipped, and a damaged archive fails the job.
 
     Returns the ``source``, new ``path``, ``records`` and ``bytes`` of each archive.
     """
@@ -156,6 +166,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
                 except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
                     raise ValueError(f"{source} is damaged: {damage}") from damage
 
+    _claim(archives.sparkSession, folder)
     paths = archives.select("path").dropna().distinct()
     one_per_task = paths.repartitionByRange(max(1, paths.count()), "path")
     return materialize(one_per_task.mapInArrow(normalise, "source string, path string, records long, bytes long"))
