@@ -7,9 +7,9 @@
    components are those that verifying every candidate pair would give.
 4. Union-find joins the verified pairs, and only the first line of each component stays.
 
-Signatures use one-permutation hashing (Li, Owen and Zhang, 2012): a shingle falls into one of ``BAND_ROWS`` bins, and a
-band is the minimum of each bin under that band's permutation. That takes a quarter of the updates of separate
-permutations. Lines of similarity s share a band with a probability near 1 - (1 - s**4)**12, which is 99.8% at 0.8.
+Signatures use one-permutation hashing (Li, Owen and Zhang, 2012): a shingle falls into one of ``BINS`` bins, and under
+each permutation the minima of every ``BAND_ROWS`` bins make a band. So a shingle updates 6 minima and not all 48.
+Lines of similarity s share one of the 12 bands with a probability near 1 - (1 - s**4)**12, which is 99.8% at 0.8.
 Lines with few shingles fill the bins too unevenly for that, so short lines are signed several times over.
 """
 
@@ -27,7 +27,7 @@ from marketflow.operators.lookups import broadcast_if_small
 from marketflow.session import changed_settings, materialize, spread
 from marketflow.sources.scratch import Scratch
 
-BANDS, BAND_ROWS = 12, 4
+PERMUTATIONS, BINS, BAND_ROWS = 6, 8, 4
 SHORT_LINE_SHINGLES, SHORT_LINE_SIGNATURES = 48, 4
 
 _BITMAP_WORDS = 16
@@ -77,15 +77,15 @@ def _shingle_set(line: str, width: int) -> Column:
     return F.array_distinct(F.transform(F.array(_code_points(line)), hashes)[0])
 
 
-def _permuted(hashes: str, band: int) -> Column:
-    """Rotate, so that each band orders by other bits, and flip random bits."""
-    turn = 5 * band + 1
+def _permuted(hashes: str, number: int) -> Column:
+    """Rotate, so that each permutation orders by other bits, and flip random bits."""
+    turn = 10 * number + 1
     rotated = F.shiftleft(hashes, turn).bitwiseOR(F.shiftrightunsigned(hashes, 64 - turn))
-    return rotated.bitwiseXOR(random.Random(band).getrandbits(63))
+    return rotated.bitwiseXOR(random.Random(number).getrandbits(63))
 
 
 def _signatures(lines: DataFrame, width: int) -> DataFrame:
-    """``line_id``, ``copies``, ``length`` and the ``buckets`` of one signature, after a single shuffle by line."""
+    """``line_id``, ``copies``, ``length`` and the ``buckets`` of one run of bins, after a single shuffle by line."""
     distinct = lines.groupBy("line_id").agg(F.count("*").alias("copies"), F.min("line").alias("line"))
     signatures = F.when(F.length("line") - width < SHORT_LINE_SHINGLES, SHORT_LINE_SIGNATURES).otherwise(1)
     # Every shingle looks up its group, so all that belongs to a signature travels in one number, with room for a bin.
@@ -96,11 +96,11 @@ def _signatures(lines: DataFrame, width: int) -> DataFrame:
         .withColumn("start", F.explode(_shingle_starts("points", width)))
         .withColumn("hash", F.xxhash64("signature", F.substring("points", F.col("start"), 4 * width)))
     )
-    minima = shingles.groupBy("line_id", F.expr(f"packed | (hash & {BAND_ROWS - 1})").alias("bin")).agg(
-        *(F.min(_permuted("hash", band)).alias(f"band_{band}") for band in range(BANDS))
+    minima = shingles.groupBy("line_id", F.expr(f"packed | (hash & {BINS - 1})").alias("bin")).agg(
+        *(F.min(_permuted("hash", number)).alias(f"least_{number}") for number in range(PERMUTATIONS))
     )
-    buckets = F.array(*(F.bit_xor(F.xxhash64(f"band_{band}")) for band in range(BANDS))).alias("buckets")
-    signed = minima.groupBy("line_id", F.expr("bin & ~15").alias("packed")).agg(buckets)
+    buckets = F.array(*(F.bit_xor(F.xxhash64(f"least_{number}")) for number in range(PERMUTATIONS))).alias("buckets")
+    signed = minima.groupBy("line_id", F.expr(f"bin - bin % {BAND_ROWS}").alias("packed")).agg(buckets)
     return signed.selectExpr("line_id", "packed >> 39 AS copies", f"(packed >> 8) & {2**31 - 1} AS length", "buckets")
 
 
