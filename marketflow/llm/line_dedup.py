@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketflow.llm.columns import keyed_rows
 from marketflow.llm.components import find_roots, replace_by_root
-from marketflow.llm.tiles import crowds, meet_in_buckets
+from marketflow.llm.tiles import in_shared_buckets, meet_in_buckets
 from marketflow.operators.lookups import broadcast_if_small
 from marketflow.session import changed_settings, materialize, spread
 from marketflow.sources.scratch import Scratch
@@ -31,7 +31,6 @@ PERMUTATIONS, BINS, BAND_ROWS = 6, 8, 4
 SHORT_LINE_SHINGLES, SHORT_LINE_SIGNATURES = 48, 4
 
 _BITMAP_WORDS = 16
-_PLACE_BYTES = 100
 _BLANKS = " \t\r\x0b\x0c"
 
 # Room for all bins of a task in the aggregate's first-level hash map, which every shingle probes.
@@ -156,7 +155,7 @@ def _line_roots(lines: DataFrame, width: int, percent: int, scratch: Scratch) ->
     with changed_settings(scratch.spark, _LARGE_HASH_MAP):
         signatures = scratch.table(_signatures(lines, width))
     entries = signatures.select("line_id", "copies", "length", F.explode("buckets").alias("bucket"))
-    shared = scratch.table(entries.join(broadcast_if_small(scratch.table(crowds(entries))), "bucket"))
+    shared = scratch.table(in_shared_buckets(entries))
     leaders = shared.groupBy("bucket").agg(F.max(_centrality())["line_id"].alias("leader"))
     members = scratch.table(shared.join(leaders, "bucket").where("line_id <> leader").drop("copies", "length"))
 
@@ -178,11 +177,10 @@ def _repeats(lines: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     own_check = F.when(F.isnull("root"), F.col("check"))
     component = F.struct(F.coalesce("root", "line_id").alias("id"), own_check.alias("check"))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "position")
-    rooted = lines.join(broadcast_if_small(scratch.table(roots)), ["line_id", "check"], "left")
+    rooted = lines.join(roots, ["line_id", "check"], "left")
     placed = scratch.table(rooted.select(component.alias("component"), place.alias("place")))
     firsts = placed.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    repeated = broadcast_if_small(scratch.table(firsts.where("copies > 1")), _PLACE_BYTES)
-    later = placed.join(repeated, "component").where("place > first")
+    later = placed.join(firsts.where("copies > 1"), "component").where("place > first")
     return later.groupBy("place.row_key").agg(F.collect_set("place.position").alias("removed"))
 
 
