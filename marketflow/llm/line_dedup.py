@@ -112,7 +112,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     sets = F.struct(_shingle_set("one_line", width).alias("a"), _shingle_set("other_line", width).alias("b"))
     overlap, total = F.size(F.array_intersect("a", "b")).cast("long"), (F.size("a") + F.size("b")).cast("long")
     similar = (100 + percent) * overlap >= percent * total
-    return spread(both, "one").select("one", "other", F.inline(F.array(sets))).where(similar).select("one", "other")
+    dealt = spread(both.withColumn("pair", F.xxhash64("one", "other")), "pair")
+    return dealt.select("one", "other", F.inline(F.array(sets))).where(similar).select("one", "other")
 
 
 def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
