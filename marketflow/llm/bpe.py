@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.llm.columns import whole_text
+from marketflow.llm.columns import unused_name, whole_text
 from marketflow.llm.pretokenizer import BYTE_OF_CHARACTER, check_supported, word_splitter
 from marketflow.llm.words import offsets_of, slices_by_weight, small_batches
 
@@ -159,6 +159,25 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, bounds)
 
 
+def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    encode_chunk = _chunk_encoder(vocabulary)
+    for texts in small_batches(batches):
+        chunks, text_offsets = _chunks(texts)
+        coded = chunks.dictionary_encode()
+        distinct = list(map(encode_chunk, coded.dictionary.to_numpy(zero_copy_only=False)))
+        offsets = offsets_of(np.fromiter(map(len, distinct), np.int64) // 4)
+        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(distinct), np.int32)).take(coded.indices)
+        yield pa.ListArray.from_arrays(ids.offsets.take(text_offsets), ids.values)
+
+
+def _concatenated(lists: pa.ListArray, spellings: pa.Array, separator: bytes) -> pa.Array:
+    known = np.append(spellings.is_valid().to_numpy(zero_copy_only=False), False)
+    flat = lists.flatten().fill_null(-1).to_numpy()
+    kept = known[np.clip(flat, -1, len(spellings))]
+    offsets = offsets_of(kept)[offsets_of(lists.value_lengths().to_numpy())]
+    return pc.binary_join(pa.LargeListArray.from_arrays(offsets, spellings.take(flat[kept])), separator)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids") -> DataFrame:
     """Add ``output``, the token ids of each whole text, replacing any column of that name.
 
@@ -168,14 +187,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_chunk = _chunk_encoder(vocabulary)
-        for texts in small_batches(batches):
-            chunks, text_offsets = _chunks(texts)
-            coded = chunks.dictionary_encode()
-            distinct = list(map(encode_chunk, coded.dictionary.to_numpy(zero_copy_only=False)))
-            offsets = offsets_of(np.fromiter(map(len, distinct), np.int64) // 4)
-            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(distinct), np.int32)).take(coded.indices)
-            yield pa.ListArray.from_arrays(ids.offsets.take(text_offsets), ids.values)
+        return _encoded(batches, vocabulary)
 
     return docs.withColumn(output, token_ids(whole_text(text)))
 
@@ -191,13 +203,29 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
 
     @F.arrow_udf("binary")
     def concatenated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = np.append(spellings.is_valid().to_numpy(zero_copy_only=False), False)
         for batch in batches:
             for lists in slices_by_weight(batch, batch.value_lengths().to_numpy(), _DECODED_AT_ONCE):
-                flat = lists.flatten().fill_null(-1).to_numpy()
-                kept = known[np.clip(flat, -1, len(spellings))]
-                offsets = offsets_of(kept)[offsets_of(lists.value_lengths().to_numpy())]
-                yield pc.binary_join(pa.LargeListArray.from_arrays(offsets, spellings.take(flat[kept])), separator)
+                yield _concatenated(lists, spellings, separator)
 
     present = F.coalesce(F.col(ids), F.array().cast("array<int>"))
     return rows.withColumn(output, F.make_valid_utf8(concatenated(present).cast("string")))
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "token_ids", decoded: str = "decoded"
+) -> DataFrame:
+    """Add the columns ``ids`` and ``decoded`` exactly as :func:`encode` followed by :func:`decode` would.
+
+    A task needs one Python worker for this and not two, and the ids leave that worker only once.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, spelled: binary>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in _encoded(batches, vocabulary):
+            for lists in slices_by_weight(batch, batch.value_lengths().to_numpy(), _DECODED_AT_ONCE):
+                spelled = _concatenated(lists, vocabulary.spellings, vocabulary.separator)
+                yield pa.StructArray.from_arrays([lists, spelled], ["ids", "spelled"])
+
+    both = F.col(name := unused_name(docs) + "round_trip")
+    outputs = {ids: both["ids"], decoded: F.make_valid_utf8(both["spelled"].cast("string"))}
+    return docs.withColumn(name, both_ways(whole_text(text))).withColumns(outputs).drop(name)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketflow.llm import bpe, embedding_dedup, jaccard_join, line_dedup, mixing, pii, quality, top_k, toxicity, warc
 from marketflow.llm.classifiers import Weights
+from marketflow.llm.columns import unused_name
 from marketflow.session import fresh_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -51,13 +52,13 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_token_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode each text. Adds ``token_ids``, ``n_tokens``, and a SHA-256 of the ids and of their text."""
-    vocabulary = bpe.Vocabulary.load(TOKENIZER)
+    decoded = unused_name(docs)
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256),
-        "decoded_sha256": F.sha2("decoded", 256),
+        "decoded_sha256": F.sha2(decoded, 256),
     }
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
+    return bpe.round_trip(docs, bpe.Vocabulary.load(TOKENIZER), decoded=decoded).withColumns(digests).drop(decoded)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
