@@ -11,6 +11,9 @@ Signatures use one-permutation hashing (Li, Owen and Zhang, 2012): a shingle fal
 each permutation the minima of every ``BAND_ROWS`` bins make a band. So a shingle updates 6 minima and not all 48.
 Lines of similarity s share one of the 12 bands with a probability near 1 - (1 - s**4)**12, which is 99.8% at 0.8.
 Lines with few shingles fill the bins too unevenly for that, so short lines are signed several times over.
+
+What is aggregated per bucket or component is written before it is joined back. Adaptive execution can then split a hot
+key over many tasks, which it cannot do while the join shares its stage with the aggregate.
 """
 
 import random
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketflow.llm.columns import keyed_rows
 from marketflow.llm.components import find_roots, replace_by_root
-from marketflow.llm.tiles import in_shared_buckets, meet_in_buckets
+from marketflow.llm.tiles import meet_in_buckets, shared_buckets
 from marketflow.operators.lookups import broadcast_if_small
 from marketflow.session import changed_settings, materialize, spread
 from marketflow.sources.scratch import Scratch
@@ -130,7 +133,7 @@ def _unsettled_pairs(members: DataFrame, texts: DataFrame, width: int, percent:
     Two bitmaps differ in no more bits than their sets differ in shingles, so the join discards no similar pair.
     """
     strays = members.where("root <> leader_root")
-    involved = members.join(strays.select("bucket").distinct(), "bucket")
+    involved = members.join(scratch.table(strays.select("bucket").distinct()), "bucket")
     bitmaps = _bitmaps(texts.join(involved, "line_id", "left_semi"), width)
     sketched = scratch.table(involved.join(bitmaps, "line_id"))
     differing = reduce(add, (F.expr(f"bit_count(l.bits_{place} ^ r.bits_{place})") for place in range(_BITMAP_WORDS)))
@@ -156,8 +159,8 @@ def _line_roots(lines: DataFrame, width: int, percent: int, scratch: Scratch) ->
     with changed_settings(scratch.spark, _LARGE_HASH_MAP):
         signatures = scratch.table(_signatures(lines, width))
     entries = signatures.select("line_id", "copies", "length", F.explode("buckets").alias("bucket"))
-    shared = scratch.table(in_shared_buckets(entries))
-    leaders = shared.groupBy("bucket").agg(F.max(_centrality())["line_id"].alias("leader"))
+    shared = scratch.table(entries.join(scratch.table(shared_buckets(entries)), "bucket"))
+    leaders = scratch.table(shared.groupBy("bucket").agg(F.max(_centrality())["line_id"].alias("leader")))
     members = scratch.table(shared.join(leaders, "bucket").where("line_id <> leader").drop("copies", "length"))
 
     wanted = broadcast_if_small(scratch.table(shared.select("line_id").distinct()))
@@ -181,7 +184,7 @@ def _repeats(lines: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     rooted = lines.join(roots, ["line_id", "check"], "left")
     placed = scratch.table(rooted.select(component.alias("component"), place.alias("place")))
     firsts = placed.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    later = placed.join(firsts.where("copies > 1"), "component").where("place > first")
+    later = placed.join(scratch.table(firsts.where("copies > 1")), "component").where("place > first")
     return later.groupBy("place.row_key").agg(F.collect_set("place.position").alias("removed"))
 
 

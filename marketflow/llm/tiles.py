@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 TILE_ROWS = 4096
 
 
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``bucket`` that holds several entries, with their number as ``crowd``."""
+    return entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+
+
 def in_shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries whose ``bucket`` holds another one, with its number of entries as ``crowd``."""
-    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    return entries.join(crowds.where("crowd > 1"), "bucket")
+    return entries.join(shared_buckets(entries), "bucket")
 
 
 def meet_in_buckets(left: DataFrame, right: DataFrame, key: str, condition: Column) -> DataFrame:
