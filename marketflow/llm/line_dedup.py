@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketflow.llm.columns import keyed_rows
 from marketflow.llm.components import find_roots, replace_by_root
-from marketflow.llm.tiles import meet_in_buckets, shared_buckets
+from marketflow.llm.tiles import meet_in_buckets
 from marketflow.operators.lookups import broadcast_if_small
 from marketflow.session import changed_settings, materialize, spread
 from marketflow.sources.scratch import Scratch
@@ -36,8 +36,11 @@ SHORT_LINE_SHINGLES, SHORT_LINE_SIGNATURES = 48, 4
 _BITMAP_WORDS = 16
 _BLANKS = " \t\r\x0b\x0c"
 
-# Room for all bins of a task in the aggregate's first-level hash map, which every shingle probes.
-_LARGE_HASH_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+# Room for all bins of a task in the aggregates' first-level hash maps, which every shingle probes.
+_LARGE_HASH_MAPS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+}
 
 
 def _lines_of(text: str) -> Column:
@@ -70,13 +73,18 @@ def _shingle_starts(points: Column | str, width: int) -> Column:
     return F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(points) - 4 * width + 1), F.lit(4))
 
 
-def _shingle_set(line: str, width: int) -> Column:
+def _shingles(line: str, width: int) -> Column:
     """The code points are bound to a lambda's variable; as a column, they would be copied anew for every shingle."""
 
     def hashes(points: Column) -> Column:
         return F.transform(_shingle_starts(points, width), lambda at: F.xxhash64(F.substring(points, at, 4 * width)))
 
-    return F.array_distinct(F.transform(F.array(_code_points(line)), hashes)[0])
+    return F.transform(F.array(_code_points(line)), hashes)[0]
+
+
+def _once(value: Column) -> Column:
+    """A generator is evaluated once per row, where the optimizer would copy a projection into each use in a filter."""
+    return F.explode(F.array(value))
 
 
 def _permuted(hashes: str, number: int) -> Column:
@@ -87,41 +95,63 @@ def _permuted(hashes: str, number: int) -> Column:
 
 
 def _signatures(lines: DataFrame, width: int) -> DataFrame:
-    """``line_id``, ``copies``, ``length`` and the ``buckets`` of one run of bins, after a single shuffle by line."""
-    distinct = lines.groupBy("line_id").agg(F.count("*").alias("copies"), F.min("line").alias("line"))
-    signatures = F.when(F.length("line") - width < SHORT_LINE_SHINGLES, SHORT_LINE_SIGNATURES).otherwise(1)
-    # Every shingle looks up its group, so all that belongs to a signature travels in one number, with room for a bin.
-    packed = F.expr(f"(least(copies, {2**24 - 1}) << 39) | (bigint(length(line)) << 8) | (signature << 4)")
+    """``line_id`` and the ``buckets`` of one run of bins, after a single shuffle by line."""
+    distinct = lines.groupBy("line_id").agg(F.min("line").alias("line"))
+    signatures = F.when(F.length("points") < 4 * (SHORT_LINE_SHINGLES + width), SHORT_LINE_SIGNATURES).otherwise(1)
     shingles = (
-        distinct.withColumn("signature", F.explode(F.sequence(F.lit(1), signatures)))
-        .withColumns({"points": _code_points("line"), "packed": packed})
+        distinct.select("line_id", _code_points("line").alias("points"))
+        .withColumn("signature", F.explode(F.sequence(F.lit(1), signatures)))
         .withColumn("start", F.explode(_shingle_starts("points", width)))
         .withColumn("hash", F.xxhash64("signature", F.substring("points", F.col("start"), 4 * width)))
     )
-    minima = shingles.groupBy("line_id", F.expr(f"packed | (hash & {BINS - 1})").alias("bin")).agg(
+    minima = shingles.groupBy("line_id", F.expr(f"(signature << 4) | (hash & {BINS - 1})").alias("bin")).agg(
         *(F.min(_permuted("hash", number)).alias(f"least_{number}") for number in range(PERMUTATIONS))
     )
     buckets = F.array(*(F.bit_xor(F.xxhash64(f"least_{number}")) for number in range(PERMUTATIONS))).alias("buckets")
-    signed = minima.groupBy("line_id", F.expr(f"bin - bin % {BAND_ROWS}").alias("packed")).agg(buckets)
-    return signed.selectExpr("line_id", "packed >> 39 AS copies", f"(packed >> 8) & {2**31 - 1} AS length", "buckets")
+    return minima.groupBy("line_id", F.expr(f"bin - bin % {BAND_ROWS}")).agg(buckets).select("line_id", "buckets")
+
+
+def _candidates(signatures: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The pairs of lines that have a bucket to themselves, and ``line_id``, ``bucket`` and ``crowd`` in fuller buckets.
+
+    Most shared buckets hold two lines, which their count names as well. Only the others are joined back to the bands.
+    """
+    entries = signatures.select("line_id", F.explode("buckets").alias("bucket"))
+    ends = F.min("line_id").alias("one"), F.max("line_id").alias("other")
+    shared = scratch.table(entries.groupBy("bucket").agg(F.count("*").alias("crowd"), *ends).where("crowd > 1"))
+    couples = shared.where("crowd = 2").select("one", "other").distinct()
+    crowded = broadcast_if_small(shared.where("crowd > 2").select("bucket", "crowd"))
+    return scratch.table(couples), scratch.table(entries.join(crowded, "bucket"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs of line ids whose whole shingle sets are similar enough."""
-    both = pairs.toDF("one", "other").distinct()
+    """The pairs of line ids whose whole shingle sets are similar enough.
+
+    A line that is too short for the longer one's set is not shingled. Otherwise one union gives two sizes: it keeps
+    the order of its inputs, so a marker put after the shorter line's shingles ends up right after its set.
+    """
+    both = pairs.select(F.least(*pairs.columns).alias("one"), F.greatest(*pairs.columns).alias("other")).distinct()
     for end in ("one", "other"):
-        both = both.join(texts.select(F.col("line_id").alias(end), F.col("line").alias(f"{end}_line")), end)
-    # A generator is evaluated once per row, where the optimizer would copy a projection into each use in the filter.
-    sets = F.struct(_shingle_set("one_line", width).alias("a"), _shingle_set("other_line", width).alias("b"))
-    overlap, total = F.size(F.array_intersect("a", "b")).cast("long"), (F.size("a") + F.size("b")).cast("long")
-    similar = (100 + percent) * overlap >= percent * total
-    dealt = spread(both.withColumn("pair", F.xxhash64("one", "other")), "pair")
-    return dealt.select("one", "other", F.inline(F.array(sets))).where(similar).select("one", "other")
+        spelling = F.struct("length", "line").alias(f"{end}_text")
+        both = both.join(texts.select(F.col("line_id").alias(end), spelling), end)
+    marker = F.lit(0).cast("long")
+    union = F.size("merged").cast("long") - 1
+    overlap = F.col("set_size") + F.array_position("merged", marker) - 1 - union
+    return (
+        spread(both.withColumn("pair", F.xxhash64("one", "other")), "pair")
+        .withColumns({"shorter": F.least("one_text", "other_text"), "longer": F.greatest("one_text", "other_text")})
+        .withColumn("set", _once(F.array_distinct(_shingles("longer.line", width))))
+        .withColumn("set_size", F.size("set").cast("long"))
+        .where(f"100 * greatest(1, shorter.length - {width} + 1) >= {percent} * set_size")
+        .withColumn("merged", _once(F.array_union(F.array_append(_shingles("shorter.line", width), marker), "set")))
+        .where(100 * overlap >= percent * union)
+        .select("one", "other")
+    )
 
 
 def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
     """Per line, its number of shingles and a bitmap in which each of them flips one bit."""
-    shingles = texts.select("line_id", F.explode(_shingle_set("line", width)).alias("hash"))
+    shingles = texts.select("line_id", F.explode(F.array_distinct(_shingles("line", width))).alias("hash"))
     word, bit = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(hash & 63))")
     flips = [F.bit_xor(F.when(word == at, bit).otherwise(0)).alias(f"bits_{at}") for at in range(_BITMAP_WORDS)]
     return shingles.groupBy("line_id").agg(F.count("*").alias("size"), *flips)
@@ -141,7 +171,7 @@ def _unsettled_pairs(members: DataFrame, texts: DataFrame, width: int, percent:
     may_be_similar = (100 + percent) * least_difference <= (100 - percent) * F.expr("l.size + r.size")
     condition = F.expr("l.root <> r.root") & may_be_similar
     pairs = meet_in_buckets(sketched.where("root <> leader_root"), sketched, "line_id", condition)
-    return pairs.select(F.least("l.line_id", "r.line_id"), F.greatest("l.line_id", "r.line_id"))
+    return pairs.select("l.line_id", "r.line_id").toDF("one", "other")
 
 
 def _centrality() -> Column:
@@ -154,37 +184,45 @@ def _centrality() -> Column:
     return F.struct(dominance.alias("dominance"), (-F.col("length")).alias("brevity"), "line_id")
 
 
+def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each wanted ``line_id``: the ``line``, its ``check``, its ``length`` and its number of ``copies``."""
+    return (
+        lines.join(broadcast_if_small(wanted), "line_id")
+        .groupBy("line_id")
+        .agg(F.min("line").alias("line"), F.count("*").alias("copies"))
+        .withColumns({"check": F.xxhash64(F.lit(1), "line"), "length": F.length("line").cast("long")})
+    )
+
+
 def _line_roots(lines: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
-    """``line_id``, ``check`` and the ``root`` of its component, for every line that has a candidate."""
-    with changed_settings(scratch.spark, _LARGE_HASH_MAP):
+    """``line_id`` and ``check`` of every line that another one stands for, and that one's as ``root``."""
+    with changed_settings(scratch.spark, _LARGE_HASH_MAPS):
         signatures = scratch.table(_signatures(lines, width))
-    entries = signatures.select("line_id", "copies", "length", F.explode("buckets").alias("bucket"))
-    shared = scratch.table(entries.join(scratch.table(shared_buckets(entries)), "bucket"))
-    leaders = scratch.table(shared.groupBy("bucket").agg(F.max(_centrality())["line_id"].alias("leader")))
-    members = scratch.table(shared.join(leaders, "bucket").where("line_id <> leader").drop("copies", "length"))
+    couples, crowds = _candidates(signatures, scratch)
+    wanted = crowds.select("line_id").union(couples.select(F.explode(F.array("one", "other"))))
+    texts = scratch.table(_texts(lines, scratch.table(wanted.distinct())))
 
-    wanted = broadcast_if_small(scratch.table(shared.select("line_id").distinct()))
-    spellings = lines.join(wanted, "line_id").groupBy("line_id").agg(F.min("line").alias("line"))
-    texts = scratch.table(spellings.withColumn("check", F.xxhash64(F.lit(1), "line")))
-    roots = find_roots(_verified(members.select("line_id", "leader"), texts, width, percent), scratch)
+    leaders = crowds.join(texts, "line_id").groupBy("bucket").agg(F.max(_centrality())["line_id"].alias("leader"))
+    members = scratch.table(crowds.join(scratch.table(leaders), "bucket").where("line_id <> leader"))
+    roots = find_roots(_verified(couples.union(members.select("line_id", "leader")), texts, width, percent), scratch)
 
-    placed = members.where("crowd > 2").withColumns({"root": F.col("line_id"), "leader_root": F.col("leader")})
+    placed = members.withColumns({"root": F.col("line_id"), "leader_root": F.col("leader")})
     placed = scratch.table(replace_by_root(replace_by_root(placed, "root", roots), "leader_root", roots))
     further = _verified(_unsettled_pairs(placed, texts, width, percent, scratch), texts, width, percent)
     merged = find_roots(replace_by_root(replace_by_root(further, "one", roots), "other", roots), scratch)
-    rooted = replace_by_root(texts.select("line_id", "check", F.col("line_id").alias("root")), "root", roots)
-    return replace_by_root(rooted, "root", merged)
+    rooted = replace_by_root(texts.select("line_id", "check", F.col("line_id").alias("root_id")), "root_id", roots)
+    names = texts.select(F.col("line_id").alias("root_id"), F.struct("line_id", "check").alias("root"))
+    return replace_by_root(rooted, "root_id", merged).where("root_id <> line_id").join(names, "root_id").drop("root_id")
 
 
 def _repeats(lines: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """Per document that loses lines, their positions as ``removed``."""
-    own_check = F.when(F.isnull("root"), F.col("check"))
-    component = F.struct(F.coalesce("root", "line_id").alias("id"), own_check.alias("check"))
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "position")
-    rooted = lines.join(roots, ["line_id", "check"], "left")
-    placed = scratch.table(rooted.select(component.alias("component"), place.alias("place")))
-    firsts = placed.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    later = placed.join(scratch.table(firsts.where("copies > 1")), "component").where("place > first")
+    component = ["line_id", "check"]
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "position").alias("place")
+    rooted = lines.join(broadcast_if_small(scratch.table(roots)), component, "left")
+    placed = scratch.table(rooted.select(*(F.coalesce(f"root.{part}", part).alias(part) for part in component), place))
+    firsts = placed.groupBy(component).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    later = placed.join(scratch.table(firsts.where("copies > 1")), component).where("place > first")
     return later.groupBy("place.row_key").agg(F.collect_set("place.position").alias("removed"))
 
 
