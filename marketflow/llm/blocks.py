@@ -4,6 +4,9 @@ A group of n near copies has n squared links, too many to write down. So items t
 anyway are packed into bounded blocks, and candidates are sought between blocks. A task compares two blocks as one
 matrix, and emits per item only its number of links and one link that keeps it connected. Every item is in one block,
 so every pair is counted once.
+
+What is aggregated per anchor or component is written before it is joined back, so that adaptive execution can split
+the join of a hot key over many tasks.
 """
 
 from collections.abc import Callable, Iterator
@@ -37,10 +40,10 @@ def distinct_items(rows: DataFrame, row_id: str, *carried: Column) -> DataFrame:
     )
 
 
-def assign_blocks(items: DataFrame, size: Column) -> DataFrame:
+def assign_blocks(items: DataFrame, size: Column, scratch: Scratch) -> DataFrame:
     """Add ``block``. Items of one ``anchor`` are dealt over as few blocks as keep those near their capacity."""
     load = F.greatest(size / BLOCK_VALUES, F.lit(1 / BLOCK_ITEMS))
-    splits = items.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("splits"))
+    splits = scratch.table(items.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("splits")))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "splits"))
     return items.join(splits, "anchor").withColumn("block", block).drop("anchor", "splits")
 
@@ -107,7 +110,7 @@ def item_classes(items: DataFrame, compared: DataFrame, scratch: Scratch) -> Dat
     )
     rooted = scratch.table(replace_by_root(counted.withColumn("root", F.col("node")), "root", roots))
     leaders = rooted.groupBy("root").agg(F.min(F.struct(F.isnull("first_id"), "first_id", "node")).alias("leader"))
-    return rooted.join(leaders, "root").select(
+    return rooted.join(scratch.table(leaders), "root").select(
         "digest",
         "n_links",
         F.col("leader.first_id").alias("component_id"),

@@ -89,13 +89,13 @@ def near_duplicate_vectors(
         items = scratch.table(distinct_items(rows, "vec_id", *carried))
         postings = scratch.table(_filter_postings(items, cosine, recall, seed))
         # Near copies pass the same crowded filter, which therefore gathers them in few blocks.
-        anchored = in_shared_buckets(postings).groupBy("node", "group", "length").agg(
+        anchored = in_shared_buckets(postings, scratch).groupBy("node", "group", "length").agg(
             F.xxhash64(F.max(F.struct("crowd", "bucket")), "group", "length").alias("anchor"),
             F.collect_list("bucket").alias("buckets"),
         )
-        members = scratch.table(assign_blocks(scratch.table(anchored), F.col("length")))
+        members = scratch.table(assign_blocks(scratch.table(anchored), F.col("length"), scratch))
         filters = members.select("block", "group", "length", F.explode("buckets").alias("bucket")).distinct()
-        filters = scratch.table(in_shared_buckets(filters))
+        filters = scratch.table(in_shared_buckets(scratch.table(filters), scratch))
         comparable = F.expr("l.block < r.block AND l.group = r.group AND l.length = r.length")
         pairs = meet_in_buckets(filters, filters, "block", comparable).select("l.block", "r.block").distinct()
         blocked = items.join(members.select("node", "block"), "node")

@@ -103,7 +103,7 @@ def _linkable_sets(texts: DataFrame, profiles: DataFrame, items: DataFrame, widt
     return one_text_each.select("node", "copies", "size", shingles("text").alias("values"))
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+def _prefixes(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Each set's ``prefix`` without the shingles that it alone has, and its ``anchor``.
 
     The anchor is the rarest shingle that is at least half as frequent as the last of the prefix. That skips the
@@ -111,7 +111,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """
     needed = _needed_overlap("size", percent)
     return (
-        in_shared_buckets(sets.select("node", "size", F.explode("values").alias("bucket")))
+        in_shared_buckets(sets.select("node", "size", F.explode("values").alias("bucket")), scratch)
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("crowd", "bucket"))).alias("ranked"))
         .where(F.size("ranked") >= needed)
@@ -135,7 +135,7 @@ def _candidate_blocks(members: DataFrame, percent: int, boundary: int | None, sc
     """The pairs of blocks whose members' prefixes share two shingles, at sizes that allow a link."""
     sizes = F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
     postings = members.selectExpr("block", "size AS smallest", "size AS largest", "explode(prefix) AS bucket")
-    lists = scratch.table(in_shared_buckets(postings.groupBy("block", "bucket").agg(*sizes)))
+    lists = scratch.table(in_shared_buckets(scratch.table(postings.groupBy("block", "bucket").agg(*sizes)), scratch))
     blocks = scratch.table(
         lists.groupBy("block").agg(
             *sizes,
@@ -210,7 +210,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, bounda
         carried = F.min("text_key").alias("text_key"), F.min("n_shingles").alias("size")
         items = scratch.table(distinct_items(profiles, "doc_id", *carried))
         sets = scratch.table(_linkable_sets(texts, profiles, items, width, percent))
-        members = scratch.table(assign_blocks(scratch.table(_prefixes(sets, percent)), F.col("size")))
+        members = scratch.table(assign_blocks(scratch.table(_prefixes(sets, percent, scratch)), F.col("size"), scratch))
         pairs = _candidate_blocks(members, percent, boundary, scratch)
         compare = partial(_similar_sets, percent=percent)
         compared = compare_blocks(sets.join(members.select("node", "block"), "node"), pairs, compare, scratch)

@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TILE_ROWS = 4096
+from marketflow.sources.scratch import Scratch
 
+TILE_ROWS = 4096
 
-def shared_buckets(entries: DataFrame) -> DataFrame:
-    """Each ``bucket`` that holds several entries, with their number as ``crowd``."""
-    return entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
 
+def in_shared_buckets(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The entries whose ``bucket`` holds another one, with its number of entries as ``crowd``.
 
-def in_shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries whose ``bucket`` holds another one, with its number of entries as ``crowd``."""
-    return entries.join(shared_buckets(entries), "bucket")
+    The counts are written first: adaptive execution splits a hot key only in a join that has a stage to itself.
+    """
+    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    return entries.join(scratch.table(crowds.where("crowd > 1")), "bucket")
 
 
 def meet_in_buckets(left: DataFrame, right: DataFrame, key: str, condition: Column) -> DataFrame:
