@@ -325,3 +325,11 @@ def test_past_signals_beat_the_commoner_class(spark, market):
     history = direction.score_direction_history(spark, market, trees=10).dropna(subset="target").toPandas()
     accuracy = ((history.prediction == "BUY") == history.target).mean()
     assert accuracy >= history.target.value_counts(normalize=True).max() + 0.02
+
+
+@pytest.mark.parametrize(("rows", "at_once"), [(0, 8), (10, 8), (150, 2), (1_000, 1)])
+def test_fewer_trials_run_at_once_as_the_train_rows_grow(spark, monkeypatch, rows, at_once):
+    monkeypatch.setattr(search, "FITTED_ROWS_PER_CORE", 100)
+    with mock.patch.object(SparkContext, "defaultParallelism", 4), mock.patch.object(search, "concurrently") as run:
+        search.run_trials(spark.range(rows), spark.range(1), search.candidates())
+    assert len(run.call_args.args[1:]) == 20 and run.call_args.kwargs == {"at_once": at_once}
