@@ -333,3 +333,14 @@ def test_fewer_trials_run_at_once_as_the_train_rows_grow(spark, monkeypatch, row
     with mock.patch.object(SparkContext, "defaultParallelism", 4), mock.patch.object(search, "concurrently") as run:
         search.run_trials(spark.range(rows), spark.range(1), search.candidates())
     assert len(run.call_args.args[1:]) == 20 and run.call_args.kwargs == {"at_once": at_once}
+
+
+def test_training_keeps_its_labelled_rows_by_column_and_leaves_nothing_cached(spark, tmp_path):
+    bars = [("A", day(n), 1.0, 1.0, 1.0, 10.0 + n % 3, 1) for n in range(80)]
+    closes = [("^NSEI", day(n), 100.0 + n) for n in range(80)]
+    source = write_landing(tmp_path, stock_prices=bars, macro_closes=closes)
+    spark.catalog.clearCache()
+    rows = direction.train_direction_model(spark, source, trials=1, max_trees=1)
+    assert rows.dropna().count() == 30
+    assert {name.rpartition(".")[2] for name in rows.inputFiles()} == {"parquet"}
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
