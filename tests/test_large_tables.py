@@ -2,6 +2,7 @@
 
 import pytest
 
+from marketflow.plans import training
 from marketflow.plans.prices import merge_quotes
 from marketflow.sources import tables
 from marketflow.sources.store import Store
@@ -35,3 +36,14 @@ def test_a_merge_does_not_shuffle_the_bars_that_it_cannot_touch(spark, frame, tm
     quotes = [(symbol, day(n), 2.0, 2.0, 2.0, 2.0, 2) for symbol, n in [("S1", 3), ("S1", 40), ("S2", 90), ("N", 70)]]
     assert 0 < shuffled_rows(lambda: merge_quotes(store, frame("stock_prices", quotes))) < len(BARS) / 10
     assert_same_rows(table.read(), list({bar[:2]: bar for bar in BARS + quotes}.values()))
+
+
+def test_a_refresh_does_not_shuffle_the_rows_before_a_change(spark, frame, tmp_path, settings, shuffled_rows):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = Store(spark, write_landing(tmp_path, stock_prices=BARS)).price_table()
+    changed_from, new = {"S1": day(20), "S2": day(85)}, [("S1", day(21), 2.0, 2.0, 2.0, 2.0, 2)]
+    starts = spark.createDataFrame(list(changed_from.items()), "symbol string, changed_from date")
+    affected = frame("stock_prices", new).join(starts, "symbol")
+    shuffled = shuffled_rows(lambda: training._replace_affected(table, table.partitions(), affected, starts))
+    assert 0 < shuffled < len(BARS) / 10
+    assert_same_rows(table.read(), [bar for bar in BARS if bar[1] < changed_from.get(bar[0], day(90))] + new)
