@@ -17,6 +17,7 @@ from marketflow.models import search
 from marketflow.models.direction import BoostSettings, DirectionModel
 from marketflow.models.scaling import FeatureScaler
 from marketflow.operators import labels, macro, ordering, quotes
+from marketflow.operators.features import training_table
 from marketflow.operators.sentiment import daily_means
 from marketflow.plans import (
     direction,
@@ -344,3 +345,13 @@ def test_training_keeps_its_labelled_rows_by_column_and_leaves_nothing_cached(sp
     assert rows.dropna().count() == 30
     assert {name.rpartition(".")[2] for name in rows.inputFiles()} == {"parquet"}
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_a_new_dashboard_trains_both_models_on_one_training_table(spark, tmp_path):
+    bars = [("A", day(n), 1.0, 1.0, 1.0, 100.0 + n**3 % 251 / 50, 1) for n in range(250)]
+    closes = [("^NSEI", day(n), 100.0 + n) for n in range(250)]
+    source = write_landing(tmp_path, stock_prices=bars, macro_closes=closes)
+    with mock.patch("marketflow.operators.features.training_table", wraps=training_table) as build:
+        (row,) = records(serving.dashboard_snapshot(spark, source, trees=1))
+    assert build.call_count == 1
+    assert row["prediction"] in ("BUY", "SELL") and 90 < row["forecast_close"] < 115
