@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketflow.operators import partitions
-from marketflow.plans import training, training_sql
+from marketflow.plans import quotes, quotes_sql, training, training_sql
 from tests.support import assert_same_rows, day, run_sql, write_landing
 
 TASK_ROWS = 600
@@ -30,3 +30,9 @@ def test_the_training_table_is_built_in_tasks_of_bounded_size(spark, wide_market
     assert_same_rows(rows, run_sql(wide_market, training_sql.TRAINING_TABLE))
     keys = [(row.symbol, row.date) for row in rows.collect()]
     assert keys == sorted(keys) or not ordered
+
+
+def test_the_live_history_is_stitched_in_tasks_of_bounded_size(spark, wide_market):
+    history = quotes.stitched_history(spark, wide_market)
+    assert most_bars_in_a_task(history) <= 2 * TASK_ROWS
+    assert_same_rows(history, run_sql(wide_market, quotes_sql.STITCHED_HISTORY))
