@@ -23,7 +23,8 @@ def test_union_find_handles_chains_stars_loops_and_nulls(spark):
 
 def test_a_crowded_bucket_is_cut_into_tiles_in_which_each_pair_meets_once(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_ROWS", 10)
-    entries = tiles.in_shared_buckets(spark.range(101).withColumn("bucket", F.expr("id div 100")))
-    pairs = tiles.meet_in_buckets(entries, entries, "id", F.expr("l.id < r.id"))
-    per_tile = [row["count"] for row in pairs.groupBy("tile_row", "tile_column").count().collect()]
+    with Scratch(spark) as scratch:
+        entries = tiles.in_shared_buckets(spark.range(101).withColumn("bucket", F.expr("id div 100")), scratch)
+        pairs = tiles.meet_in_buckets(entries, entries, "id", F.expr("l.id < r.id"))
+        per_tile = [row["count"] for row in pairs.groupBy("tile_row", "tile_column").count().collect()]
     assert sum(per_tile) == 100 * 99 // 2 and max(per_tile) < 300
