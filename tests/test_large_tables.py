@@ -24,7 +24,9 @@ def shuffled_rows(spark, monkeypatch):
         context._jsc.sc().listenerBus().waitUntilEmpty()
         jobs = set(tracker.getJobIdsForGroup()) - earlier
         stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-        return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        # A long session forgets skipped stages at once; they shuffled nothing.
+        ran = [stage for stage in stages if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks]
+        return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
 
     return run
 
