@@ -48,6 +48,7 @@ def test_the_live_history_is_stitched_in_tasks_of_bounded_size(spark, wide_marke
         "score_direction_history",
         "signal_calibration",
         "standardized_feature_vectors",
+        "validate_direction_by_date",
     ],
 )
 def test_a_job_gets_its_training_rows_in_tasks_of_bounded_size(spark, wide_market, monkeypatch, job):
