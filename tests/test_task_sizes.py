@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketflow import cli
-from marketflow.operators import features, partitions
+from marketflow.operators import features, partitions, sequences
 from marketflow.plans import quotes, quotes_sql, training, training_sql
+from marketflow.sources.landing import daily_bars
 from tests.support import assert_same_rows, day, run_sql, write_landing
 
 TASK_ROWS = 600
@@ -39,6 +40,14 @@ def test_the_live_history_is_stitched_in_tasks_of_bounded_size(spark, wide_marke
     assert_same_rows(history, run_sql(wide_market, quotes_sql.STITCHED_HISTORY))
 
 
+def test_sequences_are_cut_in_tasks_of_bounded_size(spark, wide_market, settings):
+    settings({"spark.sql.shuffle.partitions": 1})
+    runs = sequences.sliding_sequences(daily_bars(spark, wide_market), "close", steps=59)
+    assert most_bars_in_a_task(runs) <= 2 * TASK_ROWS
+    expected = {f"S{s}": [10.0 + (n + s) % 7 for n in range(59)] for s in range(100)}
+    assert dict(runs.select("symbol", "history").collect()) == expected
+
+
 @pytest.mark.parametrize(
     "job",
     [
